@@ -1,0 +1,83 @@
+"""What bronze, silver and gold mean for purchase lines, as plain DataFrame transformations."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarnworks.functions.names import snake_case
+from tarnworks.functions.parsing import as_integer, as_number, as_time
+
+KEY = "transaction_id"
+QUANTITY = "number_of_items_purchased"
+COST = "cost_per_item"
+
+# The id that the tills write for an anonymous buyer, and what silver calls such buyers.
+ANONYMOUS_ID = "-1"
+UNKNOWN_USER = "Unknown"
+
+# The users whose lines the filtered silver model leaves out.
+EXCLUDED_USERS = ("364791",)
+
+# How silver reads each column that is not text.
+READINGS = {"transaction_time": as_time, QUANTITY: as_integer, COST: as_number}
+
+
+def with_standard_names(extract: DataFrame) -> DataFrame:
+    """Accept extracts headed ``UserId, TransactionId, ...`` as well as ``user_id, transaction_id, ...``."""
+    return extract.toDF(*map(snake_case, extract.columns))
+
+
+def clean_silver(bronze: DataFrame) -> DataFrame:
+    """Name anonymous buyers and type time, quantity and cost. Unreadable values turn null; no row is lost."""
+    user = F.when(F.col("user_id") == ANONYMOUS_ID, UNKNOWN_USER).otherwise(F.col("user_id"))
+    typed = {name: reading(F.col(name)) for name, reading in READINGS.items()}
+    return with_standard_names(bronze).withColumns({"user_id": user, **typed})
+
+
+def with_float_cost(silver: DataFrame) -> DataFrame:
+    """Narrow the cost to the 32-bit float that the SQL models store."""
+    return silver.withColumn(COST, F.col(COST).cast("float"))
+
+
+def without_users(bronze: DataFrame, users: Sequence[str] = EXCLUDED_USERS) -> DataFrame:
+    """Leave out some users. As with SQL's ``NOT IN``, excluding anyone also drops lines without a user."""
+    return bronze.where(~F.col("user_id").isin(*users)) if users else bronze
+
+
+def silver_model(bronze: DataFrame, excluded_users: Sequence[str] = EXCLUDED_USERS) -> DataFrame:
+    """Silver as the SQL models define it: without the excluded users, and with a float cost."""
+    return with_float_cost(clean_silver(without_users(bronze, excluded_users)))
+
+
+def line_total() -> Column:
+    """Quantity times cost of a silver line, as a double; null if either is."""
+    return F.col(QUANTITY) * F.col(COST).cast("double")
+
+
+def line_count() -> Column:
+    """The metric ``line_count``: all lines, repeats included."""
+    return F.count("*").alias("line_count")
+
+
+def total_spend() -> Column:
+    """The metric ``total_spend``: the sum of the known line totals."""
+    return F.sum(line_total()).alias("total_spend")
+
+
+def user_count() -> Column:
+    """The metric ``user_count``: the exact number of distinct buyers."""
+    return F.count_distinct("user_id").alias("user_count")
+
+
+def customers_gold(silver: DataFrame) -> DataFrame:
+    """What each buyer spent and bought. Despite its name, ``avg_spend_per_transaction`` is per line.
+
+    Spark aggregates by buyer and item first, so the many anonymous lines spread over all tasks.
+    """
+    return silver.groupBy("user_id").agg(
+        total_spend(),
+        F.avg(line_total()).alias("avg_spend_per_transaction"),
+        F.sum(QUANTITY).alias("total_items_purchased"),
+        F.count_distinct("item_code").alias("distinct_items_purchased"),
+    )

@@ -1,0 +1,32 @@
+"""Checks that go back to the raw CSV files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarnworks.plans.medallion import derive_table, load_bronze
+from tarnworks.plans.stock import read_quote_files, with_sliced_year_month
+from tarnworks.plans.transactions import clean_silver, silver_model
+from tarnworks.quality.checks import values_against_set
+from tarnworks.quality.reconcile import compare_totals, money_total, raw_money_total
+from tarnworks.quality.suites import require_columns
+from tarnworks.sources.extract import Extract
+from tarnworks.tables.versioned import VersionedTable
+
+
+def check_quote_months(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The months written in quote files, and whether all are 1 to 12. Files without closes are refused."""
+    quotes = read_quote_files(spark, csv_path)
+    require_columns(quotes, "close_price")
+    return values_against_set(with_sliced_year_month(quotes), "trade_month", list(range(1, 13)))
+
+
+def load_and_check_totals(extract: Extract, root: str) -> DataFrame:
+    """Load bronze and both kinds of silver under a root, and compare each one's money with the extract's."""
+    spark = extract.rows.sparkSession
+    bronze = VersionedTable(spark, f"{root}/bronze")
+    load_bronze(extract, bronze)
+    totals = {"bronze": raw_money_total(bronze.read())}
+    for name, transform in {"silver": clean_silver, "silver_filtered": silver_model}.items():
+        table = VersionedTable(spark, f"{root}/{name}")
+        derive_table(bronze, table, transform)
+        totals[name] = money_total(table.read())
+    return compare_totals(raw_money_total(extract.rows), totals)
