@@ -57,9 +57,8 @@ def build_order(declarations: DataFrame) -> DataFrame:
 def refresh_plan(declarations: DataFrame, commits: DataFrame) -> DataFrame:
     """The tables with an input that was committed after them (distance 0), and all that derives from these."""
     edges = lineage_edges(declarations)
-    times = commits.groupBy(F.col("table_path").alias("node")).agg(F.max_by("committed_at", "version_no").alias("value"))
+    times = commits.groupBy("table_path").agg(F.max_by("committed_at", "version_no")).toDF("node", "value")
     stale = graph.with_end_values(edges, times).where("source_value > target_value")
     starts = materialize(stale.select(F.col("target").alias("node")).distinct(), "stale-tables")
-    return graph.distances_from(edges, starts).join(times, "node", "left").toDF(
-        "dataset_path", "distance", "last_committed_at"
-    )
+    affected = graph.distances_from(edges, starts).join(times, "node", "left")
+    return affected.toDF("dataset_path", "distance", "last_committed_at")

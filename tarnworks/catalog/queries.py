@@ -3,11 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnworks.catalog import files, lineage, schemas
-from tarnworks.catalog.crawl import crawl
-from tarnworks.datasets import read_dataset
-from tarnworks.tables.versioned import scratch_table
+from tarnworks.catalog import files, lake, lineage, schemas
+from tarnworks.catalog.crawl import crawl, summarise_tables
+from tarnworks.datasets import read_dataset, read_for_loading
+from tarnworks.plans.stock import PARTITIONS, typed_quotes
+from tarnworks.storage import scratch_folder
+from tarnworks.tables.changes import delete_where
+from tarnworks.tables.queries import stock_table_after_delete
+from tarnworks.tables.versioned import VersionedTable, scratch_table
 
 LAKE_ROOT = "/lake/"
 RAW_TRANSACTIONS = "/lake/shared/raw/transactions.csv"
@@ -63,6 +68,26 @@ def catalog_restore_plan(spark: SparkSession, data_dir: str, moment: datetime =
     return files.restore_plan(*_log(spark, data_dir), moment)
 
 
+def lake_folder_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the quotes and the open accounts in a new lake, and catalogue it from what lies in its folder."""
+    root = scratch_folder(spark, "lake")
+    quotes, accounts = VersionedTable(spark, f"{root}/market/quotes"), VersionedTable(spark, f"{root}/accounts")
+    quotes.overwrite(typed_quotes(read_for_loading(spark, data_dir, "stock_prices")), PARTITIONS)
+    accounts.overwrite(read_dataset(spark, data_dir, "user_accounts"))
+    delete_where(accounts, "closed_at IS NOT NULL")
+    found = summarise_tables(*lake.read_log(spark, root), root)
+    name = F.substr("table_path", F.lit(len(root) + 2)).alias("table_name")
+    return found.select(name, "version_no", "operation_name", "column_count", "partition_columns", "num_records")
+
+
+def stock_expired_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock partitions in which deleting the old quotes left files that only the old version needs."""
+    table = stock_table_after_delete(spark, data_dir)
+    expired = files.expired_files(*lake.read_log(spark, table.path), keep_versions=1)
+    values = [F.regexp_extract("file_path", rf"/{name}=(\d+)/", 1).try_cast("int").alias(name) for name in PARTITIONS]
+    return expired.groupBy(*values).agg(F.max("removed_version").alias("removed_version"))
+
+
 def lineage_downstream(spark: SparkSession, data_dir: str, dataset: str = RAW_TRANSACTIONS) -> DataFrame:
     """Everything that a change to the raw transaction file would reach."""
     return lineage.downstream(_declarations(spark, data_dir), dataset)

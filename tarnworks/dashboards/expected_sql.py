@@ -48,8 +48,10 @@ months AS (
     FROM lines WHERE transaction_time IS NOT NULL GROUP BY ALL)
 SELECT this.*, a.total_spend AS spend_month_ago, b.total_spend AS spend_year_ago
 FROM months this
-LEFT JOIN months a ON a.country IS NOT DISTINCT FROM this.country AND a.month_start = this.month_start - INTERVAL 1 MONTH
-LEFT JOIN months b ON b.country IS NOT DISTINCT FROM this.country AND b.month_start = this.month_start - INTERVAL 1 YEAR
+LEFT JOIN months a
+    ON a.country IS NOT DISTINCT FROM this.country AND a.month_start = this.month_start - INTERVAL 1 MONTH
+LEFT JOIN months b
+    ON b.country IS NOT DISTINCT FROM this.country AND b.month_start = this.month_start - INTERVAL 1 YEAR
 """
 
 FILTER_BOX_VALUES = _LINES + " UNION ALL ".join(

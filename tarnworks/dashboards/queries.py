@@ -99,7 +99,8 @@ def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices in three filter boxes: countries, users, and descriptions after typing ``bl``."""
     silver = _silver(spark, data_dir)
     typed = {"country": "", "user_id": "", "item_description": "bl"}
-    return union_labelled("column_name", {name: drill.filter_options(silver, name, text) for name, text in typed.items()})
+    boxes = {name: drill.filter_options(silver, name, prefix) for name, prefix in typed.items()}
+    return union_labelled("column_name", boxes)
 
 
 def drill_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:

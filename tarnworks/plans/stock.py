@@ -9,7 +9,7 @@ from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import fill_counts
 from tarnworks.sources.csv_files import read_csv_inferred, read_csv_raw, with_sanitized_names
 from tarnworks.tables import registry
-from tarnworks.tables.versioned import VersionedTable
+from tarnworks.tables.versioned import VersionedTable, read_from
 
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
 PARTITIONS = ("trade_year", "trade_month")
@@ -58,7 +58,7 @@ def load_stock_table(spark: SparkSession, csv_path: str, name: str, location: st
     schema, table_name = name.split(".")
     table = VersionedTable(spark, f"{location}/{table_name}")
     quotes = typed_quotes(read_quote_files(spark, csv_path))
-    table.overwrite(quotes, PARTITIONS, replace_schema=True, inputs={csv_path: ""})
+    table.overwrite(quotes, PARTITIONS, replace_schema=True, inputs=read_from(spark, csv_path))
     registry.create_schema(spark, schema, location)
     registry.register_table(table, name, exist_ok=True)
     return table
@@ -69,7 +69,7 @@ def register_and_copy(spark: SparkSession, csv_path: str, name: str, location: s
     schema, table_name = name.split(".")
     table = VersionedTable(spark, f"{location}/{table_name}")
     registry.drop_name(spark, name)
-    table.overwrite(read_csv_inferred(spark, csv_path), replace_schema=True, inputs={csv_path: ""})
+    table.overwrite(read_csv_inferred(spark, csv_path), replace_schema=True, inputs=read_from(spark, csv_path))
     registry.create_schema(spark, schema, location)
     registry.register_table(table, name)
     registry.drop_name(spark, copy_name)

@@ -19,6 +19,11 @@ NULLS_BY_LAYER = f"WITH bronze AS (FROM transaction_data), silver AS (FROM {SILV
     for name in _LINE_COLUMNS
 )
 
+INCOMPLETE_LINES = f"WITH silver AS (FROM {SILVER})" + " UNION ALL ".join(
+    f" SELECT 'not_null({name})' AS failed_check, * FROM silver WHERE {name} IS NULL"
+    for name in ("user_id", "transaction_time", "number_of_items_purchased", "cost_per_item")
+)
+
 # The exact figures that the estimated profile is held against.
 EXACT_COLUMN_PROFILE = f"WITH silver AS (FROM {SILVER})" + " UNION ALL ".join(
     f"""
@@ -87,11 +92,13 @@ SELECT rule_id, suite_name, coalesce(CASE check_type
 FROM measured
 """
 
+_READINGS = {"transaction_time": time, "number_of_items_purchased": integer, "cost_per_item": number}
+
 UNREADABLE_VALUES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {name} AS raw_value, count(*) AS line_count FROM transaction_data
     WHERE {name} IS NOT NULL AND ({reading(name)}) IS NULL GROUP BY {name}"""
-    for name, reading in {"transaction_time": time, "number_of_items_purchased": integer, "cost_per_item": number}.items()
+    for name, reading in _READINGS.items()
 )
 
 UNRECONCILED_TRANSACTIONS = f"""

@@ -11,7 +11,7 @@ from tarnworks.quality.bounds import check_bounds, learn_bounds
 from tarnworks.quality.checkpoints import CheckStore, run_rules
 from tarnworks.quality.checks import orphan_keys, repeated_values, run_check, run_sql_check
 from tarnworks.quality.reconcile import cast_losses, reconcile_deliveries
-from tarnworks.quality.suites import Check, validate
+from tarnworks.quality.suites import Check, validate, with_failed_checks
 from tarnworks.tables.changes import delete_where
 from tarnworks.tables.registry import create_schema, create_table_as, scratch_schema
 from tarnworks.tables.versioned import scratch_table
@@ -33,14 +33,24 @@ def _silver(spark: SparkSession, data_dir: str, dataset: str = "transaction_data
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null counts for every bronze and silver column. ``suites.failing_rows`` gives the rows behind one."""
-    layers = {"bronze": _bronze(spark, data_dir), "silver": _silver(spark, data_dir)}
-    results = {
-        layer: validate(rows, [Check("not_null", name) for name in rows.columns]) for layer, rows in layers.items()
-    }
+    """Null counts for every bronze and silver column.
+
+    The rows behind the counts can then be selected from the views ``bronze_failures`` and ``silver_failures``.
+    """
+    bronze = _bronze(spark, data_dir)
+    checks = [Check("not_null", name) for name in bronze.columns]
+    results = {}
+    for layer, rows in {"bronze": bronze, "silver": clean_silver(bronze)}.items():
+        results[layer] = validate(rows, checks)
+        with_failed_checks(rows, checks).createOrReplaceTempView(f"{layer}_failures")
     return union_labelled("layer", results).select("layer", "column_name", "row_count", "failing_rows", "success")
 
 
+def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver lines that lack a buyer, time, quantity or cost, with the check they fail, for someone to fix."""
+    return with_failed_checks(_silver(spark, data_dir), [Check("not_null", name) for name in ("user_id", *READINGS)])
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction ids that occur on more than one line."""
     return run_check("unique transaction ids", repeated_values(_bronze(spark, data_dir), KEY)).failures

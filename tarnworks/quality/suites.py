@@ -114,16 +114,31 @@ def validate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(results)
 
 
+def _row_level_column(check: Check, schema: StructType, check_types: Sequence[str]) -> str:
+    name = _resolve(check, schema)
+    if name is None or check.check_type not in check_types:
+        raise ValueError(f"{check} does not judge single rows of this table")
+    return name
+
+
 def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
     """The rows behind the ``failing_rows`` of a ``not_null``, ``in_set`` or ``unique`` check."""
-    name = _resolve(check, rows.schema)
-    if name is None or check.check_type not in ("not_null", "in_set", "unique"):
-        raise ValueError(f"{check} does not judge single rows of this table")
+    name = _row_level_column(check, rows.schema, ("not_null", "in_set", "unique"))
     if check.check_type == "unique":
         return semi_join(rows, repeated_values(rows, name), [name])
     return rows.where(_violation(check, column(name)))
 
 
+def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """In one scan, each row once for every ``not_null`` or ``in_set`` check it fails, named in ``failed_check``."""
+    labels = []
+    for check in checks:
+        name = _row_level_column(check, rows.schema, ("not_null", "in_set"))
+        labels.append(F.when(_violation(check, column(name)), f"{check.check_type}({name})"))
+    labelled = rows.select(F.explode(F.array(*labels)).alias("failed_check"), "*")
+    return labelled.where(F.col("failed_check").isNotNull())
+
+
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Raise unless all the columns exist. This looks at the schema alone."""
     missing = [name for name in names if _resolve(Check("column_exists", name), rows.schema) is None]

@@ -12,8 +12,8 @@ from tarnworks.sources.csv_files import csv_writer, read_csv_by_position, with_m
 from tarnworks.sources.documents import discover_fields, item_offers, item_table
 from tarnworks.sources.external import FORMAT_OPTIONS, create_external_table
 from tarnworks.sources.uploads import parse_upload_lines
-from tarnworks.storage import scratch_folder
-from tarnworks.tables.registry import create_schema, scratch_schema
+from tarnworks.storage import materialize, scratch_folder
+from tarnworks.tables.registry import create_schema, drop_name, scratch_schema
 
 SALES_COLUMNS = ("store_name", "sales_rep", "sale_date", "units_sold", "net_amount", "remark")
 
@@ -40,20 +40,23 @@ def upload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the quotes in every file format, put a table over each folder, and total them by year."""
+    """Store the quotes in every file format, and total them by year through a table over each folder.
+
+    The tables are dropped afterwards, which leaves their files.
+    """
     quotes = typed_quotes(read_for_loading(spark, data_dir, "stock_prices"))
     schema, folder = scratch_schema(spark, "external")
     create_schema(spark, schema, folder)
+    names = {file_format: f"{schema}.quotes_{file_format}" for file_format in FORMAT_OPTIONS}
 
-    def publish(file_format: str) -> DataFrame:
-        name, path = f"{schema}.quotes_{file_format}", f"{folder}/{file_format}"
+    def publish(file_format: str) -> None:
+        path = f"{folder}/{file_format}"
         quotes.write.save(path, file_format, partitionBy="trade_year", **FORMAT_OPTIONS[file_format])
-        create_external_table(spark, name, path, file_format, quotes.schema, ["trade_year"])
-        return spark.table(name)
+        create_external_table(spark, names[file_format], path, file_format, quotes.schema, ["trade_year"])
 
-    tables = dict(zip(FORMAT_OPTIONS, map_concurrently(spark, publish, FORMAT_OPTIONS), strict=True))
-    return (
-        union_labelled("file_format", tables)
+    map_concurrently(spark, publish, names)
+    totals = (
+        union_labelled("file_format", {file_format: spark.table(name) for file_format, name in names.items()})
         .groupBy("file_format", "trade_year")
         .agg(
             F.count("*").alias("row_count"),
@@ -62,6 +65,10 @@ def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("volume").alias("total_volume"),
         )
     )
+    result = materialize(totals, "format-totals")
+    for name in names.values():
+        drop_name(spark, name)
+    return result
 
 
 def stock_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

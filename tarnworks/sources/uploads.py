@@ -9,11 +9,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnworks.functions.names import sanitize_names
 from tarnworks.functions.parsing import NULL_MARKERS
+from tarnworks.functions.paths import plain_path
 from tarnworks.operators.frames import union_all
 from tarnworks.operators.joins import lookup_join
 from tarnworks.sources.csv_files import DIALECT, with_markers_as_null
 from tarnworks.tables.version import Version
-from tarnworks.tables.versioned import VersionedTable
+from tarnworks.tables.versioned import VersionedTable, read_from
 
 # Separators by file extension. Files with any other extension are comma-separated.
 SEPARATORS = {".tsv": "\t", ".txt": "|"}
@@ -48,8 +49,7 @@ def read_uploads(spark: SparkSession, path: str, name_pattern: str = "*") -> Dat
     if header is None:
         raise FileNotFoundError(f"No file with a header under {path}")
     schema = _text_schema(*header)
-    # Spark spells file names as in a URL, except that it leaves plus signs alone.
-    file_name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name")
+    file_name = plain_path("_metadata.file_name").alias("file_name")
     return union_all(
         spark.read.options(**listing, **DIALECT)
         .csv(path, schema, sep=mark, header=True)
@@ -62,17 +62,16 @@ def read_uploads(spark: SparkSession, path: str, name_pattern: str = "*") -> Dat
 def copy_csv_files(path: str, table: VersionedTable) -> Version:
     """Overwrite a table with the ``.csv`` files under a path, as they are, whatever their columns."""
     rows = read_uploads(table.spark, path, "*.csv").drop("file_name")
-    return table.overwrite(rows, inputs={path: ""})
+    return table.overwrite(rows, inputs=read_from(table.spark, path))
 
 
 def load_uploads(path: str, table: VersionedTable, markers: Sequence[str] = NULL_MARKERS) -> Version:
     """Overwrite a table with all uploads under a path, turning null markers into nulls."""
     rows = with_markers_as_null(read_uploads(table.spark, path), markers, keep=["file_name"])
-    return table.overwrite(rows, inputs={path: ""})
+    return table.overwrite(rows, inputs=read_from(table.spark, path))
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """For uploads kept as ``(file_name, line_no, line_text)``, the number of each file's header line."""
+def _header_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_has_text("line_text")).groupBy("file_name").agg(F.min("line_no").alias("header_no"))
 
 
@@ -87,7 +86,7 @@ def parse_upload_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         )
     )
     return (
-        lookup_join(lines.where(_has_text("line_text")), header_lines(lines), ["file_name"], "inner")
+        lookup_join(lines.where(_has_text("line_text")), _header_lines(lines), ["file_name"], "inner")
         .where(F.col("line_no") > F.col("header_no"))
         .select("file_name", F.inline(F.array(fields)))
     )

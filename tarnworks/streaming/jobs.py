@@ -69,7 +69,9 @@ def maintain_summary(
 def maintain_daily_revenue(lines: DataFrame, summary: VersionedTable, checkpoint: str) -> None:
     """Keep lines and spend per day and country current from a stream of raw purchase lines."""
     day = period_start(F.col("transaction_time"), "day")
-    contributions = clean_silver(lines).withColumns({"day_start": day, "line_count": F.lit(1), "total_spend": line_total()})
+    contributions = clean_silver(lines).withColumns(
+        {"day_start": day, "line_count": F.lit(1), "total_spend": line_total()}
+    )
     measures = {"line_count": F.sum, "total_spend": F.sum}
     maintain_summary(contributions, summary, checkpoint, ["day_start", "country"], measures)
 

@@ -84,7 +84,8 @@ def _stock_table(spark: SparkSession, data_dir: str) -> VersionedTable:
     return table
 
 
-def _stock_table_after_delete(spark: SparkSession, data_dir: str) -> VersionedTable:
+def stock_table_after_delete(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """A new partitioned stock table with all quotes in version 0, and without the old ones in version 1."""
     table = _stock_table(spark, data_dir)
     delete_where(table, OLD_QUOTES)
     return table
@@ -98,7 +99,7 @@ def _new_schema(spark: SparkSession) -> str:
 
 def stock_delete_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned stock table after its old quotes were deleted."""
-    return _stock_table_after_delete(spark, data_dir).read()
+    return stock_table_after_delete(spark, data_dir).read()
 
 
 def stock_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +111,14 @@ def stock_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_time_travel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every stock column as the table is after the delete, and as it was before."""
-    table = _stock_table_after_delete(spark, data_dir)
+    table = stock_table_after_delete(spark, data_dir)
     summaries = union_labelled("version_no", {number: describe(table.read(number)) for number in (0, 1)})
     return summaries.withColumn("version_no", F.col("version_no").cast("bigint"))
 
 
 def stock_restore_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and volume per partition in each version: loaded, old quotes deleted, and the delete undone."""
-    table = _stock_table_after_delete(spark, data_dir)
+    table = stock_table_after_delete(spark, data_dir)
     summary = table.restore(0)
     log.info("%s", summary)
     return (
@@ -129,7 +130,7 @@ def stock_restore_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_restore_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after a delete was undone, and the table then put back to the moment before the undo."""
-    table = _stock_table_after_delete(spark, data_dir)
+    table = stock_table_after_delete(spark, data_dir)
     before_undo = utc_now()
     table.restore(0)
     last = table.restore_to_time(before_undo).version_no

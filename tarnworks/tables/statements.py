@@ -40,7 +40,7 @@ def run_sql(spark: SparkSession, statement: str, limit: int | None = DEFAULT_ROW
     if limit is not None and not 0 <= limit <= MAX_ROW_LIMIT:
         raise ValueError(f"The row limit must be between 0 and {MAX_ROW_LIMIT}")
     try:
-        parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        parsed = _parse(spark, statement)
         handler = _HANDLERS.get(parsed.nodeName())
         result = handler(spark, parsed) if handler else None
         if result is None:
@@ -50,6 +50,14 @@ def run_sql(spark: SparkSession, statement: str, limit: int | None = DEFAULT_ROW
     return result if limit is None else result.limit(limit)
 
 
+def _parse(spark: SparkSession, statement: str) -> JavaObject:
+    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+    if parsed.nodeName() == "UnresolvedWith" and (insert := parsed.child()).nodeName() == "InsertIntoStatement":
+        # "WITH ... INSERT ... SELECT" means the same as "INSERT ... WITH ... SELECT".
+        return insert.withNewChildInternal(parsed.withNewChildInternal(insert.query()))
+    return parsed
+
+
 def _items(sequence: JavaObject) -> list:
     return [sequence.apply(position) for position in range(sequence.size())]
 

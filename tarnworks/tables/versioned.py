@@ -221,6 +221,11 @@ def scratch_table(spark: SparkSession, label: str) -> VersionedTable:
     return VersionedTable(spark, scratch_folder(spark, label))
 
 
+def read_from(spark: SparkSession, path: str) -> dict[str, str]:
+    """The ``inputs`` of a write whose rows came from the files at a path, when only lineage matters."""
+    return {Folder(spark, path).path: ""}
+
+
 def relative_file(uri: str, version: Version) -> str:
     """A data file's path under the ``data`` folder: its write, its partition folders and its name."""
     return "/".join(unquote(uri).split("/")[-len(version.partition_by) - 2 :])

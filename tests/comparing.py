@@ -48,3 +48,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         expected = list(zip(result.columns, types, strict=True))
         assert frame.dtypes == expected, f"got columns {frame.dtypes}, expected {expected}"
         assert_rows(frame, result.fetchall())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query over a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as text: the final one, if the frame was already collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a local folder, with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
