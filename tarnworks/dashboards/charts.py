@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.periods import GRAINS, period_start
 from tarnworks.operators.joins import lookup_join
+from tarnworks.storage import materialize
 
 # The most rows that a chart is sent.
 CHART_ROW_LIMIT = 50_000
@@ -58,7 +59,11 @@ def at_every_grain(rows: DataFrame, time: str, grains: Sequence[str], entity: st
 
 
 def top_series(cells: DataFrame, series: str, metric: str, count: int, rank: str) -> DataFrame:
-    """The chart cells of the ``count`` series with the highest summed metric, with each one's rank."""
+    """The chart cells of the ``count`` series with the highest summed metric, with each one's rank.
+
+    The cells are needed twice, so they are stored rather than computed from the rows again.
+    """
+    cells = materialize(cells, "chart-cells")
     totals = cells.groupBy(series).agg(F.sum(metric).alias("_total"))
     leaders = first_in_order(totals, [F.desc("_total"), F.asc_nulls_last(series)], count, rank)
     return lookup_join(cells, leaders.drop("_total"), [series], "inner", null_safe=True)

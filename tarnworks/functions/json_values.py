@@ -8,86 +8,34 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql import types as T
 
-# JSON types by the first three letters of the Spark type that a parsed value has.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-    "OBJ": "object",
-    "ARR": "array",
-}
 
+def typed_json(root: Column, path: str, data_type: T.DataType) -> Column:
+    """The value at a JSON path of a variant as the declared type, or null where it is something else.
 
-def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
-
-
-def typed_json(value: Column, data_type: DataType) -> Column:
-    """A variant as the declared type, with null wherever the JSON holds something else."""
+    Member names match exactly. ``bigint`` takes whole numbers written without point or exponent, ``double``
+    any finite number, and ``variant`` anything.
+    """
     match data_type:
-        case StringType() | LongType() | BooleanType():
-            exact = F.schema_of_variant(value) == data_type.simpleString().upper()
-            return F.when(exact, value.try_cast(data_type))
-        case DoubleType():
-            number = value.try_cast(data_type)
-            return F.when((json_type(value) == "number") & (F.abs(number) < math.inf), number)
-        case ArrayType(elementType=element_type):
-            return F.transform(value.try_cast("array<variant>"), lambda item: typed_json(item, element_type))
-        case StructType():
-            return F.struct(*typed_members(value, data_type))
+        case T.StructType():
+            return F.struct(*typed_members(root, path, data_type))
+        case T.ArrayType():
+            elements = F.try_variant_get(root, path, "array<variant>")
+            return F.transform(elements, lambda element: typed_json(element, "$", data_type.elementType))
+    untyped = root if path == "$" else F.try_variant_get(root, path, "variant")
+    kind, value = F.schema_of_variant(untyped), F.try_variant_get(root, path, data_type.simpleString())
+    match data_type:
+        case T.VariantType():
+            return untyped
+        case T.StringType() | T.LongType() | T.BooleanType():
+            return F.when(kind == data_type.simpleString().upper(), value)
+        case T.DoubleType():
+            # Only numbers that are too long for a decimal, or have an exponent, can overflow.
+            return F.when(kind.rlike("^(BIGINT|DECIMAL)") | ((kind == "DOUBLE") & (F.abs(value) < math.inf)), value)
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def typed_members(value: Column, schema: StructType) -> list[Column]:
-    """One column for each declared member of a JSON object. Names match exactly."""
-    return [
-        typed_json(F.try_variant_get(value, f'$["{field.name}"]', "variant"), field.dataType).alias(field.name)
-        for field in schema
-    ]
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
-
-def _members(prefix: Column, value: Column) -> Column:
-    entries = F.map_entries(value.try_cast("map<string, variant>"))
-    return F.transform(entries, lambda entry: _node(F.concat(prefix, entry["key"]), entry["value"]))
-
-
-def _children(node: Column) -> Column:
-    path, value = node["path"], node["value"]
-    elements = F.transform(value.try_cast("array<variant>"), lambda item: _node(F.concat(path, F.lit("[]")), item))
-    return F.coalesce(_members(F.concat(path, F.lit(".")), value), elements, F.array())
-
-
-def typed_paths(document: Column, max_depth: Column) -> Column:
-    """``<JSON type>:<path>`` for every value inside a JSON object, such as ``number:offers[].price``.
-
-    The object is walked level by level within its row. ``max_depth`` is any bound on its nesting.
-    """
-
-    def label(node: Column) -> Column:
-        return F.concat_ws(":", F.coalesce(json_type(node["value"]), F.lit("null")), node["path"])
-
-    def descend(walk: Column) -> Column:
-        return F.struct(
-            F.flatten(F.transform(walk["level"], _children)).alias("level"),
-            F.concat(walk["found"], F.transform(walk["level"], label)).alias("found"),
-        )
-
-    start = F.struct(_members(F.lit(""), document), F.array()).cast(
-        "struct<level: array<struct<path: string, value: variant>>, found: array<string>>"
-    )
-    return F.aggregate(
-        F.sequence(F.lit(1), max_depth),
-        start,
-        lambda walk, _: F.when(F.size(walk["level"]) > 0, descend(walk)).otherwise(walk),
-    )["found"]
+def typed_members(root: Column, path: str, schema: T.StructType) -> list[Column]:
+    """One column for each declared member of the JSON object at a path."""
+    return [typed_json(root, f'{path}["{field.name}"]', field.dataType).alias(field.name) for field in schema]

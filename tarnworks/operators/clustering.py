@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import quote_name
+from tarnworks.operators.frames import computed_once
 from tarnworks.operators.ordered import range_blocks, with_running_sums
 
 Centres = Mapping[int, Sequence[float]]
@@ -24,14 +25,21 @@ def with_equal_groups(rows: DataFrame, order: Sequence[str], groups: int, name:
     return ranked.withColumn(name, group).drop("_one", "_rank")
 
 
-def _distances(features: Sequence[str], centres: Centres) -> Column:
-    """Squared distances to the centres, indexed by cluster number."""
+def _with_distances(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
+    """Add ``_distances``, the squared distances to the centres by cluster number, and the ``_nearest`` number."""
+    coordinates = ", ".join(f"{mean!r}D" for number in sorted(centres) for mean in centres[number])
 
-    def squared_distance(centre: Sequence[float]) -> str:
-        gaps = [f"({quote_name(feature)} - {mean!r}D)" for feature, mean in zip(features, centre, strict=True)]
+    def squared_distance(number: int) -> str:
+        first = number * len(features)
+        gaps = [f"({quote_name(name)} - _centres[{place}])" for place, name in enumerate(features, start=first)]
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.array(*(F.expr(squared_distance(centres[number])) for number in sorted(centres)))
+    # As a column rather than as constants, the centres leave the compiled code the same for every pass.
+    return (
+        computed_once(points.withColumn("_centres", F.expr(f"array({coordinates})")), "_centres")
+        .withColumn("_distances", F.expr(f"array({', '.join(map(squared_distance, sorted(centres)))})"))
+        .withColumn("_nearest", F.expr("int(array_position(_distances, array_min(_distances)) - 1)"))
+    )
 
 
 def refine_clusters(points: DataFrame, features: Sequence[str], cluster: str, tolerance: float = 0.01) -> DataFrame:
@@ -40,21 +48,16 @@ def refine_clusters(points: DataFrame, features: Sequence[str], cluster: str, to
     It stops once at most the share ``tolerance`` of the points is nearer to another cluster's mean than to
     its own. Each pass is one scan of ``points``, so these should be stored, and returns a row per cluster.
     """
-    mean = F.array(*map(F.avg, features)).alias("mean")
+    mean, size = F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("size")
+    gain = F.col("_distances")[F.col(cluster)] - F.array_min("_distances")
+    moved = F.count_if(gain > NEGLIGIBLE_GAIN).alias("moved")
+    reassigned = [F.col("_nearest" if name == cluster else name).alias(name) for name in points.columns]
     centres = dict(points.groupBy(cluster).agg(mean).collect())
-    assigned = F.col(cluster)
+    assigned = points
     while centres:
-        distances = _distances(features, centres)
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        gain = distances[assigned] - F.array_min(distances)
-        clusters = (
-            points.select(*features, nearest.alias("number"), (gain > NEGLIGIBLE_GAIN).alias("moved"))
-            .groupBy("number")
-            .agg(mean, F.count("*").alias("size"), F.count_if("moved").alias("moved"))
-            .collect()
-        )
+        clusters = _with_distances(assigned, features, centres).groupBy("_nearest").agg(mean, size, moved).collect()
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
             break
-        assigned = nearest
-        centres |= {row.number: row.mean for row in clusters}
-    return points.withColumn(cluster, assigned)
+        assigned = _with_distances(points, features, centres).select(*reassigned)
+        centres |= {row["_nearest"]: row.mean for row in clusters}
+    return assigned

@@ -6,12 +6,13 @@ keeps its state on shared storage as it goes.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.operators.frames import union_all
-from tarnworks.operators.joins import HotKeys, find_hot_keys, lookup_join, salted_join
+from tarnworks.operators.joins import find_hot_keys, lookup_join, salted_join
 from tarnworks.operators.sizing import fits_broadcast
 from tarnworks.storage import materialize
 
@@ -42,12 +43,15 @@ def _propagate(
     hops. Nodes with very many outgoing edges are salted; those with many incoming ones combine map-side.
     """
     keys = ["forward", "node"]
-    hubs = HotKeys() if fits_broadcast(moves) else find_hot_keys(moves, keys)
+    if fits_broadcast(moves):
+        send = partial(F.broadcast(moves).join, on=keys)
+    else:
+        send = partial(salted_join, moves, keys=keys, how="inner", hot=find_hot_keys(moves, keys))
     arrival, combined = F.col("next").alias("node"), combine.alias("value")
     hops = 0
     while True:
         for _ in range(HOPS_PER_PASS):
-            state = salted_join(moves, state, keys, "inner", hubs).groupBy("forward", arrival).agg(combined)
+            state = send(state).groupBy("forward", arrival).agg(combined)
         hops += HOPS_PER_PASS
         state = materialize(state, "graph-state")
         if state.where(unsettled(hops)).isEmpty():

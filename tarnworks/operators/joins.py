@@ -1,38 +1,46 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.sizing import fits_broadcast
+from tarnworks.operators.sizing import estimated_bytes, fits_broadcast
 
 _SALT = "_salt"
 
+# Keys are weighed by hash bucket. With this many buckets per shuffle partition, a hot key stands out, and the
+# other keys of its bucket, which are copied along with it, add at most an eighth to the lookup.
+BUCKETS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that would overfill a shuffle partition, and how many ways to split them."""
+    """Over how many tasks to split each hash bucket of keys that would overfill a shuffle partition."""
+
+    buckets: int = 1
+    splits: Mapping[int, int] = field(default_factory=dict)
+
 
-    hashes: tuple[int, ...] = ()
-    splits: int = 1
+def _bucket(keys: Iterable[Column], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that hold more than one shuffle partition's fair share of the rows.
 
-    There are fewer such keys than partitions, so the result is small whatever the data. Only 8-byte
-    hashes with partial counts are shuffled to find them.
+    This scans the key columns and counts a fixed number of buckets, however many keys there are.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.select(F.xxhash64(*map(column, keys)).alias("hash"))
-    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(partitions + 1))
-    fair_share = counts.pop(None, 0) / partitions
-    hot = {key_hash: count for key_hash, count in counts.items() if count > fair_share}
-    return HotKeys(tuple(hot), math.ceil(max(hot.values()) / fair_share)) if hot else HotKeys()
+    buckets = partitions * BUCKETS_PER_PARTITION
+    counts = Counter(dict(rows.groupBy(_bucket(map(column, keys), buckets)).count().collect()))
+    fair_share = counts.total() / partitions
+    hot = {bucket: math.ceil(count / fair_share) for bucket, count in counts.most_common() if count > fair_share}
+    return HotKeys(buckets, hot)
 
 
 def _equi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
@@ -50,9 +58,12 @@ def salted_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The salt is the input partition's
     number: it separates even identical rows, and a retried task gives every row the same salt again.
     """
-    if not hot.hashes:
+    if not hot.splits:
         return _equi_join(rows, lookup, keys, how, null_safe)
-    splits = F.when(F.xxhash64(*map(column, keys)).isin(*hot.hashes), hot.splits).otherwise(1)
+    splits_by_bucket = F.map_from_arrays(F.lit(list(hot.splits)), F.lit(list(hot.splits.values())))
+    # Equal values of different types hash differently, so both sides hash their keys as the rows' types.
+    bucket = _bucket([column(key).try_cast(rows.schema[key].dataType) for key in keys], hot.buckets)
+    splits = F.when(bucket.isin(*hot.splits), splits_by_bucket[bucket]).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % splits)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1)))
     return _equi_join(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
@@ -93,9 +104,16 @@ def not_in(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     dropped. Spark's own ``NOT IN`` always broadcasts the target, however large; this does not.
     """
     known = target.select(column(key))
-    has_null = known.agg(F.max(column(key).isNull())).scalar()
+    # Neither figure needs a pass over the target: Parquet statistics tell which files have no null.
+    target_rows, target_nulls = (
+        some.agg(F.count("*")).scalar() for some in (known.limit(1), known.where(column(key).isNull()))
+    )
     incoming = distinct_keys(rows, [key])
-    if not fits_broadcast(known) and fits_broadcast(incoming):
-        # A small extract against a large table: filter the table's keys where they lie.
+    if fits_broadcast(incoming) and estimated_bytes(incoming) < estimated_bytes(known):
+        # A small extract against a larger table: filter the table's keys where they lie. What is left is
+        # part of the extract's keys, so it can be broadcast as well.
         known = known.join(F.broadcast(incoming), key, "left_semi")
-    return anti_join(rows, known, [key]).where(has_null.isNull() | (~has_null & column(key).isNotNull()))
+        unmatched = _equi_join(rows, F.broadcast(known.distinct()), [key], "left_anti", null_safe=False)
+    else:
+        unmatched = anti_join(rows, known, [key])
+    return unmatched.where((target_rows == 0) | ((target_nulls == 0) & column(key).isNotNull()))

@@ -1,7 +1,10 @@
-"""Order-dependent calculations that never put a whole group into one task.
+"""Order-dependent calculations that never put an unbounded group into one task.
 
 A plain window sorts each group in a single task. Here a group is cut into *blocks*, consecutive stretches
 of its order. Windows run inside the blocks, and one summary row per block carries the result across.
+
+Prepare the rows with ``counter_blocks`` or ``range_blocks``. If every group proves to fit one block, these
+add no block column, and the calculation is a plain window after all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,20 +15,32 @@ from pyspark.sql import functions as F
 from tarnworks.storage import materialize
 
 BLOCK = "_block"
-NUMBERS_PER_BLOCK = 65_536
+NUMBERS_PER_BLOCK = 16_384
+
+
+def counter_span(rows: DataFrame, counter: str) -> int:
+    """How many whole numbers lie from a column's smallest value to its largest."""
+    lowest, highest = rows.agg(F.min(counter), F.max(counter)).first()
+    return 0 if lowest is None else highest - lowest + 1
 
 
-def counter_blocks(rows: DataFrame, counter: str, size: int = NUMBERS_PER_BLOCK) -> DataFrame:
-    """Assign blocks from a whole number, such as a version, that no two rows of a group share."""
-    return rows.withColumn(BLOCK, F.floor(F.col(counter) / size))
+def counter_blocks(rows: DataFrame, counter: str, span: int, size: int = NUMBERS_PER_BLOCK) -> DataFrame:
+    """Assign blocks from a whole number, such as a version, that no two rows of a group share.
+
+    ``span`` is the ``counter_span`` of the rows, or of any table that has all their numbers.
+    """
+    if span <= size:
+        return rows
+    return materialize(rows.withColumn(BLOCK, F.floor(F.col(counter) / size)), "blocks")
 
 
 def range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Assign evenly filled blocks for any order, by range partitioning.
 
-    The ranges come from a sample, so the result is stored: every later pass must see the same blocks.
+    The ranges can differ from run to run, so the result is stored: every later pass must see the same blocks.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()), "blocks")
+    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()), "blocks")
+    return blocks if len(blocks.inputFiles()) > 1 else blocks.drop(BLOCK)
 
 
 def _attach(rows: DataFrame, per_block: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,34 +60,33 @@ def with_running_sums(
 
     Both map a new column to the non-null column that it adds up.
     """
-    totals = totals or {}
     group = Window.partitionBy(*keys)
+    whole = {name: F.sum(value).over(group) for name, value in (totals or {}).items()}
+    if BLOCK not in blocks.columns:
+        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return blocks.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()} | whole)
+
     earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    values = sorted({*sums.values(), *totals.values()})
-    per_block = (
-        blocks.groupBy(*keys, BLOCK)
-        .agg(*(F.sum(value).alias(value) for value in values))
-        .select(
-            *keys,
-            BLOCK,
-            *(F.coalesce(F.sum(value).over(earlier_blocks), F.lit(0)).alias(name) for name, value in sums.items()),
-            *(F.sum(value).over(group).alias(name) for name, value in totals.items()),
-        )
-    )
-    running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in sums.items()}
+    offsets = {name: F.coalesce(F.sum(value).over(earlier_blocks), F.lit(0)) for name, value in sums.items()}
+    values = sorted({*sums.values(), *(totals or {}).values()})
+    block_sums = blocks.groupBy(*keys, BLOCK).agg(*(F.sum(value).alias(value) for value in values))
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(name) + F.sum(value).over(in_block) for name, value in sums.items()}
+    per_block = block_sums.withColumns(offsets | whole).drop(*values)
     return _attach(blocks, per_block, keys).withColumns(running).drop(BLOCK)
 
 
 def with_previous(blocks: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
     """Add a non-null ``value`` as it was in the group's preceding row; the first row gets null."""
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(order)
-    across = Window.partitionBy(*keys).orderBy(BLOCK)
+    if BLOCK not in blocks.columns:
+        return blocks.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(order)))
+
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(order)
     handed_on = (
         blocks.groupBy(*keys, BLOCK)
         .agg(F.max_by(value, order).alias("_last"))
-        .select(*keys, BLOCK, F.lag("_last").over(across).alias("_carried"))
+        .select(*keys, BLOCK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(BLOCK)).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    carried = _attach(blocks.withColumn(name, F.lag(value).over(inside)), handed_on, keys)
+    carried = _attach(blocks.withColumn(name, F.lag(value).over(in_block)), handed_on, keys)
     return carried.withColumn(name, F.coalesce(name, "_carried")).drop("_carried", BLOCK)

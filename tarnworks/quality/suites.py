@@ -25,6 +25,8 @@ SUITED_TYPES = {
     "in_set": (StringType, IntegralType),
 }
 
+_VERDICT = "struct<success: boolean, failing_rows: bigint, observed_value: double>"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -57,40 +59,29 @@ def _violation(check: Check, value: Column) -> Column:
     return value.isNotNull() & ~value.cast("string").isin(allowed)
 
 
-def _verdict(
-    number: int, check: Check, success: Column, failing: Column | None = None, observed: Column | None = None
-) -> list[Column]:
-    return [
-        F.lit(number).alias("check_no"),
-        F.lit(check.check_type).alias("check_type"),
-        F.lit(check.column_name).alias("column_name"),
-        success.alias("success"),
-        F.lit(failing).cast("bigint").alias("failing_rows"),
-        F.lit(observed).cast("double").alias("observed_value"),
-    ]
+def _counted(failing: Column) -> Column:
+    return F.struct(failing == 0, failing, F.lit(None)).cast(_VERDICT)
 
 
-def _aggregate_verdict(number: int, check: Check, name: str | None) -> list[Column]:
+def _verdict(check: Check, name: str | None) -> Column:
+    """The verdict of any check but ``unique``, as an aggregate over the rows."""
     if name is None or check.check_type == "column_exists":
-        return _verdict(number, check, F.lit(name is not None))
-    if check.check_type == "min_between":
-        lowest = F.min(column(name))
-        within = lowest.isNotNull()
-        if check.min_value is not None:
-            within &= lowest >= check.min_value
-        if check.max_value is not None:
-            within &= lowest <= check.max_value
-        return _verdict(number, check, within, observed=lowest)
-    failing = F.count_if(_violation(check, column(name)))
-    return _verdict(number, check, failing == 0, failing)
-
-
-def _unique_verdict(rows: DataFrame, number: int, check: Check, name: str) -> DataFrame:
-    copies = F.col("count")
-    failing = F.coalesce(F.sum(F.when(F.col("value").isNotNull() & (copies > 1), copies)), F.lit(0))
-    row_count = F.coalesce(F.sum(copies), F.lit(0)).alias("row_count")
+        return F.expr(f"CAST(struct({name is not None}, NULL, NULL) AS {_VERDICT})")
+    if check.check_type != "min_between":
+        return _counted(F.count_if(_violation(check, column(name))))
+    lowest = F.min(column(name))
+    within = lowest.isNotNull()
+    if check.min_value is not None:
+        within &= lowest >= check.min_value
+    if check.max_value is not None:
+        within &= lowest <= check.max_value
+    return F.struct(within, F.lit(None), lowest).cast(_VERDICT)
+
+
+def _unique_verdict(rows: DataFrame, number: int, name: str) -> DataFrame:
+    failing = F.expr("coalesce(sum(count) FILTER (WHERE value IS NOT NULL AND count > 1), 0)")
     counts = rows.groupBy(column(name).alias("value")).count()
-    return counts.agg(*_verdict(number, check, failing == 0, failing), row_count)
+    return counts.agg(F.lit(number), _counted(failing), F.expr("coalesce(sum(count), 0)"))
 
 
 def validate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -101,17 +92,25 @@ def validate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """
     if not checks:
         raise ValueError("A suite needs at least one check")
-    results, fused = [], []
+    results, fused = [], {}
     for number, check in enumerate(checks):
         name = _resolve(check, rows.schema)
         if check.check_type == "unique" and name is not None:
-            results.append(_unique_verdict(rows, number, check, name))
+            results.append(_unique_verdict(rows, number, name))
         else:
-            fused.append(F.struct(*_aggregate_verdict(number, check, name)))
+            fused[number] = _verdict(check, name)
     if fused:
-        verdicts = rows.agg(F.array(*fused).alias("verdicts"), F.count("*").alias("row_count"))
-        results.append(verdicts.select(F.inline("verdicts"), "row_count"))
-    return union_all(results)
+        by_number = F.map_from_arrays(F.lit(list(fused)), F.array(*fused.values()))
+        verdicts = rows.agg(by_number.alias("verdicts"), F.count("*").alias("row_count"))
+        results.append(verdicts.select(F.explode("verdicts"), "row_count"))
+    check_no = F.col("check_no")
+    return union_all(result.toDF("check_no", "verdict", "row_count") for result in results).select(
+        check_no,
+        F.lit([check.check_type for check in checks])[check_no].alias("check_type"),
+        F.lit([check.column_name for check in checks])[check_no].alias("column_name"),
+        "verdict.*",
+        "row_count",
+    )
 
 
 def _row_level_column(check: Check, schema: StructType, check_types: Sequence[str]) -> str:

@@ -1,48 +1,50 @@
 """A document store's JSON-lines export, exposed as tables. A broken document never stops a job."""
 
-from collections.abc import Iterator
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tarnworks.functions.json_values import typed_members, typed_paths
+from tarnworks.functions.json_values import typed_members
 from tarnworks.functions.names import column
 from tarnworks.operators.frames import computed_once
 
-ITEM_SCHEMA = (
-    "item_code string, revision bigint, title string, category struct<department: string, shelf: string>, "
-    "weight_g double, tags array<string>, offers array<struct<supplier: string, price: double>>"
+ITEM_DETAILS = (
+    "item_code string, revision bigint, title string, "
+    "category struct<department: string, shelf: string>, weight_g double"
 )
-
-
-def _with_document(rows: DataFrame, text_column: str) -> DataFrame:
-    """Add the variant ``_document``, which is null unless the text is exactly one JSON object."""
-    text, parts = column(text_column), F.col("_parts")
-    # Spark's parser stops after the first value and would accept junk behind it. Parsing the array
-    # [text, hash of text] makes it read on, and it finds the hash in second place only if nothing is left.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = (F.get(parts, 1).try_cast("string") == seal) & text.rlike(r"^\s*\{")
-    parsed = computed_once(rows.withColumn("_parts", sealed.try_cast("array<variant>")), "_parts")
-    return parsed.withColumn("_document", F.when(intact, F.get(parts, 0))).drop("_parts")
+ITEM_SCHEMA = f"{ITEM_DETAILS}, tags array<string>, offers array<struct<supplier: string, price: double>>"
 
 
 def parse_documents(rows: DataFrame, text_column: str, schema: str) -> DataFrame:
     """Replace a column of JSON text by ``is_valid`` and the declared fields.
 
-    A field that is missing or of another JSON type is null, and undeclared fields are ignored.
+    A text is valid if it is exactly one JSON object. A field that is missing or of another JSON type is null,
+    and undeclared fields are ignored.
     """
-    document = F.col("_document")
+    text, parsed = column(text_column), F.col("_parsed")
+    # Spark's parser stops after the first value and would accept junk behind it. Parsing the array
+    # [text, hash of text] makes it read on, and it finds the hash in second place only if nothing is left.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_valid = (F.try_variant_get(parsed, "$[1]", "bigint") == seal) & text.rlike(r"^\s*\{")
     others = [column(name) for name in rows.columns if name != text_column]
-    fields = typed_members(document, StructType.fromDDL(schema))
-    return _with_document(rows, text_column).select(*others, document.isNotNull().alias("is_valid"), *fields)
+    fields = typed_members(parsed, "$[0]", StructType.fromDDL(schema))
+    return (
+        computed_once(rows.withColumn("_parsed", sealed), "_parsed")
+        .withColumn("_parsed", F.when(is_valid, parsed))
+        .select(*others, parsed.isNotNull().alias("is_valid"), *fields)
+    )
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
     """Lift the members of nested objects to the top: ``category.shelf`` becomes ``category_shelf``."""
 
-    def leaves(value: Column, name: str, data_type) -> Iterator[Column]:
+    def leaves(value: Column, name: str, data_type: DataType) -> Iterator[Column]:
         if not isinstance(data_type, StructType):
             yield value.alias(name)
             return
@@ -58,44 +60,67 @@ def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def discover_fields(rows: DataFrame, text_column: str) -> DataFrame:
-    """Every field path and JSON type in the valid documents, at any depth, with how often it occurs.
+    """Every field path and JSON type in the valid documents, with how many documents and values have it.
 
-    Each document is reduced to its paths inside its own row, so only partial counts are shuffled.
+    Paths look like ``offers[].price``. Walking a tree of any depth is beyond Spark's expressions, so each task
+    counts the paths of its own Arrow batches in Python, and Spark adds up these partial counts.
     """
-    text = column(text_column)
-    opening_brackets = F.length(text) - F.length(F.translate(text, "{[", ""))
-    paths = (
-        _with_document(rows, text_column)
-        .where(F.col("_document").isNotNull())
-        .select(typed_paths(F.col("_document"), opening_brackets).alias("paths"))
-    )
-    once_per_value, once_per_document = 0, 1
-    lists = computed_once(paths, "paths").select(
-        F.posexplode(F.array("paths", F.array_distinct("paths"))).alias("counted", "paths")
-    )
-    type_and_path = F.split("typed_path", ":", 2)
+    json_types = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+
+    # The helpers are local, so they travel with the job and executors need not import this package.
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def typed_paths(text: str | None, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
+        try:
+            document = decoder.decode(text or "")
+        except (ValueError, RecursionError):
+            return
+        pending = list(document.items()) if isinstance(document, dict) else []
+        while pending:
+            path, value = pending.pop()
+            yield path, json_types.get(type(value), "null")
+            if isinstance(value, dict):
+                pending += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif isinstance(value, list):
+                pending += [(f"{path}[]", element) for element in value]
+
+    def count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
+        for batch in batches:
+            in_documents, in_values = Counter(), Counter()
+            for text in batch.column(0).to_pylist():
+                found = list(typed_paths(text, decoder))
+                in_documents.update(set(found))
+                in_values.update(found)
+            yield pa.record_batch(
+                {
+                    "field_path": pa.array([path.encode(errors="replace") for path, _ in in_values], pa.string()),
+                    "json_type": pa.array([json_type for _, json_type in in_values], pa.string()),
+                    "doc_count": pa.array([in_documents[field] for field in in_values], pa.int64()),
+                    "value_count": pa.array(in_values.values(), pa.int64()),
+                }
+            )
+
     return (
-        lists.select("counted", F.explode("paths").alias("typed_path"))
-        .groupBy("typed_path")
-        .agg(
-            F.count_if(F.col("counted") == once_per_document).alias("doc_count"),
-            F.count_if(F.col("counted") == once_per_value).alias("value_count"),
-        )
-        .select(type_and_path[1].alias("field_path"), type_and_path[0].alias("json_type"), "doc_count", "value_count")
+        rows.select(column(text_column))
+        .mapInArrow(count_paths, "field_path string, json_type string, doc_count bigint, value_count bigint")
+        .groupBy("field_path", "json_type")
+        .agg(F.sum("doc_count").alias("doc_count"), F.sum("value_count").alias("value_count"))
     )
 
 
 def item_table(documents: DataFrame) -> DataFrame:
     """One flat row per item document ``(doc_id, doc_text)``, with its arrays reduced to their lengths."""
-    flat = flatten_structs(parse_documents(documents, "doc_text", ITEM_SCHEMA))
+    items = parse_documents(documents, "doc_text", f"{ITEM_DETAILS}, tags array<variant>, offers array<variant>")
     lengths = {"tag_count": F.array_size("tags"), "offer_count": F.array_size("offers")}
-    return flat.withColumns(lengths).drop("tags", "offers")
+    return flatten_structs(items).withColumns(lengths).drop("tags", "offers")
 
 
 def item_offers(documents: DataFrame) -> DataFrame:
     """The child table of the item documents: one row per offer, numbered from 1 within its document."""
     return (
-        parse_documents(documents, "doc_text", ITEM_SCHEMA)
+        computed_once(parse_documents(documents, "doc_text", ITEM_SCHEMA), "offers")
         .select("doc_id", "item_code", F.posexplode("offers").alias("position", "offer"))
         .select("doc_id", (F.col("position") + 1).alias("offer_no"), "item_code", "offer.*")
     )

@@ -15,6 +15,7 @@ from tarnworks.functions.names import column
 from tarnworks.operators.compare import row_differences
 from tarnworks.operators.frames import union_all
 from tarnworks.operators.joins import anti_join, lookup_join, semi_join
+from tarnworks.operators.sizing import estimated_bytes
 from tarnworks.storage import materialize
 from tarnworks.tables.errors import SchemaMismatch
 from tarnworks.tables.version import Version
@@ -22,6 +23,9 @@ from tarnworks.tables.versioned import VersionedTable, clustered, relative_file
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Up to this size, rewriting a whole summary table costs no more than finding its affected files.
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
+
 
 def _prefixes(path: str) -> list[str]:
     return list(accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}"))
@@ -157,16 +161,14 @@ def replace_groups(
     ``groups`` holds just the key columns, and null is a key like any other. A group without a recomputed
     row disappears.
     """
-    base = table.version()
-    incoming = table.stage(rows, base)
-    kept = _without_keys(table, base, groups, groups.columns, null_safe=True)
-    return table.commit(
-        base,
-        "MERGE",
-        paths=[*kept, incoming],
-        parameters={"keys": json.dumps(groups.columns)},
-        inputs=base.inputs | dict(inputs or {}),
-    )
+    base, keys = table.version(), groups.columns
+    stored = table.scan(base)
+    if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
+        paths = [table.stage(anti_join(stored, groups, keys, null_safe=True).unionByName(rows), base)]
+    else:
+        paths = [*_without_keys(table, base, groups, keys, null_safe=True), table.stage(rows, base)]
+    inputs = base.inputs | dict(inputs or {})
+    return table.commit(base, "MERGE", paths=paths, parameters={"keys": json.dumps(keys)}, inputs=inputs)
 
 
 def rows_only_in(table: VersionedTable, version: Version, other: Version) -> DataFrame:

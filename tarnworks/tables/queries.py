@@ -19,7 +19,7 @@ from tarnworks.storage import materialize
 from tarnworks.tables import registry
 from tarnworks.tables.changes import delete_where, update_where
 from tarnworks.tables.errors import NameTaken, SchemaMismatch
-from tarnworks.tables.statements import run_sql
+from tarnworks.tables.statements import DEFAULT_ROW_LIMIT, run_sql
 from tarnworks.tables.versioned import VersionedTable, scratch_table, utc_now
 
 log = logging.getLogger(__name__)
@@ -33,16 +33,19 @@ FROM {table}
 GROUP BY country
 """
 
+# Names are looked up after the cut, so the many anonymous baskets never meet in one task of the join.
 LARGEST_BASKETS = """
-WITH baskets AS (
+WITH largest AS (
     SELECT transaction_id, user_id, count(*) AS line_count,
            sum(number_of_items_purchased) AS total_items,
            sum(number_of_items_purchased * cost_per_item) AS total_spend
     FROM silver_lines
     GROUP BY transaction_id, user_id
+    ORDER BY total_items DESC NULLS LAST, transaction_id NULLS LAST, user_id NULLS LAST
+    LIMIT :row_limit
 )
 SELECT transaction_id, user_id, display_name, line_count, total_items, total_spend
-FROM baskets LEFT JOIN accounts USING (user_id)
+FROM largest LEFT JOIN accounts USING (user_id)
 ORDER BY total_items DESC NULLS LAST, transaction_id NULLS LAST, user_id NULLS LAST
 """
 
@@ -226,11 +229,13 @@ def view_follows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("moment", {"before": before, "after": spark.table(view)})
 
 
-def sql_editor_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest baskets with their buyers' names, as the SQL editor returns them under its default cap."""
+def sql_editor_query(
+    spark: SparkSession, data_dir: str, statement: str = LARGEST_BASKETS, limit: int = DEFAULT_ROW_LIMIT
+) -> DataFrame:
+    """A capped query on ``silver_lines`` and ``accounts``: by default, the largest baskets and their buyers."""
     clean_silver(read_dataset(spark, data_dir, "transaction_data")).createOrReplaceTempView("silver_lines")
     read_dataset(spark, data_dir, "user_accounts").createOrReplaceTempView("accounts")
-    return run_sql(spark, LARGEST_BASKETS)
+    return run_sql(spark, statement, limit, args={"row_limit": limit})
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:

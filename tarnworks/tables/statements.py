@@ -32,10 +32,12 @@ class StatementError(Exception):
     """A statement could not be parsed, resolved or carried out."""
 
 
-def run_sql(spark: SparkSession, statement: str, limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+def run_sql(
+    spark: SparkSession, statement: str, limit: int | None = DEFAULT_ROW_LIMIT, args: dict | None = None
+) -> DataFrame:
     """Run one statement, and return a query's first ``limit`` rows (None for all) or the version it made.
 
-    The limit never affects what a statement writes.
+    The limit never affects what a statement writes. A query can have named parameters, given in ``args``.
     """
     if limit is not None and not 0 <= limit <= MAX_ROW_LIMIT:
         raise ValueError(f"The row limit must be between 0 and {MAX_ROW_LIMIT}")
@@ -44,7 +46,7 @@ def run_sql(spark: SparkSession, statement: str, limit: int | None = DEFAULT_ROW
         handler = _HANDLERS.get(parsed.nodeName())
         result = handler(spark, parsed) if handler else None
         if result is None:
-            result = spark.sql(statement)
+            result = spark.sql(statement, args)
     except (PySparkException, Py4JJavaError, TableError) as failure:
         raise StatementError(f"{statement.strip()}\n{failure}") from failure
     return result if limit is None else result.limit(limit)

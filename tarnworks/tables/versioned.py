@@ -123,6 +123,7 @@ class VersionedTable:
         partition_by: Sequence[str] | None = None,
         replace_schema: bool = False,
         inputs: Mapping[str, str] | None = None,
+        parameters: Mapping[str, str] | None = None,
     ) -> Version:
         """Replace all rows as a new version. Partition columns come last in the table.
 
@@ -141,19 +142,22 @@ class VersionedTable:
             base,
             "OVERWRITE" if base else "WRITE",
             paths=[self.write_files(clustered(rows, partition_by), partition_by)],
-            parameters={"replace_schema": str(replace_schema).lower()},
+            parameters={"replace_schema": str(replace_schema).lower(), **(parameters or {})},
             schema=StructType([rows.schema[name] for name in names]).toNullable(),
             partition_by=list(partition_by),
             inputs=dict(inputs or {}),
         )
 
-    def append(self, rows: DataFrame, inputs: Mapping[str, str] | None = None) -> Version:
+    def append(
+        self, rows: DataFrame, inputs: Mapping[str, str] | None = None, parameters: Mapping[str, str] | None = None
+    ) -> Version:
         """Add rows as a new version, leaving earlier files alone. Creates the table if there is none."""
         base = self.latest()
         if base is None:
-            return self.overwrite(rows, inputs=inputs)
+            return self.overwrite(rows, inputs=inputs, parameters=parameters)
         paths = [*base.paths, self.stage(rows, base)]
-        return self.commit(base, "APPEND", paths=paths, inputs=base.inputs | dict(inputs or {}))
+        inputs = base.inputs | dict(inputs or {})
+        return self.commit(base, "APPEND", paths=paths, inputs=inputs, parameters=dict(parameters or {}))
 
     def restore(self, version_no: int) -> RestoreSummary:
         """Make an earlier version current again, as a new version. No data is copied."""

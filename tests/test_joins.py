@@ -5,7 +5,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import HotKeys, find_hot_keys, lookup_join, not_in
+from tarnworks.operators.joins import find_hot_keys, lookup_join, not_in
 from tarnworks.session import small_frame
 from tests.comparing import assert_rows, plan_of
 
@@ -43,8 +43,12 @@ def test_a_small_lookup_is_broadcast(spark, frame):
 
 
 def test_even_or_missing_keys_are_not_hot(spark):
-    assert find_hot_keys(spark.range(1000), ["id"]) == HotKeys()
-    assert find_hot_keys(spark.range(0), ["id"]) == HotKeys()
+    assert not find_hot_keys(spark.range(1000), ["id"]).splits
+    assert not find_hot_keys(spark.range(0), ["id"]).splits
+
+
+def test_a_hot_key_finds_its_lookup_row_of_another_type(spark, frame, no_broadcast):
+    assert lookup_join(skewed(spark, 90), frame("key int", (0,)), ["key"], "inner").count() == 30
 
 
 @settings(max_examples=6, deadline=None, database=None)

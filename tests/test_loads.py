@@ -88,6 +88,30 @@ def test_the_bronze_model_adds_only_new_transactions(model_schema, raw):
     assert_rows(model_schema.read(models.BRONZE), [*LINES, line("11", "T9"), line("11", "T9")])
 
 
+def test_the_silver_model_skips_bronze_files_it_has_seen(model_schema, raw, tmp_path):
+    models.build_bronze(model_schema, raw(line("1", "T1")))
+    models.build_silver(model_schema)
+    seen = data_files(tmp_path / models.BRONZE)
+    model_schema.table(models.BRONZE).append(raw(line("2", "T1"), line("3", "T2")))
+    for path in seen:
+        path.write_text("Damage made up for the test: reading this file would fail.")
+    models.build_silver(model_schema)
+    assert_rows(model_schema.read(models.SILVER).select("user_id", KEY), [("1", "T1"), ("3", "T2")])
+
+
+def test_the_silver_model_looks_at_all_of_bronze_again_when_it_must(model_schema, raw):
+    def transactions():
+        return sorted({row[KEY] for row in model_schema.read(models.SILVER).collect()})
+
+    models.build_bronze(model_schema, raw(*LINES))
+    models.build_silver(model_schema)
+    changes.delete_where(model_schema.table(models.SILVER), f"{KEY} = 'T1'")
+    models.build_silver(model_schema)
+    assert transactions() == ["T1", "T2", "T3"]
+    models.build_silver(model_schema, excluded_users=[])
+    assert transactions() == ["T1", "T2", "T3", "T4", "T5"]
+
+
 def test_a_stored_null_key_blocks_later_loads(table, raw):
     for rows in (raw(line("1", None)), raw(line("2", "T2"))):
         models.append_new_keys(table, rows, KEY)

@@ -128,6 +128,13 @@ def test_keeping_the_latest_does_not_depend_on_arrival_order(table, frame, order
     assert_rows(table.read(), [("a", 2, 2), ("a", 2, 2), ("b", 1, 1), (None, 1, 1), (None, 4, 2)])
 
 
+@pytest.mark.parametrize("small_table_bytes", [0, changes.SMALL_TABLE_BYTES])
+def test_replacing_groups_treats_null_as_a_group(loaded, frame, monkeypatch, small_table_bytes):
+    monkeypatch.setattr(changes, "SMALL_TABLE_BYTES", small_table_bytes)
+    changes.replace_groups(loaded, frame("name string", ("a",), (None,)), frame(SCHEMA, (None, 5, 2020)))
+    assert_rows(loaded.read(), [*ROWS[2:4], (None, 5, 2020)])
+
+
 def test_fewest_paths_never_widens_to_a_folder_with_other_files():
     files = {"w1/y=1/a", "w1/y=1/b", "w1/y=2/c", "w2/y=1/d", "w3/y=5/e"}
     paths = ["w1", "w2", "w3/y=5/e"]
