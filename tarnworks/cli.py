@@ -35,9 +35,13 @@ def _show(rows: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> None:
     rows.show(limit, truncate=False)
 
 
+def _extract(spark: SparkSession, args: Arguments) -> Extract:
+    return Extract.from_csv(spark, args.input_path, line_breaks_in_values=not args.splittable)
+
+
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Land headered CSV files, as text, in the bronze table."""
-    medallion.load_bronze(Extract.from_csv(spark, args.input_path), VersionedTable(spark, args.output_path))
+    medallion.load_bronze(_extract(spark, args), VersionedTable(spark, args.output_path))
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
@@ -54,14 +58,14 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 def _medallion(spark: SparkSession, args: Arguments) -> None:
     """Bring bronze, silver and gold up to date with CSV files; run it again to resume after a failure."""
     layers = medallion.Medallion.under(spark, args.lake_root)
-    layers.run(Extract.from_csv(spark, args.input_path))
+    layers.run(_extract(spark, args))
     _show(layers.report())
 
 
 def _models(spark: SparkSession, args: Arguments) -> None:
     """Add CSV files to the incremental models, testing each layer before the next."""
     schema = models.ModelSchema(spark, args.schema, args.location)
-    report = models.build_transaction_models(schema, csv_files.read_csv_raw(spark, args.input_path), args.exclude_users)
+    report = models.build_transaction_models(schema, _extract(spark, args).rows, args.exclude_users)
     _show(report.to_frame(spark))
     if not report.succeeded:
         raise ChecksFailed("A model test failed, and the later steps were skipped")
@@ -173,12 +177,14 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     paths = ("--input-path", "--output-path")
-    add("bronze", _bronze, *paths)
+    bronze = add("bronze", _bronze, *paths)
     add("silver", _silver, *paths)
     add("gold", _gold, *paths).add_argument("--incremental", action="store_true", help="redo changed buyers only")
-    add("medallion", _medallion, "--input-path", "--lake-root")
-    command = add("models", _models, "--input-path", "--schema", "--location")
-    command.add_argument("--exclude-users", nargs="*", default=EXCLUDED_USERS, metavar="USER_ID")
+    chain = add("medallion", _medallion, "--input-path", "--lake-root")
+    build = add("models", _models, "--input-path", "--schema", "--location")
+    build.add_argument("--exclude-users", nargs="*", default=EXCLUDED_USERS, metavar="USER_ID")
+    for command in (bronze, chain, build):
+        command.add_argument("--splittable", action="store_true", help="no value holds a line break: split large files")
     add("on-arrival", _on_arrival, "--input-path", "--lake-root", "--checkpoint-path")
     add("stock", _stock, "--input-path", "--name", "--location")
     add("copy-csv", _copy_csv, *paths)

@@ -34,7 +34,7 @@ def compare_totals(source: DataFrame, targets: Mapping[str, DataFrame]) -> DataF
     return (
         union_labelled("target_name", {name: total.toDF("target_total") for name, total in targets.items()})
         .select("target_name", source.scalar().alias("source_total"), "target_total")
-        .withColumn("success", F.coalesce(close, expected.eqNullSafe(actual)))
+        .withColumn("success", expected.eqNullSafe(actual) | F.coalesce(close, F.lit(False)))
     )
 
 

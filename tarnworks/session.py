@@ -15,11 +15,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+# No result depends on these, so the library works in any other session too.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Loads repeat the same few plans for every delivery and batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "tarnworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC. Master, memory and object store access come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -14,6 +14,7 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -32,8 +33,9 @@ def read_csv_raw(spark: SparkSession, path: str, line_breaks_in_values: bool = T
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files that have no header line, with declared names and types."""
-    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True)
+    """Read back an export that has no header line, with declared names and types."""
+    # Left to guess the line ending, the parser would take the first one it meets, even inside a value.
+    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, lineSep="\n")
 
 
 def with_sanitized_names(rows: DataFrame) -> DataFrame:
@@ -63,4 +65,4 @@ def csv_view(spark: SparkSession, name: str, path: str) -> None:
 
 def csv_writer(rows: DataFrame, header: bool = True) -> DataFrameWriter:
     """A writer of files that ``read_csv_raw`` reads back unchanged. The caller picks mode and folder."""
-    return rows.write.format("csv").options(**DIALECT, header=header)
+    return rows.write.format("csv").options(**DIALECT, header=header, lineSep="\n")

@@ -35,12 +35,11 @@ def refresh_silver_and_gold(lines: DataFrame, silver: VersionedTable, gold: Vers
 
 def keep_latest_deliveries(deliveries: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Merge a stream of raw delivery lines into a table that holds each transaction's latest delivery."""
-    drain(
-        clean_silver(deliveries),
-        checkpoint,
-        table,
-        lambda batch, position: keep_latest(table, batch, KEY, "delivery_no", position),
-    )
+
+    def merge(batch: DataFrame, position: Mapping[str, str]) -> None:
+        keep_latest(table, clean_silver(batch), KEY, "delivery_no", position)
+
+    drain(deliveries, checkpoint, table, merge)
 
 
 def maintain_summary(

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # No result may depend on the session's zone, so the tests use one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -3,37 +3,37 @@
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tarnworks.dashboards.revenue import spend_by_account
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA, read_dataset
 from tarnworks.plans.transactions import clean_silver
-from tarnworks.session import small_frame
 from tarnworks.sources import csv_files, documents, uploads
 from tarnworks.sources.database import DatabaseTable, import_table
 from tarnworks.sources.external import FORMAT_OPTIONS, create_external_table
 from tarnworks.sources.raw_sql import spend_in_raw_files
-from tarnworks.storage import scratch_folder
 from tarnworks.tables.registry import drop_name
 from tests.comparing import assert_rows, plan_of
 from tests.extracts import LINES, write_csv
 
-tricky_text = st.none() | st.text(alphabet=' \t\r\n",\\#\'aé😀', max_size=6)
 
+def test_csv_keeps_every_character(spark, frame, tmp_path):
+    tricky = ["".join(letters) for length in range(5) for letters in product(' \r\n",\\#\0a', repeat=length)]
+    values = [None, "\ufeff\x1a\x85\u2028\té😀", *tricky]
+    path = str(tmp_path / "files")
+    csv_files.csv_writer(frame("first string, last string", *zip(values, values, strict=True))).save(path)
+    assert_rows(csv_files.read_csv_raw(spark, path), [(value or None, value or None) for value in values])
 
-@settings(max_examples=8, deadline=None, database=None)
-@given(rows=st.lists(st.tuples(tricky_text, tricky_text, tricky_text), min_size=30, max_size=60))
-@example(rows=[("a", "b", "c"), (None, None, None), ("", " ", "\r"), ('"', '",', '""\n"')])
-@example(rows=[])
-def test_csv_keeps_every_character(spark, rows):
-    path = f"{scratch_folder(spark, 'csv')}/files"
-    csv_files.csv_writer(small_frame(spark, rows, "a string, b string, c string")).save(path)
-    assert_rows(csv_files.read_csv_raw(spark, path), [[value or None for value in row] for row in rows])
+
+def test_an_export_without_header_reads_back_by_position(spark, frame, tmp_path):
+    content = [("lone\rreturn", 1e-300), (None, None), ("\0nul", 0.1 + 0.2), ("#\r\n", -1.7976931348623157e308)]
+    rows, path = frame("name string, amount double", *content).coalesce(1), str(tmp_path / "export")
+    csv_files.csv_writer(rows, header=False).save(path)
+    assert csv_files.read_csv_by_position(spark, path, rows.schema).collect() == content
 
 
 def test_csv_from_a_spreadsheet(spark, tmp_path):
