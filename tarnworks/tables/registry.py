@@ -33,9 +33,11 @@ def drop_schema(spark: SparkSession, schema: str, cascade: bool = False) -> None
     if remaining and not cascade:
         raise TableError(f"Schema {schema} still holds {', '.join(remaining)}")
     for table_name in remaining:
-        drop_name(spark, f"{schema}.{table_name}")
+        _droppable_kind(spark, f"{schema}.{table_name}")
     # Spark deletes a dropped schema's folder with all that lies in it, so it is handed an empty one.
     spark.sql(f"ALTER SCHEMA {quoted} SET LOCATION {quote_text(scratch_folder(spark, 'dropped-schema'))}")
+    for table_name in remaining:
+        drop_name(spark, f"{schema}.{table_name}")
     spark.sql(f"DROP SCHEMA {quoted}")
 
 
@@ -67,14 +69,17 @@ def registered_table(spark: SparkSession, name: str) -> VersionedTable:
     return VersionedTable(spark, path)
 
 
-def drop_name(spark: SparkSession, name: str) -> None:
-    """Drop a table's or view's name, if it exists. A table that Spark would delete with it is refused."""
-    if not name_exists(spark, name):
-        return
+def _droppable_kind(spark: SparkSession, name: str) -> str:
     kind = spark.catalog.getTable(quote_dotted(name)).tableType
     if kind == "MANAGED":
         raise TableError(f"{name} is a managed table: dropping it would delete its data")
-    spark.sql(f"DROP {'TABLE' if kind == 'EXTERNAL' else 'VIEW'} IF EXISTS {quote_dotted(name)}")
+    return "TABLE" if kind == "EXTERNAL" else "VIEW"
+
+
+def drop_name(spark: SparkSession, name: str) -> None:
+    """Drop a table's or view's name, if it exists. A table that Spark would delete with it is refused."""
+    if name_exists(spark, name):
+        spark.sql(f"DROP {_droppable_kind(spark, name)} IF EXISTS {quote_dotted(name)}")
 
 
 def create_table_as(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> VersionedTable:

@@ -1,16 +1,24 @@
 """Catalogue entries that show a table's current version to SQL users.
 
-A registered name is an ordinary external Parquet table whose location is a glob of one version's paths,
-so any Spark session on the same catalogue can query it without this library.
+A registered name is an ordinary external Parquet table whose location is a glob of one version's paths, so
+any Spark session on the same catalogue can query it without this library. Once the glob outgrows what a
+metastore accepts as a location, the name becomes a view over the same glob.
 """
 
+import re
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import IntegralType, StructField
 
-from tarnworks.functions.names import quote_dotted, quote_text
+from tarnworks.functions.names import quote_dotted, quote_name, quote_text
 from tarnworks.storage import escape_glob
 from tarnworks.tables.version import Version
 
 PATH_PROPERTY = "tarnworks.path"
+KIND_PROPERTY = "tarnworks.kind"
+
+# A Hive metastore keeps 4,000 characters of a location; this leaves room for its escaping.
+MAX_LOCATION_LENGTH = 3_000
 
 # Folders that stay empty. They let a version without rows be scanned, and they give every scan more than
 # one root, which makes Spark refuse a direct INSERT that would alter a committed version's files.
@@ -22,35 +30,74 @@ def scan_options(table_path: str) -> dict[str, str]:
     return {"basePath": f"{table_path}/data", "ignoreInvalidPartitionPaths": "true"}
 
 
-def _location(table_path: str, version: Version) -> str:
+def _pairs(settings: dict[str, str]) -> str:
+    return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())
+
+
+def _glob(table_path: str, version: Version) -> str:
     choices = ",".join(escape_glob(path).replace(",", "\\,") for path in [*EMPTY_FOLDERS, *version.paths])
-    return quote_text(f"{escape_glob(table_path)}/data/{{{choices}}}")
+    return f"{escape_glob(table_path)}/data/{{{choices}}}"
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    quoted = quote_dotted(name)
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {quoted}").collect()) if spark.catalog.tableExists(quoted) else {}
 
 
 def registered_path(spark: SparkSession, name: str) -> str | None:
     """The path of the versioned table behind a name; None if the name is free or means something else."""
-    quoted = quote_dotted(name)
-    if not spark.catalog.tableExists(quoted):
-        return None
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {quoted}").collect()).get(PATH_PROPERTY)
+    return _properties(spark, name).get(PATH_PROPERTY)
+
+
+def _partition_column(field: StructField) -> str:
+    value = quote_name(field.name)
+    if not isinstance(field.dataType, IntegralType):
+        # A view cannot declare the types of its scan, and Spark would guess 7 for a folder named 007.
+        # In the path, the value is escaped once as a folder name and once more as part of a URL.
+        folder = f"regexp_extract(_metadata.file_path, {quote_text(f'.*/{re.escape(field.name)}=([^/]*)/')})"
+        value = f"nullif(url_decode(url_decode(replace({folder}, '+', '%252B'))), '__HIVE_DEFAULT_PARTITION__')"
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}"
+
+
+def _define_view(spark: SparkSession, name: str, table_path: str, version: Version) -> None:
+    columns = [
+        _partition_column(field) if field.name in version.partition_by else quote_name(field.name)
+        for field in version.schema
+    ]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote_dotted(name)} "
+        f"TBLPROPERTIES ({_pairs({PATH_PROPERTY: table_path, KIND_PROPERTY: 'VIEW'})}) "
+        f"AS SELECT {', '.join(columns)} "
+        f"FROM parquet.{quote_name(_glob(table_path, version))} WITH ({_pairs(scan_options(table_path))})"
+    )
+
+
+def _kind(table_path: str, version: Version) -> str:
+    return "TABLE" if len(_glob(table_path, version)) <= MAX_LOCATION_LENGTH else "VIEW"
 
 
 def define(spark: SparkSession, name: str, table_path: str, version: Version) -> None:
     """Create the catalogue entry, with the version's stored schema."""
-    options = ", ".join(f"{key} = {quote_text(value)}" for key, value in scan_options(table_path).items())
+    if _kind(table_path, version) == "VIEW":
+        _define_view(spark, name, table_path, version)
+        return
     spark.sql(
-        f"CREATE TABLE {quote_dotted(name)} ({version.schema.toDDL()}) USING parquet OPTIONS ({options}) "
-        f"LOCATION {_location(table_path, version)} "
-        f"TBLPROPERTIES ({quote_text(PATH_PROPERTY)} = {quote_text(table_path)})"
+        f"CREATE TABLE {quote_dotted(name)} ({version.schema.toDDL()}) USING parquet "
+        f"OPTIONS ({_pairs(scan_options(table_path) | {'skipHiveMetadata': 'true'})}) "
+        f"LOCATION {quote_text(_glob(table_path, version))} "
+        f"TBLPROPERTIES ({_pairs({PATH_PROPERTY: table_path, KIND_PROPERTY: 'TABLE'})})"
     )
 
 
 def advance(spark: SparkSession, name: str, table_path: str, version: Version, same_columns: bool) -> None:
     """Point an entry at a newer version, unless the name was dropped or reused in the meantime."""
-    if registered_path(spark, name) != table_path:
+    properties = _properties(spark, name)
+    if properties.get(PATH_PROPERTY) != table_path:
+        return
+    kinds = properties[KIND_PROPERTY], _kind(table_path, version)
+    if kinds == ("TABLE", "TABLE") and same_columns:
+        spark.sql(f"ALTER TABLE {quote_dotted(name)} SET LOCATION {quote_text(_glob(table_path, version))}")
         return
-    if same_columns:
-        spark.sql(f"ALTER TABLE {quote_dotted(name)} SET LOCATION {_location(table_path, version)}")
-    else:
-        spark.sql(f"DROP TABLE {quote_dotted(name)}")
-        define(spark, name, table_path, version)
+    if kinds != ("VIEW", "VIEW"):
+        spark.sql(f"DROP {properties[KIND_PROPERTY]} {quote_dotted(name)}")
+    define(spark, name, table_path, version)

@@ -193,6 +193,15 @@ def _create(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     return _receipt(spark, registry.create_table_as(name, rows, partition_by).version())
 
 
+def _drop_table(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
+    """Drop a registered name, even one that the catalogue holds as a view."""
+    name = _qualified(spark, parsed.child().nameParts())
+    if sql_names.registered_path(spark, name) is None:
+        return None
+    registry.drop_name(spark, name)
+    return _receipt(spark, None)
+
+
 def _drop_schema(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     """Drop a schema without the deletion of its folder that Spark would add."""
     schema = parsed.namespace().multipartIdentifier().last()
@@ -210,5 +219,6 @@ _HANDLERS = {
     "MergeIntoTable": _on_versioned(_merge, "targetTable"),
     "CreateTable": _create,
     "CreateTableAsSelect": _create,
+    "DropTable": _drop_table,
     "DropNamespace": _drop_schema,
 }

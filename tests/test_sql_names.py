@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tarnworks.plans.expected_sql import QUOTES
-from tarnworks.tables import registry
+from tarnworks.tables import registry, sql_names
 from tarnworks.tables.changes import delete_where
 from tarnworks.tables.errors import NameTaken, TableError
 from tarnworks.tables.queries import stock_preview_copy
@@ -28,7 +28,23 @@ def sql(spark, schema):
     return run
 
 
-def test_a_name_follows_rows_schema_and_restores(spark, schema, table, frame):
+@pytest.fixture(params=["as table", "as view"])
+def either_kind(request, monkeypatch):
+    """Runs a test with names kept as external tables, and as the views that tables with many paths get."""
+    if request.param == "as view":
+        monkeypatch.setattr(sql_names, "MAX_LOCATION_LENGTH", 0)
+
+
+def test_a_name_survives_a_version_with_very_many_paths(spark, schema, sql):
+    sql("CREATE TABLE $.wide PARTITIONED BY (part) AS SELECT id, id AS part FROM range(100)")
+    sql("DELETE FROM $.wide WHERE id = 7")
+    assert spark.catalog.getTable(f"{schema}.wide").tableType == "VIEW"
+    assert_rows(sql("SELECT count(*), sum(part) FROM $.wide"), [(99, 4943)])
+    sql("TRUNCATE TABLE $.wide")
+    assert_rows(sql("SELECT * FROM $.wide"), [])
+
+
+def test_a_name_follows_rows_schema_and_restores(spark, either_kind, schema, table, frame):
     name = f"{schema}.items"
     table.overwrite(frame("id int, name string", *ROWS))
     registry.register_table(table, name)
@@ -41,7 +57,7 @@ def test_a_name_follows_rows_schema_and_restores(spark, schema, table, frame):
     assert_rows(spark.table(name), ROWS)
 
 
-def test_odd_paths_and_partition_values_survive(spark, schema, tmp_path, frame):
+def test_odd_paths_and_partition_values_survive(spark, either_kind, schema, tmp_path, frame):
     table = VersionedTable(spark, str(tmp_path / "it's [a] {b,c} 100%+"))
     rows = list(enumerate(["007", "a,b", "x}y", "{z", "a/b c", "50%+", "é*", "q'\\", None]))
     table.overwrite(frame("id int, label string", *rows), ["label"])
@@ -50,9 +66,11 @@ def test_odd_paths_and_partition_values_survive(spark, schema, tmp_path, frame):
     assert_rows(table.read(0), rows)
     assert_rows(table.read(), rows[1:])
     assert_rows(spark.table(f"{schema}.odd"), rows[1:])
+    table.overwrite(frame("id int, label string", rows[0]))
+    assert_rows(spark.table(f"{schema}.odd"), rows[:1])
 
 
-def test_a_reused_name_does_not_follow_its_old_table(spark, schema, sql, frame):
+def test_a_reused_name_does_not_follow_its_old_table(spark, either_kind, schema, sql, frame):
     old = registry.registered_table(spark, f"{schema}.items")
     with pytest.raises(NameTaken):
         registry.register_table(old, f"{schema}.items")
