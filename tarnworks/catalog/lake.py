@@ -9,21 +9,32 @@ from tarnworks.storage import escape_glob, materialize
 from tarnworks.tables.version import HISTORY_SCHEMA
 
 _HISTORY_FILE = r"^(.*)/history/\d+\.json$"
-_DATA_FILE = r"^(.*)/data/([0-9a-f]{32}/.*)$"
-
-
-def _files(spark: SparkSession, root: str, file_format: str, schema: str, pattern: str) -> DataFrame:
-    """The rows of the files whose path fits a pattern. Other files are not opened."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_format}"}
-    rows = spark.read.load(escape_glob(root), file_format, schema, **options)
-    return rows.where(F.col("_metadata.file_path").rlike(pattern))
+_DATA_FILE = r"^(.*)/data/(.*)$"
 
 
 def read_commits(spark: SparkSession, root: str) -> DataFrame:
     """One row per version of each table under a root, which may itself be a table."""
+    listing = {"recursiveFileLookup": True, "pathGlobFilter": "[0-9]*.json"}
     record = F.col("_metadata.file_path")
-    return _files(spark, root, "json", HISTORY_SCHEMA, _HISTORY_FILE).select(
-        record.alias("commit_id"), F.regexp_extract(plain_path(record), _HISTORY_FILE, 1).alias("table_path"), "*"
+    table_path = F.regexp_extract(plain_path(record), _HISTORY_FILE, 1)
+    return (
+        spark.read.json(escape_glob(root), HISTORY_SCHEMA, **listing)
+        .where(record.rlike(_HISTORY_FILE))
+        .select(record.alias("commit_id"), table_path.alias("table_path"), "*")
+    )
+
+
+def _data_files(commits: DataFrame) -> DataFrame:
+    """The non-empty files in the tables' data folders, committed or not. No column is read."""
+    folders = [escape_glob(f"{path}/data") for (path,) in commits.select("table_path").distinct().collect()]
+    footers = commits.sparkSession.read.load(folders, "parquet", "_no_column int", recursiveFileLookup=True)
+    counted = footers.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    location = plain_path("file_path")
+    return materialize(counted, "data-files").select(
+        F.regexp_extract(location, _DATA_FILE, 1).alias("table_path"),
+        F.regexp_extract(location, _DATA_FILE, 2).alias("file_path"),
+        F.col("file_size").alias("size_bytes"),
+        F.col("count").alias("num_records"),
     )
 
 
@@ -33,7 +44,7 @@ def read_log(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     Versions name whole folders where they can. Only the paths in which a version differs from the one before
     are expanded to files, and row counts come from Parquet footers.
     """
-    commits = read_commits(spark, root)
+    commits = materialize(read_commits(spark, root), "commits")
     previous = commits.select("table_path", (F.col("version_no") + 1).alias("version_no"), F.col("paths").alias("old"))
     old = F.coalesce("old", F.array())
     changes = F.create_map(F.lit(1), F.array_except("paths", old), F.lit(-1), F.array_except(old, "paths"))
@@ -42,15 +53,7 @@ def read_log(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
         .select("commit_id", "table_path", F.explode(changes).alias("change", "paths"))
         .select("commit_id", "table_path", "change", F.explode("paths").alias("path"))
     )
-    location = plain_path("location")
-    data_files = (
-        _files(spark, root, "parquet", "_no_column int", _DATA_FILE)
-        .groupBy(F.col("_metadata.file_path").alias("location"), F.col("_metadata.file_size").alias("size_bytes"))
-        .agg(F.count("*").alias("num_records"))
-        .withColumn("table_path", F.regexp_extract(location, _DATA_FILE, 1))
-        .withColumn("file_path", F.regexp_extract(location, _DATA_FILE, 2))
-        .withColumn("path", F.explode(path_prefixes(F.col("file_path"))))
-    )
+    data_files = _data_files(commits).withColumn("path", F.explode(path_prefixes(F.col("file_path"))))
     change = F.sum("change")
     file_actions = (
         lookup_join(data_files, changed_paths, ["table_path", "path"], "inner")

@@ -4,10 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tarnworks.functions.periods import GRAINS, period_start
-from tarnworks.operators.joins import lookup_join
-from tarnworks.storage import materialize
 
 # The most rows that a chart is sent.
 CHART_ROW_LIMIT = 50_000
@@ -27,11 +26,6 @@ def chart(
     return cells.orderBy(F.desc(first_metric), *map(F.asc_nulls_last, names)).limit(limit)
 
 
-def first_in_order(rows: DataFrame, order: Sequence[Column], limit: int, place: str) -> DataFrame:
-    """The first rows of an order, numbered from 1. Each task hands on no more than ``limit`` rows."""
-    return rows.orderBy(*order).limit(limit).withColumn(place, F.row_number().over(Window.orderBy(*order)))
-
-
 def at_every_grain(rows: DataFrame, time: str, grains: Sequence[str], entity: str, amount: Column) -> DataFrame:
     """``row_count``, exact ``entity_count`` and summed ``amount`` per period of each grain, in one scan.
 
@@ -58,15 +52,16 @@ def at_every_grain(rows: DataFrame, time: str, grains: Sequence[str], entity: st
     )
 
 
-def top_series(cells: DataFrame, series: str, metric: str, count: int, rank: str) -> DataFrame:
-    """The chart cells of the ``count`` series with the highest summed metric, with each one's rank.
+def top_series(rows: DataFrame, series: str, metric: Column, count: int, rank: str) -> DataFrame:
+    """The rows of the ``count`` non-null series with the highest metric, each with its series' rank from 1.
 
-    The cells are needed twice, so they are stored rather than computed from the rows again.
+    The leaders are found first and then become a filter that reaches the scan, so whatever is charted from
+    the result never touches the other series.
     """
-    cells = materialize(cells, "chart-cells")
-    totals = cells.groupBy(series).agg(F.sum(metric).alias("_total"))
-    leaders = first_in_order(totals, [F.desc("_total"), F.asc_nulls_last(series)], count, rank)
-    return lookup_join(cells, leaders.drop("_total"), [series], "inner", null_safe=True)
+    totals = rows.where(F.col(series).isNotNull()).groupBy(series).agg(metric.alias("_total")).dropna()
+    leaders = [name for name, _ in totals.orderBy(F.desc("_total"), series).take(count)]
+    place = F.array_position(F.lit(leaders).cast(ArrayType(rows.schema[series].dataType)), F.col(series))
+    return rows.where(F.col(series).isin(leaders)).withColumn(rank, place.cast("int"))
 
 
 def pivot_with_totals(rows: DataFrame, dimension: str, sums: Mapping[str, Column], entity: str) -> DataFrame:

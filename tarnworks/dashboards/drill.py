@@ -3,10 +3,9 @@
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnworks.dashboards.charts import first_in_order
 from tarnworks.functions.names import ascii_lower
 
 # The most rows sent for a filter box, for a filter box as one types, and for the details behind a cell.
@@ -26,8 +25,9 @@ def filter_options(rows: DataFrame, name: str, prefix: str = "", limit: int | No
         values = values.where(F.translate(start, string.ascii_uppercase, string.ascii_lowercase) == ascii_lower(prefix))
     if limit is None:
         limit = SEARCH_ROW_LIMIT if prefix else FILTER_ROW_LIMIT
-    first = first_in_order(values.distinct(), [F.asc("filter_value")], limit, "ordinal")
-    return first.select("ordinal", "filter_value")
+    # Each task hands on at most `limit` values, and only the first `limit` of all are numbered.
+    first = values.distinct().orderBy("filter_value").limit(limit)
+    return first.select(F.row_number().over(Window.orderBy("filter_value")).alias("ordinal"), "filter_value")
 
 
 def in_cell(rows: DataFrame, cell: Mapping[str, object]) -> DataFrame:

@@ -63,15 +63,13 @@ def chart_time_grains(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_top_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly units sold of the ten best-selling items."""
     week = period_start(F.col(TIME), "week").alias("week_start")
-    weekly = (
-        _timed_silver(spark, data_dir)
-        .where(F.col("item_code").isNotNull() & F.col(TIME).isNotNull())
-        .groupBy("item_code", week)
+    lines = _timed_silver(spark, data_dir).where(F.col(TIME).isNotNull())
+    return (
+        charts.top_series(lines, "item_code", F.sum(QUANTITY), 10, "item_rank")
+        .groupBy("item_code", week, "item_rank")
         .agg(F.sum(QUANTITY).alias("total_items"), F.count(QUANTITY).alias("line_count"))
         .where(F.col("line_count") > 0)
     )
-    leaders = charts.top_series(weekly, "item_code", "total_items", 10, "item_rank")
-    return leaders.select("item_code", "week_start", "item_rank", "total_items", "line_count")
 
 
 def chart_pivot_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnworks.plans.medallion import refresh_gold
 from tarnworks.plans.transactions import KEY, clean_silver
 from tarnworks.quality.suites import Check, validate
 from tarnworks.session import small_frame
-from tarnworks.tables.changes import upsert
+from tarnworks.tables.backlog import upsert_in_turn
 from tarnworks.tables.versioned import VersionedTable
 
 OUTCOME_SCHEMA = "delivery_no int, line_count bigint, failing_rows bigint, loaded boolean, table_rows bigint"
@@ -20,10 +21,14 @@ def each_delivery(deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield number, deliveries.where(F.col("delivery_no") == number).drop("delivery_no")
 
 
-def merge_deliveries(silver: VersionedTable, deliveries: DataFrame) -> None:
-    """Merge raw deliveries into silver, one version each. A re-sent transaction replaces all its lines."""
-    for _, lines in each_delivery(clean_silver(deliveries)):
-        upsert(silver, lines, [KEY])
+def merge_deliveries(silver: VersionedTable, deliveries: DataFrame, gold: VersionedTable | None = None) -> None:
+    """Merge raw deliveries into silver, one version each. A re-sent transaction replaces all its lines.
+
+    If a gold table is given, it is refreshed after each delivery.
+    """
+    for _ in upsert_in_turn(silver, clean_silver(deliveries), [KEY], "delivery_no"):
+        if gold:
+            refresh_gold(silver, gold)
 
 
 def load_passing_deliveries(

@@ -13,7 +13,7 @@ from tarnworks.functions.periods import period_start
 from tarnworks.operators.frames import union_all, union_labelled
 from tarnworks.plans import models
 from tarnworks.plans.deliveries import each_delivery, load_passing_deliveries, merge_deliveries, preview_new_keys
-from tarnworks.plans.medallion import load_gold, load_silver, refresh_gold
+from tarnworks.plans.medallion import load_gold, load_silver
 from tarnworks.plans.transactions import (
     EXCLUDED_USERS,
     KEY,
@@ -24,7 +24,7 @@ from tarnworks.plans.transactions import (
     total_spend,
 )
 from tarnworks.session import map_concurrently
-from tarnworks.tables.changes import delete_keys, rows_only_in, upsert, version_diff
+from tarnworks.tables.changes import delete_keys, rows_only_in, version_diff
 from tarnworks.tables.registry import scratch_schema
 from tarnworks.tables.versioned import VersionedTable, scratch_table
 
@@ -74,9 +74,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after each delivery was merged into silver and only the buyers it affected were recomputed."""
     silver, gold = stored_silver(spark, data_dir), scratch_table(spark, "gold")
     load_gold(silver, gold)
-    for _, lines in each_delivery(clean_silver(_deliveries(spark, data_dir))):
-        upsert(silver, lines, [KEY])
-        refresh_gold(silver, gold)
+    merge_deliveries(silver, _deliveries(spark, data_dir), gold)
     return gold.read()
 
 

@@ -38,15 +38,28 @@ def fewest_paths(wanted: set[str], files: set[str], paths: Iterable[str]) -> lis
     return sorted({next(prefix for prefix in _prefixes(file) if prefix not in mixed) for file in wanted})
 
 
-def rewrite_files(table: VersionedTable, base: Version, affected: Transform, rewrite: Transform) -> list[str]:
-    """Rewrite the files in which ``affected`` keeps a row, and return the paths of the resulting table."""
-    files = table.file_names(base)
+def split_by_affected(table: VersionedTable, base: Version, affected: Transform) -> tuple[list[str], list[str]]:
+    """The paths of the files in which ``affected`` keeps a row, and the paths of all other files."""
     hits = affected(table.scan(base).withColumn("_file", F.col("_metadata.file_path"))).select("_file")
     touched = {relative_file(uri, base) for (uri,) in hits.distinct().collect()}
     if not touched:
-        return base.paths
-    rewritten = rewrite(table.scan(base, fewest_paths(touched, files, base.paths)))
-    return [*fewest_paths(files - touched, files, base.paths), table.write_files(rewritten, base.partition_by)]
+        return [], base.paths
+    files = table.file_names(base)
+    return fewest_paths(touched, files, base.paths), fewest_paths(files - touched, files, base.paths)
+
+
+def rewrite_files(
+    table: VersionedTable, base: Version, affected: Transform, rewrite: Transform, in_place: bool = False
+) -> list[str]:
+    """Rewrite the files in which ``affected`` keeps a row, and return the paths of the resulting table.
+
+    ``in_place`` says that ``rewrite`` moves no row to another task or partition, which saves a shuffle.
+    """
+    touched, untouched = split_by_affected(table, base, affected)
+    if not touched:
+        return untouched
+    rows = clustered(rewrite(table.scan(base, touched)), [] if in_place else base.partition_by)
+    return [*untouched, table.write_files(rows, base.partition_by)]
 
 
 def _expression(value: str | Column) -> Column:
@@ -70,6 +83,7 @@ def delete_where(table: VersionedTable, condition: str | Column, alias: str = "t
         base,
         lambda rows: rows.alias(alias).where(matches),
         lambda rows: rows.alias(alias).where(~F.coalesce(matches, F.lit(False))),
+        in_place=True,
     )
     return table.commit(base, "DELETE", paths=paths, parameters={"condition": str(condition)})
 
@@ -84,12 +98,12 @@ def update_where(
         name: F.when(matches, _expression(value).cast(base.schema[name].dataType)).otherwise(column(name))
         for name, value in assignments.items()
     }
-    moved_between = base.partition_by if set(assignments) & set(base.partition_by) else []
     paths = rewrite_files(
         table,
         base,
         lambda rows: rows.alias(alias).where(matches),
-        lambda rows: clustered(rows.alias(alias).withColumns(values), moved_between),
+        lambda rows: rows.alias(alias).withColumns(values),
+        in_place=set(assignments).isdisjoint(base.partition_by),
     )
     changes = ", ".join(f"{name} = {value}" for name, value in assignments.items())
     return table.commit(base, "UPDATE", paths=paths, parameters={"condition": str(condition), "set": changes})
@@ -124,7 +138,7 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> Versi
     # Writing the incoming rows first computes them once, and shows whether their keys can be broadcast.
     incoming = table.stage(rows, base)
     kept = _without_keys(table, base, table.scan(base, [incoming]), keys)
-    parameters = {"keys": json.dumps(list(keys)), "incoming": incoming}
+    parameters = {"keys": json.dumps(list(keys)), "incoming": json.dumps([incoming])}
     return table.commit(base, "MERGE", paths=[*kept, incoming], parameters=parameters)
 
 
@@ -194,7 +208,7 @@ def touched_rows(table: VersionedTable, since_no: int, until_no: int) -> DataFra
         if "incoming" not in after.parameters:
             added, removed = rows_only_in(table, after, before), rows_only_in(table, before, after)
         else:
-            added = table.scan(after, [after.parameters["incoming"]])
+            added = table.scan(after, json.loads(after.parameters["incoming"]))
             removed = semi_join(rows_only_in(table, before, after), added, json.loads(after.parameters["keys"]))
         return added.unionByName(removed)
 

@@ -12,7 +12,7 @@ from tarnworks.storage import materialize
 from tarnworks.tables.changes import require_known_columns, rewrite_files
 from tarnworks.tables.errors import TableError
 from tarnworks.tables.version import Version
-from tarnworks.tables.versioned import VersionedTable, clustered
+from tarnworks.tables.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def merge(
             table,
             base,
             lambda rows: with_source(rows).where(_first_that_applies(on_stored) >= 0),
-            lambda rows: clustered(_apply(with_source(rows), on_stored, base.schema, old), base.partition_by),
+            lambda rows: _apply(with_source(rows), on_stored, base.schema, old),
         )
     if not_matched:
         taken = pairs.select(F.col("_source_row").alias("_taken")).distinct()

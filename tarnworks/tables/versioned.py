@@ -134,7 +134,7 @@ class VersionedTable:
         if partition_by is None:
             partition_by = base.partition_by if keeps_schema else []
         if keeps_schema:
-            rows = _conform(rows, base)
+            rows = conform(rows, base)
             if list(partition_by) != base.partition_by:
                 raise SchemaMismatch(f"{self.path} is partitioned by {base.partition_by}, not {partition_by}")
         names = [name for name in rows.columns if name not in partition_by] + list(partition_by)
@@ -185,13 +185,13 @@ class VersionedTable:
 
     def write_files(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         """Write rows into a new data folder and return its name. They stay invisible until committed."""
-        name = uuid.uuid4().hex
+        name = new_folder_name()
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
         return name
 
     def stage(self, rows: DataFrame, base: Version) -> str:
         """Like ``write_files``, for new rows that must fit an existing version's schema and partitioning."""
-        return self.write_files(clustered(_conform(rows, base), base.partition_by), base.partition_by)
+        return self.write_files(clustered(conform(rows, base), base.partition_by), base.partition_by)
 
     def commit(self, base: Version | None, operation_name: str, **changes) -> Version:
         """Publish the version after ``base``, equal to it but for the ``Version`` fields given.
@@ -230,12 +230,17 @@ def read_from(spark: SparkSession, path: str) -> dict[str, str]:
     return {Folder(spark, path).path: ""}
 
 
+def new_folder_name() -> str:
+    """A name for a data folder that no other write will choose."""
+    return uuid.uuid4().hex
+
+
 def relative_file(uri: str, version: Version) -> str:
     """A data file's path under the ``data`` folder: its write, its partition folders and its name."""
     return "/".join(unquote(uri).split("/")[-len(version.partition_by) - 2 :])
 
 
-def _conform(rows: DataFrame, version: Version) -> DataFrame:
+def conform(rows: DataFrame, version: Version) -> DataFrame:
     """The rows in the version's column order, provided that names and types agree."""
 
     def outline(schema: StructType) -> list[str]:

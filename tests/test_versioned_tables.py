@@ -5,9 +5,9 @@ from datetime import UTC, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tarnworks.tables import changes, expected_sql, queries
+from tarnworks.tables import backlog, changes, expected_sql, queries
 from tarnworks.tables.errors import ConcurrentWrite, NoSuchVersion, SchemaMismatch
-from tarnworks.tables.versioned import RestoreSummary
+from tarnworks.tables.versioned import RestoreSummary, scratch_table
 from tests.comparing import assert_matches_sql, assert_rows, data_files, plan_of
 from tests.extracts import Stopped, StopsBeforeCommit
 
@@ -120,6 +120,24 @@ def test_an_upsert_replaces_whole_keys_and_always_adds_null_keys(loaded, frame):
     assert_rows(changes.version_diff(loaded, 1), [("added", None, 9, None, 1)])
 
 
+@pytest.mark.parametrize("batches_per_rewrite", [2, backlog.BATCHES_PER_REWRITE])
+def test_a_backlog_gives_the_versions_of_single_upserts(spark, loaded, frame, monkeypatch, batches_per_rewrite):
+    monkeypatch.setattr(backlog, "BATCHES_PER_REWRITE", batches_per_rewrite)
+    batches = {
+        -5: [("a", 5, 2020), ("new", 5, None), (None, 5, 2022)],
+        10: [("b", 6, 2021), ("b", 6, 2021), ("new", 6, 2020)],
+        11: [("a", 7, 2022), (None, 7, 2022)],
+    }
+    rows = frame(f"batch int, {SCHEMA}", *[(number, *row) for number, batch in batches.items() for row in batch])
+    one_by_one = scratch_table(spark, "one-by-one")
+    one_by_one.overwrite(loaded.read())
+    for version, batch in zip(backlog.upsert_in_turn(loaded, rows, ["name"], "batch"), batches.values(), strict=True):
+        assert changes.upsert(one_by_one, frame(SCHEMA, *batch), ["name"]).version_no == version.version_no
+        assert_rows(loaded.read(), one_by_one.read().collect())
+    assert len(loaded.file_names(loaded.version(0)) & loaded.file_names(loaded.version())) == 2
+    assert_rows(loaded.read(0), ROWS)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_keeping_the_latest_does_not_depend_on_arrival_order(table, frame, order):
     portions = [[("a", 1, 1), ("b", 1, 1), (None, 1, 1)], [("a", 2, 2), ("a", 3, 1)], [("a", 2, 2), (None, 4, 2)]]
