@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarnworks.catalog import files, lake, lineage, schemas
 from tarnworks.catalog.crawl import crawl, summarise_tables
 from tarnworks.datasets import read_dataset, read_for_loading
-from tarnworks.plans.stock import PARTITIONS, typed_quotes
+from tarnworks.records.quotes import PARTITIONS, typed_quotes
 from tarnworks.storage import scratch_folder
 from tarnworks.tables.changes import delete_where
 from tarnworks.tables.queries import stock_table_after_delete

@@ -11,8 +11,8 @@ from tarnworks.catalog import files, lake, lineage
 from tarnworks.catalog.crawl import crawl
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
 from tarnworks.plans import medallion, models, stock
-from tarnworks.plans.transactions import EXCLUDED_USERS
 from tarnworks.quality.checkpoints import CheckStore
+from tarnworks.records.transactions import EXCLUDED_USERS
 from tarnworks.session import get_session
 from tarnworks.sources import csv_files, database, documents, uploads
 from tarnworks.sources.extract import Extract
@@ -83,6 +83,12 @@ def _stock(spark: SparkSession, args: Arguments) -> None:
     stock.load_stock_table(spark, args.input_path, args.name, args.location)
 
 
+def _register_and_copy(spark: SparkSession, args: Arguments) -> None:
+    """Reload a named table from CSV files with inferred types, then rebuild a full SQL copy of it."""
+    stock.register_and_copy(spark, args.input_path, args.name, args.location, args.copy_name)
+    _show(registry.list_columns(spark, args.name.split(".")[0]))
+
+
 def _copy_csv(spark: SparkSession, args: Arguments) -> None:
     """Copy headered CSV files of any schema into a table."""
     uploads.copy_csv_files(args.input_path, VersionedTable(spark, args.output_path))
@@ -187,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--splittable", action="store_true", help="no value holds a line break: split large files")
     add("on-arrival", _on_arrival, "--input-path", "--lake-root", "--checkpoint-path")
     add("stock", _stock, "--input-path", "--name", "--location")
+    add("register-and-copy", _register_and_copy, "--input-path", "--name", "--location", "--copy-name")
     add("copy-csv", _copy_csv, *paths)
     add("uploads", _uploads, *paths)
     add("documents", _documents, *paths).add_argument("--fields", default=documents.ITEM_SCHEMA, help="DDL schema")

@@ -13,7 +13,7 @@ from tarnworks.datasets import read_dataset
 from tarnworks.functions.periods import period_start
 from tarnworks.operators.frames import computed_once, union_all, union_labelled
 from tarnworks.plans.stock import typed_quotes
-from tarnworks.plans.transactions import (
+from tarnworks.records.transactions import (
     KEY,
     QUANTITY,
     clean_silver,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.operators.clustering import refine_clusters, with_equal_groups
-from tarnworks.plans.transactions import UNKNOWN_USER
+from tarnworks.records.transactions import UNKNOWN_USER
 from tarnworks.storage import materialize
 
 SCORES = {

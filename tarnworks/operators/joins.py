@@ -13,9 +13,10 @@ from tarnworks.operators.sizing import estimated_bytes, fits_broadcast
 
 _SALT = "_salt"
 
-# Keys are weighed by hash bucket. With this many buckets per shuffle partition, a hot key stands out, and the
-# other keys of its bucket, which are copied along with it, add at most an eighth to the lookup.
-BUCKETS_PER_PARTITION = 16
+# Keys are weighed by hash bucket, and a hot bucket is cut into pieces of a quarter of a partition's fair share.
+# The bucket's other keys are copied along with the hot one, which adds at most an eighth (4/32) to the lookup.
+BUCKETS_PER_PARTITION = 32
+PIECES_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     buckets = partitions * BUCKETS_PER_PARTITION
     counts = Counter(dict(rows.groupBy(_bucket(map(column, keys), buckets)).count().collect()))
     fair_share = counts.total() / partitions
-    hot = {bucket: math.ceil(count / fair_share) for bucket, count in counts.most_common() if count > fair_share}
-    return HotKeys(buckets, hot)
+    shares = {bucket: count / fair_share for bucket, count in counts.most_common() if count > fair_share}
+    return HotKeys(buckets, {bucket: math.ceil(share * PIECES_PER_SHARE) for bucket, share in shares.items()})
 
 
 def _equi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.plans.medallion import refresh_gold
-from tarnworks.plans.transactions import KEY, clean_silver
 from tarnworks.quality.suites import Check, validate
+from tarnworks.records.transactions import KEY, clean_silver
 from tarnworks.session import small_frame
 from tarnworks.tables.backlog import upsert_in_turn
 from tarnworks.tables.versioned import VersionedTable

@@ -14,7 +14,7 @@ from tarnworks.operators.frames import union_all, union_labelled
 from tarnworks.plans import models
 from tarnworks.plans.deliveries import each_delivery, load_passing_deliveries, merge_deliveries, preview_new_keys
 from tarnworks.plans.medallion import load_gold, load_silver
-from tarnworks.plans.transactions import (
+from tarnworks.records.transactions import (
     EXCLUDED_USERS,
     KEY,
     clean_silver,

@@ -1,54 +1,15 @@
-"""Daily stock quotes: typing them, loading them into a partitioned table, and handing them to SQL users."""
+"""Loading files of daily stock quotes into tables, and handing these to SQL users."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarnworks.functions.names import quote_dotted, snake_case
-from tarnworks.functions.parsing import as_day, as_integer, as_number, digits_at
+from tarnworks.functions.names import quote_dotted
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import fill_counts
-from tarnworks.sources.csv_files import read_csv_inferred, read_csv_raw, with_sanitized_names
+from tarnworks.records.quotes import PARTITIONS, typed_quotes, with_quote_names
+from tarnworks.sources.csv_files import read_csv_inferred, read_csv_raw
 from tarnworks.tables import registry
 from tarnworks.tables.versioned import VersionedTable, read_from
 
-PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
-PARTITIONS = ("trade_year", "trade_month")
-
-# The short headers of downloaded quote files, and the table's names for them.
-SHORT_HEADERS = {
-    "date": "trade_date",
-    "open": "open_price",
-    "high": "high_price",
-    "low": "low_price",
-    "close": "close_price",
-}
-
-
-def read_quote_files(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read quote files as text under the table's column names. Without a ticker column, the file names it."""
-    raw = with_sanitized_names(read_csv_raw(spark, csv_path))
-    quotes = raw.toDF(*(SHORT_HEADERS.get(name, name) for name in map(snake_case, raw.columns)))
-    if "ticker" in quotes.columns:
-        return quotes
-    return quotes.select(F.regexp_replace("_metadata.file_name", r"\.csv$", "").alias("ticker"), "*")
-
-
-def typed_quotes(raw: DataFrame) -> DataFrame:
-    """Type prices and volume, and add the year and month of the date, which stays text. No row is lost."""
-    day = F.col("_day")
-    typed = {name: as_number(F.col(name)) for name in PRICES} | {"volume": as_integer(F.col("volume"))}
-    return (
-        raw.withColumns({**typed, "_day": as_day(F.col("trade_date"))})
-        .withColumns({"trade_year": F.year(day), "trade_month": F.month(day)})
-        .drop("_day")
-    )
-
-
-def with_sliced_year_month(raw: DataFrame) -> DataFrame:
-    """Add year and month as cut from fixed places of the date text, without consulting a calendar."""
-    text = F.col("trade_date")
-    return raw.withColumns({"trade_year": digits_at(text, 1, 4), "trade_month": digits_at(text, 6, 2)})
-
 
 def load_stock_table(spark: SparkSession, csv_path: str, name: str, location: str) -> VersionedTable:
     """Load quote files into a typed table partitioned by year and month, and register it.
@@ -57,7 +18,7 @@ def load_stock_table(spark: SparkSession, csv_path: str, name: str, location: st
     """
     schema, table_name = name.split(".")
     table = VersionedTable(spark, f"{location}/{table_name}")
-    quotes = typed_quotes(read_quote_files(spark, csv_path))
+    quotes = typed_quotes(with_quote_names(read_csv_raw(spark, csv_path)))
     table.overwrite(quotes, PARTITIONS, replace_schema=True, inputs=read_from(spark, csv_path))
     registry.create_schema(spark, schema, location)
     registry.register_table(table, name, exist_ok=True)

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnworks.datasets import read_dataset, read_for_loading
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import profile_columns
-from tarnworks.plans.stock import typed_quotes
-from tarnworks.plans.transactions import COST, KEY, READINGS, clean_silver, without_users
 from tarnworks.quality.bounds import check_bounds, learn_bounds
 from tarnworks.quality.checkpoints import CheckStore, run_rules
 from tarnworks.quality.checks import orphan_keys, repeated_values, run_check, run_sql_check
 from tarnworks.quality.reconcile import cast_losses, reconcile_deliveries
 from tarnworks.quality.suites import Check, validate, with_failed_checks
+from tarnworks.records.quotes import typed_quotes
+from tarnworks.records.transactions import COST, KEY, READINGS, clean_silver, without_users
 from tarnworks.tables.changes import delete_where
 from tarnworks.tables.registry import create_schema, create_table_as, scratch_schema
 from tarnworks.tables.versioned import scratch_table

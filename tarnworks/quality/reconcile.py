@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
 from tarnworks.operators.frames import union_labelled
-from tarnworks.plans.transactions import KEY, QUANTITY, clean_silver, line_count, total_spend, with_float_cost
+from tarnworks.records.transactions import KEY, QUANTITY, clean_silver, line_count, total_spend, with_float_cost
 
 # Totals agree within a cent, plus a share of their size for the order in which doubles were added.
 ABSOLUTE_TOLERANCE = 0.01

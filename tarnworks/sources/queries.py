@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnworks.datasets import read_dataset, read_for_loading
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.inference import infer_types
-from tarnworks.plans.stock import PARTITIONS, typed_quotes
+from tarnworks.records.quotes import PARTITIONS, typed_quotes
 from tarnworks.session import map_concurrently
 from tarnworks.sources.csv_files import csv_writer, read_csv_by_position, with_markers_as_null
 from tarnworks.sources.documents import discover_fields, item_offers, item_table

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnworks.plans.transactions import clean_silver
+from tarnworks.records.transactions import clean_silver
 from tarnworks.sources.csv_files import csv_view
 
 # Asking the subquery for line_count as well makes both uses of by_country the same plan, which Spark

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnworks.functions.periods import period_start
 from tarnworks.plans.medallion import refresh_gold
 from tarnworks.plans.stock import typed_quotes
-from tarnworks.plans.transactions import KEY, clean_silver, line_total
+from tarnworks.records.transactions import KEY, clean_silver, line_total
 from tarnworks.streaming.arrivals import drain
 from tarnworks.tables.changes import keep_latest
 from tarnworks.tables.versioned import VersionedTable

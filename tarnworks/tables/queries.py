@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tarnworks.datasets import read_dataset, read_for_loading
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import describe, fill_counts
-from tarnworks.plans.stock import PARTITIONS, typed_quotes, with_sliced_year_month
-from tarnworks.plans.transactions import clean_silver
+from tarnworks.records.quotes import PARTITIONS, typed_quotes, with_sliced_year_month
+from tarnworks.records.transactions import clean_silver
 from tarnworks.session import map_concurrently, small_frame
 from tarnworks.storage import materialize
 from tarnworks.tables import registry

@@ -70,6 +70,20 @@ def test_sql_checks_history_and_restore(spark, run, schema, stored, tmp_path, ca
     assert_rows(stored("expired").select("last_added_version", "removed_version"), [(1, 2)])
 
 
+def test_side_sources_are_loaded(spark, run, schema, stored, tmp_path):
+    header = ["Date", "Open", "High", "Low", "Close", "Volume", "Adj Close"]
+    write_csv(tmp_path / "quotes" / "ACME.csv", [("2010-01-04", "2", "3", "1", "2.5", "NA", "2.4")], header)
+    (tmp_path / "items.jsonl").write_text('{"title": "mug"}')
+    run(f"stock --input-path ~/quotes --name {schema}.typed --location ~/lake")
+    run(f"register-and-copy --input-path ~/quotes --name {schema}.raw --location ~/lake --copy-name {schema}.copy")
+    run("uploads --input-path ~/quotes --output-path ~/lake/uploads")
+    run("documents --input-path ~/items.jsonl --output-path ~/lake/items --fields", "title string")
+    assert_rows(spark.table(f"{schema}.typed").select("ticker", "trade_year"), [("ACME", 2010)])
+    assert_rows(spark.table(f"{schema}.copy").select("Adj_Close"), [(2.4,)])
+    assert_rows(stored("lake/uploads").select("file_name", "Volume"), [("ACME.csv", None)])
+    assert_rows(stored("lake/items"), [(True, "mug")])
+
+
 def test_an_export_never_replaces_an_existing_folder(spark, run, tmp_path):
     run("bronze --input-path ~/in --output-path ~/lines")
     run("export-csv --input-path ~/lines --output-path ~/export")

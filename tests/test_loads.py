@@ -8,7 +8,7 @@ from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
 from tarnworks.plans import models, stock
 from tarnworks.plans.deliveries import load_passing_deliveries, preview_new_keys
 from tarnworks.plans.medallion import Medallion, load_bronze, refresh_gold
-from tarnworks.plans.transactions import KEY, clean_silver, customers_gold
+from tarnworks.records.transactions import KEY, clean_silver, customers_gold
 from tarnworks.sources.extract import Extract
 from tarnworks.tables import changes, registry
 from tarnworks.tables.versioned import scratch_table

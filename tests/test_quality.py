@@ -5,10 +5,10 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
+from tarnworks.plans.audits import check_quote_months, load_and_check_totals
 from tarnworks.quality import checks, expected_sql, queries
 from tarnworks.quality.bounds import learn_bounds
 from tarnworks.quality.checkpoints import CheckStore
-from tarnworks.quality.files import check_quote_months, load_and_check_totals
 from tarnworks.quality.reconcile import compare_totals
 from tarnworks.quality.suites import Check, failing_rows, validate
 from tarnworks.sources.extract import Extract

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.dashboards.revenue import spend_by_account
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA, read_dataset
-from tarnworks.plans.transactions import clean_silver
+from tarnworks.records.transactions import clean_silver
 from tarnworks.sources import csv_files, documents, uploads
 from tarnworks.sources.database import DatabaseTable, import_table
 from tarnworks.sources.external import FORMAT_OPTIONS, create_external_table

@@ -4,7 +4,7 @@ import os
 from datetime import date
 
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA, SCHEMAS
-from tarnworks.plans.transactions import clean_silver
+from tarnworks.records.transactions import clean_silver
 from tarnworks.streaming import jobs
 from tarnworks.streaming.arrivals import landing_stream
 from tarnworks.tables.versioned import scratch_table
