@@ -18,7 +18,7 @@ from tarnworks.sources import csv_files, database, documents, uploads
 from tarnworks.sources.extract import Extract
 from tarnworks.storage import Folder
 from tarnworks.streaming import arrivals, jobs
-from tarnworks.tables import registry
+from tarnworks.tables import changes, registry
 from tarnworks.tables.statements import DEFAULT_ROW_LIMIT, run_sql
 from tarnworks.tables.versioned import VersionedTable, read_from
 
@@ -128,6 +128,11 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
     print(table.restore_to_time(args.timestamp) if args.timestamp else table.restore(args.version))
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Pack a table's small files into larger ones, as a new version."""
+    changes.compact(VersionedTable(spark, args.table_path))
+
+
 def _crawl(spark: SparkSession, args: Arguments) -> None:
     """Catalogue the tables under a lake root into a table."""
     root = Folder(spark, args.lake_root).path
@@ -206,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     target = add("restore", _restore, "--table-path").add_mutually_exclusive_group(required=True)
     target.add_argument("--version", type=int)
     target.add_argument("--timestamp", type=datetime.fromisoformat, help="ISO time; UTC unless it has an offset")
+    add("compact", _compact, "--table-path")
     add("crawl", _crawl, "--lake-root", "--output-path")
     command = add("expired-files", _expired_files, "--lake-root", "--output-path")
     command.add_argument("--keep-versions", type=int, default=2)

@@ -1,6 +1,7 @@
 """Chart queries: metrics by dimension and time. A metric is any named aggregate expression."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,33 @@ def in_time_range(time: str, start: str, end: str) -> Column:
     return (F.col(time) >= F.lit(start).cast("timestamp_ntz")) & (F.col(time) < F.lit(end).cast("timestamp_ntz"))
 
 
+@dataclass(frozen=True)
+class TimeAxis:
+    """A chart's time column, its grain, and optionally the range to show, as for ``in_time_range``."""
+
+    column: str
+    grain: str
+    time_range: tuple[str, str] | None = None
+
+
 def chart(
-    rows: DataFrame, dimensions: Sequence[str | Column], metrics: Sequence[Column], limit: int = CHART_ROW_LIMIT
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    metrics: Sequence[Column],
+    axis: TimeAxis | None = None,
+    limit: int = CHART_ROW_LIMIT,
 ) -> DataFrame:
-    """Metrics by dimensions. Beyond the limit, the groups with the largest first metric are kept."""
+    """Metrics by dimensions and, with a time axis, by ``<grain>_start``.
+
+    Beyond the limit, the groups with the largest first metric are kept.
+    """
+    if axis:
+        if axis.time_range:
+            rows = rows.where(in_time_range(axis.column, *axis.time_range))
+        dimensions = [f"{axis.grain}_start", *dimensions]
+        rows = rows.withColumn(dimensions[0], period_start(F.col(axis.column), axis.grain))
     cells = rows.groupBy(*dimensions).agg(*metrics)
-    names, first_metric = cells.columns[: len(dimensions)], cells.columns[len(dimensions)]
-    return cells.orderBy(F.desc(first_metric), *map(F.asc_nulls_last, names)).limit(limit)
+    return cells.orderBy(F.desc(cells.columns[len(dimensions)]), *map(F.asc_nulls_last, dimensions)).limit(limit)
 
 
 def at_every_grain(rows: DataFrame, time: str, grains: Sequence[str], entity: str, amount: Column) -> DataFrame:

@@ -27,6 +27,7 @@ from tarnworks.sources.documents import item_departments
 from tarnworks.tables.versioned import scratch_table
 
 TIME = "transaction_time"
+YEAR_2023 = ("2023-01-01", "2024-01-01")
 SELECTED_COUNTRY = "Valdoria"
 
 
@@ -40,7 +41,7 @@ def _timed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_2023(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _timed_silver(spark, data_dir).where(charts.in_time_range(TIME, "2023-01-01", "2024-01-01"))
+    return _timed_silver(spark, data_dir).where(charts.in_time_range(TIME, *YEAR_2023))
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, buyers and spend per day of 2023 and country, under the chart cap."""
-    day = period_start(F.col(TIME), "day").alias("day_start")
-    return charts.chart(_silver_2023(spark, data_dir), [day, "country"], [line_count(), user_count(), total_spend()])
+    metrics = [line_count(), user_count(), total_spend()]
+    return charts.chart(_timed_silver(spark, data_dir), ["country"], metrics, charts.TimeAxis(TIME, "day", YEAR_2023))
 
 
 def chart_time_grains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.operators.clustering import refine_clusters, with_equal_groups
+from tarnworks.operators.clustering import refine_clusters
+from tarnworks.operators.ordered import with_equal_groups
 from tarnworks.records.transactions import UNKNOWN_USER
 from tarnworks.storage import materialize
 

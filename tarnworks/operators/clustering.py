@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.names import quote_name
 from tarnworks.operators.frames import computed_once
-from tarnworks.operators.ordered import range_blocks, with_running_sums
 
 Centres = Mapping[int, Sequence[float]]
 
@@ -15,16 +14,6 @@ Centres = Mapping[int, Sequence[float]]
 NEGLIGIBLE_GAIN = 1e-12
 
 
-def with_equal_groups(rows: DataFrame, order: Sequence[str], groups: int, name: str) -> DataFrame:
-    """Number near-equal groups from 0 along an order, larger ones first: ``ntile`` without a single task."""
-    blocks = range_blocks(rows.withColumn("_one", F.lit(1)), [], order)
-    size, larger = divmod(blocks.count(), groups)
-    ends = [size * number + min(number, larger) for number in range(1, groups)]
-    ranked = with_running_sums(blocks, [], order, {"_rank": "_one"})
-    group = sum(((F.col("_rank") > end).cast("int") for end in ends), F.lit(0))
-    return ranked.withColumn(name, group).drop("_one", "_rank")
-
-
 def _with_distances(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     """Add ``_distances``, the squared distances to the centres by cluster number, and the ``_nearest`` number."""
     coordinates = ", ".join(f"{mean!r}D" for number in sorted(centres) for mean in centres[number])

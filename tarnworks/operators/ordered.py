@@ -3,11 +3,12 @@
 A plain window sorts each group in a single task. Here a group is cut into *blocks*, consecutive stretches
 of its order. Windows run inside the blocks, and one summary row per block carries the result across.
 
-Prepare the rows with ``counter_blocks`` or ``range_blocks``. If every group proves to fit one block, these
-add no block column, and the calculation is a plain window after all.
+Prepare the rows with ``counter_blocks`` or ``range_blocks``. Where the counter proves that every group fits
+one block, no block column is added, and the calculation is a plain window after all.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,8 +40,7 @@ def range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     The ranges can differ from run to run, so the result is stored: every later pass must see the same blocks.
     """
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()), "blocks")
-    return blocks if len(blocks.inputFiles()) > 1 else blocks.drop(BLOCK)
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
 
 def _attach(rows: DataFrame, per_block: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,3 +90,16 @@ def with_previous(blocks: DataFrame, keys: Sequence[str], order: str, value: Col
     )
     carried = _attach(blocks.withColumn(name, F.lag(value).over(in_block)), handed_on, keys)
     return carried.withColumn(name, F.coalesce(name, "_carried")).drop("_carried", BLOCK)
+
+
+def with_equal_groups(rows: DataFrame, order: Sequence[str], groups: int, name: str) -> DataFrame:
+    """Number near-equal groups from 0 along an order of all rows, larger ones first, as ``ntile`` would."""
+    blocks = range_blocks(rows, [], order)
+    sizes = dict(blocks.groupBy(BLOCK).count().collect())
+    rows_before = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0))
+    place_in_block = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order))
+    rank = F.lit(rows_before)[F.col(BLOCK)].cast("bigint") + place_in_block
+    size, larger = divmod(sum(sizes.values()), groups)
+    ends = [size * number + min(number, larger) for number in range(1, groups)]
+    group = sum(((F.col("_rank") > end).cast("int") for end in ends), F.lit(0))
+    return blocks.withColumn("_rank", rank).withColumn(name, group).drop("_rank", BLOCK)

@@ -146,6 +146,8 @@ SELECT row_number() OVER so_far - 1 AS version_no, delivery_no, added_rows,
 FROM added WINDOW so_far AS (ORDER BY delivery_no NULLS FIRST)
 """
 
+DELIVERED_LINES = f"SELECT * EXCLUDE (delivery_no) FROM {DELIVERED_SILVER}"
+
 GATED_DELIVERY_OUTCOMES = """
 SELECT *, ((SELECT count(*) FROM transaction_data)
     + sum(CASE WHEN loaded THEN line_count ELSE 0 END) OVER (ORDER BY delivery_no))::BIGINT AS table_rows

@@ -24,7 +24,8 @@ from tarnworks.records.transactions import (
     total_spend,
 )
 from tarnworks.session import map_concurrently
-from tarnworks.tables.changes import delete_keys, rows_only_in, version_diff
+from tarnworks.tables.changes import compact, delete_keys
+from tarnworks.tables.diffs import rows_only_in, version_diff
 from tarnworks.tables.registry import scratch_schema
 from tarnworks.tables.versioned import VersionedTable, scratch_table
 
@@ -145,6 +146,16 @@ def deliveries_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(measure, delivery_of))
 
 
+def deliveries_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of the cleaned deliveries, appended one by one, after its small files were packed together."""
+    table, lines = scratch_table(spark, "deliveries"), clean_silver(_deliveries(spark, data_dir))
+    table.overwrite(lines.drop("delivery_no").limit(0))
+    for _, delivery in each_delivery(lines):
+        table.append(delivery)
+    compact(table)
+    return table.read()
+
+
 def deliveries_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each delivery when only those without null transaction ids are let into bronze."""
     bronze, results = scratch_table(spark, "bronze"), scratch_table(spark, "outcomes")

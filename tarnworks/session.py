@@ -28,7 +28,11 @@ DEFAULT_SETTINGS = {
 
 def get_session(app_name: str = "tarnworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC. Master, memory and object store access come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    # Spark warns, with a stack trace, whenever it opens a location that is a glob, as registered names have.
+    logging = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    logging.setLevel("org.apache.spark.sql.execution.streaming.sinks.FileStreamSink", "ERROR")
+    return spark
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deleting, updating and replacing rows of a versioned table, and reading what changed.
+"""Deleting, updating and replacing rows of a versioned table.
 
 Each change first asks Spark which files hold an affected row, reading only the columns that decide it.
 Only those files are rewritten; the new version shares all others with the one before.
@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.compare import row_differences
-from tarnworks.operators.frames import union_all
 from tarnworks.operators.joins import anti_join, lookup_join, semi_join
 from tarnworks.operators.sizing import estimated_bytes
 from tarnworks.storage import materialize
@@ -26,6 +24,9 @@ Transform = Callable[[DataFrame], DataFrame]
 # Up to this size, rewriting a whole summary table costs no more than finding its affected files.
 SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
+# Spark reckons that opening a file costs as much as reading this many bytes.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 def _prefixes(path: str) -> list[str]:
     return list(accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}"))
@@ -157,12 +158,15 @@ def keep_latest(
     highest = materialize(contenders.groupBy(key).agg(F.max(sequence).alias("_highest")), "highest")
     outdated = F.coalesce(column(sequence) < F.col("_highest"), F.lit(False))
 
-    def where(condition: Column) -> Transform:
-        return lambda some: lookup_join(some, highest, [key]).where(condition).drop("_highest")
+    def outdated_rows(some: DataFrame) -> DataFrame:
+        return lookup_join(some, highest, [key]).where(outdated)
+
+    def current_rows(some: DataFrame) -> DataFrame:
+        return lookup_join(some, highest, [key]).where(~outdated).drop("_highest")
 
     if base is None:
-        return table.overwrite(where(~outdated)(rows), inputs=inputs)
-    paths = [*rewrite_files(table, base, where(outdated), where(~outdated)), table.stage(where(~outdated)(rows), base)]
+        return table.overwrite(current_rows(rows), inputs=inputs)
+    paths = [*rewrite_files(table, base, outdated_rows, current_rows), table.stage(current_rows(rows), base)]
     parameters = {"keys": json.dumps([key]), "sequence": sequence}
     return table.commit(base, "MERGE", paths=paths, parameters=parameters, inputs=base.inputs | dict(inputs or {}))
 
@@ -185,31 +189,13 @@ def replace_groups(
     return table.commit(base, "MERGE", paths=paths, parameters={"keys": json.dumps(keys)}, inputs=inputs)
 
 
-def rows_only_in(table: VersionedTable, version: Version, other: Version) -> DataFrame:
-    """The rows of the files that one version has and another lacks."""
-    files = table.file_names(version)
-    return table.scan(version, fewest_paths(files - table.file_names(other), files, version.paths))
-
-
-def version_diff(table: VersionedTable, before_no: int, after_no: int | None = None) -> DataFrame:
-    """The rows removed and added between two versions. Files that both share are not read."""
-    before, after = table.version(before_no), table.version(after_no)
-    return row_differences(rows_only_in(table, before, after), rows_only_in(table, after, before))
-
-
-def touched_rows(table: VersionedTable, since_no: int, until_no: int) -> DataFrame:
-    """At least every row added or removed after one version, up to a later one.
-
-    This is cheaper than ``version_diff``, and enough to tell what must be recomputed downstream.
-    """
-
-    def touched_by(version_no: int) -> DataFrame:
-        before, after = table.version(version_no - 1), table.version(version_no)
-        if "incoming" not in after.parameters:
-            added, removed = rows_only_in(table, after, before), rows_only_in(table, before, after)
-        else:
-            added = table.scan(after, json.loads(after.parameters["incoming"]))
-            removed = semi_join(rows_only_in(table, before, after), added, json.loads(after.parameters["keys"]))
-        return added.unionByName(removed)
-
-    return union_all(touched_by(number) for number in range(since_no + 1, until_no + 1))
+def compact(table: VersionedTable, smaller_than: int = SMALL_FILE_BYTES) -> Version:
+    """Pack the small files that frequent appends leave behind into larger ones. No row changes."""
+    base = table.version()
+    paths = rewrite_files(
+        table,
+        base,
+        lambda rows: rows.where(F.col("_metadata.file_size") < smaller_than),
+        lambda rows: rows if base.partition_by else rows.hint("rebalance"),
+    )
+    return table.commit(base, "COMPACT", paths=paths, parameters={"smaller_than": str(smaller_than)})

@@ -86,6 +86,7 @@ def test_side_sources_are_loaded(spark, run, schema, stored, tmp_path):
 
 def test_an_export_never_replaces_an_existing_folder(spark, run, tmp_path):
     run("bronze --input-path ~/in --output-path ~/lines")
+    run("compact --table-path ~/lines")
     run("export-csv --input-path ~/lines --output-path ~/export")
     with pytest.raises(AnalysisException, match="already exists"):
         run("export-csv --input-path ~/lines --output-path ~/export")

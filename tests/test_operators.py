@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarnworks.operators.clustering import with_equal_groups
 from tarnworks.operators.compare import row_differences
 from tarnworks.operators.frames import computed_once
 from tarnworks.operators.inference import with_inferred_types
@@ -16,6 +15,7 @@ from tarnworks.operators.ordered import (
     counter_blocks,
     counter_span,
     range_blocks,
+    with_equal_groups,
     with_previous,
     with_running_sums,
 )

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tarnworks.tables import backlog, changes, expected_sql, queries
+from tarnworks.tables import backlog, changes, diffs, expected_sql, queries
 from tarnworks.tables.errors import ConcurrentWrite, NoSuchVersion, SchemaMismatch
 from tarnworks.tables.versioned import RestoreSummary, scratch_table
 from tests.comparing import assert_matches_sql, assert_rows, data_files, plan_of
@@ -115,9 +115,9 @@ def test_an_upsert_replaces_whole_keys_and_always_adds_null_keys(loaded, frame):
     incoming = [("a", 7, 2021), ("z", 8, 2020), ("z", 8, 2020), (None, 9, None)]
     changes.upsert(loaded, frame(SCHEMA, *incoming), ["name"])
     assert_rows(loaded.read(), ROWS[2:] + incoming)
-    assert_rows(changes.touched_rows(loaded, 0, 1), ROWS[:2] + incoming)
+    assert_rows(diffs.touched_rows(loaded, 0, 1), ROWS[:2] + incoming)
     changes.upsert(loaded, frame(SCHEMA, *incoming), ["name"])
-    assert_rows(changes.version_diff(loaded, 1), [("added", None, 9, None, 1)])
+    assert_rows(diffs.version_diff(loaded, 1), [("added", None, 9, None, 1)])
 
 
 @pytest.mark.parametrize("batches_per_rewrite", [2, backlog.BATCHES_PER_REWRITE])
@@ -153,6 +153,17 @@ def test_replacing_groups_treats_null_as_a_group(loaded, frame, monkeypatch, sma
     assert_rows(loaded.read(), [*ROWS[2:4], (None, 5, 2020)])
 
 
+@pytest.mark.parametrize(("partition_by", "file_count"), [([], 1), (["year"], 3)])
+def test_compaction_changes_files_but_not_rows_or_positions(table, frame, partition_by, file_count):
+    table.overwrite(frame(SCHEMA, *ROWS), partition_by)
+    appended = table.append(frame(SCHEMA, *ROWS), {"stream": "7"})
+    assert changes.compact(table, smaller_than=1).paths == appended.paths
+    assert len(table.file_names(changes.compact(table))) == file_count
+    assert_rows(table.read(), ROWS + ROWS)
+    assert_rows(diffs.touched_rows(table, 1, 3), [])
+    assert table.input_position("stream") == "7"
+
+
 def test_fewest_paths_never_widens_to_a_folder_with_other_files():
     files = {"w1/y=1/a", "w1/y=1/b", "w1/y=2/c", "w2/y=1/d", "w3/y=5/e"}
     paths = ["w1", "w2", "w3/y=5/e"]
