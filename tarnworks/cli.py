@@ -12,7 +12,7 @@ from tarnworks.catalog.crawl import crawl
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
 from tarnworks.plans import medallion, models, stock
 from tarnworks.quality.checkpoints import CheckStore
-from tarnworks.records.transactions import EXCLUDED_USERS
+from tarnworks.records.transactions import EXCLUDED_USERS, KEY, clean_silver
 from tarnworks.session import get_session
 from tarnworks.sources import csv_files, database, documents, uploads
 from tarnworks.sources.extract import Extract
@@ -71,6 +71,13 @@ def _models(spark: SparkSession, args: Arguments) -> None:
         raise ChecksFailed("A model test failed, and the later steps were skipped")
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge a later extract into silver, where re-sent transactions replace their lines, and refresh gold."""
+    layers = medallion.Medallion.under(spark, args.lake_root)
+    changes.upsert(layers.silver, clean_silver(_extract(spark, args).rows), [KEY])
+    medallion.refresh_gold(layers.silver, layers.gold)
+
+
 def _on_arrival(spark: SparkSession, args: Arguments) -> None:
     """Append the CSV files that landed since the last run to silver, and refresh gold."""
     layers = medallion.Medallion.under(spark, args.lake_root)
@@ -194,7 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     chain = add("medallion", _medallion, "--input-path", "--lake-root")
     build = add("models", _models, "--input-path", "--schema", "--location")
     build.add_argument("--exclude-users", nargs="*", default=EXCLUDED_USERS, metavar="USER_ID")
-    for command in (bronze, chain, build):
+    merge = add("merge", _merge, "--input-path", "--lake-root")
+    for command in (bronze, chain, build, merge):
         command.add_argument("--splittable", action="store_true", help="no value holds a line break: split large files")
     add("on-arrival", _on_arrival, "--input-path", "--lake-root", "--checkpoint-path")
     add("stock", _stock, "--input-path", "--name", "--location")

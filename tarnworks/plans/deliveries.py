@@ -1,4 +1,7 @@
-"""Later extracts, numbered by ``delivery_no``: previewing, gating and applying them."""
+"""Later extracts, numbered by ``delivery_no``: previewing, gating and applying them.
+
+A table records the last delivery it took, so a job that was stopped can simply be run again on all of them.
+"""
 
 from collections.abc import Iterator
 
@@ -12,8 +15,15 @@ from tarnworks.session import small_frame
 from tarnworks.tables.backlog import upsert_in_turn
 from tarnworks.tables.versioned import VersionedTable
 
+# The name under which a table's ``inputs`` hold the number of its last delivery.
+SOURCE = "deliveries"
+
+HAS_TRANSACTION_ID = Check("not_null", KEY)
 OUTCOME_SCHEMA = "delivery_no int, line_count bigint, failing_rows bigint, loaded boolean, table_rows bigint"
 
+# In a preview, the stored rows count as a delivery with a number below every real one.
+_STORED = -(2**31) - 1
+
 
 def each_delivery(deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each delivery's number and lines, in order of arrival. Only the numbers leave the cluster."""
@@ -21,76 +31,87 @@ def each_delivery(deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield number, deliveries.where(F.col("delivery_no") == number).drop("delivery_no")
 
 
+def _not_yet_in(table: VersionedTable, deliveries: DataFrame) -> DataFrame:
+    last = table.input_position(SOURCE)
+    return deliveries if last is None else deliveries.where(F.col("delivery_no") > int(last))
+
+
 def merge_deliveries(silver: VersionedTable, deliveries: DataFrame, gold: VersionedTable | None = None) -> None:
-    """Merge raw deliveries into silver, one version each. A re-sent transaction replaces all its lines.
+    """Merge new raw deliveries into silver, one version each. A re-sent transaction replaces all its lines.
 
-    If a gold table is given, it is refreshed after each delivery.
+    If a gold table is given, it is brought up to date first, and again after each delivery.
     """
-    for _ in upsert_in_turn(silver, clean_silver(deliveries), [KEY], "delivery_no"):
+    if gold:
+        refresh_gold(silver, gold)
+    for _ in upsert_in_turn(silver, clean_silver(_not_yet_in(silver, deliveries)), [KEY], "delivery_no", SOURCE):
         if gold:
             refresh_gold(silver, gold)
 
 
 def load_passing_deliveries(
-    table: VersionedTable, deliveries: DataFrame, results: VersionedTable, gate: Check = Check("not_null", KEY)
+    table: VersionedTable, deliveries: DataFrame, results: VersionedTable, gate: Check = HAS_TRANSACTION_ID
 ) -> DataFrame:
-    """Append each delivery that passes a check, whole. Every outcome goes to ``results``, which is returned."""
-    for number, lines in each_delivery(deliveries):
+    """Append each new delivery that passes a check, whole. Every outcome goes to ``results``, which is returned."""
+    for number, lines in each_delivery(_not_yet_in(results, deliveries)):
+        position = {SOURCE: str(number)}
         verdict = validate(lines, [gate]).first()
-        if verdict.success:
-            table.append(lines)
+        if verdict.success and table.input_position(SOURCE) != position[SOURCE]:
+            table.append(lines, position)
         outcome = (number, verdict.row_count, verdict.failing_rows, verdict.success, table.read().count())
-        results.append(small_frame(table.spark, [outcome], OUTCOME_SCHEMA))
+        results.append(small_frame(table.spark, [outcome], OUTCOME_SCHEMA), position)
     return results.read() if results.latest() else small_frame(table.spark, [], OUTCOME_SCHEMA)
 
 
-def preview_new_keys(stored: DataFrame, deliveries: DataFrame, key: str = KEY) -> DataFrame:
-    """How much of each delivery an add-only load would take, by SQL's ``NOT IN``, without loading anything.
+def _key_figures(stored: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
+    """One row per delivery: whether it has a null key, and its lines and distinct keys under each outcome."""
+    number, first_seen, value = F.col("delivery_no"), F.col("first_seen"), F.col(key)
 
-    The targets are an ``empty`` table, the stored rows (``first``), and those plus all ``earlier``
-    deliveries. One pass serves them all: a key is absent from a target if it first appears after it.
-    """
-    # The stored rows count as a delivery that came before all others.
-    before_all = -(2**31) - 1
-    arrival, lines, value = F.col("arrival"), F.col("lines"), F.col(key)
-    arrivals = stored.select(F.lit(before_all).alias("arrival"), key).unionByName(
-        deliveries.select(F.col("delivery_no").cast("bigint").alias("arrival"), key)
-    )
-    first_seen = F.col("first_seen")
-    is_new = {"first": first_seen > before_all, "earlier": first_seen == arrival}
-
-    def kept(condition: Column) -> Column:
+    def figures(kept: Column) -> Column:
         return F.struct(
-            F.sum(F.when(condition, lines).otherwise(0)).alias("kept_lines"),
-            F.count(F.when(condition, value)).alias("kept_transactions"),
+            F.sum(F.when(kept, F.col("count")).otherwise(0)).alias("kept_lines"),
+            F.count(F.when(kept, value)).alias("kept_transactions"),
         )
 
-    per_arrival = (
-        arrivals.groupBy(key, "arrival")
-        .agg(F.count("*").alias("lines"))
-        .withColumn("first_seen", F.min(arrival).over(Window.partitionBy(key)))
-        .groupBy("arrival")
+    return (
+        stored.select(F.lit(_STORED).alias("delivery_no"), key)
+        .unionByName(deliveries.select("delivery_no", key))
+        .groupBy(key, "delivery_no")
+        .count()
+        .withColumn("first_seen", F.min(number).over(Window.partitionBy(key)))
+        .groupBy("delivery_no")
         .agg(
             F.max(value.isNull()).alias("has_null"),
-            kept(F.lit(True)).alias("empty"),
-            *(kept(new & value.isNotNull()).alias(target) for target, new in is_new.items()),
-            kept(F.lit(False)).alias("nothing"),
+            figures(F.lit(True)).alias("everything"),
+            figures(F.lit(False)).alias("nothing"),
+            figures(value.isNotNull() & (first_seen > _STORED)).alias("not_stored"),
+            figures(value.isNotNull() & (first_seen == number)).alias("never_seen"),
         )
     )
-    # One row per delivery is left. A target's flag is null if it has no rows, and true if it has a null key.
-    preceding = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    target_has_null = {
-        "empty": F.lit(None).cast("boolean"),
-        "first": F.max(F.when(arrival == before_all, F.col("has_null"))).over(preceding),
-        "earlier": F.max("has_null").over(preceding),
+
+
+def preview_new_keys(stored: DataFrame, deliveries: DataFrame, key: str = KEY) -> DataFrame:
+    """How much of each delivery an add-only load would take, by SQL's ``NOT IN``, without loading anything.
+
+    The targets are an ``empty`` table, the stored rows (``first``), and those plus all ``earlier``
+    deliveries. One pass serves them all: a key is absent from a target if it first appears after it.
+    """
+    number, has_null, everything = F.col("delivery_no"), F.col("has_null"), F.col("everything")
+    preceding = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+
+    def taken(in_target: Column, absent: str) -> Column:
+        target_has_null = F.max(F.when(in_target, has_null)).over(preceding)
+        target_is_empty = target_has_null.isNull()
+        return F.when(target_is_empty, everything).when(target_has_null, F.col("nothing")).otherwise(F.col(absent))
+
+    targets = {
+        "empty": everything,
+        "first": taken(number == _STORED, "not_stored"),
+        "earlier": taken(F.lit(True), "never_seen"),
     }
-    taken = [
-        F.when(flag.isNull(), F.col("empty")).when(flag, F.col("nothing")).otherwise(F.col(target)).alias(target)
-        for target, flag in target_has_null.items()
-    ]
     return (
-        per_arrival.select("arrival", F.col("empty.kept_lines").alias("incoming_lines"), *taken)
-        .where(arrival > before_all)
-        .unpivot(["arrival", "incoming_lines"], list(target_has_null), "target_name", "kept")
-        .select(arrival.cast("int").alias("delivery_no"), "target_name", "incoming_lines", "kept.*")
+        _key_figures(stored, deliveries, key)
+        .withColumns({"incoming_lines": everything["kept_lines"], **targets})
+        .where(number > _STORED)
+        .unpivot(["delivery_no", "incoming_lines"], list(targets), "target_name", "kept")
+        .select(number.cast("int"), "target_name", "incoming_lines", "kept.*")
     )

@@ -74,7 +74,6 @@ def gold_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after each delivery was merged into silver and only the buyers it affected were recomputed."""
     silver, gold = stored_silver(spark, data_dir), scratch_table(spark, "gold")
-    load_gold(silver, gold)
     merge_deliveries(silver, _deliveries(spark, data_dir), gold)
     return gold.read()
 

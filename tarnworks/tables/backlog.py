@@ -23,42 +23,54 @@ from tarnworks.tables.versioned import VersionedTable, clustered, conform, new_f
 BATCHES_PER_REWRITE = 8
 
 
-def upsert_in_turn(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch: str) -> Iterator[Version]:
+def upsert_in_turn(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch: str, source: str | None = None
+) -> Iterator[Version]:
     """Do what ``changes.upsert`` would for each value of the non-null column ``batch``, in ascending order.
 
     This is a generator: each version is committed when it is asked for, so the caller can act in between.
+    With ``source``, a version records its batch under that name in its ``inputs``.
     """
     batches = sorted(value for (value,) in rows.select(batch).distinct().collect())
     for start in range(0, len(batches), BATCHES_PER_REWRITE):
-        part = batches[start : start + BATCHES_PER_REWRITE]
-        turn = F.array_position(F.lit(part), column(batch))
-        incoming = rows.where(column(batch).isin(part)).withColumn("_since", turn).drop(batch)
-        yield from _upsert_turns(table, incoming, keys, len(part))
+        part, version = batches[start : start + BATCHES_PER_REWRITE], table.version()
+        incoming = rows.where(column(batch).isin(part))
+        incoming = incoming.withColumn("_since", F.array_position(F.lit(part), column(batch))).drop(batch)
+        untouched, lifetimes = _write_by_lifetime(table, version, incoming, keys, len(part))
+        for turn, value in enumerate(part, start=1):
+            alive = [name for name, lifetime in lifetimes.items() if turn in lifetime]
+            added = [name for name in alive if lifetimes[name].start == turn]
+            version = table.commit(
+                version,
+                "MERGE",
+                paths=[*untouched, *alive],
+                parameters={"keys": json.dumps(list(keys)), "incoming": json.dumps(added)},
+                inputs=version.inputs | ({source: str(value)} if source else {}),
+            )
+            yield version
 
 
-def _upsert_turns(table: VersionedTable, incoming: DataFrame, keys: Sequence[str], count: int) -> Iterator[Version]:
-    """Commit turns 1 to ``count``. ``_since`` is each incoming row's turn; stored rows count as turn 0."""
-    version, turns = table.version(), range(1, count + 1)
-    conform(incoming.drop("_since"), version)
+def _write_by_lifetime(
+    table: VersionedTable, base: Version, incoming: DataFrame, keys: Sequence[str], turns: int
+) -> tuple[list[str], dict[str, range]]:
+    """Return the paths that no turn affects, and each new folder with the turns in which its rows are alive.
+
+    ``_since`` is each incoming row's turn, from 1. Stored rows count as turn 0.
+    """
+    conform(incoming.drop("_since"), base)
     # Bit n of _sent says that turn n brings the key.
     sent = materialize(incoming.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1, _since)) AS _sent")), "sent-keys")
-    touched, untouched = split_by_affected(table, version, lambda rows: lookup_join(rows, sent, keys, "left_semi"))
+    touched, untouched = split_by_affected(table, base, lambda rows: lookup_join(rows, sent, keys, "left_semi"))
 
-    replaced_in = [F.expr(f"if(_since < {turn} AND getbit(_sent, {turn}) = 1, {turn}, NULL)") for turn in turns]
-    rows = table.scan(version, touched).withColumn("_since", F.lit(0)).unionByName(incoming)
-    fated = lookup_join(rows, sent, keys).withColumn("_until", F.coalesce(*replaced_in, F.lit(count + 1)))
-    layout = ["_since", "_until", *version.partition_by]
-    written = table.write_files(clustered(fated.drop("_sent"), version.partition_by), layout)
+    replaced_in = (f"if(_since < {turn} AND getbit(_sent, {turn}) = 1, {turn}, NULL)" for turn in range(1, turns + 1))
+    rows = table.scan(base, touched).withColumn("_since", F.lit(0)).unionByName(incoming)
+    fated = lookup_join(rows, sent, keys).withColumn("_until", F.coalesce(*map(F.expr, replaced_in), F.lit(turns + 1)))
+    layout = ["_since", "_until", *base.partition_by]
+    written = table.write_files(clustered(fated.drop("_sent"), base.partition_by), layout)
 
     lifetimes = {}
     for folder in table.folder.names(f"data/{written}/_since=*/_until=*"):
         name = new_folder_name()
         table.folder.rename(folder, f"data/{name}")
         lifetimes[name] = range(*map(int, re.findall(r"=(\d+)", folder)))
-
-    for turn in turns:
-        alive = [name for name, lifetime in lifetimes.items() if turn in lifetime]
-        added = [name for name in alive if lifetimes[name].start == turn]
-        parameters = {"keys": json.dumps(list(keys)), "incoming": json.dumps(added)}
-        version = table.commit(version, "MERGE", paths=[*untouched, *alive], parameters=parameters)
-        yield version
+    return untouched, lifetimes

@@ -42,9 +42,10 @@ def test_layer_by_layer_then_catalogue_and_lineage(run, stored, capsys):
     assert [path.rsplit("/", 1)[1] for path in shown] == ["silver", "bronze", "in"]
 
 
-@pytest.mark.parametrize("command", ["medallion", "on-arrival --checkpoint-path ~/checkpoint"])
-def test_all_layers_in_one_command(run, stored, command):
-    assert run(f"{command} --input-path ~/in --lake-root ~/lake") == 0
+@pytest.mark.parametrize("command", ["medallion", "merge", "on-arrival --checkpoint-path ~/checkpoint"])
+def test_one_command_leads_to_gold_and_can_be_repeated(run, stored, command):
+    for _ in range(2):
+        assert run(f"{command} --input-path ~/in --lake-root ~/lake") == 0
     assert_rows(stored("lake/gold"), GOLD)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
 from tarnworks.plans import models, stock
-from tarnworks.plans.deliveries import load_passing_deliveries, preview_new_keys
+from tarnworks.plans.deliveries import load_passing_deliveries, merge_deliveries, preview_new_keys
 from tarnworks.plans.medallion import Medallion, load_bronze, refresh_gold
 from tarnworks.records.transactions import KEY, clean_silver, customers_gold
 from tarnworks.sources.extract import Extract
@@ -141,6 +141,25 @@ def test_a_failing_delivery_adds_nothing_and_later_ones_go_on(spark, table, raw,
     assert table.version().version_no == 1
 
 
+def test_a_gated_load_that_stopped_before_its_outcome_does_not_load_twice(spark, table, frame):
+    deliveries = frame(f"delivery_no int, {RAW_TRANSACTION_SCHEMA}", (1, *line("1", "T1")), (2, *line("2", "T2")))
+    results = scratch_table(spark, "outcomes")
+    with pytest.raises(Stopped):
+        load_passing_deliveries(table, deliveries, StopsBeforeCommit(spark, results.path))
+    for _ in range(2):
+        assert_rows(load_passing_deliveries(table, deliveries, results), [(1, 1, 0, True, 1), (2, 1, 0, True, 2)])
+
+
+def test_merging_resumes_after_the_last_committed_delivery(lake, raw, frame):
+    lake.silver.overwrite(clean_silver(raw(line("first", "T1"))))
+    sent = [(1, *line("no id", None)), (1, *line("second", "T1")), (2, *line("third", "T1"))]
+    deliveries = frame(f"delivery_no int, {RAW_TRANSACTION_SCHEMA}", *sent)
+    merge_deliveries(lake.silver, deliveries.where("delivery_no = 1"))
+    merge_deliveries(lake.silver, deliveries, lake.gold)
+    assert lake.silver.version().version_no == 2
+    assert_rows(lake.gold.read().select("user_id", "total_spend"), [("no id", 1.0), ("third", 1.0)])
+
+
 def test_new_keys_against_an_empty_store(frame):
     deliveries = frame(f"delivery_no int, {KEY} string", (1, "a"), (2, "a"), (2, "b"), (2, "b"), (2, None), (3, "c"))
     earlier = preview_new_keys(frame(f"{KEY} string"), deliveries).where("target_name = 'earlier'").drop("target_name")
