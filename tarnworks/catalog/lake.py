@@ -1,16 +1,21 @@
 """Finding the versioned tables under a folder, in the form that the catalogue and lineage queries take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.paths import path_prefixes, plain_path
-from tarnworks.operators.joins import lookup_join
+from tarnworks.operators.joins import lookup_join, semi_join
 from tarnworks.storage import escape_glob, materialize
 from tarnworks.tables.version import HISTORY_SCHEMA
 
 _HISTORY_FILE = r"^(.*)/history/\d+\.json$"
 _DATA_FILE = r"^(.*)/data/(.*)$"
 
+# A younger file that no version names may belong to a write that is still running.
+GRACE_PERIOD = timedelta(days=7)
+
 
 def read_commits(spark: SparkSession, root: str) -> DataFrame:
     """One row per version of each table under a root, which may itself be a table."""
@@ -24,15 +29,24 @@ def read_commits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _data_folders(commits: DataFrame) -> list[str]:
+    return [escape_glob(f"{path}/data") for (path,) in commits.select("table_path").distinct().collect()]
+
+
+def _table_and_file(location: Column) -> list[Column]:
+    return [
+        F.regexp_extract(location, _DATA_FILE, 1).alias("table_path"),
+        F.regexp_extract(location, _DATA_FILE, 2).alias("file_path"),
+    ]
+
+
 def _data_files(commits: DataFrame) -> DataFrame:
     """The non-empty files in the tables' data folders, committed or not. No column is read."""
-    folders = [escape_glob(f"{path}/data") for (path,) in commits.select("table_path").distinct().collect()]
-    footers = commits.sparkSession.read.load(folders, "parquet", "_no_column int", recursiveFileLookup=True)
+    reader = commits.sparkSession.read
+    footers = reader.load(_data_folders(commits), "parquet", "_no_column int", recursiveFileLookup=True)
     counted = footers.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    location = plain_path("file_path")
     return materialize(counted, "data-files").select(
-        F.regexp_extract(location, _DATA_FILE, 1).alias("table_path"),
-        F.regexp_extract(location, _DATA_FILE, 2).alias("file_path"),
+        *_table_and_file(plain_path("file_path")),
         F.col("file_size").alias("size_bytes"),
         F.col("count").alias("num_records"),
     )
@@ -72,3 +86,29 @@ def read_lineage(spark: SparkSession, root: str) -> DataFrame:
         F.col("table_path").alias("target_path"),
         F.col("committed_at").alias("declared_at"),
     )
+
+
+def unused_files(
+    spark: SparkSession, root: str, keep_versions: int = 2, older_than: timedelta = GRACE_PERIOD
+) -> DataFrame:
+    """The data files under a root that none of their table's last ``keep_versions`` versions needs.
+
+    This takes in what stopped jobs wrote and never committed, which no history shows. No data file is opened,
+    and none is deleted: that is left to whoever owns the storage.
+    """
+    if keep_versions < 1:
+        raise ValueError("At least the current version must be kept")
+    commits = materialize(read_commits(spark, root), "commits")
+    oldest = commits.groupBy("table_path").agg((F.max("version_no") - keep_versions + 1).alias("oldest_kept"))
+    # base_paths hold the version before, so they are needed only if that one is kept too.
+    regrouped = F.when(F.col("version_no") > F.col("oldest_kept"), F.col("base_paths"))
+    needed = (
+        lookup_join(commits, oldest, ["table_path"], "inner")
+        .where("version_no >= oldest_kept")
+        .select("table_path", F.explode(F.concat("paths", F.coalesce(regrouped, F.array()))).alias("path"))
+    )
+    listing = spark.read.load(_data_folders(commits), "binaryFile", recursiveFileLookup=True)
+    settled = listing.where(F.col("modificationTime") <= datetime.now(UTC) - older_than)
+    stored = settled.select(*_table_and_file(F.col("path")), F.col("length").alias("size_bytes"))
+    by_folder = stored.withColumn("path", F.explode(path_prefixes(F.col("file_path"))))
+    return stored.join(semi_join(by_folder, needed, ["table_path", "path"]), ["table_path", "file_path"], "left_anti")

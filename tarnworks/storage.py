@@ -4,6 +4,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,16 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Like ``create_temporary``, but the new folder goes away as soon as the block ends."""
+        made = self.create_temporary(label)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._hadoop_path(made), True)
+            self._fs.cancelDeleteOnExit(self._hadoop_path(made))
+
 
 class JsonLog:
     """A folder of JSON documents numbered from 0. Documents are only ever added."""
@@ -82,6 +94,9 @@ class JsonLog:
     def __len__(self) -> int:
         return self._folder.count("*.json")
 
+    def __contains__(self, number: int) -> bool:
+        return self._folder.exists(f"{number:012d}.json")
+
     def read(self, number: int) -> dict:
         """The document with this number."""
         return json.loads(self._folder.read_text(f"{number:012d}.json"))
@@ -112,12 +127,22 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into shared scratch space, and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
     """
+    return _written_to(scratch_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for one block only, so that a job repeated for every batch fills no disk."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    with Folder(spark, _shared_root(spark)).temporary(label) as folder:
+        yield _written_to(folder, rows)

@@ -6,7 +6,6 @@ key. One job writes the rows into a folder per such lifetime, and each version n
 """
 
 import json
-import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
 from tarnworks.operators.joins import lookup_join
-from tarnworks.storage import materialize
+from tarnworks.storage import materialized
 from tarnworks.tables.changes import split_by_affected
 from tarnworks.tables.version import Version
-from tarnworks.tables.versioned import VersionedTable, clustered, conform, new_folder_name
+from tarnworks.tables.versioned import VersionedTable, conform
 
 # The number of lifetimes grows with the square of the batches, so a longer backlog is taken in parts.
 BATCHES_PER_REWRITE = 8
@@ -36,15 +35,14 @@ def upsert_in_turn(
         part, version = batches[start : start + BATCHES_PER_REWRITE], table.version()
         incoming = rows.where(column(batch).isin(part))
         incoming = incoming.withColumn("_since", F.array_position(F.lit(part), column(batch))).drop(batch)
-        untouched, lifetimes = _write_by_lifetime(table, version, incoming, keys, len(part))
+        paths_by_turn = _write_by_lifetime(table, version, incoming, keys, len(part))
         for turn, value in enumerate(part, start=1):
-            alive = [name for name, lifetime in lifetimes.items() if turn in lifetime]
-            added = [name for name in alive if lifetimes[name].start == turn]
             version = table.commit(
                 version,
                 "MERGE",
-                paths=[*untouched, *alive],
-                parameters={"keys": json.dumps(list(keys)), "incoming": json.dumps(added)},
+                paths=paths_by_turn[turn],
+                base_paths=paths_by_turn[0] if turn == 1 else None,
+                parameters={"keys": json.dumps(list(keys))},
                 inputs=version.inputs | ({source: str(value)} if source else {}),
             )
             yield version
@@ -52,25 +50,22 @@ def upsert_in_turn(
 
 def _write_by_lifetime(
     table: VersionedTable, base: Version, incoming: DataFrame, keys: Sequence[str], turns: int
-) -> tuple[list[str], dict[str, range]]:
-    """Return the paths that no turn affects, and each new folder with the turns in which its rows are alive.
+) -> list[list[str]]:
+    """Write the rows of all turns, and return the paths that make up the table at each turn.
 
     ``_since`` is each incoming row's turn, from 1. Stored rows count as turn 0.
     """
     conform(incoming.drop("_since"), base)
     # Bit n of _sent says that turn n brings the key.
-    sent = materialize(incoming.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1, _since)) AS _sent")), "sent-keys")
-    touched, untouched = split_by_affected(table, base, lambda rows: lookup_join(rows, sent, keys, "left_semi"))
-
+    turns_by_key = incoming.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1, _since)) AS _sent"))
     replaced_in = (f"if(_since < {turn} AND getbit(_sent, {turn}) = 1, {turn}, NULL)" for turn in range(1, turns + 1))
-    rows = table.scan(base, touched).withColumn("_since", F.lit(0)).unionByName(incoming)
-    fated = lookup_join(rows, sent, keys).withColumn("_until", F.coalesce(*map(F.expr, replaced_in), F.lit(turns + 1)))
-    layout = ["_since", "_until", *base.partition_by]
-    written = table.write_files(clustered(fated.drop("_sent"), base.partition_by), layout)
-
-    lifetimes = {}
-    for folder in table.folder.names(f"data/{written}/_since=*/_until=*"):
-        name = new_folder_name()
-        table.folder.rename(folder, f"data/{name}")
-        lifetimes[name] = range(*map(int, re.findall(r"=(\d+)", folder)))
-    return untouched, lifetimes
+    until = F.coalesce(*map(F.expr, replaced_in), F.lit(turns + 1))
+    with materialized(turns_by_key, "sent-keys") as sent:
+        touched, untouched = split_by_affected(table, base, lambda rows: lookup_join(rows, sent, keys, "left_semi"))
+        rows = table.scan(base, touched).withColumn("_since", F.lit(0)).unionByName(incoming)
+        fated = lookup_join(rows, sent, keys).withColumn("_until", until).drop("_sent")
+        lifetimes = table.write_apart(fated, ["_since", "_until"], base)
+    return [
+        [*untouched, *(name for name, lifetime in lifetimes.items() if turn in range(*lifetime))]
+        for turn in range(turns + 1)
+    ]

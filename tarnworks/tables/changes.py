@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.joins import anti_join, lookup_join, semi_join
+from tarnworks.operators.joins import anti_join, distinct_keys, lookup_join, semi_join
 from tarnworks.operators.sizing import estimated_bytes
-from tarnworks.storage import materialize
+from tarnworks.storage import materialized
 from tarnworks.tables.errors import SchemaMismatch
 from tarnworks.tables.version import Version
 from tarnworks.tables.versioned import VersionedTable, clustered, relative_file
@@ -128,19 +128,31 @@ def delete_keys(table: VersionedTable, other: DataFrame, keys: Sequence[str]) ->
     return table.commit(base, "DELETE", paths=paths, parameters={"keys": json.dumps(list(keys))})
 
 
-def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> Version:
+def upsert(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], inputs: Mapping[str, str] | None = None
+) -> Version:
     """Let incoming rows replace all stored rows with the same key, and add the rest, as one version.
 
     A key may have many rows on either side. Null keys match nothing, so such rows are always added.
     """
     base = table.latest()
     if base is None:
-        return table.overwrite(rows)
+        return table.overwrite(rows, inputs=inputs)
     # Writing the incoming rows first computes them once, and shows whether their keys can be broadcast.
     incoming = table.stage(rows, base)
-    kept = _without_keys(table, base, table.scan(base, [incoming]), keys)
-    parameters = {"keys": json.dumps(list(keys)), "incoming": json.dumps([incoming])}
-    return table.commit(base, "MERGE", paths=[*kept, incoming], parameters=parameters)
+    sent = distinct_keys(table.scan(base, [incoming]), keys).withColumn("_replaced", F.lit(1))
+    touched, untouched = split_by_affected(table, base, lambda stored: lookup_join(stored, sent, keys, "left_semi"))
+    marked = lookup_join(table.scan(base, touched), sent, keys).fillna(0, ["_replaced"])
+    folders = table.write_apart(marked, ["_replaced"], base)
+    kept = [name for name, (replaced,) in folders.items() if not replaced]
+    return table.commit(
+        base,
+        "MERGE",
+        paths=[*untouched, *kept, incoming],
+        base_paths=[*untouched, *folders],
+        parameters={"keys": json.dumps(list(keys))},
+        inputs=base.inputs | dict(inputs or {}),
+    )
 
 
 def keep_latest(
@@ -155,18 +167,18 @@ def keep_latest(
     contenders = rows.select(key, sequence).where(column(key).isNotNull())
     if base is not None:
         contenders = contenders.unionByName(semi_join(table.scan(base).select(key, sequence), contenders, [key]))
-    highest = materialize(contenders.groupBy(key).agg(F.max(sequence).alias("_highest")), "highest")
     outdated = F.coalesce(column(sequence) < F.col("_highest"), F.lit(False))
+    with materialized(contenders.groupBy(key).agg(F.max(sequence).alias("_highest")), "highest") as highest:
 
-    def outdated_rows(some: DataFrame) -> DataFrame:
-        return lookup_join(some, highest, [key]).where(outdated)
+        def outdated_rows(some: DataFrame) -> DataFrame:
+            return lookup_join(some, highest, [key]).where(outdated)
 
-    def current_rows(some: DataFrame) -> DataFrame:
-        return lookup_join(some, highest, [key]).where(~outdated).drop("_highest")
+        def current_rows(some: DataFrame) -> DataFrame:
+            return lookup_join(some, highest, [key]).where(~outdated).drop("_highest")
 
-    if base is None:
-        return table.overwrite(current_rows(rows), inputs=inputs)
-    paths = [*rewrite_files(table, base, outdated_rows, current_rows), table.stage(current_rows(rows), base)]
+        if base is None:
+            return table.overwrite(current_rows(rows), inputs=inputs)
+        paths = [*rewrite_files(table, base, outdated_rows, current_rows), table.stage(current_rows(rows), base)]
     parameters = {"keys": json.dumps([key]), "sequence": sequence}
     return table.commit(base, "MERGE", paths=paths, parameters=parameters, inputs=base.inputs | dict(inputs or {}))
 
@@ -198,4 +210,4 @@ def compact(table: VersionedTable, smaller_than: int = SMALL_FILE_BYTES) -> Vers
         lambda rows: rows.where(F.col("_metadata.file_size") < smaller_than),
         lambda rows: rows if base.partition_by else rows.hint("rebalance"),
     )
-    return table.commit(base, "COMPACT", paths=paths, parameters={"smaller_than": str(smaller_than)})
+    return table.commit(base, "COMPACT", paths=paths, base_paths=paths, parameters={"smaller_than": str(smaller_than)})

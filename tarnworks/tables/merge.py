@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.names import quote_name
-from tarnworks.storage import materialize
+from tarnworks.storage import materialized
 from tarnworks.tables.changes import require_known_columns, rewrite_files
 from tarnworks.tables.errors import TableError
 from tarnworks.tables.version import Version
@@ -64,30 +64,31 @@ def merge(
     for clause in [*matched, *not_matched, *not_matched_by_source]:
         require_known_columns(base, clause.values or {})
     target_alias, source_alias = aliases
-    incoming = materialize(source, "merge-source").withColumn("_source_row", _row_id()).alias(source_alias)
-    pairs = table.scan(base).withColumn("_target_row", _row_id()).alias(target_alias).join(incoming, on)
-    if matched and not pairs.groupBy("_target_row").count().where(F.col("count") > 1).isEmpty():
-        raise TableError("A stored row matches more than one source row")
-
     has_match = F.col("_source_row").isNotNull()
     on_stored = [Clause(clause.values, has_match & clause.condition) for clause in matched]
     on_stored += [Clause(clause.values, ~has_match & clause.condition) for clause in not_matched_by_source]
     old = {name: F.col(f"{quote_name(target_alias)}.{quote_name(name)}") for name in base.schema.names}
 
-    def with_source(rows: DataFrame) -> DataFrame:
-        return rows.alias(target_alias).join(incoming, on, "left")
-
-    paths = list(base.paths)
-    if on_stored:
-        paths = rewrite_files(
-            table,
-            base,
-            lambda rows: with_source(rows).where(_first_that_applies(on_stored) >= 0),
-            lambda rows: _apply(with_source(rows), on_stored, base.schema, old),
-        )
-    if not_matched:
-        taken = pairs.select(F.col("_source_row").alias("_taken")).distinct()
-        unmatched = incoming.join(taken, F.col("_source_row") == F.col("_taken"), "left_anti")
-        inserts = _apply(unmatched.where(_first_that_applies(not_matched) >= 0), not_matched, base.schema, {})
-        paths = [*paths, table.stage(inserts, base)]
+    with materialized(source, "merge-source") as stored_source:
+        incoming = stored_source.withColumn("_source_row", _row_id()).alias(source_alias)
+        pairs = table.scan(base).withColumn("_target_row", _row_id()).alias(target_alias).join(incoming, on)
+        if matched and not pairs.groupBy("_target_row").count().where(F.col("count") > 1).isEmpty():
+            raise TableError("A stored row matches more than one source row")
+
+        def with_source(rows: DataFrame) -> DataFrame:
+            return rows.alias(target_alias).join(incoming, on, "left")
+
+        paths = list(base.paths)
+        if on_stored:
+            paths = rewrite_files(
+                table,
+                base,
+                lambda rows: with_source(rows).where(_first_that_applies(on_stored) >= 0),
+                lambda rows: _apply(with_source(rows), on_stored, base.schema, old),
+            )
+        if not_matched:
+            taken = pairs.select(F.col("_source_row").alias("_taken")).distinct()
+            unmatched = incoming.join(taken, F.col("_source_row") == F.col("_taken"), "left_anti")
+            inserts = _apply(unmatched.where(_first_that_applies(not_matched) >= 0), not_matched, base.schema, {})
+            paths = [*paths, table.stage(inserts, base)]
     return table.commit(base, "MERGE", paths=paths, parameters={"condition": str(on)})

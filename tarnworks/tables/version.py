@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 HISTORY_SCHEMA = (
     "version_no bigint, committed_at timestamp_ntz, operation_name string, parameters map<string, string>, "
     "inputs map<string, string>, schema_fields array<struct<column_name: string, data_type: string>>, "
-    "partition_by array<string>, paths array<string>"
+    "partition_by array<string>, paths array<string>, base_paths array<string>"
 )
 
 
@@ -20,6 +20,9 @@ class Version:
     ``paths`` are folders or files under the table's ``data`` folder. ``inputs`` maps each source that the
     table was built from to how far it was read (a version, a batch number or a fingerprint). Committing
     that together with the rows is what lets jobs restart, and replay, from stored state alone.
+
+    A write that regrouped the rows it found says in ``base_paths`` where the previous version's rows lie
+    now. Read from there, that version shares all its unchanged rows with this one, file by file.
     """
 
     version_no: int
@@ -30,6 +33,7 @@ class Version:
     paths: list[str]
     parameters: dict[str, str] = field(default_factory=dict)
     inputs: dict[str, str] = field(default_factory=dict)
+    base_paths: list[str] | None = None
 
     def to_document(self) -> dict:
         """The JSON form, which Spark can scan with ``HISTORY_SCHEMA``."""
@@ -43,7 +47,7 @@ class Version:
     @classmethod
     def from_document(cls, document: dict) -> "Version":
         """The inverse of ``to_document``."""
-        values = {item.name: document[item.name] for item in fields(cls)}
+        values = {item.name: document[item.name] for item in fields(cls) if item.name in document}
         values["committed_at"] = datetime.fromisoformat(values["committed_at"])
         values["schema"] = StructType.fromJson(loads(values["schema"]))
         return cls(**values)

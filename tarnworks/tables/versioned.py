@@ -55,12 +55,14 @@ class VersionedTable:
 
     def version(self, version_no: int | None = None) -> Version:
         """The version with this number, by default the current one."""
-        count = len(self._history)
-        if not count:
+        if version_no is not None and version_no in self._history:
+            return Version.from_document(self._history.read(version_no))
+        latest = self.latest()
+        if latest is None:
             raise NoSuchVersion(f"There is no table at {self.path}")
-        if version_no is not None and not 0 <= version_no < count:
-            raise NoSuchVersion(f"{self.path} has versions 0 to {count - 1}, not {version_no}")
-        return Version.from_document(self._history.read(count - 1 if version_no is None else version_no))
+        if version_no is not None:
+            raise NoSuchVersion(f"{self.path} has versions 0 to {latest.version_no}, not {version_no}")
+        return latest
 
     def version_at(self, moment: datetime) -> Version:
         """The last version committed at or before a moment. A moment without a zone means UTC."""
@@ -99,9 +101,9 @@ class VersionedTable:
         reader = self.spark.read.schema(version.schema).options(**sql_names.scan_options(self.path))
         return reader.parquet(*(escape_glob(f"{self.path}/data/{path}") for path in chosen))
 
-    def file_names(self, version: Version) -> set[str]:
-        """A version's data files, relative to the ``data`` folder."""
-        return {relative_file(uri, version) for uri in self.scan(version).inputFiles()}
+    def file_names(self, version: Version, paths: Sequence[str] | None = None) -> set[str]:
+        """The data files in some or all of a version's paths, relative to the ``data`` folder."""
+        return {relative_file(uri, version) for uri in self.scan(version, paths).inputFiles()}
 
     def files(self, version_no: int | None = None) -> DataFrame:
         """One row per non-empty data file of a version: partition values, path, size and rows."""
@@ -189,6 +191,19 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
         return name
 
+    def write_apart(self, rows: DataFrame, tags: Sequence[str], base: Version) -> dict[str, tuple[int, ...]]:
+        """In one job, write rows into a new data folder for each combination of the whole numbers in ``tags``.
+
+        Returns each folder's name with its combination. The tag columns are not stored.
+        """
+        written = self.write_files(clustered(rows, base.partition_by), [*tags, *base.partition_by])
+        folders = {}
+        for folder in self.folder.names("/".join(["data", written, *(f"{tag}=*" for tag in tags)])):
+            name = new_folder_name()
+            self.folder.rename(folder, f"data/{name}")
+            folders[name] = tuple(int(level.split("=")[1]) for level in folder.split("/")[2:])
+        return folders
+
     def stage(self, rows: DataFrame, base: Version) -> str:
         """Like ``write_files``, for new rows that must fit an existing version's schema and partitioning."""
         return self.write_files(clustered(conform(rows, base), base.partition_by), base.partition_by)
@@ -208,7 +223,7 @@ class VersionedTable:
                 version_no=base.version_no + 1,
                 committed_at=max(utc_now(), base.committed_at + timedelta(microseconds=1)),
                 operation_name=operation_name,
-                **{"parameters": {}, **changes},
+                **{"parameters": {}, "base_paths": None, **changes},
             )
         try:
             self._history.write(version.version_no, version.to_document())

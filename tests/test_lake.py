@@ -1,9 +1,12 @@
 """The catalogue queries on tables that were really written."""
 
+from datetime import timedelta
+
 import pytest
 
 from tarnworks.catalog import files, lake, schemas
-from tarnworks.tables.changes import delete_where
+from tarnworks.tables.changes import delete_where, upsert
+from tarnworks.tables.diffs import version_diff
 from tarnworks.tables.versioned import VersionedTable
 from tests.comparing import assert_rows
 from tests.extracts import Stopped, StopsBeforeCommit
@@ -32,3 +35,24 @@ def test_a_real_table_has_the_history_that_its_versions_show(spark, frame, tmp_p
     assert_rows(files.current_files(commits, actions).select("file_path"), zip(table.file_names(table.version())))
     changes = schemas.schema_changes(commits).select("version_no", "column_name", "change_type")
     assert_rows(changes, [(3, "amount", "retyped"), (3, "shop", "dropped")])
+
+
+@pytest.mark.parametrize(("keep_versions", "unused_count"), [(9, 1), (2, 3), (1, 5)])
+def test_kept_versions_outlive_the_removal_of_unused_files(spark, frame, tmp_path, keep_versions, unused_count):
+    folder, columns = tmp_path / "team a+b 100%" / "data" / "sales", "amount int, shop string"
+    table = VersionedTable(spark, str(folder))
+    table.overwrite(frame(columns, (8, "old"), (9, None)), ["shop"])
+    table.overwrite(frame(columns, (1, "x/y %20"), (2, "x/y %20"), (3, "z")))
+    with pytest.raises(Stopped):
+        StopsBeforeCommit(spark, table.path).append(frame(columns, (7, "z")))
+    upsert(table, frame(columns, (1, "moved")), ["amount"])
+    assert_rows(lake.unused_files(spark, str(tmp_path), keep_versions), [])
+
+    unused = lake.unused_files(spark, str(tmp_path), keep_versions, older_than=timedelta(0)).collect()
+    assert [file.table_path for file in unused] == [table.path] * unused_count
+    for file in unused:
+        (folder / "data" / file.file_path).unlink()
+    assert_rows(table.read(), [(1, "moved"), (2, "x/y %20"), (3, "z")])
+    if keep_versions > 1:
+        assert table.read(1).count() == 3
+        assert_rows(version_diff(table, 1), [("removed", 1, "x/y %20", 1), ("added", 1, "moved", 1)])

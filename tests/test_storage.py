@@ -1,11 +1,12 @@
 """Scratch space and metadata files."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tarnworks.datasets import read_dataset, read_for_loading
-from tarnworks.storage import CHECKPOINT_SETTING, Folder, JsonLog, materialize, scratch_folder
+from tarnworks.storage import CHECKPOINT_SETTING, Folder, JsonLog, materialize, materialized, scratch_folder
 from tests.comparing import assert_rows
 
 
@@ -28,6 +29,14 @@ def test_materialized_rows_are_read_from_files(frame):
     assert_rows(stored, [(1,), (1,), (None,)])
 
 
+def test_rows_materialized_for_a_block_go_with_it(frame):
+    with materialized(frame("n int", (1,)), "numbers") as stored:
+        assert_rows(stored, [(1,)])
+        folder = Path(stored.inputFiles()[0].removeprefix("file://")).parents[1]
+        assert folder.exists()
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_log_never_replaces_a_document(spark, tmp_path):
     log = JsonLog(spark, str(tmp_path / "log [1]"))
     assert len(log) == 0

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tarnworks.operators.compare import row_differences
 from tarnworks.tables import backlog, changes, diffs, expected_sql, queries
 from tarnworks.tables.errors import ConcurrentWrite, NoSuchVersion, SchemaMismatch
 from tarnworks.tables.versioned import RestoreSummary, scratch_table
@@ -138,6 +139,26 @@ def test_a_backlog_gives_the_versions_of_single_upserts(spark, loaded, frame, mo
     assert_rows(loaded.read(0), ROWS)
 
 
+def test_a_diff_equals_that_of_the_whole_versions_whatever_lies_between(loaded, frame):
+    loaded.append(frame(SCHEMA, ("d", 5, 2021), ("e", 6, 2021)))
+    changes.upsert(loaded, frame(SCHEMA, ("a", 1, 2020), ("d", 7, 2022)), ["name"])
+    changes.delete_where(loaded, "name = 'c'")
+    changes.compact(loaded)
+    backlog_rows = frame(f"batch int, {SCHEMA}", (1, "b", 8, 2020), (2, "b", 9, None), (2, "d", 5, 2021))
+    list(backlog.upsert_in_turn(loaded, backlog_rows, ["name"], "batch"))
+    loaded.restore(1)
+    for before, after in [(0, 2), (1, 4), (0, 6), (5, 6), (2, 7), (6, 1), (3, 3)]:
+        expected = row_differences(loaded.read(before), loaded.read(after)).collect()
+        assert_rows(diffs.version_diff(loaded, before, after), expected)
+
+
+def test_a_diff_after_merges_reads_no_unchanged_row(spark, table, frame):
+    table.overwrite(spark.range(1000).withColumn("amount", F.lit(0)))
+    sent = frame("batch int, id bigint, amount int", (1, 5, 1), (2, 5, 2), (2, 6, 2))
+    list(backlog.upsert_in_turn(table, sent, ["id"], "batch"))
+    assert_rows(diffs.touched_rows(table, 0, 2), [(5, 0), (6, 0), (5, 2), (6, 2)])
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_keeping_the_latest_does_not_depend_on_arrival_order(table, frame, order):
     portions = [[("a", 1, 1), ("b", 1, 1), (None, 1, 1)], [("a", 2, 2), ("a", 3, 1)], [("a", 2, 2), (None, 4, 2)]]
