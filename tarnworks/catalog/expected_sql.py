@@ -1,7 +1,5 @@
 """What the catalogue queries should return, stated the slow and obvious way as DuckDB SQL for the tests."""
 
-from tarnworks.plans.expected_sql import QUOTES
-
 _STATE = """
 WITH actions AS (
     SELECT table_path, version_no, a.* FROM table_file_actions a JOIN table_commits USING (commit_id)
@@ -98,16 +96,6 @@ SELECT table_path, current_version, target_version,
 FROM versions LEFT JOIN files USING (table_path) GROUP BY table_path, current_version, target_version
 """
 
-STORED_TABLES = """
-SELECT 'market/quotes' AS table_name, 0::BIGINT AS version_no, 'WRITE' AS operation_name, 10 AS column_count,
-    'trade_year,trade_month' AS partition_columns, count(*) AS num_records FROM stock_prices
-UNION ALL SELECT 'accounts', 1, 'DELETE', 8, '', count(*) FROM user_accounts WHERE closed_at IS NULL
-"""
-
-PARTITIONS_WITH_DELETED_QUOTES = f"""
-SELECT DISTINCT trade_year, trade_month, 1::BIGINT AS removed_version FROM {QUOTES} WHERE trade_date < '2010-02-01'
-"""
-
 _DISTANCES = """
 WITH RECURSIVE edges AS (
     SELECT DISTINCT source_path AS source, target_path AS target FROM lineage_edges WHERE source_path <> target_path),

@@ -5,6 +5,8 @@ added or removed. A file is *live* at a version if its last action up to that ve
 are ordered by number alone, since commit clocks can tie or run backwards.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,6 +121,15 @@ def expired_files(commits: DataFrame, file_actions: DataFrame, keep_versions: in
     )
 
 
+def expired_partitions(expired: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Sum up one table's ``expired_files`` by its integer partition columns, with the last version that removed one."""
+    values = [
+        F.regexp_extract("file_path", rf"/{re.escape(name)}=(-?\d+)/", 1).try_cast("int").alias(name)
+        for name in partition_by
+    ]
+    return expired.groupBy(*values).agg(F.max("removed_version").alias("removed_version"))
+
+
 def restore_plan(commits: DataFrame, file_actions: DataFrame, moment: datetime) -> DataFrame:
     """For each table, the version it had at a UTC moment, and the files that going back to it would change.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnworks.catalog import files, lake, lineage
 from tarnworks.catalog.crawl import crawl
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
-from tarnworks.plans import medallion, models, stock
+from tarnworks.plans import medallion, models, stock, transaction_models
 from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.records.transactions import EXCLUDED_USERS, KEY, clean_silver
 from tarnworks.session import get_session
@@ -65,7 +65,7 @@ def _medallion(spark: SparkSession, args: Arguments) -> None:
 def _models(spark: SparkSession, args: Arguments) -> None:
     """Add CSV files to the incremental models, testing each layer before the next."""
     schema = models.ModelSchema(spark, args.schema, args.location)
-    report = models.build_transaction_models(schema, _extract(spark, args).rows, args.exclude_users)
+    report = transaction_models.build_transaction_models(schema, _extract(spark, args).rows, args.exclude_users)
     _show(report.to_frame(spark))
     if not report.succeeded:
         raise ChecksFailed("A model test failed, and the later steps were skipped")

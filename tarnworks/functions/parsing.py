@@ -5,11 +5,13 @@ depend on the session's ANSI mode, time parser policy or time zone.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarnworks.functions.names import column
+
 # The whole values that spreadsheets and data tools commonly write for "no value".
 NULL_MARKERS = (
     "",
@@ -83,3 +85,12 @@ def digits_at(text: Column, start: int, length: int) -> Column:
 def null_if_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """Null where the whole, untrimmed value is one of the markers."""
     return F.when(~text.isin(*markers), text)
+
+
+# The reading that gives each column type.
+READINGS = {"int": as_integer, "bigint": as_bigint, "double": as_number, "timestamp_ntz": as_time, "date": as_day}
+
+
+def typed_columns(types: Mapping[str, str]) -> dict[str, Column]:
+    """For ``withColumns``: each named text column read as its type, which is one of ``READINGS``."""
+    return {name: READINGS[data_type](column(name)) for name, data_type in types.items()}

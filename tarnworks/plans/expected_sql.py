@@ -162,3 +162,10 @@ SELECT date_trunc('month', transaction_time)::DATE AS month_start, count(*) AS r
     count(*) FILTER (closed_at IS NULL) AS rows_after, sum({LINE_TOTAL}) FILTER (closed_at IS NULL) AS spend_after
 FROM {SILVER} LEFT JOIN user_accounts USING (user_id) GROUP BY 1
 """
+
+BASKETS_BY_COUNTRY = f"""
+SELECT country, count(*) AS basket_count, avg(lines) AS mean_lines, avg(spend) AS mean_spend
+FROM (SELECT min(country) AS country, count(*) AS lines, sum({LINE_TOTAL}) AS spend
+      FROM ({MERGED_SILVER_LINES}) WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+GROUP BY country
+"""

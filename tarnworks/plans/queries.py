@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tarnworks.datasets import read_dataset, read_for_loading
 from tarnworks.functions.periods import period_start
 from tarnworks.operators.frames import union_all, union_labelled
-from tarnworks.plans import models
+from tarnworks.plans import models, transaction_models
 from tarnworks.plans.deliveries import each_delivery, load_passing_deliveries, merge_deliveries, preview_new_keys
 from tarnworks.plans.medallion import load_gold, load_silver
+from tarnworks.plans.sql_models import SqlModel, build_sql_models
 from tarnworks.records.transactions import (
     EXCLUDED_USERS,
     KEY,
@@ -31,6 +32,36 @@ from tarnworks.tables.versioned import VersionedTable, scratch_table
 
 log = logging.getLogger(__name__)
 
+LAYER_NAMES = {
+    transaction_models.BRONZE: "bronze",
+    transaction_models.SILVER: "silver",
+    transaction_models.GOLD: "gold",
+}
+
+# One row per transaction as it was last sent, and what the baskets of each country look like.
+BASKET_MODELS = (
+    SqlModel(
+        "baskets",
+        """WITH sent AS (
+               SELECT transaction_id, delivery_no, min(country) AS country, count(*) AS line_count,
+                      sum(number_of_items_purchased * cost_per_item) AS spend
+               FROM arriving_lines WHERE transaction_id IS NOT NULL GROUP BY transaction_id, delivery_no)
+           SELECT transaction_id, max_by(country, delivery_no) AS country,
+                  max_by(line_count, delivery_no) AS line_count, max_by(spend, delivery_no) AS spend
+           FROM sent GROUP BY transaction_id""",
+        stored_as="merge",
+        key=KEY,
+        not_null=[KEY],
+        unique=[KEY],
+    ),
+    SqlModel(
+        "country_baskets",
+        """SELECT country, count(*) AS basket_count, avg(line_count) AS mean_lines, avg(spend) AS mean_spend
+           FROM {baskets} GROUP BY country""",
+        stored_as="view",
+    ),
+)
+
 
 def _first_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_loading(spark, data_dir, "transaction_data")
@@ -81,21 +112,21 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver model after one run on the first extract and one more each time a delivery grew bronze."""
     schema = _model_schema(spark)
-    schema.rebuild(models.BRONZE, _first_extract(spark, data_dir))
-    models.build_silver(schema)
+    schema.rebuild(transaction_models.BRONZE, _first_extract(spark, data_dir))
+    transaction_models.build_silver(schema)
     for _, lines in each_delivery(_deliveries(spark, data_dir)):
-        schema.table(models.BRONZE).append(lines)
-        models.build_silver(schema)
-    return schema.read(models.SILVER)
+        schema.table(transaction_models.BRONZE).append(lines)
+        transaction_models.build_silver(schema)
+    return schema.read(transaction_models.SILVER)
 
 
 def model_gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer model, selected by name after a build and a rebuild that replaces it."""
     schema = _model_schema(spark)
-    schema.rebuild(models.SILVER, silver_model(_first_extract(spark, data_dir)))
-    models.build_gold(schema)
-    models.build_gold(schema)
-    return schema.read(models.GOLD)
+    schema.rebuild(transaction_models.SILVER, silver_model(_first_extract(spark, data_dir)))
+    transaction_models.build_gold(schema)
+    transaction_models.build_gold(schema)
+    return schema.read(transaction_models.GOLD)
 
 
 def model_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +135,10 @@ def model_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     exclusions = {"filtered": EXCLUDED_USERS, "unfiltered": ()}
 
     def build(name: str) -> DataFrame:
-        report = models.build_transaction_models(_model_schema(spark), extract, exclusions[name])
+        report = transaction_models.build_transaction_models(_model_schema(spark), extract, exclusions[name])
         if not report.succeeded:
             log.warning("The %s build failed a test", name)
-        return report.to_frame(spark)
+        return report.to_frame(spark).replace(LAYER_NAMES, subset=["step_name"])
 
     reports = map_concurrently(spark, build, exclusions)
     return union_labelled("build_name", dict(zip(exclusions, reports, strict=True)))
@@ -116,7 +147,17 @@ def model_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test results of the starter models, built from the transaction ids of all extracts."""
     extracts = [read_dataset(spark, data_dir, "transaction_data"), _deliveries(spark, data_dir)]
-    return models.build_starter_models(_model_schema(spark), [lines.select(KEY) for lines in extracts])
+    return transaction_models.build_starter_models(_model_schema(spark), [lines.select(KEY) for lines in extracts])
+
+
+def sql_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basket models, written in SQL, after one build on the first extract and one on the deliveries."""
+    schema = _model_schema(spark)
+    first = read_dataset(spark, data_dir, "transaction_data").withColumn("delivery_no", F.lit(0))
+    for lines in (first, _deliveries(spark, data_dir)):
+        clean_silver(lines).createOrReplaceTempView("arriving_lines")
+        log.info("%s", build_sql_models(schema, BASKET_MODELS))
+    return schema.read("country_baskets")
 
 
 def new_keys_null_aware(spark: SparkSession, data_dir: str) -> DataFrame:

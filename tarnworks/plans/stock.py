@@ -1,12 +1,18 @@
 """Loading files of daily stock quotes into tables, and handing these to SQL users."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnworks.functions.names import quote_dotted
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import fill_counts
 from tarnworks.records.quotes import PARTITIONS, typed_quotes, with_quote_names
 from tarnworks.sources.csv_files import read_csv_inferred, read_csv_raw
+from tarnworks.sources.external import create_external_table
+from tarnworks.storage import materialize
 from tarnworks.tables import registry
 from tarnworks.tables.versioned import VersionedTable, read_from
 
@@ -46,3 +52,28 @@ def catalogue_with_counts(spark: SparkSession, schema: str) -> DataFrame:
     return registry.list_columns(spark, schema).join(
         union_labelled("table_name", counts), ["table_name", "column_name"]
     )
+
+
+def totals_by_format(spark: SparkSession, schema: str, folders: Mapping[str, str], columns: StructType) -> DataFrame:
+    """Compare copies of the typed quotes: yearly totals, through a table over each format's folder.
+
+    The folders are partitioned by ``trade_year``. The tables are dropped afterwards, which leaves their files.
+    """
+    names = {file_format: f"{schema}.quotes_{file_format}" for file_format in folders}
+    for file_format, name in names.items():
+        create_external_table(spark, name, folders[file_format], file_format, columns, ["trade_year"])
+    tables = {file_format: spark.table(quote_dotted(name)) for file_format, name in names.items()}
+    totals = (
+        union_labelled("file_format", tables)
+        .groupBy("file_format", "trade_year")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("close_price").alias("close_count"),
+            F.sum("close_price").alias("close_sum"),
+            F.sum("volume").alias("total_volume"),
+        )
+    )
+    result = materialize(totals, "format-totals")
+    for name in names.values():
+        registry.drop_name(spark, name)
+    return result

@@ -11,7 +11,7 @@ from tarnworks.quality.checks import orphan_keys, repeated_values, run_check, ru
 from tarnworks.quality.reconcile import cast_losses, reconcile_deliveries
 from tarnworks.quality.suites import Check, validate, with_failed_checks
 from tarnworks.records.quotes import typed_quotes
-from tarnworks.records.transactions import COST, KEY, READINGS, clean_silver, without_users
+from tarnworks.records.transactions import COST, KEY, SILVER_TYPES, clean_silver, without_users
 from tarnworks.tables.changes import delete_where
 from tarnworks.tables.registry import create_schema, create_table_as, scratch_schema
 from tarnworks.tables.versioned import scratch_table
@@ -48,7 +48,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver lines that lack a buyer, time, quantity or cost, with the check they fail, for someone to fix."""
-    return with_failed_checks(_silver(spark, data_dir), [Check("not_null", name) for name in ("user_id", *READINGS)])
+    checks = [Check("not_null", name) for name in ("user_id", *SILVER_TYPES)]
+    return with_failed_checks(_silver(spark, data_dir), checks)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def saved_suites_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw times, quantities and costs that silver cannot read."""
-    return cast_losses(_bronze(spark, data_dir), READINGS)
+    return cast_losses(_bronze(spark, data_dir), SILVER_TYPES)
 
 
 def deliveries_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

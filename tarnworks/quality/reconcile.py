@@ -1,11 +1,12 @@
 """Whether what was loaded agrees with what was sent."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
+from tarnworks.functions.parsing import typed_columns
 from tarnworks.operators.frames import union_labelled
 from tarnworks.records.transactions import KEY, QUANTITY, clean_silver, line_count, total_spend, with_float_cost
 
@@ -56,9 +57,9 @@ def reconcile_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def cast_losses(raw: DataFrame, readings: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """The raw values that their column's reading silently turns into null, and on how many lines."""
-    lost = [F.when(reading(column(name)).isNull(), column(name)).alias(name) for name, reading in readings.items()]
+def cast_losses(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The raw values that silently turn into null when read as their column's type, and on how many lines."""
+    lost = [F.when(typed.isNull(), column(name)).alias(name) for name, typed in typed_columns(types).items()]
     return (
         raw.unpivot([], lost, "column_name", "raw_value")
         .where(F.col("raw_value").isNotNull())

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import sanitize_names, snake_case
-from tarnworks.functions.parsing import as_day, as_integer, as_number, digits_at
+from tarnworks.functions.parsing import as_day, digits_at, typed_columns
 from tarnworks.functions.paths import plain_path
 
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
+QUOTE_TYPES = dict.fromkeys(PRICES, "double") | {"volume": "int"}
 PARTITIONS = ("trade_year", "trade_month")
 
 # The short headers of downloaded quote files, and the table's names for them.
@@ -32,9 +33,8 @@ def with_quote_names(files: DataFrame) -> DataFrame:
 def typed_quotes(raw: DataFrame) -> DataFrame:
     """Type prices and volume, and add the year and month of the date, which stays text. No row is lost."""
     day = F.col("_day")
-    typed = {name: as_number(F.col(name)) for name in PRICES} | {"volume": as_integer(F.col("volume"))}
     return (
-        raw.withColumns({**typed, "_day": as_day(F.col("trade_date"))})
+        raw.withColumns({**typed_columns(QUOTE_TYPES), "_day": as_day(F.col("trade_date"))})
         .withColumns({"trade_year": F.year(day), "trade_month": F.month(day)})
         .drop("_day")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import snake_case
-from tarnworks.functions.parsing import as_integer, as_number, as_time
+from tarnworks.functions.parsing import typed_columns
 
 KEY = "transaction_id"
 QUANTITY = "number_of_items_purchased"
@@ -19,8 +19,8 @@ UNKNOWN_USER = "Unknown"
 # The users whose lines the filtered silver model leaves out.
 EXCLUDED_USERS = ("364791",)
 
-# How silver reads each column that is not text.
-READINGS = {"transaction_time": as_time, QUANTITY: as_integer, COST: as_number}
+# The silver columns that are not text.
+SILVER_TYPES = {"transaction_time": "timestamp_ntz", QUANTITY: "int", COST: "double"}
 
 
 def with_standard_names(extract: DataFrame) -> DataFrame:
@@ -31,8 +31,7 @@ def with_standard_names(extract: DataFrame) -> DataFrame:
 def clean_silver(bronze: DataFrame) -> DataFrame:
     """Name anonymous buyers and type time, quantity and cost. Unreadable values turn null; no row is lost."""
     user = F.when(F.col("user_id") == ANONYMOUS_ID, UNKNOWN_USER).otherwise(F.col("user_id"))
-    typed = {name: reading(F.col(name)) for name, reading in READINGS.items()}
-    return with_standard_names(bronze).withColumns({"user_id": user, **typed})
+    return with_standard_names(bronze).withColumns({"user_id": user, **typed_columns(SILVER_TYPES)})
 
 
 def with_float_cost(silver: DataFrame) -> DataFrame:

@@ -58,11 +58,6 @@ def read_csv_inferred(spark: SparkSession, path: str, overrides: Mapping[str, st
     return with_inferred_types(text, overrides)
 
 
-def csv_view(spark: SparkSession, name: str, path: str) -> None:
-    """Let SQL select straight from raw CSV files, under a name that lasts for the session."""
-    read_csv_raw(spark, path).createOrReplaceTempView(name)
-
-
 def csv_writer(rows: DataFrame, header: bool = True) -> DataFrameWriter:
     """A writer of files that ``read_csv_raw`` reads back unchanged. The caller picks mode and folder."""
     return rows.write.format("csv").options(**DIALECT, header=header, lineSep="\n")

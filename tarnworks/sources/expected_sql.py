@@ -81,14 +81,6 @@ SELECT file_name, column_name, {inferred_type("field")} AS data_type,
 FROM fields GROUP BY file_name, column_name
 """
 
-YEAR_TOTALS_BY_FORMAT = f"""
-SELECT unnest(['json', 'csv', 'orc', 'parquet']) AS file_format, *
-FROM (
-    SELECT trade_year, count(*) AS row_count, count(close_price) AS close_count,
-        sum(close_price) AS close_sum, sum(volume)::BIGINT AS total_volume
-    FROM {QUOTES} GROUP BY trade_year)
-"""
-
 EXPORTED_QUOTES = f"""
 SELECT * EXCLUDE (trade_year, trade_month) REPLACE (nullif(ticker, '') AS ticker, nullif(trade_date, '') AS trade_date)
 FROM {QUOTES}

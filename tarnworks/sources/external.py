@@ -1,4 +1,4 @@
-"""Named tables over folders of files that something else wrote and still owns."""
+"""Named tables and views over folders of files that something else wrote and still owns."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,17 +6,30 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.names import quote_dotted, quote_name, quote_text
-from tarnworks.sources.csv_files import DIALECT
+from tarnworks.sources.csv_files import EXTRACT_OPTIONS
 
 # The supported formats, each with the options that its files are read and written with.
 FORMAT_OPTIONS = {
     "json": {},
-    "csv": DIALECT | {"header": "true", "multiLine": "true"},
+    "csv": EXTRACT_OPTIONS,
     "orc": {},
     "parquet": {},
 }
 
 
+def _settings(file_format: str, options: Mapping[str, str] | None) -> dict[str, str]:
+    if file_format not in FORMAT_OPTIONS:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
+    return FORMAT_OPTIONS[file_format] | dict(options or {})
+
+
+def file_view(
+    spark: SparkSession, name: str, path: str, file_format: str = "csv", options: Mapping[str, str] | None = None
+) -> None:
+    """Let SQL select straight from raw files, under a name that lasts for the session. CSV columns are text."""
+    spark.read.load(path, file_format, **_settings(file_format, options)).createOrReplaceTempView(name)
+
+
 def create_external_table(
     spark: SparkSession,
     name: str,
@@ -27,10 +40,8 @@ def create_external_table(
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Define a table over existing files and make their partitions visible. Dropping it leaves the files."""
-    if file_format not in FORMAT_OPTIONS:
-        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
     clauses = [f"CREATE TABLE {quote_dotted(name)} ({schema.toDDL()}) USING {file_format}"]
-    if settings := FORMAT_OPTIONS[file_format] | dict(options or {}):
+    if settings := _settings(file_format, options):
         pairs = (f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())
         clauses.append(f"OPTIONS ({', '.join(pairs)})")
     if partition_by:

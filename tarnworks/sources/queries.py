@@ -1,19 +1,14 @@
-"""Ready-made queries over documents, uploads and foreign files. Each takes a session and a data folder."""
+"""Ready-made queries over documents, uploads and exports. Each takes a session and a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarnworks.datasets import read_dataset, read_for_loading
-from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.inference import infer_types
 from tarnworks.records.quotes import PARTITIONS, typed_quotes
-from tarnworks.session import map_concurrently
 from tarnworks.sources.csv_files import csv_writer, read_csv_by_position, with_markers_as_null
 from tarnworks.sources.documents import discover_fields, item_offers, item_table
-from tarnworks.sources.external import FORMAT_OPTIONS, create_external_table
 from tarnworks.sources.uploads import parse_upload_lines
-from tarnworks.storage import materialize, scratch_folder
-from tarnworks.tables.registry import create_schema, drop_name, scratch_schema
+from tarnworks.storage import scratch_folder
 
 SALES_COLUMNS = ("store_name", "sales_rep", "sale_date", "units_sold", "net_amount", "remark")
 
@@ -39,38 +34,6 @@ def upload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(with_markers_as_null(records, keep=["file_name"]), by=["file_name"])
 
 
-def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the quotes in every file format, and total them by year through a table over each folder.
-
-    The tables are dropped afterwards, which leaves their files.
-    """
-    quotes = typed_quotes(read_for_loading(spark, data_dir, "stock_prices"))
-    schema, folder = scratch_schema(spark, "external")
-    create_schema(spark, schema, folder)
-    names = {file_format: f"{schema}.quotes_{file_format}" for file_format in FORMAT_OPTIONS}
-
-    def publish(file_format: str) -> None:
-        path = f"{folder}/{file_format}"
-        quotes.write.save(path, file_format, partitionBy="trade_year", **FORMAT_OPTIONS[file_format])
-        create_external_table(spark, names[file_format], path, file_format, quotes.schema, ["trade_year"])
-
-    map_concurrently(spark, publish, names)
-    totals = (
-        union_labelled("file_format", {file_format: spark.table(name) for file_format, name in names.items()})
-        .groupBy("file_format", "trade_year")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("close_price").alias("close_count"),
-            F.sum("close_price").alias("close_sum"),
-            F.sum("volume").alias("total_volume"),
-        )
-    )
-    result = materialize(totals, "format-totals")
-    for name in names.values():
-        drop_name(spark, name)
-    return result
-
-
 def stock_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed quotes as read back from a CSV folder without headers, after a second export replaced the first."""
     quotes = typed_quotes(read_for_loading(spark, data_dir, "stock_prices")).drop(*PARTITIONS)

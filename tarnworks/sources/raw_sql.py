@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.records.transactions import clean_silver
-from tarnworks.sources.csv_files import csv_view
+from tarnworks.sources.external import file_view
 
 # Asking the subquery for line_count as well makes both uses of by_country the same plan, which Spark
 # then computes once instead of reading the files twice.
@@ -21,5 +21,5 @@ SELECT *, (SELECT overall_spend FROM overall) AS overall_spend FROM by_country
 
 def spend_in_raw_files(spark: SparkSession, csv_path: str, view: str = "raw_transactions") -> DataFrame:
     """Lines and spend per country beside the overall spend. The files stay selectable as ``view``."""
-    csv_view(spark, view, csv_path)
+    file_view(spark, view, csv_path)
     return spark.sql(SPEND_BESIDE_OVERALL, lines=clean_silver(spark.table(view)))

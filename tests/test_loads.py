@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
-from tarnworks.plans import models, stock
+from tarnworks.plans import models, stock, transaction_models
 from tarnworks.plans.deliveries import load_passing_deliveries, merge_deliveries, preview_new_keys
 from tarnworks.plans.medallion import Medallion, load_bronze, refresh_gold
 from tarnworks.records.transactions import KEY, clean_silver, customers_gold
@@ -84,31 +84,31 @@ def test_gold_catches_up_with_any_changes_to_silver(lake, raw):
 def test_the_bronze_model_adds_only_new_transactions(model_schema, raw):
     later = raw(line("10", "T1"), line("11", "T9"), line("11", "T9"), line("12", None))
     for rows in (raw(), raw(*LINES), later, later):
-        models.build_bronze(model_schema, rows)
-    assert_rows(model_schema.read(models.BRONZE), [*LINES, line("11", "T9"), line("11", "T9")])
+        transaction_models.build_bronze(model_schema, rows)
+    assert_rows(model_schema.read(transaction_models.BRONZE), [*LINES, line("11", "T9"), line("11", "T9")])
 
 
 def test_the_silver_model_skips_bronze_files_it_has_seen(model_schema, raw, tmp_path):
-    models.build_bronze(model_schema, raw(line("1", "T1")))
-    models.build_silver(model_schema)
-    seen = data_files(tmp_path / models.BRONZE)
-    model_schema.table(models.BRONZE).append(raw(line("2", "T1"), line("3", "T2")))
+    transaction_models.build_bronze(model_schema, raw(line("1", "T1")))
+    transaction_models.build_silver(model_schema)
+    seen = data_files(tmp_path / transaction_models.BRONZE)
+    model_schema.table(transaction_models.BRONZE).append(raw(line("2", "T1"), line("3", "T2")))
     for path in seen:
         path.write_text("Damage made up for the test: reading this file would fail.")
-    models.build_silver(model_schema)
-    assert_rows(model_schema.read(models.SILVER).select("user_id", KEY), [("1", "T1"), ("3", "T2")])
+    transaction_models.build_silver(model_schema)
+    assert_rows(model_schema.read(transaction_models.SILVER).select("user_id", KEY), [("1", "T1"), ("3", "T2")])
 
 
 def test_the_silver_model_looks_at_all_of_bronze_again_when_it_must(model_schema, raw):
     def transactions():
-        return sorted({row[KEY] for row in model_schema.read(models.SILVER).collect()})
+        return sorted({row[KEY] for row in model_schema.read(transaction_models.SILVER).collect()})
 
-    models.build_bronze(model_schema, raw(*LINES))
-    models.build_silver(model_schema)
-    changes.delete_where(model_schema.table(models.SILVER), f"{KEY} = 'T1'")
-    models.build_silver(model_schema)
+    transaction_models.build_bronze(model_schema, raw(*LINES))
+    transaction_models.build_silver(model_schema)
+    changes.delete_where(model_schema.table(transaction_models.SILVER), f"{KEY} = 'T1'")
+    transaction_models.build_silver(model_schema)
     assert transactions() == ["T1", "T2", "T3"]
-    models.build_silver(model_schema, excluded_users=[])
+    transaction_models.build_silver(model_schema, excluded_users=[])
     assert transactions() == ["T1", "T2", "T3", "T4", "T5"]
 
 
@@ -119,16 +119,16 @@ def test_a_stored_null_key_blocks_later_loads(table, raw):
 
 
 def test_a_failed_test_leaves_later_models_unwritten(spark, schema, model_schema, raw):
-    report = models.build_transaction_models(model_schema, raw(*LINES, line("1", None)))
+    report = transaction_models.build_transaction_models(model_schema, raw(*LINES, line("1", None)))
     assert not report.succeeded
     assert [step.status for step in report.steps] == ["success", "fail", "pass", *["skipped"] * 4]
-    assert registry.list_tables(spark, schema) == [models.BRONZE]
-    assert not model_schema.table(models.SILVER).folder.exists()
+    assert registry.list_tables(spark, schema) == [transaction_models.BRONZE]
+    assert not model_schema.table(transaction_models.SILVER).folder.exists()
 
 
 def test_the_totals_test_notices_a_correction_that_bronze_ignored(model_schema, raw):
-    models.build_bronze(model_schema, raw(line("1", "T1", quantity=1)))
-    report = models.build_transaction_models(model_schema, raw(line("1", "T1", quantity=2)))
+    transaction_models.build_bronze(model_schema, raw(line("1", "T1", quantity=1)))
+    report = transaction_models.build_transaction_models(model_schema, raw(line("1", "T1", quantity=2)))
     assert ("totals_match", "fail", 1) in report.steps
 
 
