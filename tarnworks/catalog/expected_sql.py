@@ -96,6 +96,16 @@ SELECT table_path, current_version, target_version,
 FROM versions LEFT JOIN files USING (table_path) GROUP BY table_path, current_version, target_version
 """
 
+SMALL_FILES_BY_TABLE = f"""{_STATE},
+partitions AS (
+    SELECT table_path, count(*) AS files, sum(size_bytes) AS bytes
+    FROM live JOIN ranked USING (table_path, version_no) WHERE recency = 1 AND size_bytes < 4 * 1024 * 1024
+    GROUP BY table_path, [level FOR level IN string_split(file_path, '/')[:-2] IF contains(level, '=')])
+SELECT table_path, count(*) AS partition_count, sum(files)::BIGINT AS small_files, sum(bytes)::BIGINT AS small_bytes,
+    sum(ceil(bytes / (128 * 1024 * 1024)))::BIGINT AS files_after
+FROM partitions WHERE files > 1 GROUP BY table_path
+"""
+
 _DISTANCES = """
 WITH RECURSIVE edges AS (
     SELECT DISTINCT source_path AS source, target_path AS target FROM lineage_edges WHERE source_path <> target_path),
@@ -149,3 +159,14 @@ reached AS (
 SELECT dataset_path, min(distance) AS distance, moment AS last_committed_at
 FROM reached LEFT JOIN times ON table_path = dataset_path GROUP BY ALL
 """
+
+REACH_OF_BROKEN_COLUMNS = f"""{_DISTANCES},
+broken AS (
+    SELECT table_path AS source, count(DISTINCT column_name) AS broken_columns
+    FROM ({CHANGED_COLUMNS}) JOIN table_commits USING (table_path, version_no)
+    WHERE change_type IN ('dropped', 'retyped') AND committed_at >= TIMESTAMP '2023-10-01' GROUP BY table_path)
+SELECT source AS dataset_path, 0 AS distance, broken_columns FROM broken
+UNION ALL
+SELECT target, min(distance), NULL FROM ways SEMI JOIN broken USING (source)
+WHERE target NOT IN (SELECT source FROM broken) GROUP BY target
+"""

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.ordered import counter_blocks, counter_span, with_previous, with_running_sums
+from tarnworks.tables.changes import SMALL_FILE_BYTES
 
 TABLE = ["table_path"]
 FILE = ["table_path", "file_path"]
 
+# The size of one scan task, and so a good size for a packed file.
+PACKED_FILE_BYTES = 128 * 1024 * 1024
+
 
 def _total(value: str | Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
@@ -61,6 +65,28 @@ def table_sizes(commits: DataFrame, file_actions: DataFrame) -> DataFrame:
     )
 
 
+def compaction_plan(commits: DataFrame, file_actions: DataFrame, smaller_than: int = SMALL_FILE_BYTES) -> DataFrame:
+    """For each table worth compacting: its small live files, their bytes, and how many files would replace them.
+
+    Only files of one partition can be packed together, so one that is alone there does not count.
+    """
+    small_bytes = F.col("small_bytes")
+    return (
+        live_files(commits, file_actions)
+        .where(F.col("size_bytes") < smaller_than)
+        .groupBy(*TABLE, F.regexp_extract("file_path", r"([^/]*=.*)/", 1).alias("partition"))
+        .agg(F.count("*").alias("small_files"), F.sum("size_bytes").alias("small_bytes"))
+        .where(F.col("small_files") > 1)
+        .groupBy(*TABLE)
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.sum("small_files").alias("small_files"),
+            F.sum(small_bytes).alias("small_bytes"),
+            F.sum(F.ceil(small_bytes / PACKED_FILE_BYTES)).alias("files_after"),
+        )
+    )
+
+
 def version_history(commits: DataFrame, file_actions: DataFrame) -> DataFrame:
     """Each commit with the files it added and removed, and the table's files, bytes and records after it.
 

@@ -3,9 +3,12 @@
 Declarations repeat, may lack a path, and may form cycles. All answers go to any depth.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.catalog.schemas import schema_changes
 from tarnworks.operators import graph
 from tarnworks.operators.joins import lookup_join
 from tarnworks.storage import materialize
@@ -62,3 +65,21 @@ def refresh_plan(declarations: DataFrame, commits: DataFrame) -> DataFrame:
     starts = materialize(stale.select(F.col("target").alias("node")).distinct(), "stale-tables")
     affected = graph.distances_from(edges, starts).join(times, "node", "left")
     return affected.toDF("dataset_path", "distance", "last_committed_at")
+
+
+def schema_change_impact(declarations: DataFrame, commits: DataFrame, since: datetime) -> DataFrame:
+    """The tables that dropped or retyped a column since a UTC moment, and all that derives from these.
+
+    The former have distance 0 and their number of ``broken_columns``. An added column breaks no reader.
+    """
+    recent = commits.where(F.col("committed_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
+    breaking = (
+        schema_changes(commits)
+        .where(F.col("change_type") != "added")
+        .join(recent, ["table_path", "version_no"], "left_semi")
+        .groupBy(F.col("table_path").alias("node"))
+        .agg(F.count_distinct("column_name").alias("broken_columns"))
+    )
+    starts = materialize(breaking, "broken-tables")
+    affected = graph.distances_from(lineage_edges(declarations), starts).join(starts, "node", "left")
+    return affected.withColumnRenamed("node", "dataset_path")

@@ -12,6 +12,7 @@ from tarnworks.tables.versioned import scratch_table
 LAKE_ROOT = "/lake/"
 RAW_TRANSACTIONS = "/lake/shared/raw/transactions.csv"
 RESTORE_MOMENT = datetime(2023, 12, 1)
+SCHEMA_CHANGES_SINCE = datetime(2023, 10, 1)
 
 
 def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def catalog_expired_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.expired_files(*_log(spark, data_dir), keep_versions=2)
 
 
+def catalog_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables whose small files are worth packing together, and what that would save."""
+    return files.compaction_plan(*_log(spark, data_dir))
+
+
 def catalog_restore_plan(spark: SparkSession, data_dir: str, moment: datetime = RESTORE_MOMENT) -> DataFrame:
     """What putting the whole lake back to one moment would do to each table."""
     return files.restore_plan(*_log(spark, data_dir), moment)
@@ -81,3 +87,8 @@ def lineage_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-date tables, and all that refreshing them would set off."""
     return lineage.refresh_plan(_declarations(spark, data_dir), _commits(spark, data_dir))
+
+
+def lineage_schema_impact(spark: SparkSession, data_dir: str, since: datetime = SCHEMA_CHANGES_SINCE) -> DataFrame:
+    """Every dataset that a recently dropped or retyped column may have broken."""
+    return lineage.schema_change_impact(_declarations(spark, data_dir), _commits(spark, data_dir), since)

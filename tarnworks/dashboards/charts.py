@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,3 +122,24 @@ def rolling_mean(series: DataFrame, day: str, keys: Sequence[str], metric: str,
     recent = Window.partitionBy(*keys).orderBy("_day_no").rangeBetween(1 - days, 0)
     window = {"window_days": F.count("*").over(recent).cast("int"), "rolling_mean": F.avg(metric).over(recent)}
     return series.withColumn("_day_no", F.unix_date(day)).withColumns(window).drop("_day_no")
+
+
+def with_every_day(series: DataFrame, day: str, keys: Sequence[str], metric: str, first: date, last: date) -> DataFrame:
+    """A daily series that lies from ``first`` to ``last``, with a row for each of these days and 0 where it had none.
+
+    Each row brings along the missing days after it, and a series' first row also those before it.
+    """
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    start = F.when(F.lag(day).over(by_day).isNull(), first).otherwise(F.col(day))
+    end = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), F.lit(last))
+    known = F.when(F.col("_day") == F.col(day), F.col(metric))
+    return (
+        series.withColumn("_days", F.sequence(start, end))
+        .withColumn("_day", F.explode("_days"))
+        .select(*keys, F.col("_day").alias(day), F.coalesce(known, F.lit(0)).alias(metric))
+    )
+
+
+def running_total(series: DataFrame, day: str, keys: Sequence[str], metric: str) -> DataFrame:
+    """Add the ``running_total`` of a daily series. The calendar bounds the length of a series."""
+    return series.withColumn("running_total", F.sum(metric).over(Window.partitionBy(*keys).orderBy(day)))

@@ -111,3 +111,29 @@ EXACT_ACTIVE_USERS = _LINES + " UNION ALL ".join(
     FROM lines WHERE transaction_time IS NOT NULL GROUP BY 2"""
     for grain in ("day", "month", "year")
 )
+
+SPEND_TO_DATE_2023 = f"""{_LINES},
+daily AS (
+    SELECT country, transaction_time::DATE AS day, sum(spend) AS spend FROM lines WHERE year(day) = 2023 GROUP BY ALL),
+calendar AS (
+    SELECT country, DATE '2023-01-01' + unnest(range(365))::INTEGER AS day FROM (SELECT DISTINCT country FROM daily))
+SELECT c.country, c.day AS day_start, coalesce(spend, 0) AS total_spend,
+    sum(coalesce(spend, 0)) OVER (PARTITION BY c.country ORDER BY c.day) AS running_total
+FROM calendar c LEFT JOIN daily d ON d.day = c.day AND d.country IS NOT DISTINCT FROM c.country
+"""
+
+SPEND_BANDS = f"""{_LINES}
+SELECT country, floor(spend / 10) * 10 AS bin_start, count(*) AS value_count
+FROM lines WHERE spend IS NOT NULL GROUP BY ALL
+"""
+
+SPEND_BOXES = f"""{_LINES},
+boxed AS (
+    SELECT country, spend, quantile_disc(spend, [0.25, 0.5, 0.75]) OVER (PARTITION BY country) AS box,
+        spend BETWEEN box[1] - 1.5 * (box[3] - box[1]) AND box[3] + 1.5 * (box[3] - box[1]) AS usual
+    FROM lines WHERE spend IS NOT NULL)
+SELECT country, count(*) AS value_count, box[1] AS lower_quartile, box[2] AS median, box[3] AS upper_quartile,
+    min(spend) FILTER (usual) AS lower_whisker, max(spend) FILTER (usual) AS upper_whisker,
+    count(*) FILTER (NOT usual) AS outlier_count
+FROM boxed GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.dashboards import charts, drill, estimates, quotes
+from tarnworks.dashboards import charts, distributions, drill, estimates, quotes
 from tarnworks.dashboards.forecast import forecast_daily
 from tarnworks.dashboards.revenue import spend_by_department
 from tarnworks.dashboards.segments import segment_customers
@@ -94,6 +94,24 @@ def chart_time_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.time_shift(monthly, "month_start", ["country"], "total_spend", shifts)
 
 
+def chart_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's spend on every day of 2023, with or without sales, and its total up to that day."""
+    day = period_start(F.col(TIME), "day").alias("day_start")
+    daily = _silver_2023(spark, data_dir).groupBy("country", day).agg(total_spend())
+    year = charts.with_every_day(daily, "day_start", ["country"], "total_spend", date(2023, 1, 1), date(2023, 12, 31))
+    return charts.running_total(year, "day_start", ["country"], "total_spend")
+
+
+def chart_spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many line totals of each country fall into each band of 10."""
+    return distributions.histogram(_silver(spark, data_dir), ["country"], line_total(), bin_width=10)
+
+
+def chart_spend_box_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact box plot of each country's line totals."""
+    return distributions.box_plot(_silver(spark, data_dir), ["country"], line_total())
+
+
 def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices in three filter boxes: countries, users, and descriptions after typing ``bl``."""
     silver = _silver(spark, data_dir)

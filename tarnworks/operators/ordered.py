@@ -76,6 +76,25 @@ def with_running_sums(
     return _attach(blocks, per_block, keys).withColumns(running).drop(BLOCK)
 
 
+def value_blocks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null values with their ``copies``, in blocks.
+
+    Neither a very common value nor a group with very many different ones ends up in one task.
+    """
+    counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return range_blocks(counts, keys, [value])
+
+
+def order_statistics(blocks: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Column]) -> DataFrame:
+    """From ``value_blocks``, each group's ``value_count`` and its exact values at the named ranks.
+
+    Ranks start at 1 for the smallest value, and may be computed from ``value_count``.
+    """
+    ranked = with_running_sums(blocks, keys, [value], {"_up_to": "copies"}, totals={"value_count": "copies"})
+    at_rank = [F.min(F.when(F.col("_up_to") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()]
+    return ranked.groupBy(*keys, "value_count").agg(*at_rank)
+
+
 def with_previous(blocks: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
     """Add a non-null ``value`` as it was in the group's preceding row; the first row gets null."""
     if BLOCK not in blocks.columns:

@@ -4,30 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.operators.joins import lookup_join
-from tarnworks.operators.ordered import range_blocks, with_running_sums
+from tarnworks.operators.ordered import order_statistics, value_blocks
 
 
 def learn_bounds(rows: DataFrame, key: str, value: str, one_in: int = 20) -> DataFrame:
     """For each key with at least ``one_in`` values, the exact range that leaves out their two tails.
 
     With n values and k = n / ``one_in`` taken upwards, the bounds are the k-th smallest and k-th largest.
-    Equal values are counted before the shuffle and a key's values are ranked in blocks, so neither a very
-    popular key nor one with very many different values ends up in one task.
     """
-    counts = rows.dropna(subset=[key, value]).groupBy(key, value).agg(F.count("*").alias("copies"))
-    ranked = with_running_sums(
-        range_blocks(counts, [key], [value]), [key], [value], {"up_to": "copies"}, totals={"train_count": "copies"}
-    )
-    count = F.col("train_count")
-    tail = F.expr(f"(train_count + {one_in - 1}) div {one_in}")
-    return (
-        ranked.where(count >= one_in)
-        .groupBy(key, "train_count")
-        .agg(
-            F.min(F.when(F.col("up_to") >= tail, F.col(value))).alias("lower_bound"),
-            F.min(F.when(F.col("up_to") > count - tail, F.col(value))).alias("upper_bound"),
-        )
-    )
+    count, tail = F.col("value_count"), F.expr(f"(value_count + {one_in - 1}) div {one_in}")
+    blocks = value_blocks(rows.dropna(subset=[key]), [key], value)
+    bounds = order_statistics(blocks, [key], value, {"lower_bound": tail, "upper_bound": count - tail + 1})
+    return bounds.where(count >= one_in).withColumnRenamed("value_count", "train_count")
 
 
 def check_bounds(rows: DataFrame, bounds: DataFrame, key: str, value: str) -> DataFrame:

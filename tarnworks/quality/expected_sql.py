@@ -1,6 +1,6 @@
 """What the checks should find, stated independently as DuckDB SQL for the tests."""
 
-from tarnworks.functions.expected_sql import integer, number, time
+from tarnworks.functions.expected_sql import day, integer, number, time
 from tarnworks.plans.expected_sql import DELIVERED_SILVER, QUOTES, SILVER
 
 _LINE_COLUMNS = (
@@ -125,3 +125,21 @@ SELECT bounds.*, count(cost_per_item) AS checked_lines,
     count(*) FILTER (cost_per_item < lower_bound OR cost_per_item > upper_bound) AS outside_lines
 FROM bounds LEFT JOIN {DELIVERED_SILVER} USING (item_code) GROUP BY ALL
 """
+
+NULL_SHARES_BY_DELIVERY = f"WITH silver AS (FROM {SILVER}), sent AS (FROM {DELIVERED_SILVER})" + " UNION ALL ".join(
+    f"""
+    SELECT delivery_no, '{name}' AS column_name, null_share, usual_share,
+        (null_share - usual_share) / nullif(sqrt(pooled * (1 - pooled) * (n + m) / n / m), 0) AS z_score,
+        coalesce(abs(z_score) > 3, false) AS drifted
+    FROM (SELECT *, (null_share * n + usual_share * m) / (n + m) AS pooled
+          FROM (SELECT delivery_no, count(*) AS n, avg(({name} IS NULL)::INTEGER) AS null_share FROM sent GROUP BY ALL),
+               (SELECT count(*) AS m, avg(({name} IS NULL)::INTEGER) AS usual_share FROM silver))"""
+    for name in _LINE_COLUMNS
+)
+
+PAUSES_IN_QUOTES = f"""
+WITH days AS (SELECT DISTINCT ticker, {day("trade_date")} AS seen FROM stock_prices)
+SELECT a.ticker, a.seen AS last_seen, b.seen AS next_seen, (b.seen - a.seen - 1)::INTEGER AS missing_days
+FROM days a ASOF JOIN days b ON a.ticker = b.ticker AND a.seen < b.seen
+WHERE missing_days > 4
+"""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.datasets import read_dataset, read_for_loading
+from tarnworks.functions.parsing import as_day
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import profile_columns
 from tarnworks.quality.bounds import check_bounds, learn_bounds
 from tarnworks.quality.checkpoints import CheckStore, run_rules
 from tarnworks.quality.checks import orphan_keys, repeated_values, run_check, run_sql_check
+from tarnworks.quality.monitoring import gaps, null_drift
 from tarnworks.quality.reconcile import cast_losses, reconcile_deliveries
 from tarnworks.quality.suites import Check, validate, with_failed_checks
 from tarnworks.records.quotes import typed_quotes
@@ -18,6 +20,9 @@ from tarnworks.tables.versioned import scratch_table
 
 STOCK_SUITE = (Check("column_exists", "Close_Price"), Check("min_between", "Close_Price", min_value=0))
 
+# Markets close for at most a weekend with a holiday on either side.
+LONGEST_CLOSURE_DAYS = 4
+
 IMPOSSIBLE_QUOTES = """
 SELECT * FROM typed_quotes
 WHERE high_price < low_price OR close_price < low_price OR close_price > high_price
@@ -103,6 +108,17 @@ def deliveries_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_deliveries(_silver(spark, data_dir, "transaction_deliveries"), _silver(spark, data_dir))
 
 
+def deliveries_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a delivery leaves any silver column null more or less often than the first extract did."""
+    return null_drift(_silver(spark, data_dir), _silver(spark, data_dir, "transaction_deliveries"), "delivery_no")
+
+
+def stock_quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses in each ticker's quotes that no market closure explains."""
+    quotes = read_dataset(spark, data_dir, "stock_prices")
+    return gaps(quotes, ["ticker"], as_day(quotes.trade_date), LONGEST_CLOSURE_DAYS)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and estimated distinct counts of every silver column."""
     return profile_columns(_silver(spark, data_dir))
