@@ -2,233 +2,27 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tarnworks.catalog import files, lake, lineage
-from tarnworks.catalog.crawl import crawl
-from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
-from tarnworks.plans import medallion, models, stock, transaction_models
-from tarnworks.quality.checkpoints import CheckStore
-from tarnworks.records.transactions import EXCLUDED_USERS, KEY, clean_silver
+from tarnworks.commands import catalog, checks, loads, reports, streams, tables
+from tarnworks.commands.common import ChecksFailed
 from tarnworks.session import get_session
-from tarnworks.sources import csv_files, database, documents, uploads
-from tarnworks.sources.extract import Extract
-from tarnworks.storage import Folder
-from tarnworks.streaming import arrivals, jobs
-from tarnworks.tables import changes, registry
-from tarnworks.tables.statements import DEFAULT_ROW_LIMIT, run_sql
-from tarnworks.tables.versioned import VersionedTable, read_from
 
 log = logging.getLogger(__name__)
 
-Arguments = argparse.Namespace
-
-
-class ChecksFailed(Exception):
-    """A job ran to its end, but the data did not pass."""
-
-
-def _show(rows: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> None:
-    rows.show(limit, truncate=False)
-
-
-def _extract(spark: SparkSession, args: Arguments) -> Extract:
-    return Extract.from_csv(spark, args.input_path, line_breaks_in_values=not args.splittable)
-
-
-def _bronze(spark: SparkSession, args: Arguments) -> None:
-    """Land headered CSV files, as text, in the bronze table."""
-    medallion.load_bronze(_extract(spark, args), VersionedTable(spark, args.output_path))
-
-
-def _silver(spark: SparkSession, args: Arguments) -> None:
-    """Clean and type the bronze table into the silver table."""
-    medallion.load_silver(VersionedTable(spark, args.input_path), VersionedTable(spark, args.output_path))
-
-
-def _gold(spark: SparkSession, args: Arguments) -> None:
-    """Total the silver table by customer into the gold table."""
-    load = medallion.refresh_gold if args.incremental else medallion.load_gold
-    load(VersionedTable(spark, args.input_path), VersionedTable(spark, args.output_path))
-
-
-def _medallion(spark: SparkSession, args: Arguments) -> None:
-    """Bring bronze, silver and gold up to date with CSV files; run it again to resume after a failure."""
-    layers = medallion.Medallion.under(spark, args.lake_root)
-    layers.run(_extract(spark, args))
-    _show(layers.report())
-
-
-def _models(spark: SparkSession, args: Arguments) -> None:
-    """Add CSV files to the incremental models, testing each layer before the next."""
-    schema = models.ModelSchema(spark, args.schema, args.location)
-    report = transaction_models.build_transaction_models(schema, _extract(spark, args).rows, args.exclude_users)
-    _show(report.to_frame(spark))
-    if not report.succeeded:
-        raise ChecksFailed("A model test failed, and the later steps were skipped")
-
-
-def _merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge a later extract into silver, where re-sent transactions replace their lines, and refresh gold."""
-    layers = medallion.Medallion.under(spark, args.lake_root)
-    changes.upsert(layers.silver, clean_silver(_extract(spark, args).rows), [KEY])
-    medallion.refresh_gold(layers.silver, layers.gold)
-
-
-def _on_arrival(spark: SparkSession, args: Arguments) -> None:
-    """Append the CSV files that landed since the last run to silver, and refresh gold."""
-    layers = medallion.Medallion.under(spark, args.lake_root)
-    lines = arrivals.landing_stream(spark, args.input_path, RAW_TRANSACTION_SCHEMA)
-    jobs.refresh_silver_and_gold(lines, layers.silver, layers.gold, args.checkpoint_path)
-
-
-def _stock(spark: SparkSession, args: Arguments) -> None:
-    """Load quote files into a typed, partitioned table and register it as schema.table."""
-    stock.load_stock_table(spark, args.input_path, args.name, args.location)
-
-
-def _register_and_copy(spark: SparkSession, args: Arguments) -> None:
-    """Reload a named table from CSV files with inferred types, then rebuild a full SQL copy of it."""
-    stock.register_and_copy(spark, args.input_path, args.name, args.location, args.copy_name)
-    _show(registry.list_columns(spark, args.name.split(".")[0]))
-
-
-def _copy_csv(spark: SparkSession, args: Arguments) -> None:
-    """Copy headered CSV files of any schema into a table."""
-    uploads.copy_csv_files(args.input_path, VersionedTable(spark, args.output_path))
-
-
-def _uploads(spark: SparkSession, args: Arguments) -> None:
-    """Load CSV, TSV and TXT uploads into a table, with null markers as nulls."""
-    uploads.load_uploads(args.input_path, VersionedTable(spark, args.output_path))
-
-
-def _documents(spark: SparkSession, args: Arguments) -> None:
-    """Load JSON-lines documents into a table of flat columns."""
-    rows = documents.read_documents(spark, args.input_path, args.fields)
-    VersionedTable(spark, args.output_path).overwrite(rows, inputs=read_from(spark, args.input_path))
-
-
-def _import_database(spark: SparkSession, args: Arguments) -> None:
-    """Copy a SQL database table into the lake, reading it in parallel slices."""
-    source = database.DatabaseTable(args.url, args.table, args.slice_by, args.slices, args.then_by)
-    database.import_table(source, VersionedTable(spark, args.output_path))
-
-
-def _export_csv(spark: SparkSession, args: Arguments) -> None:
-    """Export a table to a new folder of CSV files."""
-    csv_files.csv_writer(VersionedTable(spark, args.input_path).read(), args.header).save(args.output_path)
-
-
-def _history(spark: SparkSession, args: Arguments) -> None:
-    """Show a table's versions, newest first."""
-    history = VersionedTable(spark, args.table_path).history()
-    _show(history.select("version_no", "committed_at", "operation_name", "parameters"))
-
-
-def _restore(spark: SparkSession, args: Arguments) -> None:
-    """Make an earlier version of a table current again."""
-    table = VersionedTable(spark, args.table_path)
-    print(table.restore_to_time(args.timestamp) if args.timestamp else table.restore(args.version))
-
-
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Pack a table's small files into larger ones, as a new version."""
-    changes.compact(VersionedTable(spark, args.table_path))
-
-
-def _crawl(spark: SparkSession, args: Arguments) -> None:
-    """Catalogue the tables under a lake root into a table."""
-    root = Folder(spark, args.lake_root).path
-    crawl(*lake.read_log(spark, root), root, VersionedTable(spark, args.output_path))
-
-
-def _expired_files(spark: SparkSession, args: Arguments) -> None:
-    """List, in a table, the data files under a lake root that no kept version uses."""
-    expired = files.expired_files(*lake.read_log(spark, args.lake_root), args.keep_versions)
-    VersionedTable(spark, args.output_path).overwrite(expired)
-
-
-def _lineage(spark: SparkSession, args: Arguments) -> None:
-    """Show what was built from a dataset or, with --upstream, what it was built from."""
-    search = lineage.upstream_of if args.upstream else lineage.downstream
-    _show(search(lake.read_lineage(spark, args.lake_root), Folder(spark, args.dataset).path).orderBy("distance"))
-
-
-def _register(spark: SparkSession, bindings: Sequence[str]) -> None:
-    for binding in bindings:
-        name, path = binding.split("=", 1)
-        table = VersionedTable(spark, path)
-        registry.create_schema(spark, name.split(".")[0], table.path.rsplit("/", 1)[0])
-        registry.register_table(table, name, exist_ok=True)
-
-
-def _checkpoint(spark: SparkSession, args: Arguments) -> None:
-    """Run a saved checkpoint and keep its results."""
-    _register(spark, args.register)
-    results = CheckStore(spark, args.store_path).run_checkpoint(args.name)
-    _show(results)
-    if not results.first().run_success:
-        raise ChecksFailed(f"Checkpoint {args.name} failed")
-
-
-def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run SQL statements, which may create tables and change rows."""
-    _register(spark, args.register)
-    for statement in args.statements:
-        _show(run_sql(spark, statement, args.limit), args.limit)
-
 
 def build_parser() -> argparse.ArgumentParser:
     """The command line of all jobs."""
     parser = argparse.ArgumentParser(prog="tarnworks", description="Lakehouse jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
-
-    def add(name: str, job: Callable[[SparkSession, Arguments], None], *required: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in required:
-            command.add_argument(option, required=True)
-        return command
-
-    paths = ("--input-path", "--output-path")
-    bronze = add("bronze", _bronze, *paths)
-    add("silver", _silver, *paths)
-    add("gold", _gold, *paths).add_argument("--incremental", action="store_true", help="redo changed buyers only")
-    chain = add("medallion", _medallion, "--input-path", "--lake-root")
-    build = add("models", _models, "--input-path", "--schema", "--location")
-    build.add_argument("--exclude-users", nargs="*", default=EXCLUDED_USERS, metavar="USER_ID")
-    merge = add("merge", _merge, "--input-path", "--lake-root")
-    for command in (bronze, chain, build, merge):
-        command.add_argument("--splittable", action="store_true", help="no value holds a line break: split large files")
-    add("on-arrival", _on_arrival, "--input-path", "--lake-root", "--checkpoint-path")
-    add("stock", _stock, "--input-path", "--name", "--location")
-    add("register-and-copy", _register_and_copy, "--input-path", "--name", "--location", "--copy-name")
-    add("copy-csv", _copy_csv, *paths)
-    add("uploads", _uploads, *paths)
-    add("documents", _documents, *paths).add_argument("--fields", default=documents.ITEM_SCHEMA, help="DDL schema")
-    command = add("import-database", _import_database, "--url", "--table", "--slice-by", "--output-path")
-    command.add_argument("--slices", type=int, default=database.DatabaseTable.slices)
-    command.add_argument("--then-by", help="a second column, to cut crowded slices by")
-    command = add("export-csv", _export_csv, *paths)
-    command.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
-    add("history", _history, "--table-path")
-    target = add("restore", _restore, "--table-path").add_mutually_exclusive_group(required=True)
-    target.add_argument("--version", type=int)
-    target.add_argument("--timestamp", type=datetime.fromisoformat, help="ISO time; UTC unless it has an offset")
-    add("compact", _compact, "--table-path")
-    add("crawl", _crawl, "--lake-root", "--output-path")
-    command = add("expired-files", _expired_files, "--lake-root", "--output-path")
-    command.add_argument("--keep-versions", type=int, default=2)
-    add("lineage", _lineage, "--lake-root", "--dataset").add_argument("--upstream", action="store_true")
-    checkpoint, sql = add("checkpoint", _checkpoint, "--store-path", "--name"), add("sql", _sql)
-    sql.add_argument("statements", nargs="+")
-    sql.add_argument("--limit", type=int, default=DEFAULT_ROW_LIMIT)
-    for command in (checkpoint, sql):
-        command.add_argument("--register", action="append", default=[], metavar="SCHEMA.TABLE=PATH")
+    for topic in (loads, streams, tables, checks, catalog, reports):
+        for name, job, options in topic.jobs:
+            command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+            command.set_defaults(job=job)
+            for add_option in options:
+                add_option(command)
     return parser
 
 

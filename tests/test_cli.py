@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from tarnworks.quality.suites import Check
 from tarnworks.sources.csv_files import read_csv_raw
 from tarnworks.tables.versioned import VersionedTable
 from tests.comparing import assert_rows
-from tests.extracts import GOLD, LINES, write_csv
+from tests.extracts import GOLD, HEADER, LINES, line, write_csv
 
 
 @pytest.fixture
@@ -71,6 +72,74 @@ def test_sql_checks_history_and_restore(spark, run, schema, stored, tmp_path, ca
     assert_rows(stored("expired").select("last_added_version", "removed_version"), [(1, 2)])
 
 
+def test_merging_the_same_files_again_adds_no_line_without_an_id(run, stored, tmp_path):
+    run("medallion --input-path ~/in --lake-root ~/lake")
+    write_csv(tmp_path / "later" / "lines.csv", [line("20", "T3"), line("21", None)])
+    for _ in range(2):
+        run("merge --input-path ~/later --lake-root ~/lake")
+    run("diff --table-path ~/lake/silver --since 0 --output-path ~/changes")
+    changes = [("removed", "Unknown", 1), ("added", "20", 1), ("added", "21", 1)]
+    assert_rows(stored("changes").select("change_type", "user_id", "copies"), changes)
+
+
+def test_checks_are_saved_and_run_without_any_python(run, schema, stored, tmp_path):
+    run("bronze --input-path ~/in --output-path ~/lake/lines")
+    (tmp_path / "suite.json").write_text('[{"check_type": "not_null", "column_name": "country"}]')
+    run("save-suite --store-path ~/checks --name places --checks ~/suite.json")
+    run(f"save-checkpoint --store-path ~/checks --name daily --run places {schema}.lines")
+    assert run(f"checkpoint --store-path ~/checks --name daily --register {schema}.lines=~/lake/lines") == 0
+    assert run("check-sql --name named --output-path ~/bad", f"SELECT * FROM {schema}.lines WHERE user_id IS NULL") == 1
+    assert_rows(stored("bad"), LINES[-1:])
+
+
+def test_sql_models_are_built_from_a_project_file(run, schema, stored, tmp_path):
+    run("bronze --input-path ~/in --output-path ~/lake/lines")
+    model = f'[models.countries]\nsql = "SELECT DISTINCT country FROM {schema}.lines"\nunique = ["country"]'
+    (tmp_path / "models.toml").write_text(model)
+    register = f"--register {schema}.lines=~/lake/lines"
+    assert run(f"sql-models --project ~/models.toml --schema {schema} --location ~/lake {register}") == 0
+    assert_rows(stored("lake/countries"), [("UK",), ("FR",), ("DE",)])
+
+
+def test_a_lake_tells_its_history_and_what_is_out_of_date(run, schema, stored):
+    run("medallion --input-path ~/in --lake-root ~/lake")
+    run(f"sql --register {schema}.silver=~/lake/silver", f"DELETE FROM {schema}.silver WHERE country = 'UK'")
+    for job in ("lake-history", "schema-changes", "build-order", "refresh-plan"):
+        run(f"{job} --lake-root ~/lake --output-path ~/{job}")
+    run("unused-files --lake-root ~/lake --keep-versions 1 --older-than-days 0 --output-path ~/unused")
+    run("files --table-path ~/lake/silver --version 0 --output-path ~/files")
+    run("describe --table-path ~/lake/silver --output-path ~/columns")
+    assert_rows(stored("lake-history").select("version_no", "live_records"), [(0, 6), (0, 6), (1, 3), (0, 4)])
+    assert_rows(stored("schema-changes"), [])
+    assert_rows(stored("build-order").select("stage"), zip(range(4)))
+    assert [row.dataset_path.rsplit("/", 1)[1] for row in stored("refresh-plan").collect()] == ["gold"]
+    assert_rows(stored("unused").select("size_bytes"), stored("files").select("size_bytes").collect())
+    assert_rows(stored("columns").where("column_name = 'country'").select("value_count", "max_text"), [(3, "FR")])
+
+
+def test_reports_come_from_stored_tables(run, stored):
+    run("medallion --input-path ~/in --lake-root ~/lake")
+    silver = "--table-path ~/lake/silver --time transaction_time"
+    run(f"chart {silver} --grain month --time-range 2019-02-03 2019-02-05 --metric count(*) --output-path ~/chart")
+    run(f"forecast {silver} --amount 1 --history 2019-01-27 2019-02-10 --days 2 --by country --output-path ~/forecast")
+    run("segments --table-path ~/lake/gold --segments 2 --output-path ~/segments")
+    assert_rows(stored("chart"), [(date(2019, 2, 1), 2)])
+    assert stored("forecast").count() == 3 * 2
+    assert_rows(stored("segments").select("user_id", "segment_no"), [("10", 0), ("364791", 1)])
+
+
+def test_stream_jobs_read_their_landing_folders(run, stored, tmp_path):
+    quote_header = "ticker trade_date open_price high_price low_price close_price volume adj_close".split()
+    write_csv(tmp_path / "quotes" / "a.csv", [("ACME", "2010-01-04", *"123456")], quote_header)
+    sent = [(2, *line("new", "T1")), (1, *line("old", "T1"))]
+    write_csv(tmp_path / "sent" / "a.csv", sent, ["delivery_no", *HEADER])
+    for job, landing in {"daily-revenue": "in", "quote-checks": "quotes", "latest-deliveries": "sent"}.items():
+        run(f"{job} --input-path ~/{landing} --checkpoint-path ~/checkpoints/{job} --output-path ~/{job}")
+    assert_rows(stored("daily-revenue").groupBy().sum("line_count", "total_spend"), [(6, 17.5)])
+    assert_rows(stored("quote-checks"), [("ACME", 1, 0, 4.0, True)])
+    assert_rows(stored("latest-deliveries").select("user_id"), [("new",)])
+
+
 def test_side_sources_are_loaded(spark, run, schema, stored, tmp_path):
     header = ["Date", "Open", "High", "Low", "Close", "Volume", "Adj Close"]
     write_csv(tmp_path / "quotes" / "ACME.csv", [("2010-01-04", "2", "3", "1", "2.5", "NA", "2.4")], header)
