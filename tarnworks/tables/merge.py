@@ -1,5 +1,6 @@
 """SQL's MERGE on a versioned table: updates, deletes and inserts steered by a join, as one version."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnworks.functions.names import quote_name
+from tarnworks.functions.names import column, quote_name
 from tarnworks.storage import materialized
-from tarnworks.tables.changes import require_known_columns, rewrite_files
+from tarnworks.tables.changes import Transform, require_known_columns, rewrite_files
 from tarnworks.tables.errors import TableError
 from tarnworks.tables.version import Version
 from tarnworks.tables.versioned import VersionedTable
@@ -23,8 +24,25 @@ class Clause:
     condition: Column | bool = True
 
 
-def _row_id() -> Column:
-    return F.struct("_metadata.file_path", "_metadata.row_index")
+def _match_keys(rows: DataFrame, on: Column, alias: str) -> DataFrame:
+    """The distinct values of the columns that a condition names, each with its number of ``_copies``.
+
+    Matches are sought between these, so a key that both sides repeat never gives all pairs of its rows.
+    """
+    condition = str(on).replace("``", "`")
+    named = [name for name in rows.columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", condition, re.IGNORECASE)]
+    return rows.groupBy(*map(column, named)).agg(F.count("*").alias("_copies")).where("_copies > 0").alias(alias)
+
+
+def _columns_of(alias: str, names: Sequence[str]) -> dict[str, Column]:
+    return {name: F.col(f"{quote_name(alias)}.{quote_name(name)}") for name in names}
+
+
+def _require_one_match(stored_keys: DataFrame, sent_keys: DataFrame, on: Column, aliases: tuple[str, str]) -> None:
+    stored_key = _columns_of(aliases[0], stored_keys.columns).values()
+    matches = F.sum(f"{quote_name(aliases[1])}._copies").alias("_matches")
+    if not stored_keys.join(sent_keys, on).groupBy(*stored_key).agg(matches).where("_matches > 1").isEmpty():
+        raise TableError("A stored row matches more than one source row")
 
 
 def _first_that_applies(clauses: Sequence[Clause]) -> Column:
@@ -46,6 +64,38 @@ def _apply(rows: DataFrame, clauses: Sequence[Clause], schema: StructType, old:
     return rows.withColumn("_clause", _first_that_applies(clauses)).where(~chosen.isin(deletes)).select(*columns)
 
 
+def _change_by_match(
+    schema: StructType, alias: str, source: DataFrame, on: Column, matched: Sequence[Clause], others: Sequence[Clause]
+) -> tuple[Transform, Transform]:
+    """How to find and how to rewrite the stored rows that change, given that each matches at most one source row."""
+    has_match = F.col("_in_source").isNotNull()
+    clauses = [Clause(clause.values, has_match & clause.condition) for clause in matched]
+    clauses += [Clause(clause.values, ~has_match & clause.condition) for clause in others]
+
+    def with_source(rows: DataFrame) -> DataFrame:
+        return rows.alias(alias).join(source.withColumn("_in_source", F.lit(True)), on, "left")
+
+    return (
+        lambda rows: with_source(rows).where(_first_that_applies(clauses) >= 0),
+        lambda rows: _apply(with_source(rows), clauses, schema, _columns_of(alias, schema.names)),
+    )
+
+
+def _change_unmatched(
+    schema: StructType, alias: str, source: DataFrame, on: Column, clauses: Sequence[Clause]
+) -> tuple[Transform, Transform]:
+    """The same where matched rows stay as they are, however many source rows they match."""
+
+    def unmatched(rows: DataFrame) -> DataFrame:
+        return rows.alias(alias).join(source, on, "left_anti")
+
+    def rewrite(rows: DataFrame) -> DataFrame:
+        changed = _apply(unmatched(rows), clauses, schema, _columns_of(alias, schema.names))
+        return changed.unionByName(rows.alias(alias).join(source, on, "left_semi"))
+
+    return lambda rows: unmatched(rows).where(_first_that_applies(clauses) >= 0), rewrite
+
+
 def merge(
     table: VersionedTable,
     source: DataFrame,
@@ -64,31 +114,19 @@ def merge(
     for clause in [*matched, *not_matched, *not_matched_by_source]:
         require_known_columns(base, clause.values or {})
     target_alias, source_alias = aliases
-    has_match = F.col("_source_row").isNotNull()
-    on_stored = [Clause(clause.values, has_match & clause.condition) for clause in matched]
-    on_stored += [Clause(clause.values, ~has_match & clause.condition) for clause in not_matched_by_source]
-    old = {name: F.col(f"{quote_name(target_alias)}.{quote_name(name)}") for name in base.schema.names}
-
+    paths = base.paths
     with materialized(source, "merge-source") as stored_source:
-        incoming = stored_source.withColumn("_source_row", _row_id()).alias(source_alias)
-        pairs = table.scan(base).withColumn("_target_row", _row_id()).alias(target_alias).join(incoming, on)
-        if matched and not pairs.groupBy("_target_row").count().where(F.col("count") > 1).isEmpty():
-            raise TableError("A stored row matches more than one source row")
-
-        def with_source(rows: DataFrame) -> DataFrame:
-            return rows.alias(target_alias).join(incoming, on, "left")
-
-        paths = list(base.paths)
-        if on_stored:
-            paths = rewrite_files(
-                table,
-                base,
-                lambda rows: with_source(rows).where(_first_that_applies(on_stored) >= 0),
-                lambda rows: _apply(with_source(rows), on_stored, base.schema, old),
-            )
+        incoming = stored_source.alias(source_alias)
+        stored_keys = _match_keys(table.scan(base), on, target_alias)
+        sent_keys = _match_keys(stored_source, on, source_alias)
+        if matched:
+            _require_one_match(stored_keys, sent_keys, on, aliases)
+            change = _change_by_match(base.schema, target_alias, incoming, on, matched, not_matched_by_source)
+            paths = rewrite_files(table, base, *change)
+        elif not_matched_by_source:
+            change = _change_unmatched(base.schema, target_alias, sent_keys, on, not_matched_by_source)
+            paths = rewrite_files(table, base, *change)
         if not_matched:
-            taken = pairs.select(F.col("_source_row").alias("_taken")).distinct()
-            unmatched = incoming.join(taken, F.col("_source_row") == F.col("_taken"), "left_anti")
-            inserts = _apply(unmatched.where(_first_that_applies(not_matched) >= 0), not_matched, base.schema, {})
-            paths = [*paths, table.stage(inserts, base)]
+            new = incoming.join(stored_keys, on, "left_anti").where(_first_that_applies(not_matched) >= 0)
+            paths = [*paths, table.stage(_apply(new, not_matched, base.schema, {}), base)]
     return table.commit(base, "MERGE", paths=paths, parameters={"condition": str(on)})

@@ -49,16 +49,17 @@ def name_exists(spark: SparkSession, name: str) -> bool:
 def register_table(table: VersionedTable, name: str, exist_ok: bool = False) -> None:
     """Give an existing table a name, under which SQL sees its stored schema and current version.
 
-    A taken name is refused. With ``exist_ok`` it is accepted if it already means this table.
+    A taken name is refused. With ``exist_ok`` it is accepted if it already means this table, and catches up
+    with any commit that it missed because the writer died or used another catalogue.
     """
-    spark = table.spark
-    if name_exists(spark, name):
-        if exist_ok and sql_names.registered_path(spark, name) == table.path:
-            return
+    spark, version = table.spark, table.version()
+    if not name_exists(spark, name):
+        table.folder.create(f"names/{quote(name, safe='')}")
+        sql_names.define(spark, name, table.path, version)
+    elif exist_ok and sql_names.registered_path(spark, name) == table.path:
+        sql_names.advance(spark, name, table.path, version)
+    else:
         raise NameTaken(f"The name {name} is taken")
-    version = table.version()
-    table.folder.create(f"names/{quote(name, safe='')}")
-    sql_names.define(spark, name, table.path, version)
 
 
 def registered_table(spark: SparkSession, name: str) -> VersionedTable:

@@ -6,6 +6,7 @@ metastore accepts as a location, the name becomes a view over the same glob.
 """
 
 import re
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import IntegralType, StructField
@@ -16,6 +17,7 @@ from tarnworks.tables.version import Version
 
 PATH_PROPERTY = "tarnworks.path"
 KIND_PROPERTY = "tarnworks.kind"
+COLUMNS_PROPERTY = "tarnworks.columns"
 
 # A Hive metastore keeps 4,000 characters of a location; this leaves room for its escaping.
 MAX_LOCATION_LENGTH = 3_000
@@ -76,26 +78,31 @@ def _kind(table_path: str, version: Version) -> str:
     return "TABLE" if len(_glob(table_path, version)) <= MAX_LOCATION_LENGTH else "VIEW"
 
 
+def _columns_digest(version: Version) -> str:
+    return sha256(version.schema.json().encode()).hexdigest()
+
+
 def define(spark: SparkSession, name: str, table_path: str, version: Version) -> None:
     """Create the catalogue entry, with the version's stored schema."""
     if _kind(table_path, version) == "VIEW":
         _define_view(spark, name, table_path, version)
         return
+    properties = {PATH_PROPERTY: table_path, KIND_PROPERTY: "TABLE", COLUMNS_PROPERTY: _columns_digest(version)}
     spark.sql(
         f"CREATE TABLE {quote_dotted(name)} ({version.schema.toDDL()}) USING parquet "
         f"OPTIONS ({_pairs(scan_options(table_path) | {'skipHiveMetadata': 'true'})}) "
         f"LOCATION {quote_text(_glob(table_path, version))} "
-        f"TBLPROPERTIES ({_pairs({PATH_PROPERTY: table_path, KIND_PROPERTY: 'TABLE'})})"
+        f"TBLPROPERTIES ({_pairs(properties)})"
     )
 
 
-def advance(spark: SparkSession, name: str, table_path: str, version: Version, same_columns: bool) -> None:
-    """Point an entry at a newer version, unless the name was dropped or reused in the meantime."""
+def advance(spark: SparkSession, name: str, table_path: str, version: Version) -> None:
+    """Point an entry at a version, however far it lags behind, unless the name was dropped or reused."""
     properties = _properties(spark, name)
     if properties.get(PATH_PROPERTY) != table_path:
         return
     kinds = properties[KIND_PROPERTY], _kind(table_path, version)
-    if kinds == ("TABLE", "TABLE") and same_columns:
+    if kinds == ("TABLE", "TABLE") and properties.get(COLUMNS_PROPERTY) == _columns_digest(version):
         spark.sql(f"ALTER TABLE {quote_dotted(name)} SET LOCATION {quote_text(_glob(table_path, version))}")
         return
     if kinds != ("VIEW", "VIEW"):

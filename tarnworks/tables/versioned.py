@@ -230,8 +230,7 @@ class VersionedTable:
         except FileExistsError as taken:
             raise ConcurrentWrite(f"Version {version.version_no} of {self.path} already exists") from taken
         for entry in self.folder.names("names/*"):
-            name = unquote(entry.removeprefix("names/"))
-            sql_names.advance(self.spark, name, self.path, version, version.schema == base.schema)
+            sql_names.advance(self.spark, unquote(entry.removeprefix("names/")), self.path, version)
         return version
 
 

@@ -57,6 +57,21 @@ def test_a_name_follows_rows_schema_and_restores(spark, either_kind, schema, tab
     assert_rows(spark.table(name), ROWS)
 
 
+@pytest.mark.parametrize("catch_up", ["register", "commit"])
+def test_a_name_catches_up_after_a_writer_died_before_moving_it(spark, schema, table, frame, monkeypatch, catch_up):
+    name, prices = f"{schema}.items", frame("price double", (1.5,))
+    table.overwrite(frame("id int, name string", *ROWS))
+    registry.register_table(table, name)
+    with monkeypatch.context() as dying:
+        dying.setattr(sql_names, "advance", lambda *_: None)
+        table.overwrite(prices, replace_schema=True)
+    if catch_up == "register":
+        registry.register_table(table, name, exist_ok=True)
+    else:
+        table.overwrite(prices)
+    assert_rows(spark.table(name), [(1.5,)])
+
+
 def test_odd_paths_and_partition_values_survive(spark, either_kind, schema, tmp_path, frame):
     table = VersionedTable(spark, str(tmp_path / "it's [a] {b,c} 100%+"))
     rows = list(enumerate(["007", "a,b", "x}y", "{z", "a/b c", "50%+", "é*", "q'\\", None]))
@@ -133,6 +148,16 @@ def test_plain_spark_cannot_write_into_a_committed_version(spark, schema, sql, v
                WHEN NOT MATCHED BY SOURCE THEN UPDATE SET name = 'unseen'""",
             [(2, "b2"), (3, "unseen"), (6, None)],
         ),
+        (
+            """MERGE INTO $.items USING (SELECT 9 AS key) s ON false
+               WHEN MATCHED THEN DELETE WHEN NOT MATCHED THEN INSERT (id) VALUES (key)""",
+            [*ROWS, (9, None)],
+        ),
+        (
+            """MERGE INTO $.items t USING (SELECT 2 AS `the key`, map(1, 'x') AS labels) s ON t.ID > s.`The Key`
+               WHEN MATCHED THEN UPDATE SET name = labels[1]""",
+            [*ROWS[:2], (3, "x")],
+        ),
     ],
 )
 def test_a_statement_makes_one_version(spark, schema, sql, statement, expected):
@@ -153,6 +178,7 @@ def test_a_statement_makes_one_version(spark, schema, sql, statement, expected):
         "UPDATE $.items SET nowhere = 1",
         "UPDATE $.items SET id = 1, ID = 2",
         "MERGE INTO $.items USING (SELECT explode(array(1, 1)) AS key) s ON id = key WHEN MATCHED THEN DELETE",
+        "MERGE INTO $.items USING (SELECT explode(array(1, 2)) AS key) s ON id > key WHEN MATCHED THEN DELETE",
     ],
 )
 def test_a_failed_statement_is_an_error_and_changes_nothing(spark, schema, sql, statement):
@@ -161,6 +187,24 @@ def test_a_failed_statement_is_an_error_and_changes_nothing(spark, schema, sql,
     assert registry.registered_table(spark, f"{schema}.items").version().version_no == 0
 
 
+def test_a_merge_without_matched_clauses_allows_repeated_source_rows(sql):
+    sql("CREATE TABLE $.one_file AS SELECT /*+ COALESCE(1) */ * FROM $.items")
+    sql(
+        """MERGE INTO $.one_file USING (SELECT explode(array(1, 1, 2)) AS key) s ON id <= key
+           WHEN NOT MATCHED BY SOURCE THEN DELETE"""
+    )
+    assert_rows(sql("SELECT * FROM $.one_file"), ROWS[:2])
+
+
+def test_a_merge_never_pairs_up_the_rows_of_a_hot_key(sql, no_broadcast):
+    sql("CREATE TABLE $.hot AS SELECT 1 AS key, id FROM range(300000)")
+    sql(
+        """MERGE INTO $.hot USING (SELECT int(id > 0) AS key, id FROM range(300000)) s ON hot.key = s.key
+           WHEN NOT MATCHED THEN INSERT *"""
+    )
+    assert_rows(sql("SELECT key, count(*) FROM $.hot GROUP BY key"), [(0, 1), (1, 300_000)])
+
+
 def test_tables_can_be_declared_or_found_at_a_location(spark, schema, sql):
     sql("CREATE TABLE $.sales (year INT, amount DECIMAL(5, 2)) PARTITIONED BY (YEAR)")
     sql("CREATE TABLE IF NOT EXISTS $.sales AS SELECT 'ignored' AS other")
