@@ -29,7 +29,7 @@ from tarnworks.tables.versioned import VersionedTable, read_from
 
 jobs = Jobs()
 
-SPLITTABLE = option("--splittable", "no value holds a line break, so large files can be split", action="store_true")
+SPLITTABLE = option("--splittable", "no value holds a line break, so large files split cheaply", action="store_true")
 SCHEMA = required("--schema", "the SQL schema of the models")
 NAME = required("--name", "the table's name, as schema.table")
 LOCATION = required("--location", "the schema's folder")

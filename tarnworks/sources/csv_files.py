@@ -19,7 +19,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Values may hold line breaks, so one task reads a whole file and large extracts should come as many files.
+# Values may hold line breaks, so one task reads a whole file; ``large_csv`` handles those too large for that.
 # A file whose header disagrees with the others fails the job instead of filling the wrong columns.
 EXTRACT_OPTIONS = DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
 
