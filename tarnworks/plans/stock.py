@@ -36,11 +36,11 @@ def register_and_copy(spark: SparkSession, csv_path: str, name: str, location: s
     schema, table_name = name.split(".")
     table = VersionedTable(spark, f"{location}/{table_name}")
     registry.drop_name(spark, name)
-    table.overwrite(read_csv_inferred(spark, csv_path), replace_schema=True, inputs=read_from(spark, csv_path))
+    loaded = table.overwrite(read_csv_inferred(spark, csv_path), replace_schema=True, inputs=read_from(spark, csv_path))
     registry.create_schema(spark, schema, location)
     registry.register_table(table, name)
     registry.drop_name(spark, copy_name)
-    registry.create_table_as(copy_name, spark.table(quote_dotted(name)))
+    registry.create_table_as(copy_name, spark.table(quote_dotted(name)), inputs={table.path: str(loaded.version_no)})
 
 
 def catalogue_with_counts(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """SQL schemas, and names for tables and views in them. Dropping removes names, never data."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +83,9 @@ def drop_name(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {_droppable_kind(spark, name)} IF EXISTS {quote_dotted(name)}")
 
 
-def create_table_as(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> VersionedTable:
+def create_table_as(
+    name: str, rows: DataFrame, partition_by: Sequence[str] = (), inputs: Mapping[str, str] | None = None
+) -> VersionedTable:
     """Store a query's result as a new versioned table in its schema's folder. A taken name is refused."""
     spark = rows.sparkSession
     if name_exists(spark, name):
@@ -92,7 +94,7 @@ def create_table_as(name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     location = spark.catalog.getDatabase(quote_dotted(schema)).locationUri
     # A dropped table of the same name keeps its data, so the new one needs a folder of its own.
     table = VersionedTable(spark, f"{location}/{table_name}-{uuid.uuid4().hex[:12]}")
-    table.overwrite(rows, partition_by)
+    table.overwrite(rows, partition_by, inputs=inputs)
     register_table(table, name)
     return table
 

@@ -87,10 +87,17 @@ def _alias(relation: JavaObject) -> str:
     return relation.alias() if is_aliased else relation.multipartIdentifier().last()
 
 
+def _registered(spark: SparkSession, parts: JavaObject) -> VersionedTable | None:
+    """The versioned table that a name means, unless it means something else or a temporary view hides it."""
+    path = sql_names.registered_path(spark, _qualified(spark, parts))
+    if path is None or (parts.size() == 1 and spark.catalog.getTable(quote_name(parts.head())).isTemporary):
+        return None
+    return VersionedTable(spark, path)
+
+
 def _versioned(spark: SparkSession, relation: JavaObject) -> VersionedTable | None:
     named = relation.child() if relation.nodeName() == "SubqueryAlias" else relation
-    path = sql_names.registered_path(spark, _qualified(spark, named.multipartIdentifier()))
-    return VersionedTable(spark, path) if path else None
+    return _registered(spark, named.multipartIdentifier())
 
 
 def _stored_names(schema: StructType, names: Sequence[str]) -> list[str]:
@@ -161,6 +168,10 @@ def _merge(table: VersionedTable, parsed: JavaObject) -> Version:
     return merge(table, source, on, matched, not_matched, not_matched_by_source, aliases)
 
 
+def _refuse_to_alter(table: VersionedTable, _: JavaObject) -> Version:
+    raise TableError(f"This would alter the name but not the table at {table.path}; use CREATE OR REPLACE TABLE")
+
+
 def _on_versioned(change: Callable[[VersionedTable, JavaObject], Version], target: str = "table") -> Callable:
     """A handler that applies a change if the statement's target is a versioned table, and else declines."""
 
@@ -171,10 +182,18 @@ def _on_versioned(change: Callable[[VersionedTable, JavaObject], Version], targe
     return handle
 
 
+def _has_format(parsed: JavaObject) -> bool:
+    return parsed.tableSpec().provider().isDefined() or parsed.tableSpec().serde().isDefined()
+
+
+def _partition_by(parsed: JavaObject, schema: StructType) -> list[str]:
+    return _stored_names(schema, [part.describe() for part in _items(parsed.partitioning())])
+
+
 def _create(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     """Create a versioned table, or register the one at ``LOCATION``; decline tables with a ``USING`` format."""
     name, details = _qualified(spark, parsed.name().nameParts()), parsed.tableSpec()
-    if details.provider().isDefined() or details.serde().isDefined():
+    if _has_format(parsed):
         return None
     if parsed.ignoreIfExists() and registry.name_exists(spark, name):
         return _receipt(spark, None)
@@ -189,16 +208,38 @@ def _create(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
         rows = _frame(spark, parsed.query())
     else:
         rows = small_frame(spark, [], parsed.tableSchema().toDDL())
-    partition_by = _stored_names(rows.schema, [part.describe() for part in _items(parsed.partitioning())])
-    return _receipt(spark, registry.create_table_as(name, rows, partition_by).version())
+    return _receipt(spark, registry.create_table_as(name, rows, _partition_by(parsed, rows.schema)).version())
+
+
+def _replace(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
+    """Replace a versioned table's rows, columns and partitioning as one version, or create it if that is asked."""
+    if _has_format(parsed):
+        return None
+    name, rows = _qualified(spark, parsed.name().nameParts()), _frame(spark, parsed.query())
+    partition_by = _partition_by(parsed, rows.schema)
+    if parsed.orCreate() and not registry.name_exists(spark, name):
+        return _receipt(spark, registry.create_table_as(name, rows, partition_by).version())
+    return _receipt(spark, registry.registered_table(spark, name).overwrite(rows, partition_by, replace_schema=True))
+
+
+def _rename(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
+    """Register a versioned table under its new name, which must follow later commits as the old one did."""
+    table = _versioned(spark, parsed.child())
+    if table is None:
+        return None
+    old_name, new_parts = _qualified(spark, parsed.child().multipartIdentifier()), _items(parsed.newName())
+    same_schema = old_name.split(".")[:-1] if len(new_parts) == 1 else []
+    registry.register_table(table, ".".join([*same_schema, *new_parts]))
+    registry.drop_name(spark, old_name)
+    return _receipt(spark, None)
 
 
 def _drop_table(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     """Drop a registered name, even one that the catalogue holds as a view."""
-    name = _qualified(spark, parsed.child().nameParts())
-    if sql_names.registered_path(spark, name) is None:
+    parts = parsed.child().nameParts()
+    if _registered(spark, parts) is None:
         return None
-    registry.drop_name(spark, name)
+    registry.drop_name(spark, _qualified(spark, parts))
     return _receipt(spark, None)
 
 
@@ -217,8 +258,12 @@ _HANDLERS = {
     "UpdateTable": _on_versioned(_update),
     "InsertIntoStatement": _on_versioned(_insert),
     "MergeIntoTable": _on_versioned(_merge, "targetTable"),
+    "AddColumns": _on_versioned(_refuse_to_alter),
+    "SetTableLocation": _on_versioned(_refuse_to_alter),
     "CreateTable": _create,
     "CreateTableAsSelect": _create,
+    "ReplaceTableAsSelect": _replace,
+    "RenameTable": _rename,
     "DropTable": _drop_table,
     "DropNamespace": _drop_schema,
 }

@@ -190,3 +190,5 @@ def test_the_copy_is_rebuilt_with_the_inferred_types(spark, schema, quote_files,
     columns = stock.catalogue_with_counts(spark, schema).where("ordinal IN (2, 7)")
     facts = [("Open", 2, "bigint", 2, 1), ("Adj_Close", 7, "double", 2, 1)]
     assert_rows(columns, [(name, *fact) for name in ("quotes", "copy") for fact in facts])
+    original, copy = (registry.registered_table(spark, f"{schema}.{name}") for name in ("quotes", "copy"))
+    assert copy.version().inputs == {original.path: "1"}

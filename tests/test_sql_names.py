@@ -215,6 +215,46 @@ def test_tables_can_be_declared_or_found_at_a_location(spark, schema, sql):
     assert_rows(sql("SELECT year, amount FROM $.again"), [(2020, 1.5)])
 
 
+def test_names_may_have_a_catalogue_and_any_case(schema, sql):
+    sql("CREATE TABLE IF NOT EXISTS spark_catalog.$.items_COPY AS(SELECT * FROM spark_catalog.$.ITEMS)")
+    sql("DELETE FROM SPARK_CATALOG.$.Items_Copy WHERE id = 1")
+    assert_rows(sql("SELECT * FROM $.items_copy"), ROWS[1:])
+    sql("DROP TABLE IF EXISTS spark_catalog.$.items_COPY")
+    assert_rows(sql("SHOW TABLES IN $ LIKE 'items*'"), [(schema, "items", False)])
+
+
+def test_a_renamed_table_still_follows_its_changes(spark, either_kind, schema, sql):
+    sql("ALTER TABLE $.items RENAME TO goods")
+    sql("INSERT INTO $.goods VALUES (4, 'd')")
+    assert registry.list_tables(spark, schema) == ["goods"]
+    assert_rows(sql("SELECT * FROM $.goods"), [*ROWS, (4, "d")])
+
+
+def test_replacing_a_table_changes_its_columns_and_keeps_its_past(spark, schema, sql):
+    with pytest.raises(StatementError, match="CREATE OR REPLACE"):
+        sql("ALTER TABLE $.items ADD COLUMNS (even BOOLEAN)")
+    for name in ("items", "others"):
+        sql(f"CREATE OR REPLACE TABLE $.{name} PARTITIONED BY (even) AS SELECT id, id % 2 = 0 AS even FROM $.items")
+        assert_rows(sql(f"SELECT * FROM $.{name}"), [(1, False), (2, True), (3, False)])
+    assert_rows(registry.registered_table(spark, f"{schema}.items").read(0), ROWS)
+    with pytest.raises(StatementError):
+        sql("REPLACE TABLE $.nowhere AS SELECT 1 AS id")
+
+
+def test_a_change_to_a_temporary_view_never_reaches_the_table_it_hides(spark, sql):
+    sql("USE $")
+    sql("CREATE TEMPORARY VIEW items AS SELECT 1 AS id")
+    try:
+        with pytest.raises(StatementError):
+            sql("DELETE FROM items")
+        sql("DROP TABLE items")
+        sql("DELETE FROM items WHERE id = 1")
+    finally:
+        spark.catalog.dropTempView("items")
+        sql("USE default")
+    assert_rows(sql("SELECT * FROM $.items"), ROWS[1:])
+
+
 def test_the_row_limit_keeps_the_first_rows_of_the_order(sql):
     assert sql("SELECT id FROM $.items ORDER BY id DESC", limit=2).collect() == [(3,), (2,)]
     with pytest.raises(ValueError, match="row limit"):
