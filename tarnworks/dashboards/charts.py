@@ -51,26 +51,31 @@ def chart(
 def at_every_grain(rows: DataFrame, time: str, grains: Sequence[str], entity: str, amount: Column) -> DataFrame:
     """``row_count``, exact ``entity_count`` and summed ``amount`` per period of each grain, in one scan.
 
-    Rows are first reduced to one per entity and finest period. With an entity's periods in one task, all
-    grains are then counted without shuffling a copy of the data for each.
+    Rows are first reduced to one per entity and finest period, so the calendar bounds what one task sorts.
+    An entity is then counted only where it first appears in a longer period, which makes the counts add up.
     """
     finest = min([*grains, "day"], key=GRAINS.index)
-    start = F.col("start")
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start(start, grain).cast("timestamp_ntz").alias("period_start"))
-        for grain in grains
-    ]
+    start, previous = F.col("start"), F.col("previous")
+
+    def newcomers(grain: str) -> Column:
+        is_first = ~period_start(start, grain).eqNullSafe(period_start(previous, grain))
+        return F.count_if(F.col(entity).isNotNull() & is_first).alias(f"new_in_{grain}")
+
+    def period(grain: str) -> Column:
+        beginning = period_start(start, grain).cast("timestamp_ntz").alias("period_start")
+        return F.struct(F.lit(grain).alias("grain"), beginning, F.col(f"new_in_{grain}").alias("newcomers"))
+
     row_count, total = F.sum("row_count").alias("row_count"), F.sum("amount").alias("amount")
     return (
         rows.where(F.col(time).isNotNull())
         .groupBy(entity, period_start(F.col(time), finest).alias("start"))
         .agg(F.count("*").alias("row_count"), F.sum(amount).alias("amount"))
-        .repartition(entity)
-        .select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start", entity)
-        .agg(row_count, total)
+        .withColumn("previous", F.lag(start).over(Window.partitionBy(entity).orderBy(start)))
+        .groupBy(start)
+        .agg(row_count, total, *map(newcomers, grains))
+        .select("row_count", "amount", F.inline(F.array(*map(period, grains))))
         .groupBy("grain", "period_start")
-        .agg(row_count, F.count(entity).alias("entity_count"), total)
+        .agg(row_count, F.sum("newcomers").alias("entity_count"), total)
     )
 
 

@@ -50,7 +50,7 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_loading(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a dataset whose every row is about to be converted and written.
+    """Scan a dataset whose every row is about to be parsed or written, which costs far more than the scan.
 
     A dataset too small to give even half the cores a split is dealt out to them in runs of rows.
     Anything larger is scanned as it lies, without a shuffle.

@@ -15,17 +15,17 @@ SALES_COLUMNS = ("store_name", "sales_rep", "sale_date", "units_sold", "net_amou
 
 def documents_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item documents as flat, typed columns; broken ones are kept and marked."""
-    return item_table(read_dataset(spark, data_dir, "item_documents"))
+    return item_table(read_for_loading(spark, data_dir, "item_documents"))
 
 
 def documents_unnest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers nested in the item documents, as rows."""
-    return item_offers(read_dataset(spark, data_dir, "item_documents"))
+    return item_offers(read_for_loading(spark, data_dir, "item_documents"))
 
 
 def document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the item documents really have, as a basis for declaring a schema."""
-    return discover_fields(read_dataset(spark, data_dir, "item_documents"), "doc_text")
+    return discover_fields(read_for_loading(spark, data_dir, "item_documents"), "doc_text")
 
 
 def upload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
