@@ -88,22 +88,31 @@ def read_lineage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _oldest_kept(commits: DataFrame, keep_versions: int) -> DataFrame:
+    """Each table's first version that is among its last ones, or that another table was last built from."""
+    tables = commits.groupBy("table_path").agg(
+        (F.max("version_no") - keep_versions + 1).alias("version_no"), F.max_by("inputs", "version_no").alias("inputs")
+    )
+    last_read = tables.select(F.explode("inputs")).select("key", F.col("value").try_cast("bigint"))
+    return tables.drop("inputs").union(last_read).groupBy("table_path").agg(F.min("version_no").alias("oldest_kept"))
+
+
 def unused_files(
     spark: SparkSession, root: str, keep_versions: int = 2, older_than: timedelta = GRACE_PERIOD
 ) -> DataFrame:
     """The data files under a root that none of their table's last ``keep_versions`` versions needs.
 
-    This takes in what stopped jobs wrote and never committed, which no history shows. No data file is opened,
-    and none is deleted: that is left to whoever owns the storage.
+    This takes in what stopped jobs wrote and never committed, which no history shows. It spares the versions
+    that another table under the root has yet to catch up with. No data file is opened, and none is deleted:
+    that is left to whoever owns the storage.
     """
     if keep_versions < 1:
         raise ValueError("At least the current version must be kept")
     commits = materialize(read_commits(spark, root), "commits")
-    oldest = commits.groupBy("table_path").agg((F.max("version_no") - keep_versions + 1).alias("oldest_kept"))
     # base_paths hold the version before, so they are needed only if that one is kept too.
     regrouped = F.when(F.col("version_no") > F.col("oldest_kept"), F.col("base_paths"))
     needed = (
-        lookup_join(commits, oldest, ["table_path"], "inner")
+        lookup_join(commits, _oldest_kept(commits, keep_versions), ["table_path"], "inner")
         .where("version_no >= oldest_kept")
         .select("table_path", F.explode(F.concat("paths", F.coalesce(regrouped, F.array()))).alias("path"))
     )

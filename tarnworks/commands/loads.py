@@ -30,6 +30,7 @@ from tarnworks.tables.versioned import VersionedTable, read_from
 jobs = Jobs()
 
 SPLITTABLE = option("--splittable", "no value holds a line break, so large files split cheaply", action="store_true")
+BY_MONTH = option("--by-month", "partition silver by month from now on, as suits a large table", action="store_true")
 SCHEMA = required("--schema", "the SQL schema of the models")
 NAME = required("--name", "the table's name, as schema.table")
 LOCATION = required("--location", "the schema's folder")
@@ -51,10 +52,11 @@ def bronze(spark: SparkSession, args: Namespace) -> None:
     medallion.load_bronze(_extract(spark, args), VersionedTable(spark, args.output_path))
 
 
-@jobs.add("silver", INPUT, OUTPUT)
+@jobs.add("silver", INPUT, OUTPUT, BY_MONTH)
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Clean and type the bronze table into the silver table."""
-    medallion.load_silver(VersionedTable(spark, args.input_path), VersionedTable(spark, args.output_path))
+    source, target = VersionedTable(spark, args.input_path), VersionedTable(spark, args.output_path)
+    medallion.load_silver(source, target, by_month=args.by_month)
 
 
 @jobs.add("gold", INPUT, OUTPUT, option("--incremental", "recompute changed buyers only", action="store_true"))
@@ -64,11 +66,11 @@ def gold(spark: SparkSession, args: Namespace) -> None:
     load(VersionedTable(spark, args.input_path), VersionedTable(spark, args.output_path))
 
 
-@jobs.add("medallion", INPUT, LAKE, SPLITTABLE)
+@jobs.add("medallion", INPUT, LAKE, SPLITTABLE, BY_MONTH)
 def all_layers(spark: SparkSession, args: Namespace) -> None:
     """Bring bronze, silver and gold up to date with CSV files; run it again to resume after a failure."""
     layers = medallion.Medallion.under(spark, args.lake_root)
-    layers.run(_extract(spark, args))
+    layers.run(_extract(spark, args), args.by_month)
     show(layers.report())
 
 

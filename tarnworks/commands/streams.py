@@ -22,11 +22,12 @@ LANDING = (
     INPUT,
     required("--checkpoint-path", "where the job notes which files it has read"),
     option("--files-per-batch", "commit a backlog in parts of this many files", type=int),
+    option("--by-position", "take columns in their usual order, however the header spells them", action="store_true"),
 )
 
 
 def _landed(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame:
-    return landing_stream(spark, args.input_path, SCHEMAS[dataset], files_per_batch=args.files_per_batch)
+    return landing_stream(spark, args.input_path, SCHEMAS[dataset], "csv", args.files_per_batch, args.by_position)
 
 
 @jobs.add("on-arrival", *LANDING, LAKE)

@@ -8,9 +8,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnworks.plans.medallion import refresh_gold
+from tarnworks.plans.medallion import refresh_gold, rows_for_silver
 from tarnworks.quality.suites import Check, validate
-from tarnworks.records.transactions import KEY, clean_silver
+from tarnworks.records.transactions import KEY
 from tarnworks.session import small_frame
 from tarnworks.tables.backlog import upsert_in_turn
 from tarnworks.tables.versioned import VersionedTable
@@ -43,7 +43,8 @@ def merge_deliveries(silver: VersionedTable, deliveries: DataFrame, gold: Versio
     """
     if gold:
         refresh_gold(silver, gold)
-    for _ in upsert_in_turn(silver, clean_silver(_not_yet_in(silver, deliveries)), [KEY], "delivery_no", SOURCE):
+    waiting = rows_for_silver(_not_yet_in(silver, deliveries), silver)
+    for _ in upsert_in_turn(silver, waiting, [KEY], "delivery_no", SOURCE):
         if gold:
             refresh_gold(silver, gold)
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.names import snake_case
 from tarnworks.functions.parsing import typed_columns
+from tarnworks.functions.periods import period_start
 
 KEY = "transaction_id"
 QUANTITY = "number_of_items_purchased"
 COST = "cost_per_item"
+MONTH = "transaction_month"
 
 # The id that the tills write for an anonymous buyer, and what silver calls such buyers.
 ANONYMOUS_ID = "-1"
@@ -34,6 +36,11 @@ def clean_silver(bronze: DataFrame) -> DataFrame:
     return with_standard_names(bronze).withColumns({"user_id": user, **typed_columns(SILVER_TYPES)})
 
 
+def with_month(silver: DataFrame) -> DataFrame:
+    """Add the first day of each line's month, by which a large silver table is partitioned."""
+    return silver.withColumn(MONTH, period_start(F.col("transaction_time"), "month"))
+
+
 def with_float_cost(silver: DataFrame) -> DataFrame:
     """Narrow the cost to the 32-bit float that the SQL models store."""
     return silver.withColumn(COST, F.col(COST).cast("float"))

@@ -17,13 +17,21 @@ ApplyBatch = Callable[[DataFrame, Mapping[str, str]], object]
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "csv", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    file_format: str = "csv",
+    files_per_batch: int | None = None,
+    by_position: bool = False,
 ) -> DataFrame:
     """The files that land under a folder, as a stream with a declared schema.
 
-    ``files_per_batch`` cuts a large backlog into several commits; all of it is still processed.
+    ``files_per_batch`` cuts a large backlog into several commits; all of it is still processed. A CSV file
+    whose header is not the schema's stops the job, unless columns are to be taken ``by_position``.
     """
-    options = {"recursiveFileLookup": "true"} | (EXTRACT_OPTIONS if file_format == "csv" else {})
+    options = {"recursiveFileLookup": "true"}
+    if file_format == "csv":
+        options |= EXTRACT_OPTIONS | {"enforceSchema": str(by_position).lower()}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     # By default Spark passes over a late file whose modification time is a week older than the newest one.

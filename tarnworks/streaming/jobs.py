@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.periods import period_start
-from tarnworks.plans.medallion import refresh_gold
+from tarnworks.plans.medallion import refresh_gold, rows_for_silver
 from tarnworks.records.quotes import typed_quotes
 from tarnworks.records.transactions import KEY, clean_silver, line_total
 from tarnworks.streaming.arrivals import drain
@@ -20,7 +20,7 @@ from tarnworks.tables.versioned import VersionedTable
 
 def append_to_silver(lines: DataFrame, silver: VersionedTable, checkpoint: str) -> None:
     """Clean a stream of raw purchase lines and append them to silver."""
-    drain(clean_silver(lines), checkpoint, silver, silver.append)
+    drain(rows_for_silver(lines, silver), checkpoint, silver, silver.append)
 
 
 def refresh_silver_and_gold(lines: DataFrame, silver: VersionedTable, gold: VersionedTable, checkpoint: str) -> None:

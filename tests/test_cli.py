@@ -14,7 +14,7 @@ from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.quality.suites import Check
 from tarnworks.sources.csv_files import read_csv_raw
 from tarnworks.tables.versioned import VersionedTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.extracts import GOLD, HEADER, LINES, line, write_csv
 
 
@@ -82,6 +82,21 @@ def test_merging_the_same_files_again_adds_no_line_without_an_id(run, stored, tm
     assert_rows(stored("changes").select("change_type", "user_id", "copies"), changes)
 
 
+def test_a_monthly_silver_stays_monthly_through_every_kind_of_load(run, stored, tmp_path):
+    run("medallion --input-path ~/in --lake-root ~/lake")
+    run("medallion --input-path ~/in --lake-root ~/lake --by-month")
+    run("silver --input-path ~/lake/bronze --output-path ~/lake/silver")
+    write_csv(tmp_path / "later" / "lines.csv", [line("20", "T3")])
+    run("merge --input-path ~/later --lake-root ~/lake")
+    camel_case = [name.title().replace("_", "") for name in HEADER]
+    write_csv(tmp_path / "landing" / "lines.csv", [line("20", "T9")], camel_case)
+    run("on-arrival --input-path ~/landing --lake-root ~/lake --checkpoint-path ~/checkpoint --by-position")
+    months = [(date(2019, 2, 1), 4), (date(2019, 3, 1), 2), (None, 1)]
+    assert_rows(stored("lake/silver").groupBy("transaction_month").count(), months)
+    assert "PartitionFilters: [isnotnull" in plan_of(stored("lake/silver").where("transaction_month = '2019-03-01'"))
+    assert_rows(stored("lake/gold"), [GOLD[0], ("20", 2.0, 1.0, 2, 1), *GOLD[2:]])
+
+
 def test_checks_are_saved_and_run_without_any_python(run, schema, stored, tmp_path):
     run("bronze --input-path ~/in --output-path ~/lake/lines")
     (tmp_path / "suite.json").write_text('[{"check_type": "not_null", "column_name": "country"}]')

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarnworks.dashboards import charts, drill, estimates, expected_sql, queries
+from tarnworks.dashboards import charts, distributions, drill, estimates, expected_sql, queries
 from tarnworks.dashboards.segments import segment_customers
 from tarnworks.plans.expected_sql import CUSTOMER_TOTALS, LINE_TOTAL, SILVER
 from tests.comparing import assert_rows, plan_of, sql_rows
@@ -43,6 +43,32 @@ def test_all_time_grains_come_from_one_scan(spark, sample_dir):
     assert plan_of(queries.chart_time_grains(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_an_entity_counts_once_in_a_week_that_spans_two_years(frame):
+    days = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 1)]
+    rows = frame("name string, day date", *(("a", day) for day in days), (None, days[0]))
+    periods = charts.at_every_grain(rows, "day", ["week", "year"], "name", F.lit(1))
+    assert_rows(periods.select("grain", "row_count", "entity_count"), [("week", 4, 1), ("year", 2, 1), ("year", 2, 1)])
+
+
+def test_missing_days_are_filled_before_between_and_after(frame):
+    series = frame("name string, day date, amount int", (None, date(2024, 2, 28), 5), (None, date(2024, 3, 1), 2))
+    filled = charts.with_every_day(series, "day", ["name"], "amount", date(2024, 2, 27), date(2024, 3, 2))
+    totals = charts.running_total(filled, "day", ["name"], "amount").orderBy("day").collect()
+    assert [(row.amount, row.running_total) for row in totals] == [(0, 0), (5, 5), (0, 5), (2, 7), (0, 7)]
+
+
+def test_histogram_bins_hold_their_start_but_not_their_end(frame):
+    rows = frame("amount double", *zip([-0.1, -0.0, 0.0, 2.4, 2.5, None]))
+    assert_rows(distributions.histogram(rows, [], F.col("amount"), 2.5), [(-2.5, 1), (0.0, 3), (2.5, 1)])
+
+
+def test_a_box_plot_counts_every_copy_of_an_outlier(frame):
+    amounts = [-90, 1, 2, 3, 4, 5, 6, 7, 8, 9, 50, 50, None]
+    rows = frame("name string, amount int", *((None, amount) for amount in amounts), ("one", 3), ("none", None))
+    expected = [(None, 12, 2, 5, 8, 1, 9, 3), ("one", 1, 3, 3, 3, 3, 3, 0)]
+    assert_rows(distributions.box_plot(rows, ["name"], F.col("amount")), expected)
+
+
 def test_active_users_are_close_to_the_exact_counts(spark, data_dir):
     estimated = sorted(queries.approx_active_users(spark, data_dir).collect())
     exact = sorted(sql_rows(expected_sql.EXACT_ACTIVE_USERS, data_dir))

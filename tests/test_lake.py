@@ -56,3 +56,14 @@ def test_kept_versions_outlive_the_removal_of_unused_files(spark, frame, tmp_pat
     if keep_versions > 1:
         assert table.read(1).count() == 3
         assert_rows(version_diff(table, 1), [("removed", 1, "x/y %20", 1), ("added", 1, "moved", 1)])
+
+
+def test_files_are_spared_until_the_tables_built_from_them_catch_up(spark, frame, tmp_path):
+    source, derived = (VersionedTable(spark, str(tmp_path / name)) for name in ("source", "derived"))
+    source.overwrite(frame("amount int", (1,)))
+    derived.append(source.read(), inputs={source.path: "0", "stream:elsewhere": "7", "/files": ""})
+    source.overwrite(frame("amount int", (2,)))
+    assert_rows(lake.unused_files(spark, str(tmp_path), 1, timedelta(0)), [])
+    derived.append(source.read(), inputs={source.path: "1"})
+    unused = lake.unused_files(spark, str(tmp_path), 1, timedelta(0))
+    assert_rows(unused.select("file_path"), zip(source.file_names(source.version(0))))

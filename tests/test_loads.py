@@ -7,7 +7,7 @@ import pytest
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
 from tarnworks.plans import models, stock, transaction_models
 from tarnworks.plans.deliveries import load_passing_deliveries, merge_deliveries, preview_new_keys
-from tarnworks.plans.medallion import Medallion, load_bronze, refresh_gold
+from tarnworks.plans.medallion import Medallion, load_bronze, load_silver, refresh_gold
 from tarnworks.records.transactions import KEY, clean_silver, customers_gold
 from tarnworks.sources.extract import Extract
 from tarnworks.tables import changes, registry
@@ -150,8 +150,10 @@ def test_a_gated_load_that_stopped_before_its_outcome_does_not_load_twice(spark,
         assert_rows(load_passing_deliveries(table, deliveries, results), [(1, 1, 0, True, 1), (2, 1, 0, True, 2)])
 
 
-def test_merging_resumes_after_the_last_committed_delivery(lake, raw, frame):
-    lake.silver.overwrite(clean_silver(raw(line("first", "T1"))))
+@pytest.mark.parametrize("by_month", [False, True])
+def test_merging_resumes_after_the_last_committed_delivery(lake, raw, frame, by_month):
+    lake.bronze.overwrite(raw(line("first", "T1")))
+    load_silver(lake.bronze, lake.silver, by_month=by_month)
     sent = [(1, *line("no id", None)), (1, *line("second", "T1")), (2, *line("third", "T1"))]
     deliveries = frame(f"delivery_no int, {RAW_TRANSACTION_SCHEMA}", *sent)
     merge_deliveries(lake.silver, deliveries.where("delivery_no = 1"))

@@ -1,6 +1,7 @@
 """Checks, suites, checkpoints, totals and learned bounds."""
 
 import logging
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tarnworks.plans.audits import check_quote_months, load_and_check_totals
 from tarnworks.quality import checks, expected_sql, queries
 from tarnworks.quality.bounds import learn_bounds
 from tarnworks.quality.checkpoints import CheckStore
+from tarnworks.quality.monitoring import gaps, null_drift
 from tarnworks.quality.reconcile import compare_totals
 from tarnworks.quality.suites import Check, failing_rows, validate
 from tarnworks.sources.extract import Extract
@@ -118,3 +120,17 @@ def test_the_column_profile_is_close_to_the_exact_one(spark, data_dir):
     estimated = sorted(queries.approx_column_profile(spark, data_dir).collect())
     exact = sorted(sql_rows(expected_sql.EXACT_COLUMN_PROFILE, data_dir))
     assert estimated == [(*counts, pytest.approx(distinct, rel=0.05, abs=2)) for *counts, distinct in exact]
+
+
+def test_only_a_significant_change_in_nulls_is_drift(frame):
+    baseline = frame("price int", *zip([None] * 10 + [1] * 90))
+    sent = {"broken": [None] * 50 + [1] * 50, "too small to tell": [None, 1], "usual": [None] * 12 + [1] * 88}
+    batches = frame("batch string, price int", *((batch, price) for batch in sent for price in sent[batch]))
+    verdicts = null_drift(baseline, batches, "batch").select("batch", "null_share", "drifted")
+    assert_rows(verdicts, [("broken", 0.5, True), ("too small to tell", 0.5, False), ("usual", 0.12, False)])
+
+
+def test_gaps_lie_between_days_of_one_series(frame):
+    days = [("a", date(2020, 1, day)) for day in (1, 1, 4, 8)] + [("a", None), ("b", date(2020, 1, 6))]
+    found = gaps(frame("name string, day date", *days), ["name"], F.col("day"), longer_than=2)
+    assert_rows(found, [("a", date(2020, 1, 4), date(2020, 1, 8), 3)])
