@@ -118,6 +118,8 @@ def unused_files(
     )
     listing = spark.read.load(_data_folders(commits), "binaryFile", recursiveFileLookup=True)
     settled = listing.where(F.col("modificationTime") <= datetime.now(UTC) - older_than)
-    stored = settled.select(*_table_and_file(F.col("path")), F.col("length").alias("size_bytes"))
+    found = settled.select(*_table_and_file(F.col("path")), F.col("length").alias("size_bytes"))
+    # A file that cannot be traced to a known table is never called unused.
+    stored = semi_join(found, commits, ["table_path"])
     by_folder = stored.withColumn("path", F.explode(path_prefixes(F.col("file_path"))))
     return stored.join(semi_join(by_folder, needed, ["table_path", "path"]), ["table_path", "file_path"], "left_anti")

@@ -18,9 +18,11 @@ WHISKER_REACH = 1.5
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bin_width: float) -> DataFrame:
     """Each group's ``value_count`` from ``bin_start`` up to the next multiple of the width. Empty bins give no row."""
-    bin_start = (F.floor(value / bin_width) * float(bin_width)).alias("bin_start")
-    binned = computed_once(rows.select(*keys, bin_start), "bin_start").dropna(subset=["bin_start"])
-    return binned.groupBy(*keys, "bin_start").agg(F.count("*").alias("value_count"))
+    scaled = computed_once(rows.select(*keys, (value / bin_width).alias("widths")), "widths").dropna(subset=["widths"])
+    # Spark's floor returns a 64-bit integer, which would put all huge values into one bin.
+    nearest = F.rint("widths")
+    bin_start = F.when(nearest > F.col("widths"), nearest - 1).otherwise(nearest) * bin_width
+    return scaled.groupBy(*keys, bin_start.alias("bin_start")).agg(F.count("*").alias("value_count"))
 
 
 def box_plot(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:

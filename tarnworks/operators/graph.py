@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.operators.frames import union_all
-from tarnworks.operators.joins import find_hot_keys, lookup_join, salted_join
+from tarnworks.operators.joins import HotKeys, find_hot_keys, lookup_join, salted_join
 from tarnworks.operators.sizing import fits_broadcast
 from tarnworks.storage import materialize
 
@@ -103,8 +103,10 @@ def all_distances(edges: DataFrame) -> DataFrame:
     span = 1
     while not (longest := known.where(F.col("distance") == span)).isEmpty():
         first_legs = longest.select(F.col("source").alias("origin"), F.col("target").alias("source"))
+        # Very many legs may end at one node, so they are no lookup that a task could hold.
+        hot = HotKeys() if fits_broadcast(first_legs) else find_hot_keys(known, ["source"])
         longer = (
-            lookup_join(known, first_legs, ["source"], "inner")
+            salted_join(known, first_legs, ["source"], "inner", hot)
             .where(F.col("origin") != F.col("target"))
             .select(F.col("origin").alias("source"), "target", (F.col("distance") + span).alias("distance"))
         )

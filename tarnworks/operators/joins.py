@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.sizing import estimated_bytes, fits_broadcast
+from tarnworks.operators.sizing import estimated_bytes, fits_broadcast, fits_hash_join, shuffle_partitions
 
 _SALT = "_salt"
 
@@ -36,7 +36,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     This scans the key columns and counts a fixed number of buckets, however many keys there are.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     buckets = partitions * BUCKETS_PER_PARTITION
     counts = Counter(dict(rows.groupBy(_bucket(map(column, keys), buckets)).count().collect()))
     fair_share = counts.total() / partitions
@@ -75,11 +75,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed rows to a lookup that has few rows per key.
 
-    The lookup is broadcast if its size allows. Otherwise both sides are shuffled, with hot keys salted.
-    With ``null_safe``, a null key matches a null key.
+    The lookup is broadcast if its size allows. Otherwise both sides are shuffled, with hot keys salted,
+    and sorted only if a task could not hold its share of the lookup. With ``null_safe``, a null key matches a null key.
     """
     if fits_broadcast(lookup):
         return _equi_join(rows, F.broadcast(lookup), keys, how, null_safe)
+    if fits_hash_join(lookup):
+        lookup = lookup.hint("shuffle_hash")
     return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys), null_safe)
 
 

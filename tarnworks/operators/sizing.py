@@ -8,7 +8,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether one shuffle partition's share of the rows is within that threshold, so that a task can hold it."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows) * shuffle_partitions(rows)

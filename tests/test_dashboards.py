@@ -58,8 +58,9 @@ def test_missing_days_are_filled_before_between_and_after(frame):
 
 
 def test_histogram_bins_hold_their_start_but_not_their_end(frame):
-    rows = frame("amount double", *zip([-0.1, -0.0, 0.0, 2.4, 2.5, None]))
-    assert_rows(distributions.histogram(rows, [], F.col("amount"), 2.5), [(-2.5, 1), (0.0, 3), (2.5, 1)])
+    rows = frame("amount double", *zip([-0.1, -0.0, 0.0, 2.4, 2.5, 2.5 * 2**80, None]))
+    expected = [(-2.5, 1), (0.0, 3), (2.5, 1), (2.5 * 2**80, 1)]
+    assert_rows(distributions.histogram(rows, [], F.col("amount"), 2.5), expected)
 
 
 def test_a_box_plot_counts_every_copy_of_an_outlier(frame):

@@ -42,6 +42,14 @@ def test_a_small_lookup_is_broadcast(spark, frame):
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed(spark, 90), frame("key bigint", (0,)), ["key"]))
 
 
+@pytest.mark.parametrize(("lookup_rows", "strategy"), [(500, "ShuffledHashJoin"), (5000, "SortMergeJoin")])
+def test_a_shuffled_lookup_is_held_in_memory_only_if_its_shares_fit(spark, configure, lookup_rows, strategy):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    joined = lookup_join(skewed(spark, 90), spark.range(lookup_rows).toDF("key"), ["key"])
+    assert strategy in plan_of(joined)
+    assert_rows(joined, skewed(spark, 90).collect())
+
+
 def test_even_or_missing_keys_are_not_hot(spark):
     assert not find_hot_keys(spark.range(1000), ["id"]).splits
     assert not find_hot_keys(spark.range(0), ["id"]).splits

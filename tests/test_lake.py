@@ -67,3 +67,10 @@ def test_files_are_spared_until_the_tables_built_from_them_catch_up(spark, frame
     derived.append(source.read(), inputs={source.path: "1"})
     unused = lake.unused_files(spark, str(tmp_path), 1, timedelta(0))
     assert_rows(unused.select("file_path"), zip(source.file_names(source.version(0))))
+
+
+def test_files_of_no_known_table_are_never_unused(spark, table, frame, tmp_path):
+    assert_rows(lake.unused_files(spark, str(tmp_path), 1, timedelta(0)), [])
+    table.overwrite(frame("amount int", (1,)))
+    table.read().write.parquet(f"{table.path}/data/foreign/data/files")
+    assert_rows(lake.unused_files(spark, str(tmp_path), 1, timedelta(0)), [])
