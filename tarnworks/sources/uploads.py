@@ -1,6 +1,7 @@
 """Delimited files that people upload: one record per line, under a header that nobody declared."""
 
 import csv
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tarnworks.sources.csv_files import DIALECT, with_markers_as_null
 from tarnworks.tables.version import Version
 from tarnworks.tables.versioned import VersionedTable, read_from
 
+log = logging.getLogger(__name__)
+
 # Separators by file extension. Files with any other extension are comma-separated.
 SEPARATORS = {".tsv": "\t", ".txt": "|"}
 DEFAULT_SEPARATOR = ","
@@ -36,19 +39,36 @@ def _text_schema(header: str, separator: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def _usual_header(lines: DataFrame, path: str) -> StructType:
+    """The columns that most of the files name in their first line with text."""
+    file_name = F.col("_metadata.file_name")
+    separator = _separator(F.col("file_name"))
+    headers = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & _has_text("value"))
+        .select(file_name.alias("file_name"), "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_name")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy(F.translate("header", "".join(_ALL_SEPARATORS) + '"', "").alias("words"))
+        .agg(F.count("*").alias("files"), F.min(F.struct("header", separator)).alias("example"))
+        .orderBy(F.desc("files"), "words")
+        .take(2)
+    )
+    if not headers:
+        raise FileNotFoundError(f"No file with a header under {path}")
+    if len(headers) > 1:
+        log.warning("The files under %s differ in their headers; all are read by position", path)
+    return _text_schema(*headers[0].example)
+
+
 def read_uploads(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
     """Read the files under a path, each with its own separator, as ``file_name`` and text columns.
 
-    The files share one header, which names the columns. Fields are taken by position: missing and empty
+    The most common header names the columns. Fields are taken by position: missing and empty
     ones are null, extra ones are dropped, and blank lines are skipped. Large files are split over tasks.
     """
     listing = {"recursiveFileLookup": "true", "pathGlobFilter": name_pattern}
     separator = _separator(F.col("_metadata.file_name"))
-    first_lines = spark.read.options(**listing).text(path).where(F.col("_metadata.file_block_start") == 0)
-    header = first_lines.where(_has_text("value")).select("value", separator).first()
-    if header is None:
-        raise FileNotFoundError(f"No file with a header under {path}")
-    schema = _text_schema(*header)
+    schema = _usual_header(spark.read.options(**listing).text(path), path)
     file_name = plain_path("_metadata.file_name").alias("file_name")
     return union_all(
         spark.read.options(**listing, **DIALECT)

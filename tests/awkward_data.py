@@ -72,6 +72,7 @@ def _upload_lines(rng: random.Random) -> list[tuple]:
     header = ["store name", "sales rep", "sale date", "units sold", "net amount", "remark"]
     pools = [UPLOAD_FIELDS, UPLOAD_FIELDS, ["", "NA"], UPLOAD_FIELDS[:3], UPLOAD_FIELDS[:5], UPLOAD_FIELDS, ["x"]]
     files = {"a.csv": ",", "_b c+d%.csv": ",", "x/y:z.tsv": "\t", "é*.txt": "|", "upper.TSV": ",", "bare.csv": ","}
+    files["é" * 120 + ".csv"] = ","
     rows = []
     for name, mark in files.items():
         widths = [] if name == "bare.csv" else rng.choices([1, 3, 6, 6, 6, 7], k=40)

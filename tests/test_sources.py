@@ -170,3 +170,13 @@ def test_lake_lines_join_a_database_table(spark, frame, in_database):
     in_place = DatabaseTable(in_database(accounts), "source", '"n"').read(spark)
     spend = spend_by_account(clean_silver(frame(RAW_TRANSACTION_SCHEMA, *LINES)), in_place)
     assert_rows(spend, [(True, None, "UK", 3, 1, 5.5), (False, None, None, 3, 2, 12.0)])
+
+
+def test_an_odd_header_is_reported_and_does_not_name_the_columns(spark, tmp_path, caplog):
+    write_csv(tmp_path / "a.csv", [("the largest file", "1")], ["shop", "sold"])
+    write_csv(tmp_path / "b.csv", [("b", "2")], ["store name", "units"])
+    (tmp_path / "c.tsv").write_text('\n"store name"\tunits\nc\t3\n')
+    rows = uploads.read_uploads(spark, str(tmp_path))
+    assert rows.columns == ["file_name", "store_name", "units"]
+    assert rows.count() == 3
+    assert "differ in their headers" in caplog.text
