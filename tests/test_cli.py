@@ -121,16 +121,23 @@ def test_a_lake_tells_its_history_and_what_is_out_of_date(run, schema, stored):
     run(f"sql --register {schema}.silver=~/lake/silver", f"DELETE FROM {schema}.silver WHERE country = 'UK'")
     for job in ("lake-history", "schema-changes", "build-order", "refresh-plan"):
         run(f"{job} --lake-root ~/lake --output-path ~/{job}")
-    run("unused-files --lake-root ~/lake --keep-versions 1 --older-than-days 0 --output-path ~/unused")
     run("files --table-path ~/lake/silver --version 0 --output-path ~/files")
     run("describe --table-path ~/lake/silver --output-path ~/columns")
     assert_rows(stored("lake-history").select("version_no", "live_records"), [(0, 6), (0, 6), (1, 3), (0, 4)])
     assert_rows(stored("schema-changes"), [])
     assert_rows(stored("build-order").select("stage"), zip(range(4)))
     assert [row.dataset_path.rsplit("/", 1)[1] for row in stored("refresh-plan").collect()] == ["gold"]
-    assert_rows(stored("unused").select("size_bytes"), stored("files").select("size_bytes").collect())
     assert_rows(stored("columns").where("column_name = 'country'").select("value_count", "max_text"), [(3, "FR")])
 
+    list_unused = "unused-files --lake-root ~/lake --keep-versions 1 --older-than-days 0 --output-path ~/unused"
+    run(list_unused)
+    assert_rows(stored("unused"), [])
+    run("gold --incremental --input-path ~/lake/silver --output-path ~/lake/gold")
+    run("files --table-path ~/lake/gold --version 0 --output-path ~/gold-files")
+    run(list_unused)
+    outdated = stored("files").unionByName(stored("gold-files"))
+    assert_rows(stored("unused").select("size_bytes"), outdated.select("size_bytes").collect())
+
 
 def test_reports_come_from_stored_tables(run, stored):
     run("medallion --input-path ~/in --lake-root ~/lake")
