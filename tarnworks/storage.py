@@ -56,16 +56,20 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Like ``publish_bytes``, for text in UTF-8."""
+        self.publish_bytes(name, text.encode())
+
     def create_temporary(self, label: str) -> str:
         """Make a uniquely named folder inside this one, which goes away when the application ends."""
         name = f"{label}-{uuid.uuid4().hex}"
