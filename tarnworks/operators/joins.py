@@ -18,6 +18,9 @@ _SALT = "_salt"
 BUCKETS_PER_PARTITION = 32
 PIECES_PER_SHARE = 4
 
+# A bitmap of keys has at most this many rows of 64 bits.
+BITMAP_WORDS = 1 << 21
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -56,8 +59,9 @@ def salted_join(
 ) -> DataFrame:
     """Join with each hot key of ``rows`` split over several tasks, and its lookup rows copied to each.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The salt is the input partition's
-    number: it separates even identical rows, and a retried task gives every row the same salt again.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; with ``right``, a lookup row can come back
+    unmatched beside its matches, and more than once. The salt is the input partition's number: it separates
+    even identical rows, and a retried task gives every row the same salt again.
     """
     if not hot.splits:
         return _equi_join(rows, lookup, keys, how, null_safe)
@@ -70,19 +74,32 @@ def salted_join(
     return _equi_join(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
+class Lookup:
+    """A table with few rows per key, ready to be joined to possibly skewed ``rows``, or to any parts of them.
+
+    The table is broadcast if its size allows. Otherwise the rows' hot keys are found, once, and both sides are
+    shuffled with these salted; they are sorted only if a task could not hold its share of the table.
+    With ``null_safe``, a null key matches a null key.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows: DataFrame, null_safe: bool = False):
+        self._keys, self._null_safe = keys, null_safe
+        if fits_broadcast(table):
+            self._table, self._hot = F.broadcast(table), HotKeys()
+        else:
+            self._table = table.hint("shuffle_hash") if fits_hash_join(table) else table
+            self._hot = find_hot_keys(rows, keys)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join rows to the table."""
+        return salted_join(rows, self._table, self._keys, how, self._hot, self._null_safe)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Join possibly skewed rows to a lookup that has few rows per key.
-
-    The lookup is broadcast if its size allows. Otherwise both sides are shuffled, with hot keys salted,
-    and sorted only if a task could not hold its share of the lookup. With ``null_safe``, a null key matches a null key.
-    """
-    if fits_broadcast(lookup):
-        return _equi_join(rows, F.broadcast(lookup), keys, how, null_safe)
-    if fits_hash_join(lookup):
-        lookup = lookup.hint("shuffle_hash")
-    return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys), null_safe)
+    """Join possibly skewed rows to a ``Lookup`` once."""
+    return Lookup(lookup, keys, rows, null_safe).join(rows, how)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,12 +128,28 @@ def not_in(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     target_rows, target_nulls = (
         some.agg(F.count("*")).scalar() for some in (known.limit(1), known.where(column(key).isNull()))
     )
-    incoming = distinct_keys(rows, [key])
-    if fits_broadcast(incoming) and estimated_bytes(incoming) < estimated_bytes(known):
-        # A small extract against a larger table: filter the table's keys where they lie. What is left is
-        # part of the extract's keys, so it can be broadcast as well.
-        known = known.join(F.broadcast(incoming), key, "left_semi")
-        unmatched = _equi_join(rows, F.broadcast(known.distinct()), [key], "left_anti", null_safe=False)
-    else:
-        unmatched = anti_join(rows, known, [key])
-    return unmatched.where((target_rows == 0) | ((target_nulls == 0) & column(key).isNotNull()))
+    return unknown_keys(rows, known, key).where((target_rows == 0) | ((target_nulls == 0) & column(key).isNotNull()))
+
+
+def unknown_keys(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """An anti join for an extract against a much larger table, whose keys are filtered where they lie."""
+    known, incoming = target.select(column(key)), rows.select(column(key))
+    if fits_broadcast(incoming):
+        # What is left is part of the extract's keys, so it can be broadcast as well.
+        matched = known.join(F.broadcast(incoming), key, "left_semi").distinct()
+        return _equi_join(rows, F.broadcast(matched), [key], "left_anti", null_safe=False)
+    return anti_join(rows, split_by_bitmap(known, incoming, key)[0], [key])
+
+
+def split_by_bitmap(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other``, and those whose key surely does not, without shuffling either.
+
+    What is broadcast is a bitmap of the other side's hashed keys, whose size is bounded however many there are.
+    It sets few rows apart once they number hundreds of millions, but is never wrong.
+    """
+    slot = F.pmod(F.xxhash64(column(key).try_cast(rows.schema[key].dataType)), F.lit(64 * BITMAP_WORDS))
+    word, bit = F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
+    marked = rows.select("*", word).join(F.broadcast(other.groupBy(word).agg(bits)), "_word", "left")
+    possible = F.getbit("_bits", bit).eqNullSafe(1)
+    return marked.where(possible).drop("_word", "_bits"), marked.where(~possible).drop("_word", "_bits")

@@ -4,8 +4,10 @@ import json
 import re
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,7 @@ class Folder:
         location = self._hadoop_path(path)
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(location).toString()
+        self._temporaries: list[str] = []
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -43,6 +46,15 @@ class Folder:
         """The entries that match a glob pattern, relative to this folder."""
         return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in self._matches(pattern))
 
+    def subfolders(self, name: str = "") -> list[str]:
+        """The names of the folders directly inside this one, or inside one of its folders."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)) if entry.isDirectory()]
+
+    def usage(self, name: str) -> tuple[int, int]:
+        """How many files a folder inside this one holds at any depth, and their bytes."""
+        summary = self._fs.getContentSummary(self._child(name))
+        return summary.getFileCount(), summary.getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a new name, refusing one that is taken."""
         if self.exists(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
@@ -75,17 +87,15 @@ class Folder:
         name = f"{label}-{uuid.uuid4().hex}"
         self.create(name)
         self._fs.deleteOnExit(self._child(name))
+        self._temporaries.append(name)
         return f"{self.path}/{name}"
 
-    @contextmanager
-    def temporary(self, label: str) -> Iterator[str]:
-        """Like ``create_temporary``, but the new folder goes away as soon as the block ends."""
-        made = self.create_temporary(label)
-        try:
-            yield made
-        finally:
-            self._fs.delete(self._hadoop_path(made), True)
-            self._fs.cancelDeleteOnExit(self._hadoop_path(made))
+    def release_temporaries(self, keep: int = 0) -> None:
+        """Remove now the temporary folders that this very object made, but for the last ``keep`` of them."""
+        while len(self._temporaries) > keep:
+            made = self._child(self._temporaries.pop(0))
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
 
 
 class JsonLog:
@@ -96,7 +106,11 @@ class JsonLog:
         self.path = self._folder.path
 
     def __len__(self) -> int:
-        return self._folder.count("*.json")
+        """The number of documents, found by a binary search instead of a listing."""
+        beyond = 1
+        while beyond - 1 in self:
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: number not in self)
 
     def __contains__(self, number: int) -> bool:
         return self._folder.exists(f"{number:012d}.json")
@@ -131,22 +145,44 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _written_to(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
+class Scratch:
+    """Intermediate results in shared scratch space, which their job can release before the application ends.
 
+    As a context manager, it releases all of them when the block ends.
+    """
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into shared scratch space, and return a scan of the result.
+    def __init__(self, spark: SparkSession):
+        self._root = Folder(spark, _shared_root(spark))
 
-    This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
-    """
-    return _written_to(scratch_folder(rows.sparkSession, label), rows)
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute rows once, and return a scan of the result.
+
+        This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
+        """
+        path = f"{self._root.create_temporary(label)}/rows"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+    def replace(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store the next state of a loop, and release everything stored before it."""
+        stored = self.store(rows, label)
+        self._root.release_temporaries(keep=1)
+        return stored
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._root.release_temporaries()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``Scratch.store``, for a result that may be read until the application ends."""
+    return Scratch(rows.sparkSession).store(rows, label)
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for one block only, so that a job repeated for every batch fills no disk."""
-    spark = rows.sparkSession
-    with Folder(spark, _shared_root(spark)).temporary(label) as folder:
-        yield _written_to(folder, rows)
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.store(rows, label)
