@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnworks.llm.arrays import Ragged
 from tarnworks.llm.tasks import Columns, annotate, whole_text
 from tarnworks.llm.text import numbered_words, plain_forms
-from tarnworks.storage import materialized
+from tarnworks.storage import Scratch
 
 MAX_DOMAINS = 32
 ROWS_PER_DOMAIN = 1000
@@ -45,21 +45,23 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def learn_domains(
-    labelled: DataFrame, rows_per_domain: int = ROWS_PER_DOMAIN, words_per_domain: int = WORDS_PER_DOMAIN
+    docs: DataFrame, labels: DataFrame, rows_per_domain: int = ROWS_PER_DOMAIN, words_per_domain: int = WORDS_PER_DOMAIN
 ) -> DomainClassifier:
-    """Learn from rows of ``doc_id``, ``text`` and ``domain``, ignoring those without a text or a domain.
+    """Learn from the texts of the documents that a table of ``doc_id`` and ``domain`` labels.
 
-    The classifier is fitted on at most ``rows_per_domain`` rows of each domain, chosen by hash, and on the
-    ``words_per_domain`` words that a chi-square test finds most typical of each. Without rows it knows no domain.
+    The classifier is fitted on at most ``rows_per_domain`` documents of each domain, chosen by a hash of their id,
+    and on the ``words_per_domain`` words that a chi-square test finds most typical of each. Rows with a null are
+    ignored, and a repeated id stands for its least text. Without labelled texts it knows no domain.
     """
-    usable = labelled.dropna(subset=["text", "domain"])
-    draw = F.xxhash64("doc_id", "text").alias("draw")
-    place = F.row_number().over(Window.partitionBy("domain").orderBy("draw"))
-    drawn = usable.select(F.col("domain").cast("string"), whole_text(), draw).withColumn("place", place)
-    with materialized(drawn.where(F.col("place") <= rows_per_domain), "domain-sample") as sample:
-        sizes = dict(sample.groupBy("domain").count().orderBy("domain").limit(MAX_DOMAINS + 1).collect())
-        if len(sizes) > MAX_DOMAINS:
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ranked = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct().withColumn("place", place)
+    with Scratch(docs.sparkSession) as scratch:
+        drawn = scratch.store(ranked.where(F.col("place") <= rows_per_domain).drop("place"), "drawn-labels")
+        if drawn.select("domain").distinct().count() > MAX_DOMAINS:
             raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
+        texts = docs.dropna(subset="text").select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
+        sample = scratch.store(texts.groupBy("doc_id", "domain").agg(F.min("text").alias("text")), "domain-sample")
+        sizes = dict(sorted(sample.groupBy("domain").count().collect()))
         if not sizes:
             return DomainClassifier([], [], np.zeros((1, 0)))
         domains, vocabulary = list(sizes), _telling_words(sample, sizes, words_per_domain)

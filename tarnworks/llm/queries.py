@@ -14,7 +14,6 @@ from tarnworks.llm.pieces import PieceModel, encode_pieces
 from tarnworks.llm.quality_rules import judge_quality, learn_profiles
 from tarnworks.llm.token_ids import TokenEncoder
 from tarnworks.llm.token_records import read_token_records, write_token_records
-from tarnworks.operators.joins import lookup_join
 from tarnworks.storage import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -71,8 +70,8 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     """Learn domains from the labelled documents: ``toxic``, ``low_quality``, or for all others their language."""
     flaw = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality")
     flaws = labels.where(flaw.isNotNull() | (F.col("quality") == 1)).select("doc_id", flaw.alias("flaw"))
-    labelled = lookup_join(docs.select("doc_id", "text", "lang"), flaws, ["doc_id"], "inner")
-    return learn_domains(labelled.withColumn("domain", F.coalesce("flaw", "lang")))
+    labelled = docs.select("doc_id", "lang").join(flaws, "doc_id")
+    return learn_domains(docs, labelled.withColumn("domain", F.coalesce("flaw", "lang")))
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
