@@ -18,7 +18,7 @@ MAX_DOMAINS = 32
 ROWS_PER_DOMAIN = 1000
 WORDS_PER_DOMAIN = 64
 
-_EPOCHS, _LEARNING_RATE, _WEIGHT_DECAY = 150, 0.2, 1e-4
+_EPOCHS, _LEARNING_RATE = 150, 0.2
 
 
 @dataclass(frozen=True)
@@ -96,10 +96,10 @@ def _telling_words(sample: DataFrame, sizes: dict[str, int], words_per_domain: i
 
 
 def _fit_softmax(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Minimise the cross-entropy with Adam (Kingma and Ba, 2015)."""
+    """Minimise the cross-entropy under a standard normal prior on the weights, with Adam (Kingma and Ba, 2015)."""
     weights, momentum, scale = np.zeros((3, features.shape[1], truth.shape[1]), np.float32)
     for epoch in range(1, _EPOCHS + 1):
-        gradient = features.T @ (_softmax(features @ weights) - truth) / len(truth) + _WEIGHT_DECAY * weights
+        gradient = (features.T @ (_softmax(features @ weights) - truth) + weights) / len(truth)
         momentum += 0.1 * (gradient - momentum)
         scale += 0.001 * (gradient**2 - scale)
         weights -= _LEARNING_RATE * momentum / (1 - 0.9**epoch) / (np.sqrt(scale / (1 - 0.999**epoch)) + 1e-8)
