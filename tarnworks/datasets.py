@@ -1,9 +1,6 @@
 """The datasets that the ready-made queries read, each stored as ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tarnworks.operators.sizing import estimated_bytes
 
 RAW_TRANSACTION_SCHEMA = (
     "user_id string, transaction_id string, transaction_time string, item_code string, "
@@ -22,6 +19,10 @@ SCHEMAS = {
         "user_id string, display_name string, account_tier string, home_country string, "
         "credit_limit decimal(12,2), newsletter boolean, created_at timestamp_ntz, closed_at timestamp_ntz"
     ),
+    "account_changes": (
+        "change_seq bigint, delivery_no int, user_id string, change_type string, changed_at timestamp_ntz, "
+        "display_name string, account_tier string, home_country string, credit_limit decimal(12,2), newsletter boolean"
+    ),
     "item_documents": "doc_id bigint, doc_text string",
     "lineage_edges": "job_name string, source_path string, target_path string, declared_at timestamp_ntz",
     "table_commits": (
@@ -38,28 +39,7 @@ SCHEMAS = {
     ),
 }
 
-# Spark cuts no scan finer than 4 MB, though a sixteenth of that is already worth a task when writing.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-SMALLEST_TASK_BYTES = SMALLEST_SPLIT_BYTES // 16
-ROWS_PER_RUN = 1024
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a dataset with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_for_loading(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a dataset whose every row is about to be parsed or written, which costs far more than the scan.
-
-    A dataset too small to give even half the cores a split is dealt out to them in runs of rows.
-    Anything larger is scanned as it lies, without a shuffle.
-    """
-    rows = read_dataset(spark, data_dir, name)
-    size = estimated_bytes(rows)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES // 2:
-        return rows
-    task = F.expr(f"int(_metadata.row_index div {ROWS_PER_RUN} % {tasks})")
-    return rows.repartitionById(tasks, task)

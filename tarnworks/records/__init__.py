@@ -1 +1 @@
-"""What the records mean: purchase lines and stock quotes, as transformations that touch no storage."""
+"""What the records mean: purchase lines, stock quotes and accounts, as transformations that touch no table."""

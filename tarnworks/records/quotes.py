@@ -21,13 +21,13 @@ SHORT_HEADERS = {
 }
 
 
-def with_quote_names(files: DataFrame) -> DataFrame:
-    """Give a scan of quote files the table's column names. Without a ticker column, the file's name is it."""
-    names = map(snake_case, sanitize_names(files.columns))
-    quotes = files.toDF(*(SHORT_HEADERS.get(name, name) for name in names))
-    if "ticker" in quotes.columns:
-        return quotes
-    return quotes.select(F.regexp_replace(plain_path("_metadata.file_name"), r"\.csv$", "").alias("ticker"), "*")
+def with_quote_names(rows: DataFrame, file_url: str) -> DataFrame:
+    """Give rows of quote files the table's column names. Without a ticker column, the file's name is it."""
+    names = map(snake_case, sanitize_names(rows.columns))
+    quotes = rows.toDF(*(SHORT_HEADERS.get(name, name) for name in names))
+    if "ticker" not in quotes.columns:
+        quotes = quotes.select(F.regexp_replace(plain_path(file_url), r"^.*/|\.csv$", "").alias("ticker"), "*")
+    return quotes.drop(file_url)
 
 
 def typed_quotes(raw: DataFrame) -> DataFrame:

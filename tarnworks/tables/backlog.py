@@ -1,8 +1,8 @@
 """Upserting several waiting batches, one version each, for the price of a single rewrite.
 
-Corrections tend to touch most files of a table, so upserting batch after batch would rewrite it once per
+Corrections tend to touch most folders of a table, so upserting batch after batch would rewrite it once per
 batch. But a row's fate is known beforehand: it lives from its own batch until the next one that brings its
-key. One job writes the rows into a folder per such lifetime, and each version names the folders then alive.
+key. One job writes the rows into folders per such lifetime, and each version names the folders then alive.
 """
 
 import json
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.joins import lookup_join
+from tarnworks.operators.joins import Lookup
 from tarnworks.storage import materialized
-from tarnworks.tables.changes import split_by_affected
-from tarnworks.tables.version import Version
-from tarnworks.tables.versioned import VersionedTable, conform
+from tarnworks.tables.changes import find_affected
+from tarnworks.tables.layout import tags_of
+from tarnworks.tables.version import Folders, Version, total_size, without
+from tarnworks.tables.versioned import VersionedTable, clustered, conform
 
 # The number of lifetimes grows with the square of the batches, so a longer backlog is taken in parts.
 BATCHES_PER_REWRITE = 8
@@ -35,13 +36,15 @@ def upsert_in_turn(
         part, version = batches[start : start + BATCHES_PER_REWRITE], table.version()
         incoming = rows.where(column(batch).isin(part))
         incoming = incoming.withColumn("_since", F.array_position(F.lit(part), column(batch))).drop(batch)
-        paths_by_turn = _write_by_lifetime(table, version, incoming, keys, len(part))
+        alive = _write_by_lifetime(table, version, incoming, keys, len(part))
         for turn, value in enumerate(part, start=1):
             version = table.commit(
                 version,
                 "MERGE",
-                paths=paths_by_turn[turn],
-                base_paths=paths_by_turn[0] if turn == 1 else None,
+                folders=alive[turn],
+                rows_inserted=total_size(without(alive[turn], alive[turn - 1])).row_count,
+                rows_deleted=total_size(without(alive[turn - 1], alive[turn])).row_count,
+                base_folders=alive[0] if turn == 1 else None,
                 parameters={"keys": json.dumps(list(keys))},
                 inputs=version.inputs | ({source: str(value)} if source else {}),
             )
@@ -50,8 +53,8 @@ def upsert_in_turn(
 
 def _write_by_lifetime(
     table: VersionedTable, base: Version, incoming: DataFrame, keys: Sequence[str], turns: int
-) -> list[list[str]]:
-    """Write the rows of all turns, and return the paths that make up the table at each turn.
+) -> list[Folders]:
+    """Write the rows of all turns, and return the folders that make up the table at each turn.
 
     ``_since`` is each incoming row's turn, from 1. Stored rows count as turn 0.
     """
@@ -60,12 +63,14 @@ def _write_by_lifetime(
     turns_by_key = incoming.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1, _since)) AS _sent"))
     replaced_in = (f"if(_since < {turn} AND getbit(_sent, {turn}) = 1, {turn}, NULL)" for turn in range(1, turns + 1))
     until = F.coalesce(*map(F.expr, replaced_in), F.lit(turns + 1))
-    with materialized(turns_by_key, "sent-keys") as sent:
-        touched, untouched = split_by_affected(table, base, lambda rows: lookup_join(rows, sent, keys, "left_semi"))
+    with materialized(turns_by_key, "sent-keys") as sent_keys:
+        sent = Lookup(sent_keys, keys, table.scan(base).select(*keys).union(incoming.select(*keys)))
+        touched, _ = find_affected(table, base, lambda rows: sent.join(rows, "left_semi"))
         rows = table.scan(base, touched).withColumn("_since", F.lit(0)).unionByName(incoming)
-        fated = lookup_join(rows, sent, keys).withColumn("_until", until).drop("_sent")
-        lifetimes = table.write_apart(fated, ["_since", "_until"], base)
+        fated = clustered(sent.join(rows).withColumn("_until", until).drop("_sent"), base.partition_by)
+        written = table.write_files(fated, base.partition_by, ["_since", "_until"])
+    untouched = without(base.folders, touched)
     return [
-        [*untouched, *(name for name, lifetime in lifetimes.items() if turn in range(*lifetime))]
+        untouched | {name: size for name, size in written.items() if turn in range(*tags_of(name))}
         for turn in range(turns + 1)
     ]

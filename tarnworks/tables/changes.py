@@ -1,66 +1,66 @@
 """Deleting, updating and replacing rows of a versioned table.
 
-Each change first asks Spark which files hold an affected row, reading only the columns that decide it.
-Only those files are rewritten; the new version shares all others with the one before.
+Each change first asks Spark which folders hold an affected row, reading only the columns that decide it.
+Only those folders are rewritten; the new version shares all others with the one before.
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import accumulate
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.joins import anti_join, distinct_keys, lookup_join, semi_join
-from tarnworks.operators.sizing import estimated_bytes
+from tarnworks.operators.joins import Lookup, distinct_keys, semi_join
 from tarnworks.storage import materialized
 from tarnworks.tables.errors import SchemaMismatch
-from tarnworks.tables.version import Version
-from tarnworks.tables.versioned import VersionedTable, clustered, relative_file
+from tarnworks.tables.layout import folder_of_row, tags_of
+from tarnworks.tables.version import Folders, Version, total_size, without
+from tarnworks.tables.versioned import VersionedTable, clustered
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Up to this size, rewriting a whole summary table costs no more than finding its affected files.
-SMALL_TABLE_BYTES = 4 * 1024 * 1024
-
 # Spark reckons that opening a file costs as much as reading this many bytes.
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
-def _prefixes(path: str) -> list[str]:
-    return list(accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}"))
+@dataclass(frozen=True)
+class Draft:
+    """The folders of a version that is yet to be committed, and how many rows it changes."""
 
+    folders: Folders
+    rows_inserted: int = 0
+    rows_updated: int = 0
+    rows_deleted: int = 0
 
-def fewest_paths(wanted: set[str], files: set[str], paths: Iterable[str]) -> list[str]:
-    """Name the wanted ones of a version's ``files`` by whole folders wherever that takes in no others."""
-    mixed = {prefix for file in files - wanted for prefix in _prefixes(file)}
-    mixed.update(prefix for path in paths for prefix in _prefixes(path)[:-1])
-    return sorted({next(prefix for prefix in _prefixes(file) if prefix not in mixed) for file in wanted})
+    def plus(self, new: Folders) -> Self:
+        """The same with folders of inserted rows."""
+        return replace(self, folders=self.folders | new, rows_inserted=self.rows_inserted + total_size(new).row_count)
 
 
-def split_by_affected(table: VersionedTable, base: Version, affected: Transform) -> tuple[list[str], list[str]]:
-    """The paths of the files in which ``affected`` keeps a row, and the paths of all other files."""
-    hits = affected(table.scan(base).withColumn("_file", F.col("_metadata.file_path"))).select("_file")
-    touched = {relative_file(uri, base) for (uri,) in hits.distinct().collect()}
-    if not touched:
-        return [], base.paths
-    files = table.file_names(base)
-    return fewest_paths(touched, files, base.paths), fewest_paths(files - touched, files, base.paths)
+def find_affected(table: VersionedTable, base: Version, affected: Transform) -> tuple[Folders, int]:
+    """The folders in which ``affected`` keeps a row, and how many rows it keeps."""
+    rows = affected(table.scan(base).withColumn("_folder", folder_of_row(base.partition_by)))
+    hits = dict(rows.groupBy("_folder").count().collect())
+    return {name: base.folders[name] for name in hits}, sum(hits.values())
 
 
-def rewrite_files(
+def rewrite_affected(
     table: VersionedTable, base: Version, affected: Transform, rewrite: Transform, in_place: bool = False
-) -> list[str]:
-    """Rewrite the files in which ``affected`` keeps a row, and return the paths of the resulting table.
+) -> Draft:
+    """Rewrite the folders in which ``affected`` keeps a row. ``rewrite`` must update or drop just those rows.
 
-    ``in_place`` says that ``rewrite`` moves no row to another task or partition, which saves a shuffle.
+    ``in_place`` says that it moves no row to another task or partition, which saves a shuffle.
     """
-    touched, untouched = split_by_affected(table, base, affected)
+    touched, hits = find_affected(table, base, affected)
     if not touched:
-        return untouched
+        return Draft(base.folders)
     rows = clustered(rewrite(table.scan(base, touched)), [] if in_place else base.partition_by)
-    return [*untouched, table.write_files(rows, base.partition_by)]
+    written = table.write_files(rows, base.partition_by)
+    dropped = total_size(touched).row_count - total_size(written).row_count
+    return Draft(without(base.folders, touched) | written, rows_updated=hits - dropped, rows_deleted=dropped)
 
 
 def _expression(value: str | Column) -> Column:
@@ -79,14 +79,14 @@ def delete_where(table: VersionedTable, condition: str | Column, alias: str = "t
     A subquery in the condition can name the row at hand by ``alias``.
     """
     base, matches = table.version(), _expression(condition)
-    paths = rewrite_files(
+    draft = rewrite_affected(
         table,
         base,
         lambda rows: rows.alias(alias).where(matches),
         lambda rows: rows.alias(alias).where(~F.coalesce(matches, F.lit(False))),
         in_place=True,
     )
-    return table.commit(base, "DELETE", paths=paths, parameters={"condition": str(condition)})
+    return table.commit(base, "DELETE", **vars(draft), parameters={"condition": str(condition)})
 
 
 def update_where(
@@ -99,7 +99,7 @@ def update_where(
         name: F.when(matches, _expression(value).cast(base.schema[name].dataType)).otherwise(column(name))
         for name, value in assignments.items()
     }
-    paths = rewrite_files(
+    draft = rewrite_affected(
         table,
         base,
         lambda rows: rows.alias(alias).where(matches),
@@ -107,25 +107,21 @@ def update_where(
         in_place=set(assignments).isdisjoint(base.partition_by),
     )
     changes = ", ".join(f"{name} = {value}" for name, value in assignments.items())
-    return table.commit(base, "UPDATE", paths=paths, parameters={"condition": str(condition), "set": changes})
+    return table.commit(base, "UPDATE", **vars(draft), parameters={"condition": str(condition), "set": changes})
 
 
-def _without_keys(
-    table: VersionedTable, base: Version, other: DataFrame, keys: Sequence[str], null_safe: bool = False
-) -> list[str]:
-    return rewrite_files(
-        table,
-        base,
-        lambda rows: semi_join(rows, other, keys, null_safe),
-        lambda rows: anti_join(rows, other, keys, null_safe),
+def _without_keys(table: VersionedTable, base: Version, unwanted: DataFrame, null_safe: bool = False) -> Draft:
+    lookup = Lookup(unwanted, unwanted.columns, table.scan(base), null_safe)
+    return rewrite_affected(
+        table, base, lambda rows: lookup.join(rows, "left_semi"), lambda rows: lookup.join(rows, "left_anti")
     )
 
 
 def delete_keys(table: VersionedTable, other: DataFrame, keys: Sequence[str]) -> Version:
     """Delete the rows whose key occurs in another DataFrame. Null keys match nothing."""
     base = table.version()
-    paths = _without_keys(table, base, other, keys)
-    return table.commit(base, "DELETE", paths=paths, parameters={"keys": json.dumps(list(keys))})
+    draft = _without_keys(table, base, distinct_keys(other, keys))
+    return table.commit(base, "DELETE", **vars(draft), parameters={"keys": json.dumps(list(keys))})
 
 
 def upsert(
@@ -140,16 +136,18 @@ def upsert(
         return table.overwrite(rows, inputs=inputs)
     # Writing the incoming rows first computes them once, and shows whether their keys can be broadcast.
     incoming = table.stage(rows, base)
-    sent = distinct_keys(table.scan(base, [incoming]), keys).withColumn("_replaced", F.lit(1))
-    touched, untouched = split_by_affected(table, base, lambda stored: lookup_join(stored, sent, keys, "left_semi"))
-    marked = lookup_join(table.scan(base, touched), sent, keys).fillna(0, ["_replaced"])
-    folders = table.write_apart(marked, ["_replaced"], base)
-    kept = [name for name, (replaced,) in folders.items() if not replaced]
+    sent_keys = distinct_keys(table.scan(base, incoming), keys).withColumn("_replaced", F.lit(1))
+    sent = Lookup(sent_keys, keys, table.scan(base))
+    touched, replaced_rows = find_affected(table, base, lambda stored: sent.join(stored, "left_semi"))
+    marked = sent.join(table.scan(base, touched)).fillna(0, ["_replaced"])
+    written = table.write_files(clustered(marked, base.partition_by), base.partition_by, ["_replaced"])
+    regrouped = without(base.folders, touched) | written
+    kept = without(regrouped, {name for name in written if tags_of(name) == [1]})
     return table.commit(
         base,
         "MERGE",
-        paths=[*untouched, *kept, incoming],
-        base_paths=[*untouched, *folders],
+        **vars(Draft(kept, rows_deleted=replaced_rows).plus(incoming)),
+        base_folders=regrouped,
         parameters={"keys": json.dumps(list(keys))},
         inputs=base.inputs | dict(inputs or {}),
     )
@@ -164,23 +162,22 @@ def keep_latest(
     null key are always kept. ``sequence`` must not be null.
     """
     base = table.latest()
-    contenders = rows.select(key, sequence).where(column(key).isNotNull())
-    if base is not None:
-        contenders = contenders.unionByName(semi_join(table.scan(base).select(key, sequence), contenders, [key]))
+    sent = rows.select(key, sequence)
+    stored = table.scan(base).select(key, sequence) if base else sent.limit(0)
+    contenders = sent.where(column(key).isNotNull()).unionByName(semi_join(stored, sent, [key]))
     outdated = F.coalesce(column(sequence) < F.col("_highest"), F.lit(False))
-    with materialized(contenders.groupBy(key).agg(F.max(sequence).alias("_highest")), "highest") as highest:
-
-        def outdated_rows(some: DataFrame) -> DataFrame:
-            return lookup_join(some, highest, [key]).where(outdated)
+    with materialized(contenders.groupBy(key).agg(F.max(sequence).alias("_highest")), "highest") as found:
+        highest = Lookup(found, [key], stored.unionByName(sent))
 
         def current_rows(some: DataFrame) -> DataFrame:
-            return lookup_join(some, highest, [key]).where(~outdated).drop("_highest")
+            return highest.join(some).where(~outdated).drop("_highest")
 
         if base is None:
             return table.overwrite(current_rows(rows), inputs=inputs)
-        paths = [*rewrite_files(table, base, outdated_rows, current_rows), table.stage(current_rows(rows), base)]
+        draft = rewrite_affected(table, base, lambda some: highest.join(some).where(outdated), current_rows)
+        draft = draft.plus(table.stage(current_rows(rows), base))
     parameters = {"keys": json.dumps([key]), "sequence": sequence}
-    return table.commit(base, "MERGE", paths=paths, parameters=parameters, inputs=base.inputs | dict(inputs or {}))
+    return table.commit(base, "MERGE", **vars(draft), parameters=parameters, inputs=base.inputs | dict(inputs or {}))
 
 
 def replace_groups(
@@ -188,26 +185,19 @@ def replace_groups(
 ) -> Version:
     """Swap the stored rows of some groups for recomputed ones, as one version.
 
-    ``groups`` holds just the key columns, and null is a key like any other. A group without a recomputed
-    row disappears.
+    ``groups`` holds each group's key columns once, and null is a key like any other. A group without a
+    recomputed row disappears.
     """
-    base, keys = table.version(), groups.columns
-    stored = table.scan(base)
-    if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
-        paths = [table.stage(anti_join(stored, groups, keys, null_safe=True).unionByName(rows), base)]
-    else:
-        paths = [*_without_keys(table, base, groups, keys, null_safe=True), table.stage(rows, base)]
-    inputs = base.inputs | dict(inputs or {})
-    return table.commit(base, "MERGE", paths=paths, parameters={"keys": json.dumps(keys)}, inputs=inputs)
+    base = table.version()
+    draft = _without_keys(table, base, groups, null_safe=True).plus(table.stage(rows, base))
+    parameters = {"keys": json.dumps(groups.columns)}
+    return table.commit(base, "MERGE", **vars(draft), parameters=parameters, inputs=base.inputs | dict(inputs or {}))
 
 
 def compact(table: VersionedTable, smaller_than: int = SMALL_FILE_BYTES) -> Version:
-    """Pack the small files that frequent appends leave behind into larger ones. No row changes."""
+    """Pack the folders of small files that frequent appends leave behind into larger files. No row changes."""
     base = table.version()
-    paths = rewrite_files(
-        table,
-        base,
-        lambda rows: rows.where(F.col("_metadata.file_size") < smaller_than),
-        lambda rows: rows if base.partition_by else rows.hint("rebalance"),
-    )
-    return table.commit(base, "COMPACT", paths=paths, base_paths=paths, parameters={"smaller_than": str(smaller_than)})
+    small = {name: size for name, size in base.folders.items() if size.size_bytes < size.file_count * smaller_than}
+    packed = table.write_files(table.scan(base, small).hint("rebalance", *base.partition_by), base.partition_by)
+    folders, parameters = without(base.folders, small) | packed, {"smaller_than": str(smaller_than)}
+    return table.commit(base, "COMPACT", folders=folders, base_folders=folders, parameters=parameters)

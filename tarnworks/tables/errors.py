@@ -9,6 +9,10 @@ class NoSuchVersion(TableError):
     """The table, or the version asked for, does not exist."""
 
 
+class MissingData(TableError):
+    """Some of a version's files are gone, most likely because they were cleaned up as unused."""
+
+
 class SchemaMismatch(TableError):
     """The rows do not have the table's columns, types or partitioning."""
 

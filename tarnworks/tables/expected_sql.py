@@ -1,7 +1,7 @@
 """What the table operations should leave behind, stated independently as DuckDB SQL for the tests."""
 
 from tarnworks.functions.expected_sql import digits
-from tarnworks.plans.expected_sql import ARRIVALS, LINE_TOTAL, QUOTES, SILVER, silver_of
+from tarnworks.plans.expected_sql import ARRIVALS, LINE_TOTAL, PROFILE, QUOTES, SILVER, USABLE_CHANGES, silver_of
 
 _TEXTS = ("ticker", "trade_date")
 _MEASURES = ("open_price", "high_price", "low_price", "close_price", "volume", "adj_close")
@@ -101,3 +101,26 @@ listed AS (
 SELECT 'account tier' AS subject, label, count(*) AS row_count, sum(spend) AS amount FROM listed GROUP BY label
 UNION ALL SELECT 'trade year', trade_year::VARCHAR, count(*), avg(close_price) FROM {QUOTES} GROUP BY trade_year
 """
+
+ACCOUNTS_AFTER_MERGE = f"""
+WITH latest AS (FROM {USABLE_CHANGES} QUALIFY change_seq = max(change_seq) OVER (PARTITION BY user_id))
+SELECT * FROM user_accounts WHERE closed_at IS NULL AND user_id NOT IN (SELECT user_id FROM latest)
+UNION ALL
+SELECT user_id, {PROFILE}, coalesce(created_at, changed_at), CASE change_type WHEN 'close' THEN changed_at END
+FROM latest LEFT JOIN (SELECT user_id, created_at FROM user_accounts) USING (user_id) WHERE change_type <> 'delete'
+"""
+
+COUNTS_OF_A_REPAIR = f"""
+WITH counts AS (
+    SELECT count(*) FILTER (arrival = -10000000000) AS loaded, count(*) AS lines,
+        count(*) FILTER (country = '') AS blank, count(created_at) FILTER (coalesce(country, '') = '') AS matched,
+        count(*) FILTER (coalesce(country, '') = '' AND home_country IS NULL) AS lost
+    FROM {silver_of(ARRIVALS)} LEFT JOIN user_accounts USING (user_id))
+SELECT unnest(range(6)) AS version_no,
+    unnest(['WRITE', 'APPEND', 'UPDATE', 'MERGE', 'DELETE', 'RESTORE']) AS operation_name,
+    unnest([loaded, lines, lines, lines, lines - lost, lines]) AS row_count,
+    unnest([loaded, lines - loaded, 0, 0, 0, NULL]) AS rows_inserted,
+    unnest([0, 0, blank, matched, 0, NULL]) AS rows_updated,
+    unnest([0, 0, 0, 0, lost, NULL]) AS rows_deleted
+FROM counts
+"""

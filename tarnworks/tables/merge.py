@@ -1,4 +1,8 @@
-"""SQL's MERGE on a versioned table: updates, deletes and inserts steered by a join, as one version."""
+"""SQL's MERGE on a versioned table: updates, deletes and inserts steered by a join, as one version.
+
+The condition is evaluated between the distinct values of the columns that it names. Rows then look up their own
+values' outcome, which is an equi-join that splits hot keys, whatever the condition was.
+"""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -9,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.names import column, quote_name
+from tarnworks.operators.joins import Lookup, lookup_join
 from tarnworks.storage import materialized
-from tarnworks.tables.changes import Transform, require_known_columns, rewrite_files
+from tarnworks.tables.changes import Draft, require_known_columns, rewrite_affected
 from tarnworks.tables.errors import TableError
 from tarnworks.tables.version import Version
 from tarnworks.tables.versioned import VersionedTable
@@ -24,25 +29,27 @@ class Clause:
     condition: Column | bool = True
 
 
-def _match_keys(rows: DataFrame, on: Column, alias: str) -> DataFrame:
-    """The distinct values of the columns that a condition names, each with its number of ``_copies``.
+class _Side:
+    """The target or the source, and those of its columns that the condition names."""
 
-    Matches are sought between these, so a key that both sides repeat never gives all pairs of its rows.
-    """
-    condition = str(on).replace("``", "`")
-    named = [name for name in rows.columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", condition, re.IGNORECASE)]
-    return rows.groupBy(*map(column, named)).agg(F.count("*").alias("_copies")).where("_copies > 0").alias(alias)
+    def __init__(self, rows: DataFrame, alias: str, on: Column):
+        self.rows, self.alias = rows, alias
+        condition = str(on).replace("``", "`")
+        self._named = [name for name in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", condition)]
 
+    def column(self, name: str) -> Column:
+        return F.col(f"{quote_name(self.alias)}.{quote_name(name)}")
 
-def _columns_of(alias: str, names: Sequence[str]) -> dict[str, Column]:
-    return {name: F.col(f"{quote_name(alias)}.{quote_name(name)}") for name in names}
+    def key(self) -> Column:
+        """The named columns, if any, as one value, which equals another even where both hold nulls."""
+        return F.struct(F.lit(None).cast("boolean").alias("_none"), *map(self.column, self._named)).alias("_key")
 
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.alias(self.alias).select("*", self.key())
 
-def _require_one_match(stored_keys: DataFrame, sent_keys: DataFrame, on: Column, aliases: tuple[str, str]) -> None:
-    stored_key = _columns_of(aliases[0], stored_keys.columns).values()
-    matches = F.sum(f"{quote_name(aliases[1])}._copies").alias("_matches")
-    if not stored_keys.join(sent_keys, on).groupBy(*stored_key).agg(matches).where("_matches > 1").isEmpty():
-        raise TableError("A stored row matches more than one source row")
+    def distinct_values(self) -> DataFrame:
+        counted = self.rows.groupBy(*map(column, self._named)).agg(F.count("*").alias("_copies"))
+        return counted.where("_copies > 0").alias(self.alias)
 
 
 def _first_that_applies(clauses: Sequence[Clause]) -> Column:
@@ -64,38 +71,31 @@ def _apply(rows: DataFrame, clauses: Sequence[Clause], schema: StructType, old:
     return rows.withColumn("_clause", _first_that_applies(clauses)).where(~chosen.isin(deletes)).select(*columns)
 
 
-def _change_by_match(
-    schema: StructType, alias: str, source: DataFrame, on: Column, matched: Sequence[Clause], others: Sequence[Clause]
-) -> tuple[Transform, Transform]:
-    """How to find and how to rewrite the stored rows that change, given that each matches at most one source row."""
-    has_match = F.col("_in_source").isNotNull()
-    clauses = [Clause(clause.values, has_match & clause.condition) for clause in matched]
-    clauses += [Clause(clause.values, ~has_match & clause.condition) for clause in others]
-
-    def with_source(rows: DataFrame) -> DataFrame:
-        return rows.alias(alias).join(source.withColumn("_in_source", F.lit(True)), on, "left")
-
-    return (
-        lambda rows: with_source(rows).where(_first_that_applies(clauses) >= 0),
-        lambda rows: _apply(with_source(rows), clauses, schema, _columns_of(alias, schema.names)),
+def _partners(target: _Side, source: _Side, on: Column, with_rows: bool) -> DataFrame:
+    """Each stored key that has a match and, ``with_rows``, the one source row that it matches."""
+    found = F.lit(True).alias("_in_source")
+    if not with_rows:
+        return target.distinct_values().join(source.distinct_values(), on, "left_semi").select(target.key(), found)
+    matches = target.distinct_values().join(source.distinct_values(), on).groupBy(target.key())
+    if not matches.agg(F.sum(source.column("_copies")).alias("_matches")).where("_matches > 1").isEmpty():
+        raise TableError("A stored row matches more than one source row")
+    pairs = target.distinct_values().join(source.rows.alias(source.alias), on)
+    return pairs.select(target.key(), found, *map(source.column, source.rows.columns))
+
+
+def _change_stored(
+    table: VersionedTable, base: Version, target: _Side, partners: DataFrame, clauses: Sequence[Clause]
+) -> Draft:
+    lookup = Lookup(partners, ["_key"], target.keyed(target.rows))
+    old = {name: target.column(name) for name in base.schema.names}
+    return rewrite_affected(
+        table,
+        base,
+        lambda rows: lookup.join(target.keyed(rows)).where(_first_that_applies(clauses) >= 0),
+        lambda rows: _apply(lookup.join(target.keyed(rows)), clauses, base.schema, old),
     )
 
 
-def _change_unmatched(
-    schema: StructType, alias: str, source: DataFrame, on: Column, clauses: Sequence[Clause]
-) -> tuple[Transform, Transform]:
-    """The same where matched rows stay as they are, however many source rows they match."""
-
-    def unmatched(rows: DataFrame) -> DataFrame:
-        return rows.alias(alias).join(source, on, "left_anti")
-
-    def rewrite(rows: DataFrame) -> DataFrame:
-        changed = _apply(unmatched(rows), clauses, schema, _columns_of(alias, schema.names))
-        return changed.unionByName(rows.alias(alias).join(source, on, "left_semi"))
-
-    return lambda rows: unmatched(rows).where(_first_that_applies(clauses) >= 0), rewrite
-
-
 def merge(
     table: VersionedTable,
     source: DataFrame,
@@ -113,20 +113,19 @@ def merge(
     base = table.version()
     for clause in [*matched, *not_matched, *not_matched_by_source]:
         require_known_columns(base, clause.values or {})
-    target_alias, source_alias = aliases
-    paths = base.paths
+    has_match = F.col("_in_source").isNotNull()
+    on_stored = [Clause(clause.values, has_match & clause.condition) for clause in matched]
+    on_stored += [Clause(clause.values, ~has_match & clause.condition) for clause in not_matched_by_source]
+
+    draft = Draft(base.folders)
     with materialized(source, "merge-source") as stored_source:
-        incoming = stored_source.alias(source_alias)
-        stored_keys = _match_keys(table.scan(base), on, target_alias)
-        sent_keys = _match_keys(stored_source, on, source_alias)
-        if matched:
-            _require_one_match(stored_keys, sent_keys, on, aliases)
-            change = _change_by_match(base.schema, target_alias, incoming, on, matched, not_matched_by_source)
-            paths = rewrite_files(table, base, *change)
-        elif not_matched_by_source:
-            change = _change_unmatched(base.schema, target_alias, sent_keys, on, not_matched_by_source)
-            paths = rewrite_files(table, base, *change)
+        stored, sent = _Side(table.scan(base), aliases[0], on), _Side(stored_source, aliases[1], on)
+        if on_stored:
+            with materialized(_partners(stored, sent, on, with_rows=bool(matched)), "merge-partners") as partners:
+                draft = _change_stored(table, base, stored, partners.alias(sent.alias), on_stored)
         if not_matched:
-            new = incoming.join(stored_keys, on, "left_anti").where(_first_that_applies(not_matched) >= 0)
-            paths = [*paths, table.stage(_apply(new, not_matched, base.schema, {}), base)]
-    return table.commit(base, "MERGE", paths=paths, parameters={"condition": str(on)})
+            unmatched = sent.distinct_values().join(stored.distinct_values(), on, "left_anti").select(sent.key())
+            new = lookup_join(sent.keyed(sent.rows), unmatched, ["_key"], "left_semi")
+            inserted = _apply(new.where(_first_that_applies(not_matched) >= 0), not_matched, base.schema, {})
+            draft = draft.plus(table.stage(inserted, base))
+    return table.commit(base, "MERGE", **vars(draft), parameters={"condition": str(on)})

@@ -4,14 +4,15 @@ Each takes a session and a data folder, and works in a new scratch folder and SQ
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.datasets import read_dataset, read_for_loading
+from tarnworks.datasets import read_dataset
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import describe, fill_counts
+from tarnworks.records.accounts import latest_changes
 from tarnworks.records.quotes import PARTITIONS, typed_quotes, with_sliced_year_month
 from tarnworks.records.transactions import clean_silver
 from tarnworks.session import map_concurrently, small_frame
@@ -72,13 +73,37 @@ ACCOUNT_REVIEW = (
        FROM {schema}.quotes GROUP BY trade_year""",
 )
 
+# Each user's last change is applied, and closed accounts that no change mentions are cleared away.
+APPLY_ACCOUNT_CHANGES = """
+MERGE INTO {schema}.accounts AS account USING {schema}.changes AS change ON account.user_id = change.user_id
+WHEN MATCHED AND change_type = 'delete' THEN DELETE
+WHEN MATCHED THEN UPDATE SET
+    display_name = change.display_name, account_tier = change.account_tier, home_country = change.home_country,
+    credit_limit = change.credit_limit, newsletter = change.newsletter,
+    closed_at = if(change_type = 'close', changed_at, NULL)
+WHEN NOT MATCHED AND change_type != 'delete' THEN
+    INSERT (user_id, display_name, account_tier, home_country, credit_limit, newsletter, created_at, closed_at)
+    VALUES (user_id, display_name, account_tier, home_country, credit_limit, newsletter, changed_at,
+            if(change_type = 'close', changed_at, NULL))
+WHEN NOT MATCHED BY SOURCE AND closed_at IS NOT NULL THEN DELETE
+"""
+
+# A repair: add the deliveries, fill in missing countries from the accounts, and drop the lines still without one.
+COUNTRY_REPAIR = (
+    "INSERT INTO {schema}.lines SELECT * EXCEPT (delivery_no) FROM {schema}.deliveries",
+    "UPDATE {schema}.lines SET country = NULL WHERE country = ''",
+    """MERGE INTO {schema}.lines USING {schema}.accounts ON lines.user_id = accounts.user_id
+       WHEN MATCHED AND country IS NULL THEN UPDATE SET country = home_country""",
+    "DELETE FROM {schema}.lines WHERE country IS NULL",
+)
+
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_quotes(read_for_loading(spark, data_dir, "stock_prices"))
+    return typed_quotes(read_dataset(spark, data_dir, "stock_prices"))
 
 
 def _silver(spark: SparkSession, data_dir: str, dataset: str = "transaction_data") -> DataFrame:
-    return clean_silver(read_for_loading(spark, data_dir, dataset))
+    return clean_silver(read_dataset(spark, data_dir, dataset))
 
 
 def _stock_table(spark: SparkSession, data_dir: str) -> VersionedTable:
@@ -100,6 +125,12 @@ def _new_schema(spark: SparkSession) -> str:
     return schema
 
 
+def _schema_with(spark: SparkSession, tables: Mapping[str, DataFrame]) -> str:
+    schema = _new_schema(spark)
+    map_concurrently(spark, lambda name: registry.create_table_as(f"{schema}.{name}", tables[name]), tables)
+    return schema
+
+
 def stock_delete_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned stock table after its old quotes were deleted."""
     return stock_table_after_delete(spark, data_dir).read()
@@ -150,7 +181,7 @@ def stock_restore_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_sliced_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files per partition after an unpartitioned text table was overwritten with a partitioned one."""
     table = scratch_table(spark, "stock")
-    table.overwrite(read_for_loading(spark, data_dir, "stock_prices"))
+    table.overwrite(read_dataset(spark, data_dir, "stock_prices"))
     table.overwrite(with_sliced_year_month(table.read()), PARTITIONS, replace_schema=True)
     return (
         table.files()
@@ -162,7 +193,7 @@ def stock_sliced_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns a reader sees after a schema change was refused, after it was allowed, and in the past."""
     table = scratch_table(spark, "stock")
-    table.overwrite(read_for_loading(spark, data_dir, "stock_prices"))
+    table.overwrite(read_dataset(spark, data_dir, "stock_prices"))
     typed = typed_quotes(table.read())
     try:
         table.overwrite(typed)
@@ -240,13 +271,36 @@ def sql_editor_query(
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of a session of plain SQL that creates a table, changes its rows and saves a view."""
-    schema = _new_schema(spark)
     tables = {
         "lines": _silver(spark, data_dir),
         "quotes": _quotes(spark, data_dir),
         "accounts": read_dataset(spark, data_dir, "user_accounts"),
     }
-    map_concurrently(spark, lambda name: registry.create_table_as(f"{schema}.{name}", tables[name]), tables)
+    schema = _schema_with(spark, tables)
     for statement in ACCOUNT_REVIEW:
         run_sql(spark, statement.format(schema=schema))
     return run_sql(spark, f"SELECT * FROM {schema}.overview", limit=None)
+
+
+def sql_merge_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts after one SQL MERGE applied each user's last change."""
+    changes = latest_changes(read_dataset(spark, data_dir, "account_changes"))
+    schema = _schema_with(spark, {"accounts": read_dataset(spark, data_dir, "user_accounts"), "changes": changes})
+    run_sql(spark, APPLY_ACCOUNT_CHANGES.format(schema=schema))
+    return spark.table(f"{schema}.accounts")
+
+
+def sql_changes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each statement of a repair did to the silver lines, and the undoing of the last, from the history alone."""
+    tables = {
+        "lines": _silver(spark, data_dir),
+        "deliveries": _silver(spark, data_dir, "transaction_deliveries"),
+        "accounts": read_dataset(spark, data_dir, "user_accounts"),
+    }
+    schema = _schema_with(spark, tables)
+    for statement in COUNTRY_REPAIR:
+        run_sql(spark, statement.format(schema=schema))
+    lines = registry.registered_table(spark, f"{schema}.lines")
+    lines.restore(lines.version().version_no - 1)
+    counts = ["row_count", "rows_inserted", "rows_updated", "rows_deleted"]
+    return lines.history().select("version_no", "operation_name", *counts)

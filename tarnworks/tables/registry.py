@@ -10,7 +10,8 @@ from tarnworks.functions.names import quote_dotted, quote_name, quote_text
 from tarnworks.session import small_frame
 from tarnworks.storage import scratch_folder
 from tarnworks.tables import sql_names
-from tarnworks.tables.errors import NameTaken, TableError
+from tarnworks.tables.errors import NameTaken, SchemaMismatch, TableError
+from tarnworks.tables.sql_names import comment_clause
 from tarnworks.tables.versioned import VersionedTable
 
 
@@ -56,9 +57,7 @@ def register_table(table: VersionedTable, name: str, exist_ok: bool = False) ->
     if not name_exists(spark, name):
         table.folder.create(f"names/{quote(name, safe='')}")
         sql_names.define(spark, name, table.path, version)
-    elif exist_ok and sql_names.registered_path(spark, name) == table.path:
-        sql_names.advance(spark, name, table.path, version)
-    else:
+    elif not (exist_ok and sql_names.advance(spark, name, table.path, version)):
         raise NameTaken(f"The name {name} is taken")
 
 
@@ -99,9 +98,17 @@ def create_table_as(
     return table
 
 
-def create_view_as(spark: SparkSession, name: str, query: str) -> None:
-    """Save a query under a name. The view stores no rows, and follows the tables it selects from."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_dotted(name)} AS {query}")
+def create_view_as(
+    spark: SparkSession, name: str, query: str, description: str | None = None, columns: Mapping[str, str] | None = None
+) -> None:
+    """Save a query under a name, with any descriptions. The view stores no rows, and follows its tables."""
+    listed = ""
+    if columns:
+        names = spark.sql(query).columns
+        if unknown := columns.keys() - names:
+            raise SchemaMismatch(f"{name} has no column {', '.join(sorted(unknown))} to describe")
+        listed = f"({', '.join(f'{quote_name(each)} {comment_clause(columns.get(each))}' for each in names)})"
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_dotted(name)} {listed} {comment_clause(description)} AS {query}")
 
 
 def list_tables(spark: SparkSession, schema: str) -> list[str]:

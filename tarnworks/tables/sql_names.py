@@ -1,44 +1,31 @@
 """Catalogue entries that show a table's current version to SQL users.
 
-A registered name is an ordinary external Parquet table whose location is a glob of one version's paths, so
-any Spark session on the same catalogue can query it without this library. Once the glob outgrows what a
-metastore accepts as a location, the name becomes a view over the same glob.
+A registered name is an ordinary external Parquet table whose location is a glob of one version's folders, so
+any Spark session on the same catalogue can query it without this library. A commit moves that location in one
+step; only a change of columns or descriptions makes the entry anew.
 """
 
-import re
+from collections.abc import Mapping
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import StructField, StructType
 
-from tarnworks.functions.names import quote_dotted, quote_name, quote_text
-from tarnworks.storage import escape_glob
+from tarnworks.functions.names import quote_dotted, quote_text
+from tarnworks.tables.layout import SCAN_OPTIONS, glob_of
 from tarnworks.tables.version import Version
 
 PATH_PROPERTY = "tarnworks.path"
-KIND_PROPERTY = "tarnworks.kind"
 COLUMNS_PROPERTY = "tarnworks.columns"
 
-# A Hive metastore keeps 4,000 characters of a location; this leaves room for its escaping.
-MAX_LOCATION_LENGTH = 3_000
 
-# Folders that stay empty. They let a version without rows be scanned, and they give every scan more than
-# one root, which makes Spark refuse a direct INSERT that would alter a committed version's files.
-EMPTY_FOLDERS = ("empty-a", "empty-b")
-
-
-def scan_options(table_path: str) -> dict[str, str]:
-    """Reader options under which partition folders from different writes form one table."""
-    return {"basePath": f"{table_path}/data", "ignoreInvalidPartitionPaths": "true"}
-
-
-def _pairs(settings: dict[str, str]) -> str:
+def _pairs(settings: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())
 
 
-def _glob(table_path: str, version: Version) -> str:
-    choices = ",".join(escape_glob(path).replace(",", "\\,") for path in [*EMPTY_FOLDERS, *version.paths])
-    return f"{escape_glob(table_path)}/data/{{{choices}}}"
+def comment_clause(description: str | None) -> str:
+    """SQL that describes a table, view or column; nothing without a description."""
+    return "" if description is None else f"COMMENT {quote_text(description)}"
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -51,60 +38,33 @@ def registered_path(spark: SparkSession, name: str) -> str | None:
     return _properties(spark, name).get(PATH_PROPERTY)
 
 
-def _partition_column(field: StructField) -> str:
-    value = quote_name(field.name)
-    if not isinstance(field.dataType, IntegralType):
-        # A view cannot declare the types of its scan, and Spark would guess 7 for a folder named 007.
-        # In the path, the value is escaped once as a folder name and once more as part of a URL.
-        folder = f"regexp_extract(_metadata.file_path, {quote_text(f'.*/{re.escape(field.name)}=([^/]*)/')})"
-        value = f"nullif(url_decode(url_decode(replace({folder}, '+', '%252B'))), '__HIVE_DEFAULT_PARTITION__')"
-    return f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}"
-
-
-def _define_view(spark: SparkSession, name: str, table_path: str, version: Version) -> None:
-    columns = [
-        _partition_column(field) if field.name in version.partition_by else quote_name(field.name)
-        for field in version.schema
-    ]
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_dotted(name)} "
-        f"TBLPROPERTIES ({_pairs({PATH_PROPERTY: table_path, KIND_PROPERTY: 'VIEW'})}) "
-        f"AS SELECT {', '.join(columns)} "
-        f"FROM parquet.{quote_name(_glob(table_path, version))} WITH ({_pairs(scan_options(table_path))})"
-    )
-
-
-def _kind(table_path: str, version: Version) -> str:
-    return "TABLE" if len(_glob(table_path, version)) <= MAX_LOCATION_LENGTH else "VIEW"
+def _described_schema(version: Version) -> StructType:
+    comments = {name: {"comment": text} for name, text in version.column_descriptions.items()}
+    return StructType([StructField(item.name, item.dataType, True, comments.get(item.name)) for item in version.schema])
 
 
 def _columns_digest(version: Version) -> str:
-    return sha256(version.schema.json().encode()).hexdigest()
+    return sha256(f"{_described_schema(version).json()} {comment_clause(version.description)}".encode()).hexdigest()
 
 
 def define(spark: SparkSession, name: str, table_path: str, version: Version) -> None:
-    """Create the catalogue entry, with the version's stored schema."""
-    if _kind(table_path, version) == "VIEW":
-        _define_view(spark, name, table_path, version)
-        return
-    properties = {PATH_PROPERTY: table_path, KIND_PROPERTY: "TABLE", COLUMNS_PROPERTY: _columns_digest(version)}
+    """Create the catalogue entry, with the version's stored schema and descriptions."""
     spark.sql(
-        f"CREATE TABLE {quote_dotted(name)} ({version.schema.toDDL()}) USING parquet "
-        f"OPTIONS ({_pairs(scan_options(table_path) | {'skipHiveMetadata': 'true'})}) "
-        f"LOCATION {quote_text(_glob(table_path, version))} "
-        f"TBLPROPERTIES ({_pairs(properties)})"
+        f"CREATE TABLE {quote_dotted(name)} ({_described_schema(version).toDDL()}) USING parquet "
+        f"OPTIONS ({_pairs(SCAN_OPTIONS | {'skipHiveMetadata': 'true'})}) "
+        f"LOCATION {quote_text(glob_of(table_path, version.folders))} {comment_clause(version.description)} "
+        f"TBLPROPERTIES ({_pairs({PATH_PROPERTY: table_path, COLUMNS_PROPERTY: _columns_digest(version)})})"
     )
 
 
-def advance(spark: SparkSession, name: str, table_path: str, version: Version) -> None:
-    """Point an entry at a version, however far it lags behind, unless the name was dropped or reused."""
+def advance(spark: SparkSession, name: str, table_path: str, version: Version) -> bool:
+    """Point an entry at a version, however far it lags behind. Returns False if the name was dropped or reused."""
     properties = _properties(spark, name)
     if properties.get(PATH_PROPERTY) != table_path:
-        return
-    kinds = properties[KIND_PROPERTY], _kind(table_path, version)
-    if kinds == ("TABLE", "TABLE") and properties.get(COLUMNS_PROPERTY) == _columns_digest(version):
-        spark.sql(f"ALTER TABLE {quote_dotted(name)} SET LOCATION {quote_text(_glob(table_path, version))}")
-        return
-    if kinds != ("VIEW", "VIEW"):
-        spark.sql(f"DROP {properties[KIND_PROPERTY]} {quote_dotted(name)}")
-    define(spark, name, table_path, version)
+        return False
+    if properties.get(COLUMNS_PROPERTY) == _columns_digest(version):
+        spark.sql(f"ALTER TABLE {quote_dotted(name)} SET LOCATION {quote_text(glob_of(table_path, version.folders))}")
+    else:
+        spark.sql(f"DROP TABLE {quote_dotted(name)}")
+        define(spark, name, table_path, version)
+    return True

@@ -5,7 +5,7 @@ statement is first read by Spark's own parser. One that creates a table, or chan
 handed to the matching table operation; all others go to ``spark.sql`` as they are.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tarnworks.functions.names import column, quote_name
 from tarnworks.session import small_frame
 from tarnworks.tables import registry, sql_names
+from tarnworks.tables.assignments import column_values
 from tarnworks.tables.changes import delete_where, require_known_columns, update_where
 from tarnworks.tables.errors import TableError
 from tarnworks.tables.merge import Clause, merge
@@ -37,12 +38,12 @@ def run_sql(
 ) -> DataFrame:
     """Run one statement, and return a query's first ``limit`` rows (None for all) or the version it made.
 
-    The limit never affects what a statement writes. A query can have named parameters, given in ``args``.
+    The limit never affects what a statement writes. Any statement can have named parameters, given in ``args``.
     """
     if limit is not None and not 0 <= limit <= MAX_ROW_LIMIT:
         raise ValueError(f"The row limit must be between 0 and {MAX_ROW_LIMIT}")
     try:
-        parsed = _parse(spark, statement)
+        parsed = _parse(spark, statement, args or {})
         handler = _HANDLERS.get(parsed.nodeName())
         result = handler(spark, parsed) if handler else None
         if result is None:
@@ -52,12 +53,18 @@ def run_sql(
     return result if limit is None else result.limit(limit)
 
 
-def _parse(spark: SparkSession, statement: str) -> JavaObject:
-    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-    if parsed.nodeName() == "UnresolvedWith" and (insert := parsed.child()).nodeName() == "InsertIntoStatement":
-        # "WITH ... INSERT ... SELECT" means the same as "INSERT ... WITH ... SELECT".
-        return insert.withNewChildInternal(parsed.withNewChildInternal(insert.query()))
-    return parsed
+def _parse(spark: SparkSession, statement: str, args: Mapping[str, object]) -> JavaObject:
+    values = {name: spark._jsparkSession.expression(F.lit(value)._jc) for name, value in args.items()}
+    context = getattr(spark._jvm, "org.apache.spark.sql.catalyst.parser.NamedParameterContext")
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    parsed = parser.parsePlanWithParameters(statement, context(spark._jvm.PythonUtils.toScalaMap(values)))
+    inner = parsed.child() if parsed.nodeName() == "UnresolvedWith" else None
+    if inner is None or inner.nodeName() not in _HANDLERS:
+        return parsed
+    if inner.nodeName() != "InsertIntoStatement":
+        raise TableError("WITH cannot stand before DELETE, UPDATE or MERGE; move it into the subquery that uses it")
+    # "WITH ... INSERT ... SELECT" means the same as "INSERT ... WITH ... SELECT".
+    return inner.withNewChildInternal(parsed.withNewChildInternal(inner.query()))
 
 
 def _items(sequence: JavaObject) -> list:
@@ -109,10 +116,9 @@ def _stored_names(schema: StructType, names: Sequence[str]) -> list[str]:
     return stored
 
 
-def _assignments(spark: SparkSession, parsed: JavaObject, schema: StructType) -> dict[str, Column]:
-    assignments = _items(parsed.assignments())
-    names = _stored_names(schema, [assignment.key().nameParts().last() for assignment in assignments])
-    return dict(zip(names, (_column(spark, assignment.value()) for assignment in assignments), strict=True))
+def _assignments(spark: SparkSession, parsed: JavaObject, schema: StructType, alias: str) -> dict[str, Column]:
+    written = [(_items(item.key().nameParts()), _column(spark, item.value())) for item in _items(parsed.assignments())]
+    return column_values(written, schema, alias, whole_columns_only=parsed.nodeName() == "InsertAction")
 
 
 def _receipt(spark: SparkSession, version: Version | None) -> DataFrame:
@@ -125,12 +131,14 @@ def _delete(table: VersionedTable, parsed: JavaObject) -> Version:
 
 
 def _truncate(table: VersionedTable, _: JavaObject) -> Version:
-    return table.commit(table.version(), "DELETE", paths=[], parameters={"condition": "true"})
+    base = table.version()
+    return table.commit(base, "DELETE", folders={}, rows_deleted=base.row_count, parameters={"condition": "true"})
 
 
 def _update(table: VersionedTable, parsed: JavaObject) -> Version:
-    assignments = _assignments(table.spark, parsed, table.version().schema)
-    return update_where(table, _condition(table.spark, parsed.condition()), assignments, _alias(parsed.table()))
+    alias = _alias(parsed.table())
+    assignments = _assignments(table.spark, parsed, table.version().schema, alias)
+    return update_where(table, _condition(table.spark, parsed.condition()), assignments, alias)
 
 
 def _insert(table: VersionedTable, parsed: JavaObject) -> Version:
@@ -150,6 +158,8 @@ def _insert(table: VersionedTable, parsed: JavaObject) -> Version:
 
 
 def _merge(table: VersionedTable, parsed: JavaObject) -> Version:
+    if parsed.withSchemaEvolution():
+        raise TableError("A MERGE cannot change the table's columns; add them first with CREATE OR REPLACE TABLE")
     spark, schema = table.spark, table.version().schema
     aliases = _alias(parsed.targetTable()), _alias(parsed.sourceTable())
 
@@ -159,7 +169,7 @@ def _merge(table: VersionedTable, parsed: JavaObject) -> Version:
         elif action.nodeName().endswith("StarAction"):
             values = {name: F.col(f"{quote_name(aliases[1])}.{quote_name(name)}") for name in schema.names}
         else:
-            values = _assignments(spark, action, schema)
+            values = _assignments(spark, action, schema, aliases[0])
         return Clause(values, _condition(spark, action.condition()))
 
     groups = parsed.matchedActions(), parsed.notMatchedActions(), parsed.notMatchedBySourceActions()
@@ -190,6 +200,14 @@ def _partition_by(parsed: JavaObject, schema: StructType) -> list[str]:
     return _stored_names(schema, [part.describe() for part in _items(parsed.partitioning())])
 
 
+def _declared_columns(parsed: JavaObject) -> str:
+    for declared in _items(parsed.columns()):
+        fillers = (declared.defaultValue(), declared.generationExpression(), declared.identityColumnSpec())
+        if any(filler.isDefined() for filler in fillers):
+            raise TableError(f"Versioned tables have no default or generated values, as {declared.name()} asks for")
+    return parsed.tableSchema().toDDL()
+
+
 def _create(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     """Create a versioned table, or register the one at ``LOCATION``; decline tables with a ``USING`` format."""
     name, details = _qualified(spark, parsed.name().nameParts()), parsed.tableSpec()
@@ -207,8 +225,10 @@ def _create(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     if has_query:
         rows = _frame(spark, parsed.query())
     else:
-        rows = small_frame(spark, [], parsed.tableSchema().toDDL())
-    return _receipt(spark, registry.create_table_as(name, rows, _partition_by(parsed, rows.schema)).version())
+        rows = small_frame(spark, [], _declared_columns(parsed))
+    table = registry.create_table_as(name, rows, _partition_by(parsed, rows.schema))
+    comments = {item.name: item.metadata["comment"] for item in rows.schema if "comment" in item.metadata}
+    return _receipt(spark, table.describe(details.comment().get() if details.comment().isDefined() else None, comments))
 
 
 def _replace(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
@@ -234,15 +254,6 @@ def _rename(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     return _receipt(spark, None)
 
 
-def _drop_table(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
-    """Drop a registered name, even one that the catalogue holds as a view."""
-    parts = parsed.child().nameParts()
-    if _registered(spark, parts) is None:
-        return None
-    registry.drop_name(spark, _qualified(spark, parts))
-    return _receipt(spark, None)
-
-
 def _drop_schema(spark: SparkSession, parsed: JavaObject) -> DataFrame | None:
     """Drop a schema without the deletion of its folder that Spark would add."""
     schema = parsed.namespace().multipartIdentifier().last()
@@ -264,6 +275,5 @@ _HANDLERS = {
     "CreateTableAsSelect": _create,
     "ReplaceTableAsSelect": _replace,
     "RenameTable": _rename,
-    "DropTable": _drop_table,
     "DropNamespace": _drop_schema,
 }

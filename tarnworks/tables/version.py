@@ -1,28 +1,45 @@
-"""The record of one table version: what was done, and which Parquet folders hold the rows."""
+"""One version of a table: what was done, and which Parquet folders hold the rows."""
 
-from dataclasses import dataclass, field, fields
+from collections.abc import Collection
+from dataclasses import dataclass, field
 from datetime import datetime
-from json import loads
+from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
-HISTORY_SCHEMA = (
-    "version_no bigint, committed_at timestamp_ntz, operation_name string, parameters map<string, string>, "
-    "inputs map<string, string>, schema_fields array<struct<column_name: string, data_type: string>>, "
-    "partition_by array<string>, paths array<string>, base_paths array<string>"
-)
+
+class Size(NamedTuple):
+    """What a data folder holds, or several together."""
+
+    file_count: int
+    row_count: int
+    size_bytes: int
+
+
+# Data folders, by their path under the table's ``data`` folder.
+Folders = dict[str, Size]
+
+
+def total_size(folders: Folders) -> Size:
+    """The files, rows and bytes of some folders together."""
+    return Size(*map(sum, zip(Size(0, 0, 0), *folders.values(), strict=True)))
+
+
+def without(folders: Folders, names: Collection[str]) -> Folders:
+    """The folders other than the named ones."""
+    return {name: size for name, size in folders.items() if name not in names}
 
 
 @dataclass(frozen=True)
 class Version:
     """One line of a table's history.
 
-    ``paths`` are folders or files under the table's ``data`` folder. ``inputs`` maps each source that the
-    table was built from to how far it was read (a version, a batch number or a fingerprint). Committing
-    that together with the rows is what lets jobs restart, and replay, from stored state alone.
+    ``inputs`` maps each source that the table was built from to how far it was read (a version, a batch number
+    or a fingerprint). Committing that together with the rows is what lets jobs restart, and replay, from stored
+    state alone. The three counts of changed rows leave out rows that were merely stored again; a restore has none.
 
-    A write that regrouped the rows it found says in ``base_paths`` where the previous version's rows lie
-    now. Read from there, that version shares all its unchanged rows with this one, file by file.
+    A write that regrouped the rows it found says in ``base_folders`` where the previous version's rows lie
+    now. Read from there, that version shares all its unchanged rows with this one, folder by folder.
     """
 
     version_no: int
@@ -30,24 +47,17 @@ class Version:
     operation_name: str
     schema: StructType
     partition_by: list[str]
-    paths: list[str]
+    folders: Folders
     parameters: dict[str, str] = field(default_factory=dict)
     inputs: dict[str, str] = field(default_factory=dict)
-    base_paths: list[str] | None = None
-
-    def to_document(self) -> dict:
-        """The JSON form, which Spark can scan with ``HISTORY_SCHEMA``."""
-        columns = [{"column_name": item.name, "data_type": item.dataType.simpleString()} for item in self.schema]
-        return vars(self) | {
-            "committed_at": self.committed_at.isoformat(timespec="microseconds"),
-            "schema": self.schema.json(),
-            "schema_fields": columns,
-        }
-
-    @classmethod
-    def from_document(cls, document: dict) -> "Version":
-        """The inverse of ``to_document``."""
-        values = {item.name: document[item.name] for item in fields(cls) if item.name in document}
-        values["committed_at"] = datetime.fromisoformat(values["committed_at"])
-        values["schema"] = StructType.fromJson(loads(values["schema"]))
-        return cls(**values)
+    rows_inserted: int | None = 0
+    rows_updated: int | None = 0
+    rows_deleted: int | None = 0
+    base_folders: Folders | None = None
+    description: str | None = None
+    column_descriptions: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def row_count(self) -> int:
+        """The table's rows at this version."""
+        return total_size(self.folders).row_count

@@ -5,7 +5,6 @@ JSON record naming the version's folders lands in ``<table>/history``. No data f
 removed, so a stopped job leaves the earlier version readable, and old versions stay readable too.
 """
 
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
@@ -13,14 +12,18 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tarnworks.functions.names import column
 from tarnworks.operators.frames import union_all
-from tarnworks.storage import Folder, JsonLog, escape_glob, scratch_folder
-from tarnworks.tables import sql_names
-from tarnworks.tables.errors import ConcurrentWrite, NoSuchVersion, SchemaMismatch
-from tarnworks.tables.version import HISTORY_SCHEMA, Version
+from tarnworks.storage import Folder, escape_glob, scratch_folder
+from tarnworks.tables import layout, sql_names
+from tarnworks.tables.errors import ConcurrentWrite, MissingData, NoSuchVersion, SchemaMismatch
+from tarnworks.tables.history import HISTORY_SCHEMA, History
+from tarnworks.tables.version import Folders, Version, total_size, without
+
+# What a version says about its own commit, and so does not take over from the one before.
+_OWN_FIELDS = {"parameters": {}, "base_folders": None, "rows_inserted": 0, "rows_updated": 0, "rows_deleted": 0}
 
 
 def utc_now() -> datetime:
@@ -46,17 +49,17 @@ class VersionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        self._history = JsonLog(spark, f"{self.path}/history")
+        self._history = History(spark, f"{self.path}/history")
 
     def latest(self) -> Version | None:
         """The current version, or None before the first write."""
-        count = len(self._history)
-        return Version.from_document(self._history.read(count - 1)) if count else None
+        count = len(self._history.records)
+        return self._history.read(count - 1) if count else None
 
     def version(self, version_no: int | None = None) -> Version:
         """The version with this number, by default the current one."""
-        if version_no is not None and version_no in self._history:
-            return Version.from_document(self._history.read(version_no))
+        if version_no is not None and version_no in self._history.records:
+            return self._history.read(version_no)
         latest = self.latest()
         if latest is None:
             raise NoSuchVersion(f"There is no table at {self.path}")
@@ -80,9 +83,9 @@ class VersionedTable:
         return latest.inputs.get(source) if latest else None
 
     def history(self) -> DataFrame:
-        """One row per version, newest first."""
-        records = self.spark.read.schema(HISTORY_SCHEMA).json(escape_glob(self._history.path))
-        return records.orderBy(F.desc("version_no"))
+        """One row per version, newest first, with its size and the rows that it changed. No data file is read."""
+        records = self.spark.read.schema(HISTORY_SCHEMA).json(escape_glob(self._history.records.path))
+        return records.drop("change", "change_to_base").orderBy(F.desc("version_no"))
 
     def read(self, version_no: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one, with that version's own schema."""
@@ -95,15 +98,17 @@ class VersionedTable:
             for number in version_nos
         )
 
-    def scan(self, version: Version, paths: Sequence[str] | None = None) -> DataFrame:
-        """The rows in some of a version's paths, by default in all of them."""
-        chosen = (version.paths if paths is None else paths) or sql_names.EMPTY_FOLDERS
-        reader = self.spark.read.schema(version.schema).options(**sql_names.scan_options(self.path))
-        return reader.parquet(*(escape_glob(f"{self.path}/data/{path}") for path in chosen))
+    def scan(self, version: Version, folders: Folders | None = None) -> DataFrame:
+        """The rows in some folders, by default all of a version's. Folders that lack a file are refused."""
+        folders = version.folders if folders is None else folders
+        reader = self.spark.read.schema(version.schema).options(**layout.SCAN_OPTIONS)
+        rows = reader.parquet(layout.glob_of(self.path, folders))
+        self._require_files(version, folders, found=len(rows._jdf.inputFiles()))
+        return rows
 
-    def file_names(self, version: Version, paths: Sequence[str] | None = None) -> set[str]:
-        """The data files in some or all of a version's paths, relative to the ``data`` folder."""
-        return {relative_file(uri, version) for uri in self.scan(version, paths).inputFiles()}
+    def _require_files(self, version: Version, folders: Folders, found: int) -> None:
+        if found != (expected := total_size(folders).file_count):
+            raise MissingData(f"Version {version.version_no} of {self.path} needs {expected} files, not {found}")
 
     def files(self, version_no: int | None = None) -> DataFrame:
         """One row per non-empty data file of a version: partition values, path, size and rows."""
@@ -140,12 +145,15 @@ class VersionedTable:
             if list(partition_by) != base.partition_by:
                 raise SchemaMismatch(f"{self.path} is partitioned by {base.partition_by}, not {partition_by}")
         names = [name for name in rows.columns if name not in partition_by] + list(partition_by)
+        folders = self.write_files(clustered(rows, partition_by), partition_by)
         return self.commit(
             base,
             "OVERWRITE" if base else "WRITE",
-            paths=[self.write_files(clustered(rows, partition_by), partition_by)],
+            folders=folders,
+            rows_inserted=total_size(folders).row_count,
+            rows_deleted=base.row_count if base else 0,
             parameters={"replace_schema": str(replace_schema).lower(), **(parameters or {})},
-            schema=StructType([rows.schema[name] for name in names]).toNullable(),
+            schema=StructType([StructField(name, rows.schema[name].dataType) for name in names]).toNullable(),
             partition_by=list(partition_by),
             inputs=dict(inputs or {}),
         )
@@ -157,9 +165,24 @@ class VersionedTable:
         base = self.latest()
         if base is None:
             return self.overwrite(rows, inputs=inputs, parameters=parameters)
-        paths = [*base.paths, self.stage(rows, base)]
-        inputs = base.inputs | dict(inputs or {})
-        return self.commit(base, "APPEND", paths=paths, inputs=inputs, parameters=dict(parameters or {}))
+        added = self.stage(rows, base)
+        return self.commit(
+            base,
+            "APPEND",
+            folders=base.folders | added,
+            rows_inserted=total_size(added).row_count,
+            inputs=base.inputs | dict(inputs or {}),
+            parameters=dict(parameters or {}),
+        )
+
+    def describe(self, description: str | None, columns: Mapping[str, str]) -> Version:
+        """Say what the table and its columns mean. Later versions keep this, and saying it again makes none."""
+        base = self.version()
+        if unknown := columns.keys() - base.schema.names:
+            raise SchemaMismatch(f"{self.path} has no column {', '.join(sorted(unknown))} to describe")
+        if (base.description, base.column_descriptions) == (description, columns):
+            return base
+        return self.commit(base, "DESCRIBE", description=description, column_descriptions=dict(columns))
 
     def restore(self, version_no: int) -> RestoreSummary:
         """Make an earlier version current again, as a new version. No data is copied."""
@@ -171,40 +194,27 @@ class VersionedTable:
 
     def _restore(self, target: Version, parameters: dict[str, str]) -> RestoreSummary:
         base = self.version()
-        before, after = self.file_names(base), self.file_names(target)
+        restored, removed = without(target.folders, base.folders), without(base.folders, target.folders)
+        present = filter(self.folder.exists, (f"data/{name}" for name in restored))
+        self._require_files(target, restored, found=sum(self.folder.usage(name)[0] for name in present))
         version = self.commit(
             base,
             "RESTORE",
-            paths=target.paths,
+            folders=target.folders,
             parameters={"version": str(target.version_no), **parameters},
             schema=target.schema,
             partition_by=target.partition_by,
             inputs=target.inputs,
+            **dict.fromkeys(("rows_inserted", "rows_updated", "rows_deleted")),
         )
-        return RestoreSummary(
-            version.version_no, target.version_no, len(after - before), len(before - after), len(after)
-        )
+        file_counts = (total_size(folders).file_count for folders in (restored, removed, target.folders))
+        return RestoreSummary(version.version_no, target.version_no, *file_counts)
 
-    def write_files(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        """Write rows into a new data folder and return its name. They stay invisible until committed."""
-        name = new_folder_name()
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
-        return name
+    def write_files(self, rows: DataFrame, partition_by: Sequence[str], tags: Sequence[str] = ()) -> Folders:
+        """Write rows into new data folders, as ``layout.write_buckets`` does. They stay invisible until committed."""
+        return layout.write_buckets(self.folder, rows, partition_by, tags)
 
-    def write_apart(self, rows: DataFrame, tags: Sequence[str], base: Version) -> dict[str, tuple[int, ...]]:
-        """In one job, write rows into a new data folder for each combination of the whole numbers in ``tags``.
-
-        Returns each folder's name with its combination. The tag columns are not stored.
-        """
-        written = self.write_files(clustered(rows, base.partition_by), [*tags, *base.partition_by])
-        folders = {}
-        for folder in self.folder.names("/".join(["data", written, *(f"{tag}=*" for tag in tags)])):
-            name = new_folder_name()
-            self.folder.rename(folder, f"data/{name}")
-            folders[name] = tuple(int(level.split("=")[1]) for level in folder.split("/")[2:])
-        return folders
-
-    def stage(self, rows: DataFrame, base: Version) -> str:
+    def stage(self, rows: DataFrame, base: Version) -> Folders:
         """Like ``write_files``, for new rows that must fit an existing version's schema and partitioning."""
         return self.write_files(clustered(conform(rows, base), base.partition_by), base.partition_by)
 
@@ -214,7 +224,7 @@ class VersionedTable:
         Commit times rise strictly, even if the clock does not. Registered SQL names follow at once.
         """
         if base is None:
-            for name in sql_names.EMPTY_FOLDERS:
+            for name in layout.EMPTY_FOLDERS:
                 self.folder.create(f"data/{name}")
             version = Version(0, utc_now(), operation_name, **changes)
         else:
@@ -223,10 +233,10 @@ class VersionedTable:
                 version_no=base.version_no + 1,
                 committed_at=max(utc_now(), base.committed_at + timedelta(microseconds=1)),
                 operation_name=operation_name,
-                **{"parameters": {}, "base_paths": None, **changes},
+                **(_OWN_FIELDS | changes),
             )
         try:
-            self._history.write(version.version_no, version.to_document())
+            self._history.write(version, base)
         except FileExistsError as taken:
             raise ConcurrentWrite(f"Version {version.version_no} of {self.path} already exists") from taken
         for entry in self.folder.names("names/*"):
@@ -244,16 +254,6 @@ def read_from(spark: SparkSession, path: str) -> dict[str, str]:
     return {Folder(spark, path).path: ""}
 
 
-def new_folder_name() -> str:
-    """A name for a data folder that no other write will choose."""
-    return uuid.uuid4().hex
-
-
-def relative_file(uri: str, version: Version) -> str:
-    """A data file's path under the ``data`` folder: its write, its partition folders and its name."""
-    return "/".join(unquote(uri).split("/")[-len(version.partition_by) - 2 :])
-
-
 def conform(rows: DataFrame, version: Version) -> DataFrame:
     """The rows in the version's column order, provided that names and types agree."""
 

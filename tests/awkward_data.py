@@ -99,6 +99,18 @@ def _accounts(rng: random.Random) -> list[tuple]:
     return [account(user) for user in ["-1", "Unknown", "", "é", "1 ", *map(str, range(5, 40))]]
 
 
+def _account_changes(rng: random.Random) -> list[tuple]:
+    users = [None, "", "1 ", "é", *["364791"] * 12, *map(str, range(25, 50))]
+    kinds = ["insert", "update", "update", "update", "close", "delete", "UPDATE", None]
+    profiles = [("Ana", "basic", None, Decimal("1.50"), True), ("ana", "basic", "", None, None), (None,) * 5]
+
+    def change(change_seq: int) -> tuple:
+        time = datetime(2024, 4, 1) + timedelta(days=rng.randrange(5))
+        return change_seq, rng.choice([3, -1, 8]), rng.choice(users), rng.choice(kinds), time, *rng.choice(profiles)
+
+    return [change(change_seq) for change_seq in [-(2**63), *rng.sample(range(-500, 500), 150)]]
+
+
 def _documents(rng: random.Random) -> list[tuple]:
     def mostly(value: object) -> object:
         return value if rng.random() < 0.7 else rng.choice(JSON_VALUES)
@@ -200,6 +212,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "table_commits": commits,
         "table_file_actions": _file_actions(rng, len(commits)),
         "quality_rules": _rules(),
+        "account_changes": _account_changes(rng),
     }
 
 

@@ -3,11 +3,13 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tarnworks.datasets import SCHEMAS
+from tarnworks.tables.versioned import VersionedTable
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -64,3 +66,8 @@ def plan_of(frame: DataFrame) -> str:
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files under a local folder, with their modification times."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def file_names(table: VersionedTable, version_no: int | None = None) -> set[str]:
+    """The data files of a version, relative to its table's ``data`` folder."""
+    return {unquote(uri).rpartition("/data/")[2] for uri in table.read(version_no).inputFiles()}

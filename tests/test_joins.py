@@ -5,7 +5,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import find_hot_keys, lookup_join, not_in
+from tarnworks.operators.joins import find_hot_keys, lookup_join, not_in, split_by_bitmap
 from tarnworks.session import small_frame
 from tests.comparing import assert_rows, plan_of
 
@@ -77,5 +77,14 @@ def test_not_in_filters_a_large_target_by_a_small_extract(spark, frame, configur
     assert_rows(kept, [(-5,)])
 
 
-def test_not_in_does_not_broadcast_a_large_target(spark, no_broadcast):
-    assert "Broadcast" not in plan_of(not_in(skewed(spark, 90), skewed(spark, 60), "key"))
+def test_not_in_broadcasts_only_a_bitmap_of_large_sides(spark, no_broadcast):
+    kept = not_in(skewed(spark, 90), skewed(spark, 60), "key")
+    assert [line.count("_word") > 0 for line in plan_of(kept).splitlines() if "BroadcastHashJoin" in line] == [True]
+    assert_rows(kept, skewed(spark, 90).join(skewed(spark, 60), "key", "left_anti").select(kept.columns).collect())
+
+
+def test_a_bitmap_sets_apart_only_rows_without_a_match(spark, frame, monkeypatch):
+    monkeypatch.setattr("tarnworks.operators.joins.BITMAP_WORDS", 4)
+    possible, impossible = split_by_bitmap(spark.range(1000), frame("id int", *zip(range(20))), "id")
+    assert_rows(possible.union(impossible), zip(range(1000)))
+    assert possible.where("id < 20").count() == 20 < possible.count() < 200

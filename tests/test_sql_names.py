@@ -28,23 +28,16 @@ def sql(spark, schema):
     return run
 
 
-@pytest.fixture(params=["as table", "as view"])
-def either_kind(request, monkeypatch):
-    """Runs a test with names kept as external tables, and as the views that tables with many paths get."""
-    if request.param == "as view":
-        monkeypatch.setattr(sql_names, "MAX_LOCATION_LENGTH", 0)
-
-
-def test_a_name_survives_a_version_with_very_many_paths(spark, schema, sql):
+def test_a_name_stays_a_table_with_very_many_folders(spark, schema, sql):
     sql("CREATE TABLE $.wide PARTITIONED BY (part) AS SELECT id, id AS part FROM range(100)")
     sql("DELETE FROM $.wide WHERE id = 7")
-    assert spark.catalog.getTable(f"{schema}.wide").tableType == "VIEW"
+    assert spark.catalog.getTable(f"{schema}.wide").tableType == "EXTERNAL"
     assert_rows(sql("SELECT count(*), sum(part) FROM $.wide"), [(99, 4943)])
     sql("TRUNCATE TABLE $.wide")
     assert_rows(sql("SELECT * FROM $.wide"), [])
 
 
-def test_a_name_follows_rows_schema_and_restores(spark, either_kind, schema, table, frame):
+def test_a_name_follows_rows_schema_and_restores(spark, schema, table, frame):
     name = f"{schema}.items"
     table.overwrite(frame("id int, name string", *ROWS))
     registry.register_table(table, name)
@@ -72,7 +65,7 @@ def test_a_name_catches_up_after_a_writer_died_before_moving_it(spark, schema, t
     assert_rows(spark.table(name), [(1.5,)])
 
 
-def test_odd_paths_and_partition_values_survive(spark, either_kind, schema, tmp_path, frame):
+def test_odd_paths_and_partition_values_survive(spark, schema, tmp_path, frame):
     table = VersionedTable(spark, str(tmp_path / "it's [a] {b,c} 100%+"))
     rows = list(enumerate(["007", "a,b", "x}y", "{z", "a/b c", "50%+", "é*", "q'\\", None]))
     table.overwrite(frame("id int, label string", *rows), ["label"])
@@ -85,7 +78,7 @@ def test_odd_paths_and_partition_values_survive(spark, either_kind, schema, tmp_
     assert_rows(spark.table(f"{schema}.odd"), rows[:1])
 
 
-def test_a_reused_name_does_not_follow_its_old_table(spark, either_kind, schema, sql, frame):
+def test_a_reused_name_does_not_follow_its_old_table(spark, schema, sql, frame):
     old = registry.registered_table(spark, f"{schema}.items")
     with pytest.raises(NameTaken):
         registry.register_table(old, f"{schema}.items")
@@ -177,6 +170,8 @@ def test_a_statement_makes_one_version(spark, schema, sql, statement, expected):
         "INSERT INTO $.items VALUES ('not a number', 'x')",
         "UPDATE $.items SET nowhere = 1",
         "UPDATE $.items SET id = 1, ID = 2",
+        "UPDATE $.items SET nowhere.id = 7",
+        "UPDATE $.items SET name.id = 7",
         "MERGE INTO $.items USING (SELECT explode(array(1, 1)) AS key) s ON id = key WHEN MATCHED THEN DELETE",
         "MERGE INTO $.items USING (SELECT explode(array(1, 2)) AS key) s ON id > key WHEN MATCHED THEN DELETE",
     ],
@@ -187,6 +182,54 @@ def test_a_failed_statement_is_an_error_and_changes_nothing(spark, schema, sql,
     assert registry.registered_table(spark, f"{schema}.items").version().version_no == 0
 
 
+@pytest.mark.parametrize(
+    ("statement", "reason"),
+    [
+        ("MERGE WITH SCHEMA EVOLUTION INTO $.items USING $.items s ON false WHEN NOT MATCHED THEN INSERT *", "columns"),
+        ("WITH gone AS (SELECT 1) DELETE FROM $.items WHERE id IN (FROM gone)", "move it into the subquery"),
+        ("CREATE TABLE $.other (id INT DEFAULT 1)", "no default"),
+    ],
+)
+def test_what_versioned_tables_cannot_do_is_refused_with_a_reason(spark, schema, sql, statement, reason):
+    with pytest.raises(StatementError, match=reason):
+        sql(statement)
+    assert registry.list_tables(spark, schema) == ["items"]
+    assert registry.registered_table(spark, f"{schema}.items").version().version_no == 0
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "UPDATE $.nested t SET {} WHERE v < 3",
+        "MERGE INTO $.nested t USING (SELECT 3 AS bound) s ON v < bound WHEN MATCHED THEN UPDATE SET {}",
+    ],
+)
+def test_a_field_is_set_inside_its_struct(sql, statement):
+    inner = "named_struct('v', 5, 'deep', named_struct('a', 6, 'b', 7))"
+    sql(f"CREATE TABLE $.nested AS FROM VALUES (1, {inner}), (2, NULL), (3, {inner}) AS rows(v, st)")
+    with pytest.raises(StatementError, match="more than once"):
+        sql(statement.format("st = NULL, st.v = 1"))
+    sql(statement.format("ST.v = 99, t.st.deep.B = st.v + v"))
+    assert_rows(sql("SELECT v, st.v, st.deep.* FROM $.nested"), [(1, 99, 6, 6), (2, 99, None, None), (3, 5, 6, 7)])
+
+
+def test_parameters_reach_changes(sql):
+    sql("DELETE FROM $.items WHERE id = :gone", args={"gone": 1})
+    sql("UPDATE $.items SET name = :name WHERE id = :id", args={"name": "it's :id \\", "id": 2})
+    sql("INSERT INTO $.items VALUES (:id, :name)", args={"id": 4, "name": None})
+    assert_rows(sql("SELECT * FROM $.items"), [(2, "it's :id \\"), (3, None), (4, None)])
+
+
+def test_a_merge_splits_a_hot_key_over_tasks(spark, schema, sql, no_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    sql("CREATE TABLE $.hot AS SELECT if(id % 10 = 0, id, -1) AS key, 0 AS mark FROM range(0, 20000, 1, 8)")
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    sql("MERGE INTO $.hot USING (SELECT -1L AS sent) s ON key = sent WHEN MATCHED THEN UPDATE SET mark = 1")
+    table = registry.registered_table(spark, f"{schema}.hot")
+    assert table.version().rows_updated == 18_000
+    assert max(size.row_count for size in table.version().folders.values()) < 10_000
+
+
 def test_a_merge_without_matched_clauses_allows_repeated_source_rows(sql):
     sql("CREATE TABLE $.one_file AS SELECT /*+ COALESCE(1) */ * FROM $.items")
     sql(
@@ -206,7 +249,9 @@ def test_a_merge_never_pairs_up_the_rows_of_a_hot_key(sql, no_broadcast):
 
 
 def test_tables_can_be_declared_or_found_at_a_location(spark, schema, sql):
-    sql("CREATE TABLE $.sales (year INT, amount DECIMAL(5, 2)) PARTITIONED BY (YEAR)")
+    sql("CREATE TABLE $.sales (year INT, amount DECIMAL(5, 2) COMMENT 'net') PARTITIONED BY (YEAR) COMMENT 'Sales'")
+    assert spark.catalog.getTable(f"{schema}.sales").description == "Sales"
+    assert [item.description for item in spark.catalog.listColumns(f"{schema}.sales")] == ["net", None]
     sql("CREATE TABLE IF NOT EXISTS $.sales AS SELECT 'ignored' AS other")
     sql("INSERT INTO $.sales (year, amount) VALUES (2020, 1.5)")
     sales = registry.registered_table(spark, f"{schema}.sales")
@@ -223,7 +268,7 @@ def test_names_may_have_a_catalogue_and_any_case(schema, sql):
     assert_rows(sql("SHOW TABLES IN $ LIKE 'items*'"), [(schema, "items", False)])
 
 
-def test_a_renamed_table_still_follows_its_changes(spark, either_kind, schema, sql):
+def test_a_renamed_table_still_follows_its_changes(spark, schema, sql):
     sql("ALTER TABLE $.items RENAME TO goods")
     sql("INSERT INTO $.goods VALUES (4, 'd')")
     assert registry.list_tables(spark, schema) == ["goods"]

@@ -5,8 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tarnworks.datasets import read_dataset, read_for_loading
-from tarnworks.storage import CHECKPOINT_SETTING, Folder, JsonLog, materialize, materialized, scratch_folder
+from tarnworks.storage import CHECKPOINT_SETTING, Folder, JsonLog, Scratch, materialize, materialized, scratch_folder
 from tests.comparing import assert_rows
 
 
@@ -46,8 +45,17 @@ def test_a_log_never_replaces_a_document(spark, tmp_path):
     assert (len(log), log.read(0)) == (1, {"text": "é"})
 
 
-def test_a_small_dataset_is_dealt_out_to_the_cores_whole(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr("tarnworks.datasets.SMALLEST_TASK_BYTES", 1)
-    dealt = read_for_loading(spark, sample_dir, "transaction_data")
-    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert_rows(dealt, read_dataset(spark, sample_dir, "transaction_data").collect())
+def test_a_log_finds_its_length_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "_matches")
+    log = JsonLog(spark, str(tmp_path))
+    for number in range(20):
+        assert len(log) == number
+        log.write(number, {})
+
+
+def test_a_loop_keeps_only_its_last_state(spark, frame):
+    scratch = Scratch(spark)
+    first = scratch.replace(frame("n int", (1,)), "state")
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert_rows(scratch.replace(first.selectExpr("n + 1 AS n"), "state"), [(2,)])
+    assert not folder.exists()

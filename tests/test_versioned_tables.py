@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnworks.operators.compare import row_differences
-from tarnworks.tables import backlog, changes, diffs, expected_sql, queries
-from tarnworks.tables.errors import ConcurrentWrite, NoSuchVersion, SchemaMismatch
-from tarnworks.tables.versioned import RestoreSummary, scratch_table
-from tests.comparing import assert_matches_sql, assert_rows, data_files, plan_of
+from tarnworks.operators.joins import HotKeys
+from tarnworks.tables import backlog, changes, diffs, expected_sql, layout, queries
+from tarnworks.tables.errors import ConcurrentWrite, MissingData, NoSuchVersion, SchemaMismatch
+from tarnworks.tables.versioned import RestoreSummary, VersionedTable, scratch_table
+from tests.comparing import assert_matches_sql, assert_rows, data_files, file_names, plan_of
 from tests.extracts import Stopped, StopsBeforeCommit
 
 SCHEMA = "name string, amount int, year int"
@@ -71,7 +72,7 @@ def test_a_stopped_write_is_invisible(spark, loaded, frame):
 
 def test_the_second_of_two_writers_is_refused(loaded):
     base = loaded.version()
-    loaded.commit(base, "DELETE", paths=[])
+    loaded.commit(base, "DELETE", folders={})
     with pytest.raises(ConcurrentWrite):
         loaded.commit(base, "APPEND")
     assert loaded.version().operation_name == "DELETE"
@@ -84,13 +85,12 @@ def test_commit_times_rise_when_the_clock_falls(loaded, monkeypatch):
 
 
 def test_a_delete_keeps_null_conditions_and_rewrites_only_affected_files(loaded):
-    before = loaded.version()
     after = changes.delete_where(loaded, "amount < 2")
     assert_rows(loaded.read(), ROWS[2:])
     assert after.parameters == {"condition": "amount < 2"}
-    assert {name.split("/")[1] for name in loaded.file_names(before) ^ loaded.file_names(after)} == {"year=2020"}
+    assert {name.split("/")[2] for name in file_names(loaded, 0) ^ file_names(loaded, 1)} == {"year=2020"}
     again = changes.delete_where(loaded, "amount < 2")
-    assert (again.version_no, again.paths) == (2, after.paths)
+    assert (again.version_no, again.folders) == (2, after.folders)
 
 
 def test_restores_touch_no_data_file(loaded, tmp_path):
@@ -135,7 +135,7 @@ def test_a_backlog_gives_the_versions_of_single_upserts(spark, loaded, frame, mo
     for version, batch in zip(backlog.upsert_in_turn(loaded, rows, ["name"], "batch"), batches.values(), strict=True):
         assert changes.upsert(one_by_one, frame(SCHEMA, *batch), ["name"]).version_no == version.version_no
         assert_rows(loaded.read(), one_by_one.read().collect())
-    assert len(loaded.file_names(loaded.version(0)) & loaded.file_names(loaded.version())) == 2
+    assert len(file_names(loaded, 0) & file_names(loaded)) == 2
     assert_rows(loaded.read(0), ROWS)
 
 
@@ -152,7 +152,7 @@ def test_a_diff_equals_that_of_the_whole_versions_whatever_lies_between(loaded,
         assert_rows(diffs.version_diff(loaded, before, after), expected)
 
 
-def test_a_diff_after_merges_reads_no_unchanged_row(spark, table, frame):
+def test_the_rows_touched_by_merges_leave_out_those_only_copied(spark, table, frame):
     table.overwrite(spark.range(1000).withColumn("amount", F.lit(0)))
     sent = frame("batch int, id bigint, amount int", (1, 5, 1), (2, 5, 2), (2, 6, 2))
     list(backlog.upsert_in_turn(table, sent, ["id"], "batch"))
@@ -167,9 +167,7 @@ def test_keeping_the_latest_does_not_depend_on_arrival_order(table, frame, order
     assert_rows(table.read(), [("a", 2, 2), ("a", 2, 2), ("b", 1, 1), (None, 1, 1), (None, 4, 2)])
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, changes.SMALL_TABLE_BYTES])
-def test_replacing_groups_treats_null_as_a_group(loaded, frame, monkeypatch, small_table_bytes):
-    monkeypatch.setattr(changes, "SMALL_TABLE_BYTES", small_table_bytes)
+def test_replacing_groups_treats_null_as_a_group(loaded, frame):
     changes.replace_groups(loaded, frame("name string", ("a",), (None,)), frame(SCHEMA, (None, 5, 2020)))
     assert_rows(loaded.read(), [*ROWS[2:4], (None, 5, 2020)])
 
@@ -178,18 +176,69 @@ def test_replacing_groups_treats_null_as_a_group(loaded, frame, monkeypatch, sma
 def test_compaction_changes_files_but_not_rows_or_positions(table, frame, partition_by, file_count):
     table.overwrite(frame(SCHEMA, *ROWS), partition_by)
     appended = table.append(frame(SCHEMA, *ROWS), {"stream": "7"})
-    assert changes.compact(table, smaller_than=1).paths == appended.paths
-    assert len(table.file_names(changes.compact(table))) == file_count
+    assert changes.compact(table, smaller_than=1).folders == appended.folders
+    assert len(file_names(table, changes.compact(table).version_no)) == file_count
     assert_rows(table.read(), ROWS + ROWS)
     assert_rows(diffs.touched_rows(table, 1, 3), [])
     assert table.input_position("stream") == "7"
 
 
-def test_fewest_paths_never_widens_to_a_folder_with_other_files():
-    files = {"w1/y=1/a", "w1/y=1/b", "w1/y=2/c", "w2/y=1/d", "w3/y=5/e"}
-    paths = ["w1", "w2", "w3/y=5/e"]
-    assert changes.fewest_paths(files, files, paths) == paths
-    assert changes.fewest_paths(files - {"w1/y=1/a"}, files, paths) == ["w1/y=1/b", "w1/y=2", "w2", "w3/y=5/e"]
+def test_a_diff_reads_each_version_from_its_own_files(spark, table, frame):
+    table.overwrite(spark.range(1000, numPartitions=1))
+    changes.upsert(table, frame("id bigint", (5,)), ["id"])
+    assert set(diffs.version_diff(table, 0).inputFiles()) == {*table.read(0).inputFiles(), *table.read(1).inputFiles()}
+
+
+def test_a_version_record_does_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKETS", 4)
+    sizes = []
+    for files in (8, 80):
+        table = VersionedTable(spark, str(tmp_path / str(files)))
+        table.overwrite(spark.range(800, numPartitions=files))
+        assert len(changes.delete_where(table, "id = 7").folders) <= 3 + 4
+        assert len(file_names(table, 0) & file_names(table, 1)) == files * 3 // 4
+        sizes.append((tmp_path / str(files) / "history" / f"{1:012d}.json").stat().st_size)
+    assert sizes[1] < 2 * sizes[0]
+
+
+def test_a_long_history_of_appends_stays_small_and_every_version_readable(spark, table, frame, tmp_path):
+    for number in range(33):
+        table.append(frame("n int", (number,)))
+    named_folders = sum(record.read_text().count("_bucket") for record in (tmp_path / "table").glob("history/*.json"))
+    assert named_folders < 33 * 5
+    reopened = VersionedTable(spark, table.path)
+    assert [reopened.version(number).row_count for number in range(33)] == list(range(1, 34))
+    assert_rows(reopened.read(23), zip(range(24)))
+
+
+def test_a_version_that_lost_a_file_is_neither_read_nor_restored(loaded, frame, tmp_path):
+    lost = next(iter(data_files(tmp_path)))
+    loaded.overwrite(frame(SCHEMA))
+    lost.unlink()
+    for operation in (loaded.read, loaded.restore):
+        with pytest.raises(MissingData):
+            operation(0)
+    assert loaded.version().version_no == 1
+
+
+def test_the_history_counts_rows_without_reading_any(loaded, frame, tmp_path):
+    changes.update_where(loaded, "name = 'a'", {"amount": "amount"})
+    changes.upsert(loaded, frame(SCHEMA, ("a", 7, 2021)), ["name"])
+    changes.delete_where(loaded, "year = 2021")
+    loaded.restore(0)
+    loaded.overwrite(frame(SCHEMA, ("z", 1, 1)))
+    for path in data_files(tmp_path):
+        path.unlink()
+    counts = loaded.history().select("row_count", "rows_inserted", "rows_updated", "rows_deleted").collect()
+    assert counts[::-1] == [(5, 5, 0, 0), (5, 0, 2, 0), (4, 1, 0, 2), (2, 0, 0, 2), (5, None, None, None), (1, 1, 0, 5)]
+
+
+def test_a_merge_looks_for_hot_keys_once(loaded, frame, no_broadcast, monkeypatch):
+    scans = []
+    monkeypatch.setattr("tarnworks.operators.joins.find_hot_keys", lambda *_: scans.append(1) or HotKeys(1, {0: 3}))
+    changes.upsert(loaded, frame(SCHEMA, ("a", 7, 2021)), ["name"])
+    assert_rows(loaded.read(), [("a", 7, 2021), *ROWS[2:]])
+    assert len(scans) == 1
 
 
 def test_history_after_restoring_to_a_time(spark, data_dir):
