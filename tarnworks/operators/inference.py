@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tarnworks.functions.names import column
-from tarnworks.functions.parsing import as_bigint, as_number
+from tarnworks.functions.parsing import READINGS, as_bigint, as_number
 
 # From narrowest to widest; each type can hold every value of those before it.
 TYPES = ("bigint", "double", "string")
@@ -36,5 +37,13 @@ def infer_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_inferred_types(rows: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Convert each text column to its inferred type, or to the one that ``overrides`` gives it."""
-    types = dict(infer_types(rows).select("column_name", "data_type").collect()) | dict(overrides or {})
-    return rows.select(*(column(name).try_cast(types.get(name, "string")).alias(name) for name in rows.columns))
+    overrides = {name: DataType.fromDDL(kind).simpleString() for name, kind in (overrides or {}).items()}
+    if unknown := overrides.keys() - rows.columns:
+        raise ValueError(f"There is no column {', '.join(sorted(unknown))} to give a type")
+    types = dict(infer_types(rows).select("column_name", "data_type").collect()) | overrides
+
+    def typed(name: str) -> Column:
+        kind = types.get(name, "string")
+        return (READINGS[kind](column(name)) if kind in READINGS else column(name).try_cast(kind)).alias(name)
+
+    return rows.select(*map(typed, rows.columns))

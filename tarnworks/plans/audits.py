@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.plans.medallion import derive_table, load_bronze
+from tarnworks.plans.stock import read_quote_files
 from tarnworks.quality.checks import values_against_set
 from tarnworks.quality.reconcile import compare_totals, money_total, raw_money_total
 from tarnworks.quality.suites import require_columns
-from tarnworks.records.quotes import with_quote_names, with_sliced_year_month
+from tarnworks.records.quotes import with_sliced_year_month
 from tarnworks.records.transactions import clean_silver, silver_model
-from tarnworks.sources.csv_files import read_csv_raw
+from tarnworks.sources.csv_files import CsvReader
 from tarnworks.sources.extract import Extract
 from tarnworks.tables.versioned import VersionedTable
 
 
-def check_quote_months(spark: SparkSession, csv_path: str) -> DataFrame:
+def check_quote_months(spark: SparkSession, csv_path: str, reader: CsvReader = CsvReader()) -> DataFrame:
     """The months written in quote files, and whether all are 1 to 12. Files without closes are refused."""
-    quotes = with_quote_names(read_csv_raw(spark, csv_path))
+    quotes = read_quote_files(spark, csv_path, reader)
     require_columns(quotes, "close_price")
     return values_against_set(with_sliced_year_month(quotes), "trade_month", list(range(1, 13)))
 

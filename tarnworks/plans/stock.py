@@ -10,33 +10,44 @@ from tarnworks.functions.names import quote_dotted
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import fill_counts
 from tarnworks.records.quotes import PARTITIONS, typed_quotes, with_quote_names
-from tarnworks.sources.csv_files import read_csv_inferred, read_csv_raw
+from tarnworks.sources.csv_files import CsvReader, read_csv_inferred
 from tarnworks.sources.external import create_external_table
+from tarnworks.sources.large_csv import FILE
 from tarnworks.storage import materialize
 from tarnworks.tables import registry
 from tarnworks.tables.versioned import VersionedTable, read_from
 
 
-def load_stock_table(spark: SparkSession, csv_path: str, name: str, location: str) -> VersionedTable:
+def read_quote_files(spark: SparkSession, csv_path: str, reader: CsvReader = CsvReader()) -> DataFrame:
+    """The text of quote files, under the stock table's column names."""
+    return with_quote_names(reader.read(spark, csv_path), FILE)
+
+
+def load_stock_table(
+    spark: SparkSession, csv_path: str, name: str, location: str, reader: CsvReader = CsvReader()
+) -> VersionedTable:
     """Load quote files into a typed table partitioned by year and month, and register it.
 
     ``name`` is ``schema.table``; the schema is created at ``location`` if missing and holds the table.
     """
     schema, table_name = name.split(".")
     table = VersionedTable(spark, f"{location}/{table_name}")
-    quotes = typed_quotes(with_quote_names(read_csv_raw(spark, csv_path)))
+    quotes = typed_quotes(read_quote_files(spark, csv_path, reader))
     table.overwrite(quotes, PARTITIONS, replace_schema=True, inputs=read_from(spark, csv_path))
     registry.create_schema(spark, schema, location)
     registry.register_table(table, name, exist_ok=True)
     return table
 
 
-def register_and_copy(spark: SparkSession, csv_path: str, name: str, location: str, copy_name: str) -> None:
+def register_and_copy(
+    spark: SparkSession, csv_path: str, name: str, location: str, copy_name: str, reader: CsvReader = CsvReader()
+) -> None:
     """Reload a table from CSV files with inferred types and, once it is registered, rebuild a full copy."""
     schema, table_name = name.split(".")
     table = VersionedTable(spark, f"{location}/{table_name}")
     registry.drop_name(spark, name)
-    loaded = table.overwrite(read_csv_inferred(spark, csv_path), replace_schema=True, inputs=read_from(spark, csv_path))
+    rows = read_csv_inferred(spark, csv_path, reader=reader)
+    loaded = table.overwrite(rows, replace_schema=True, inputs=read_from(spark, csv_path))
     registry.create_schema(spark, schema, location)
     registry.register_table(table, name)
     registry.drop_name(spark, copy_name)

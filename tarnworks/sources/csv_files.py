@@ -1,35 +1,84 @@
 """Headered CSV files, read and written so that every character of a value survives."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from enum import StrEnum
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.names import column, sanitize_names
 from tarnworks.functions.parsing import NULL_MARKERS, null_if_marker
+from tarnworks.operators.frames import union_all
 from tarnworks.operators.inference import with_inferred_types
+from tarnworks.sources.dialect import DIALECT
+from tarnworks.sources.large_csv import FILE, read_split_records
+
+
+class Split(StrEnum):
+    """What one task reads. The values are the same whichever the caller chooses."""
+
+    # Whole files. This suits many files of moderate size.
+    FILES = "files"
+    # Any run of lines. This is the fastest for large files, but only right if no value holds a line break.
+    LINES = "lines"
+    # Any run of records, at several times the work. This suits huge files with line breaks in values.
+    RECORDS = "records"
+
 
-# RFC 4180: a quote inside a value is doubled, a backslash means nothing, and spaces are data.
-DIALECT = {
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# Values may hold line breaks, so one task reads a whole file; ``large_csv`` handles those too large for that.
 # A file whose header disagrees with the others fails the job instead of filling the wrong columns.
-EXTRACT_OPTIONS = DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
+HEADERED = DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
 
 
-def read_csv_raw(spark: SparkSession, path: str, line_breaks_in_values: bool = True) -> DataFrame:
-    """Read CSV files with names from the header and every column as text. Empty values become null.
+@dataclass(frozen=True)
+class CsvReader:
+    """How to read headered CSV files. Without a ``schema``, the header gives the names and every column is text.
 
-    Pass ``line_breaks_in_values=False`` where that is known: Spark can then split a large file over tasks.
+    With ``by_position``, a schema's names need not be the header's. Giving the ``line_end`` that all files have
+    saves a look at the start of each.
     """
-    return spark.read.options(**EXTRACT_OPTIONS).csv(path, multiLine=line_breaks_in_values)
+
+    split: Split = Split.FILES
+    line_end: str | None = None
+    schema: StructType | None = None
+    by_position: bool = False
+
+    def read(self, spark: SparkSession, paths: str | list[str], wanted: Column | None = None) -> DataFrame:
+        """The rows of the files whose ``_metadata`` is ``wanted``, by default all, each with its ``FILE``."""
+        wanted = F.lit(True) if wanted is None else wanted
+        schema = self.schema or spark.read.options(**HEADERED).csv(paths).schema
+        lines = spark.read.text(paths, lineSep="\n").where(wanted)
+        if self.split == Split.RECORDS:
+            return read_split_records(lines, schema, self.by_position)
+
+        def scan(files: Column, **options: str | bool) -> DataFrame:
+            rows = spark.read.options(**HEADERED).csv(paths, schema, enforceSchema=self.by_position, **options)
+            return rows.where(wanted & files).withColumn(FILE, F.col("_metadata.file_path"))
+
+        if self.split == Split.LINES:
+            return scan(F.lit(True), multiLine=False)
+        # Left to guess how lines end, the parser would turn CRLF inside values into LF.
+        line_ends = {self.line_end: F.lit(True)} if self.line_end else _files_by_line_end(lines)
+        return union_all(scan(files, lineSep=line_end) for line_end, files in line_ends.items())
+
+
+def _files_by_line_end(lines: DataFrame) -> dict[str, Column]:
+    """For each way in which the files' first lines end, a condition on ``_metadata`` that selects these files."""
+    url, line = F.col("_metadata.file_path"), F.col("value")
+    ending = F.when(line.endswith("\r"), 1).when(line.contains("\r"), 2).otherwise(0)
+    placed = lines.select(url.alias("url"), ending.alias("ending"), F.monotonically_increasing_id().alias("place"))
+    files = placed.groupBy("url").agg(F.lit(["\n", "\r\n", "\r"])[F.min_by("ending", "place")].alias("line_end"))
+    counts = Counter(dict(files.groupBy("line_end").count().collect()))
+    usual, *rarer = [line_end for line_end, _ in counts.most_common()] or ["\n"]
+    exceptions = {end: [row.url for row in files.where(F.col("line_end") == end).collect()] for end in rarer}
+    return {usual: ~url.isin(sum(exceptions.values(), [])), **{end: url.isin(urls) for end, urls in exceptions.items()}}
+
+
+def read_csv_raw(spark: SparkSession, path: str, reader: CsvReader = CsvReader()) -> DataFrame:
+    """Read CSV files with names from the header and every column as text. Empty values become null."""
+    return reader.read(spark, path).drop(FILE)
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -52,10 +101,16 @@ def with_markers_as_null(
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Read CSV files with null markers as nulls, and each column's type inferred from all its values."""
-    text = with_markers_as_null(with_sanitized_names(read_csv_raw(spark, path)))
-    return with_inferred_types(text, overrides)
+def read_csv_inferred(
+    spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None, reader: CsvReader = CsvReader()
+) -> DataFrame:
+    """Read CSV files with null markers as nulls, and each column's type inferred from all its values.
+
+    ``overrides`` gives some columns their type. It may spell them as the header does, or with underscores.
+    """
+    text = with_markers_as_null(with_sanitized_names(read_csv_raw(spark, path, reader)))
+    overrides = overrides or {}
+    return with_inferred_types(text, dict(zip(sanitize_names(overrides), overrides.values(), strict=True)))
 
 
 def csv_writer(rows: DataFrame, header: bool = True) -> DataFrameWriter:

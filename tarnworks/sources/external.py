@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.names import quote_dotted, quote_name, quote_text
-from tarnworks.sources.csv_files import EXTRACT_OPTIONS
+from tarnworks.sources.csv_files import HEADERED, CsvReader, Split, read_csv_raw
 
-# The supported formats, each with the options that its files are read and written with.
+# The supported formats, each with the options that its files are read with.
 FORMAT_OPTIONS = {
     "json": {},
-    "csv": EXTRACT_OPTIONS,
+    "csv": HEADERED,
     "orc": {},
     "parquet": {},
 }
@@ -24,10 +24,21 @@ def _settings(file_format: str, options: Mapping[str, str] | None) -> dict[str,
 
 
 def file_view(
-    spark: SparkSession, name: str, path: str, file_format: str = "csv", options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    file_format: str = "csv",
+    options: Mapping[str, str] | None = None,
+    split: Split = Split.FILES,
 ) -> None:
     """Let SQL select straight from raw files, under a name that lasts for the session. CSV columns are text."""
-    spark.read.load(path, file_format, **_settings(file_format, options)).createOrReplaceTempView(name)
+    if file_format == "csv" and not options:
+        rows = read_csv_raw(spark, path, CsvReader(Split(split)))
+    elif split == Split.FILES:
+        rows = spark.read.load(path, file_format, **_settings(file_format, options))
+    else:
+        raise ValueError("A split can be chosen only for CSV files without further options")
+    rows.createOrReplaceTempView(name)
 
 
 def create_external_table(
@@ -39,7 +50,10 @@ def create_external_table(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Define a table over existing files and make their partitions visible. Dropping it leaves the files."""
+    """Define a table over existing files and make their partitions visible. Dropping it leaves the files.
+
+    Spark alone reads such a table. CSV values that hold CRLF keep it only if ``options`` give the ``lineSep``.
+    """
     clauses = [f"CREATE TABLE {quote_dotted(name)} ({schema.toDDL()}) USING {file_format}"]
     if settings := _settings(file_format, options):
         pairs = (f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnworks.datasets import read_dataset, read_for_loading
+from tarnworks.datasets import read_dataset
 from tarnworks.operators.inference import infer_types
 from tarnworks.records.quotes import PARTITIONS, typed_quotes
 from tarnworks.sources.csv_files import csv_writer, read_csv_by_position, with_markers_as_null
@@ -15,17 +15,17 @@ SALES_COLUMNS = ("store_name", "sales_rep", "sale_date", "units_sold", "net_amou
 
 def documents_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item documents as flat, typed columns; broken ones are kept and marked."""
-    return item_table(read_for_loading(spark, data_dir, "item_documents"))
+    return item_table(read_dataset(spark, data_dir, "item_documents"))
 
 
 def documents_unnest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers nested in the item documents, as rows."""
-    return item_offers(read_for_loading(spark, data_dir, "item_documents"))
+    return item_offers(read_dataset(spark, data_dir, "item_documents"))
 
 
 def document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the item documents really have, as a basis for declaring a schema."""
-    return discover_fields(read_for_loading(spark, data_dir, "item_documents"), "doc_text")
+    return discover_fields(read_dataset(spark, data_dir, "item_documents"), "doc_text")
 
 
 def upload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def upload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed quotes as read back from a CSV folder without headers, after a second export replaced the first."""
-    quotes = typed_quotes(read_for_loading(spark, data_dir, "stock_prices")).drop(*PARTITIONS)
+    quotes = typed_quotes(read_dataset(spark, data_dir, "stock_prices")).drop(*PARTITIONS)
     folder = scratch_folder(spark, "export")
     export = csv_writer(quotes, header=False).mode("overwrite")
     export.save(folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.records.transactions import clean_silver
+from tarnworks.sources.csv_files import Split
 from tarnworks.sources.external import file_view
 
 # Asking the subquery for line_count as well makes both uses of by_country the same plan, which Spark
@@ -19,7 +20,9 @@ SELECT *, (SELECT overall_spend FROM overall) AS overall_spend FROM by_country
 """
 
 
-def spend_in_raw_files(spark: SparkSession, csv_path: str, view: str = "raw_transactions") -> DataFrame:
+def spend_in_raw_files(
+    spark: SparkSession, csv_path: str, view: str = "raw_transactions", split: Split = Split.FILES
+) -> DataFrame:
     """Lines and spend per country beside the overall spend. The files stay selectable as ``view``."""
-    file_view(spark, view, csv_path)
+    file_view(spark, view, csv_path, split=split)
     return spark.sql(SPEND_BESIDE_OVERALL, lines=clean_silver(spark.table(view)))

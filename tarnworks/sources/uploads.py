@@ -1,96 +1,146 @@
 """Delimited files that people upload: one record per line, under a header that nobody declared."""
 
-import csv
-import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tarnworks.functions.names import sanitize_names
+from tarnworks.functions.names import column, sanitize_names
 from tarnworks.functions.parsing import NULL_MARKERS
 from tarnworks.functions.paths import plain_path
 from tarnworks.operators.frames import union_all
 from tarnworks.operators.joins import lookup_join
-from tarnworks.sources.csv_files import DIALECT, with_markers_as_null
+from tarnworks.sources.csv_files import with_markers_as_null
+from tarnworks.sources.dialect import DIALECT
+from tarnworks.storage import materialize
+from tarnworks.tables.errors import SchemaMismatch
 from tarnworks.tables.version import Version
 from tarnworks.tables.versioned import VersionedTable, read_from
 
-log = logging.getLogger(__name__)
-
-# Separators by file extension. Files with any other extension are comma-separated.
+# Separators by file extension, unless one is chosen. Files with any other extension are comma-separated.
 SEPARATORS = {".tsv": "\t", ".txt": "|"}
 DEFAULT_SEPARATOR = ","
-_ALL_SEPARATORS = (DEFAULT_SEPARATOR, *SEPARATORS.values())
 
 
-def _separator(file_name: Column) -> Column:
+def _files_by_separator(file_name: Column, chosen: str | None = None) -> dict[str, Column]:
+    """For each separator in use, the condition that a file has it."""
+    if chosen:
+        return {chosen: F.lit(True)}
     by_extension = [F.when(file_name.endswith(extension), mark) for extension, mark in SEPARATORS.items()]
-    return F.coalesce(*by_extension, F.lit(DEFAULT_SEPARATOR))
+    separator = F.coalesce(*by_extension, F.lit(DEFAULT_SEPARATOR))
+    return {mark: separator == mark for mark in (DEFAULT_SEPARATOR, *SEPARATORS.values())}
+
+
+def _by_separator(parse: Callable[[str], Column], file_name: str, chosen: str | None = None) -> Column:
+    conditions = _files_by_separator(F.col(file_name), chosen)
+    return F.coalesce(*(F.when(applies, parse(mark)) for mark, applies in conditions.items()))
 
 
 def _has_text(line: str) -> Column:
     return F.col(line).rlike(r"\S")
 
 
-def _text_schema(header: str, separator: str) -> StructType:
-    names = sanitize_names(next(csv.reader([header], delimiter=separator)))
-    return StructType([StructField(name, StringType()) for name in names])
+def _header_names(mark: str) -> Column:
+    """The fields of the column ``header``, unquoted, with spaces turned into underscores."""
+    field = rf'("(?:[^"]|"")*+"|.*?){re.escape(mark)}'
+    fields = F.regexp_extract_all(F.concat("header", F.lit(mark)), F.lit(field))
+    unquoted = F.transform(fields, lambda name: F.regexp_replace(F.regexp_replace(name, '^"(.*)"$', "$1"), '""', '"'))
+    return F.transform(unquoted, lambda name: F.translate(name, " ", "_"))
 
 
-def _usual_header(lines: DataFrame, path: str) -> StructType:
-    """The columns that most of the files name in their first line with text."""
-    file_name = F.col("_metadata.file_name")
-    separator = _separator(F.col("file_name"))
-    headers = (
+def _headers(lines: DataFrame, separator: str | None) -> DataFrame:
+    """Each file's ``url`` with the column ``names`` in its first line with text."""
+    return (
         lines.where((F.col("_metadata.file_block_start") == 0) & _has_text("value"))
-        .select(file_name.alias("file_name"), "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_name")
+        .select(F.col("_metadata.file_path").alias("url"), "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("url")
         .agg(F.min_by("value", "place").alias("header"))
-        .groupBy(F.translate("header", "".join(_ALL_SEPARATORS) + '"', "").alias("words"))
-        .agg(F.count("*").alias("files"), F.min(F.struct("header", separator)).alias("example"))
-        .orderBy(F.desc("files"), "words")
-        .take(2)
+        .select("url", _by_separator(_header_names, "url", separator).alias("names"))
     )
-    if not headers:
-        raise FileNotFoundError(f"No file with a header under {path}")
-    if len(headers) > 1:
-        log.warning("The files under %s differ in their headers; all are read by position", path)
-    return _text_schema(*headers[0].example)
 
 
-def read_uploads(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """Read the files under a path, each with its own separator, as ``file_name`` and text columns.
+def _all_columns(headers: DataFrame) -> tuple[list[str], int]:
+    """The names that occur in any header, by their earliest position, and the length of the longest header."""
+    lowered = F.transform("names", lambda name: F.lower(name))
+    faulty = (F.size(F.array_distinct(lowered)) < F.size("names")) | F.array_contains("names", "")
+    columns = (
+        headers.select(F.when(faulty, F.col("url")).alias("faulty"), F.posexplode("names").alias("place", "name"))
+        .groupBy(F.lower("name"))
+        .agg(F.min("place"), F.min("name"), F.max("place").alias("last"), F.min("faulty").alias("faulty"))
+        .orderBy("min(place)", "min(name)")
+        .collect()
+    )
+    if url := next((row.faulty for row in columns if row.faulty), None):
+        raise ValueError(f"Column names are empty or collide once cleaned in the header of {url}")
+    return [row["min(name)"] for row in columns], max((row.last + 1 for row in columns), default=0)
+
+
+def read_uploads(
+    spark: SparkSession, path: str, name_pattern: str = "*", separator: str | None = None, file_names: bool = True
+) -> DataFrame:
+    """Read the files under a path as text columns, after a ``file_name`` unless that is not wanted.
 
-    The most common header names the columns. Fields are taken by position: missing and empty
-    ones are null, extra ones are dropped, and blank lines are skipped. Large files are split over tasks.
+    Each file's own header says which column a field belongs to, ignoring case, and a column that it lacks is null.
+    So are missing and empty fields; extra ones are dropped, and blank lines are skipped. Without a ``separator``,
+    each file's extension decides. Large files are split over tasks.
     """
     listing = {"recursiveFileLookup": "true", "pathGlobFilter": name_pattern}
-    separator = _separator(F.col("_metadata.file_name"))
-    schema = _usual_header(spark.read.options(**listing).text(path), path)
-    file_name = plain_path("_metadata.file_name").alias("file_name")
-    return union_all(
+    headers = materialize(_headers(spark.read.options(**listing).text(path), separator), "upload-headers")
+    names, width = _all_columns(headers)
+    if not names:
+        raise FileNotFoundError(f"No file with a header under {path}")
+    by_position = StructType([StructField(f"field_{place}", StringType()) for place in range(width)])
+    records = union_all(
         spark.read.options(**listing, **DIALECT)
-        .csv(path, schema, sep=mark, header=True)
-        .where(separator == mark)
-        .select(file_name, "*")
-        for mark in _ALL_SEPARATORS
+        .csv(path, by_position, sep=mark, header=True)
+        .where(applies)
+        .select(F.col("_metadata.file_path").alias("url"), F.array(*by_position.names).alias("fields"))
+        for mark, applies in _files_by_separator(F.col("_metadata.file_name"), separator).items()
     )
+    lowered = F.transform("names", lambda name: F.lower(name))
+    places = F.transform(F.lit(names), lambda name: (F.array_position(lowered, F.lower(name)) - 1).cast("int"))
+    file_name = plain_path(F.substring_index("url", "/", -1)).alias("file_name")
+    placed = lookup_join(records, headers.select("url", file_name, places.alias("places")), ["url"], "inner")
+    leading = ["file_name"] if file_names else []
+    values = [F.get("fields", F.col("places")[number]) for number in range(len(names))]
+    return placed.select(*leading, *values).toDF(*sanitize_names([*leading, *names]))
 
 
-def copy_csv_files(path: str, table: VersionedTable) -> Version:
+def copy_csv_files(path: str, table: VersionedTable, separator: str | None = None) -> Version:
     """Overwrite a table with the ``.csv`` files under a path, as they are, whatever their columns."""
-    rows = read_uploads(table.spark, path, "*.csv").drop("file_name")
+    rows = read_uploads(table.spark, path, "*.csv", separator, file_names=False)
     return table.overwrite(rows, inputs=read_from(table.spark, path))
 
 
-def load_uploads(path: str, table: VersionedTable, markers: Sequence[str] = NULL_MARKERS) -> Version:
+def load_uploads(
+    path: str, table: VersionedTable, markers: Sequence[str] = NULL_MARKERS, separator: str | None = None
+) -> Version:
     """Overwrite a table with all uploads under a path, turning null markers into nulls."""
-    rows = with_markers_as_null(read_uploads(table.spark, path), markers, keep=["file_name"])
+    rows = with_markers_as_null(read_uploads(table.spark, path, separator=separator), markers, keep=["file_name"])
     return table.overwrite(rows, inputs=read_from(table.spark, path))
 
 
+def append_uploads(
+    path: str, table: VersionedTable, markers: Sequence[str] = NULL_MARKERS, separator: str | None = None
+) -> Version:
+    """Append the uploads under a path to an existing table, as one version, matching columns by name.
+
+    A header with a name that the table lacks refuses the whole upload, as does a value that its column's type
+    cannot hold. A table with a column ``file_name`` gets each row's there.
+    """
+    schema = table.version().schema
+    stored = {name.lower() for name in schema.names}
+    rows = read_uploads(table.spark, path, separator=separator, file_names="file_name" in stored)
+    uploaded = {name.lower(): column(name) for name in rows.columns}
+    if unknown := uploaded.keys() - stored:
+        raise SchemaMismatch(f"{table.path} has no column {', '.join(sorted(unknown))}")
+    values = [F.lit(uploaded.get(item.name.lower())).cast(item.dataType).alias(item.name) for item in schema]
+    rows = with_markers_as_null(rows, markers, keep=["file_name"]).select(*values)
+    return table.append(rows, inputs=read_from(table.spark, path))
+
+
 def _header_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_has_text("line_text")).groupBy("file_name").agg(F.min("line_no").alias("header_no"))
 
@@ -98,13 +148,7 @@ def _header_lines(lines: DataFrame) -> DataFrame:
 def parse_upload_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The records of uploads kept as ``(file_name, line_no, line_text)``, read as ``read_uploads`` would."""
     schema = StructType([StructField(name, StringType()) for name in names]).toDDL()
-    separator = _separator(F.col("file_name"))
-    fields = F.coalesce(
-        *(
-            F.when(separator == mark, F.from_csv("line_text", schema, DIALECT | {"sep": mark}))
-            for mark in _ALL_SEPARATORS
-        )
-    )
+    fields = _by_separator(lambda mark: F.from_csv("line_text", schema, DIALECT | {"sep": mark}), "file_name")
     return (
         lookup_join(lines.where(_has_text("line_text")), _header_lines(lines), ["file_name"], "inner")
         .where(F.col("line_no") > F.col("header_no"))

@@ -3,42 +3,64 @@
 import json
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tarnworks.sources.csv_files import EXTRACT_OPTIONS
-from tarnworks.storage import Folder
+from tarnworks.sources.csv_files import CsvReader
+from tarnworks.sources.large_csv import FILE
+from tarnworks.storage import Folder, escape_glob
 from tarnworks.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+_ANY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Takes a batch and the stream position that must be committed along with it.
 ApplyBatch = Callable[[DataFrame, Mapping[str, str]], object]
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """Any stream, and how each of its batches becomes the rows that a job wants."""
+
+    stream: DataFrame
+    load: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+    def map(self, transform: Callable[[DataFrame], DataFrame]) -> "Arrivals":
+        """The same arrivals, transformed batch by batch."""
+        return Arrivals(self.stream, lambda batch: transform(self.load(batch)))
+
+
 def landing_stream(
     spark: SparkSession,
     folder: str,
     schema: str,
     file_format: str = "csv",
     files_per_batch: int | None = None,
-    by_position: bool = False,
-) -> DataFrame:
-    """The files that land under a folder, as a stream with a declared schema.
+    reader: CsvReader = CsvReader(),
+) -> Arrivals:
+    """The files that land under a folder, with a declared schema.
 
-    ``files_per_batch`` cuts a large backlog into several commits; all of it is still processed. A CSV file
-    whose header is not the schema's stops the job, unless columns are to be taken ``by_position``.
+    ``files_per_batch`` cuts a large backlog into several commits; all of it is still processed. Of CSV files the
+    stream holds only the names, and the ``reader`` loads each batch, so that they read exactly as in a batch job.
     """
-    options = {"recursiveFileLookup": "true"}
-    if file_format == "csv":
-        options |= EXTRACT_OPTIONS | {"enforceSchema": str(by_position).lower()}
+    # By default Spark passes over a late file whose modification time is a week older than the newest one.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
-    # By default Spark passes over a late file whose modification time is a week older than the newest one.
-    return spark.readStream.load(folder, file_format, schema, maxFileAge="36500d", **options)
+    if file_format != "csv":
+        return Arrivals(spark.readStream.load(folder, file_format, schema, **options))
+    declared = replace(reader, schema=StructType.fromDDL(schema))
+
+    def load(files: DataFrame) -> DataFrame:
+        return declared.read(spark, [escape_glob(file.path) for file in files.collect()]).drop(FILE)
+
+    return Arrivals(spark.readStream.load(folder, "binaryFile", _ANY_FILE, **options).select("path"), load)
 
 
-def drain(stream: DataFrame, checkpoint: str, table: VersionedTable, apply: ApplyBatch) -> None:
+def drain(arrivals: Arrivals, checkpoint: str, table: VersionedTable, apply: ApplyBatch) -> None:
     """Apply to a table all that has landed since the checkpoint, then stop.
 
     Spark replays a batch if the job died before the checkpoint noted it. The batch number is committed with
@@ -52,7 +74,7 @@ def drain(stream: DataFrame, checkpoint: str, table: VersionedTable, apply: Appl
         if applied is not None and batch_no <= int(applied):
             log.info("Skipping replayed batch %d of %s", batch_no, table.path)
         else:
-            apply(batch, {source: str(batch_no)})
+            apply(arrivals.load(batch), {source: str(batch_no)})
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
+    writer = arrivals.stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()

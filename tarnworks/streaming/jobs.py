@@ -13,17 +13,17 @@ from tarnworks.functions.periods import period_start
 from tarnworks.plans.medallion import refresh_gold, rows_for_silver
 from tarnworks.records.quotes import typed_quotes
 from tarnworks.records.transactions import KEY, clean_silver, line_total
-from tarnworks.streaming.arrivals import drain
+from tarnworks.streaming.arrivals import Arrivals, drain
 from tarnworks.tables.changes import keep_latest
 from tarnworks.tables.versioned import VersionedTable
 
 
-def append_to_silver(lines: DataFrame, silver: VersionedTable, checkpoint: str) -> None:
+def append_to_silver(lines: Arrivals, silver: VersionedTable, checkpoint: str) -> None:
     """Clean a stream of raw purchase lines and append them to silver."""
-    drain(rows_for_silver(lines, silver), checkpoint, silver, silver.append)
+    drain(lines.map(lambda raw: rows_for_silver(raw, silver)), checkpoint, silver, silver.append)
 
 
-def refresh_silver_and_gold(lines: DataFrame, silver: VersionedTable, gold: VersionedTable, checkpoint: str) -> None:
+def refresh_silver_and_gold(lines: Arrivals, silver: VersionedTable, gold: VersionedTable, checkpoint: str) -> None:
     """Append new lines to silver, then recompute their buyers in gold.
 
     Gold follows silver's history rather than the stream, so it also catches up after a stop between the two.
@@ -33,7 +33,7 @@ def refresh_silver_and_gold(lines: DataFrame, silver: VersionedTable, gold: Vers
         refresh_gold(silver, gold)
 
 
-def keep_latest_deliveries(deliveries: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def keep_latest_deliveries(deliveries: Arrivals, table: VersionedTable, checkpoint: str) -> None:
     """Merge a stream of raw delivery lines into a table that holds each transaction's latest delivery."""
 
     def merge(batch: DataFrame, position: Mapping[str, str]) -> None:
@@ -43,7 +43,7 @@ def keep_latest_deliveries(deliveries: DataFrame, table: VersionedTable, checkpo
 
 
 def maintain_summary(
-    contributions: DataFrame,
+    contributions: Arrivals,
     summary: VersionedTable,
     checkpoint: str,
     keys: Sequence[str],
@@ -62,25 +62,23 @@ def maintain_summary(
         combined = batch.groupBy(*keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
         summary.overwrite(combined.withColumns(dict(derived or {})), inputs=position)
 
-    drain(contributions.select(*keys, *combine), checkpoint, summary, fold)
+    drain(contributions.map(lambda rows: rows.select(*keys, *combine)), checkpoint, summary, fold)
 
 
-def maintain_daily_revenue(lines: DataFrame, summary: VersionedTable, checkpoint: str) -> None:
+def maintain_daily_revenue(lines: Arrivals, summary: VersionedTable, checkpoint: str) -> None:
     """Keep lines and spend per day and country current from a stream of raw purchase lines."""
     day = period_start(F.col("transaction_time"), "day")
-    contributions = clean_silver(lines).withColumns(
-        {"day_start": day, "line_count": F.lit(1), "total_spend": line_total()}
-    )
+    per_line = {"day_start": day, "line_count": F.lit(1), "total_spend": line_total()}
+    contributions = lines.map(lambda raw: clean_silver(raw).withColumns(per_line))
     measures = {"line_count": F.sum, "total_spend": F.sum}
     maintain_summary(contributions, summary, checkpoint, ["day_start", "country"], measures)
 
 
-def maintain_quote_checks(quotes: DataFrame, results: VersionedTable, checkpoint: str) -> None:
+def maintain_quote_checks(quotes: Arrivals, results: VersionedTable, checkpoint: str) -> None:
     """Keep, for each ticker in a stream of raw quotes, the check that it has closes and none is negative."""
     close = F.col("close_price")
-    contributions = typed_quotes(quotes).withColumns(
-        {"row_count": F.lit(1), "null_closes": close.isNull().cast("int"), "min_close": close}
-    )
+    per_quote = {"row_count": F.lit(1), "null_closes": close.isNull().cast("int"), "min_close": close}
+    contributions = quotes.map(lambda raw: typed_quotes(raw).withColumns(per_quote))
     measures = {"row_count": F.sum, "null_closes": F.sum, "min_close": F.min}
     success = F.coalesce(F.col("min_close") >= 0, F.lit(False))
     maintain_summary(contributions, results, checkpoint, ["ticker"], measures, {"success": success})

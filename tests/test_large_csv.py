@@ -1,71 +1,59 @@
-"""Large CSV files, split over tasks. All their content, broken or not, is made up for the tests."""
+"""CSV files, however they are split over tasks. All their content, broken or not, is made up for the tests."""
 
-from functools import partial
+import csv
 from itertools import product
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from tarnworks.sources.csv_files import csv_writer, read_csv_raw
-from tarnworks.sources.extract import Extract
-from tarnworks.sources.large_csv import read_csv_of_any_size
+from tarnworks.plans.stock import read_quote_files
+from tarnworks.sources.csv_files import CsvReader, Split, read_csv_raw
+from tarnworks.sources.raw_sql import spend_in_raw_files
 from tests.comparing import assert_rows, plan_of
 from tests.extracts import LINES, write_csv
 
+BY_RECORDS = CsvReader(Split.RECORDS)
 
-def was_split(rows):
-    return "from_csv" in plan_of(rows)
 
-
-def test_every_character_survives_wherever_the_splits_fall(spark, frame, configure, tmp_path):
+@pytest.mark.parametrize("split", [Split.FILES, Split.RECORDS])
+def test_every_character_survives_either_line_end_wherever_the_splits_fall(spark, configure, tmp_path, split):
     tricky = ["".join(letters) for length in range(5) for letters in product(' \r\n",\\#\0a', repeat=length)]
-    values = [None, "\ufeff\x1a\x85\u2028\té😀", 'spans "several",\n\nsplits\n' * 1000, *tricky]
-    path = tmp_path / "files"
-    csv_writer(frame("first string, last string", *zip(values, values, strict=True)).coalesce(2)).save(str(path))
-    write_csv(path / "small.csv", [("read\nwhole", "x")], ["first", "last"])
-    configure("spark.sql.files.maxPartitionBytes", "4099")
-    rows = read_csv_of_any_size(spark, str(path), largest_whole=100)
-    assert was_split(rows)
-    assert_rows(rows, [("read\nwhole", "x"), *((value or None, value or None) for value in values)])
+    values = ["\ufeff\x1a\x85\u2028\té😀", 'spans "several",\r\n\nsplits\n' * 1000, *tricky]
+    for name, line_end in {"unix.csv": "\n", "dos.export": "\r\n"}.items():
+        with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("first", "last"), *zip(values, values, strict=True)])
+    configure("spark.sql.files.maxPartitionBytes", "8191")
+    rows = read_csv_raw(spark, str(tmp_path), CsvReader(split))
+    assert_rows(rows, [(value or None, value or None) for value in values * 2])
 
 
-@pytest.mark.parametrize(
-    ("text", "regular"),
-    [
-        ('\ufeffa,"b c"\r\n1,"x\ny"\r\n\r\n  \r\nshort\r\n1,2,extra\r\na,b c\r\n"",', True),
-        ("a,b\n", True),
-        ('a,b\n1,5" nail\n2,plain\n3,7" nail\n', False),
-        ('a,b\n1,"never closed\n2,plain\n', False),
-        ("\na,b\n1,2\n", False),
-        ("a,b\r1,2\r3,4\r", False),
-    ],
-)
-def test_a_file_reads_as_it_would_whole(spark, configure, tmp_path, text, regular):
+@pytest.mark.parametrize("text", ['\ufeffa,"b c"\r\n1,"x\r\ny"\r\n\r\n  \r\nshort\r\n1,2,extra\r\na,b c\r\n"",', "a,b\n"])
+def test_a_split_file_reads_as_it_would_whole(spark, configure, tmp_path, text):
     (tmp_path / "large.csv").write_bytes(text.encode())
     configure("spark.sql.files.maxPartitionBytes", "7")
-    rows = read_csv_of_any_size(spark, str(tmp_path), largest_whole=1)
-    assert was_split(rows) == regular
-    assert_rows(rows, read_csv_raw(spark, str(tmp_path)).collect())
-
-
-def test_large_files_must_agree_on_their_header_too(spark, tmp_path):
-    write_csv(tmp_path / "one.csv", [("1", "2")], header=["a", "b"])
-    write_csv(tmp_path / "two.csv", [("2", "1")], header=["b", "a"])
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_csv_of_any_size(spark, str(tmp_path), largest_whole=1).collect()
+    assert_rows(read_csv_raw(spark, str(tmp_path), BY_RECORDS), read_csv_raw(spark, str(tmp_path)).collect())
 
 
-def test_many_small_files_are_not_shuffled(spark, tmp_path):
-    for name in "abc":
-        write_csv(tmp_path / f"{name}.csv", [("1", "2")], header=["a", "b"])
-    assert "Exchange" not in plan_of(read_csv_of_any_size(spark, str(tmp_path), largest_whole=10))
-
-
-@pytest.mark.parametrize("missing_cores", [0, 1])
-def test_an_extract_is_split_only_where_there_are_cores_enough(spark, monkeypatch, tmp_path, missing_cores):
-    monkeypatch.setattr("tarnworks.sources.extract.FEWEST_TASKS", spark.sparkContext.defaultParallelism + missing_cores)
-    always_large = partial(read_csv_of_any_size, largest_whole=1)
-    monkeypatch.setattr("tarnworks.sources.extract.read_csv_of_any_size", always_large)
-    rows = Extract.from_csv(spark, write_csv(tmp_path / "lines.csv", LINES)).rows
-    assert was_split(rows) == (missing_cores == 0)
-    assert_rows(rows, LINES)
+@pytest.mark.parametrize(
+    "text", ['a,b\n1,5" nail\n2,plain\n3,7" nail\n', 'a,b\n1,"never closed\n2,plain\n', "\na,b\n1,2\n", "b,a\n2,1\n"]
+)
+def test_irregular_files_are_not_split_by_records(spark, tmp_path, text):
+    write_csv(tmp_path / "regular.csv", [("1", "2")] * 20, header=["a", "b"])
+    (tmp_path / "irregular.csv").write_bytes(text.encode())
+    with pytest.raises(ValueError, match="stray quotes or differing headers"):
+        read_csv_raw(spark, str(tmp_path), BY_RECORDS)
+
+
+def test_a_file_without_line_breaks_in_values_splits_without_a_shuffle(spark, configure, tmp_path):
+    content = [(str(number), 'a "b", c') for number in range(100)]
+    configure("spark.sql.files.maxPartitionBytes", "200")
+    rows = read_csv_raw(spark, write_csv(tmp_path / "one.csv", content, header=["a", "b"]), CsvReader(Split.LINES))
+    assert_rows(rows, content)
+    assert rows.rdd.getNumPartitions() > 5 and "Exchange" not in plan_of(rows)
+
+
+@pytest.mark.parametrize("split", Split)
+def test_quote_files_and_raw_sql_take_any_split(spark, tmp_path, split):
+    quotes = write_csv(tmp_path / "quotes" / "A B.csv", [("2010-01-04", "2")], ["Date", "Close"])
+    assert_rows(read_quote_files(spark, quotes, CsvReader(split)), [("A B", "2010-01-04", "2")])
+    lines = write_csv(tmp_path / "lines" / "all.csv", LINES[3:])
+    assert_rows(spend_in_raw_files(spark, lines, split=split), [("FR", 1, 6.0, 12.0), ("DE", 2, 6.0, 12.0)])

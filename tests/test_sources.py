@@ -16,6 +16,7 @@ from tarnworks.sources import csv_files, documents, uploads
 from tarnworks.sources.database import DatabaseTable, import_table
 from tarnworks.sources.external import FORMAT_OPTIONS, create_external_table
 from tarnworks.sources.raw_sql import spend_in_raw_files
+from tarnworks.tables.errors import SchemaMismatch
 from tarnworks.tables.registry import drop_name
 from tests.comparing import assert_rows, plan_of
 from tests.extracts import LINES, write_csv
@@ -79,6 +80,8 @@ def test_copied_csv_files_keep_their_markers(table, tmp_path):
 
 @pytest.mark.parametrize("header", [["net amount", "net_amount"], ["same", "same"]])
 def test_colliding_upload_headers_are_refused(table, tmp_path, header):
+    for name in "ab":
+        write_csv(tmp_path / "in" / f"{name}.csv", [("1", "2")], ["units", "amount"])
     with pytest.raises(ValueError, match="collide"):
         uploads.load_uploads(write_csv(tmp_path / "in" / "sales.csv", [("1", "2")], header), table)
     assert table.latest() is None
@@ -112,7 +115,8 @@ def test_fields_are_discovered_at_any_depth(frame):
 def test_an_external_table_outlives_its_name(spark, schema, frame, tmp_path, file_format):
     content = [("a\nb", 2020), (" c ", None)]
     rows, name, path = frame("note string, year int", *content), f"{schema}.notes", str(tmp_path / "files")
-    rows.write.save(path, file_format, partitionBy="year", **FORMAT_OPTIONS[file_format])
+    writer = csv_files.csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)
+    writer.partitionBy("year").save(path)
     create_external_table(spark, name, path, file_format, rows.schema, ["year"])
     drop_name(spark, name)
     create_external_table(spark, name, path, file_format, rows.schema, ["year"])
@@ -172,11 +176,31 @@ def test_lake_lines_join_a_database_table(spark, frame, in_database):
     assert_rows(spend, [(True, None, "UK", 3, 1, 5.5), (False, None, None, 3, 2, 12.0)])
 
 
-def test_an_odd_header_is_reported_and_does_not_name_the_columns(spark, tmp_path, caplog):
-    write_csv(tmp_path / "a.csv", [("the largest file", "1")], ["shop", "sold"])
-    write_csv(tmp_path / "b.csv", [("b", "2")], ["store name", "units"])
-    (tmp_path / "c.tsv").write_text('\n"store name"\tunits\nc\t3\n')
-    rows = uploads.read_uploads(spark, str(tmp_path))
-    assert rows.columns == ["file_name", "store_name", "units"]
-    assert rows.count() == 3
-    assert "differ in their headers" in caplog.text
+def test_each_upload_is_read_by_its_own_header(spark, tmp_path):
+    for name in ("a/sales.csv", "b/sales.csv"):
+        write_csv(tmp_path / name, [("1", "9.5")], ["units", "net amount"])
+    write_csv(tmp_path / "c" / "sales.csv", [("7.5", "2", "x")], ["net_amount", "units", "extra, note"])
+    (tmp_path / "d.tsv").write_text('\ufeff\n"net amount"\n3.5\tsurplus\n')
+    rows = uploads.read_uploads(spark, str(tmp_path), file_names=False)
+    assert rows.columns == ["net_amount", "units", "extra,_note"]
+    assert_rows(rows, [("9.5", "1", None)] * 2 + [("7.5", "2", "x"), ("3.5", None, None)])
+
+
+def test_uploads_are_appended_by_name_or_refused_whole(table, frame, tmp_path):
+    table.overwrite(frame("shop string, units int, note string", ("old", 1, None)))
+    (folder := tmp_path / "in").mkdir()
+    (folder / "a.tsv").write_text('Units;shop\n2;"a;b"\nNA;c\n')
+    uploads.append_uploads(str(folder), table, separator=";")
+    for header, refusal in {"shop;price": SchemaMismatch, "shop;Shop": ValueError, "shop;": ValueError}.items():
+        (folder / "b.csv").write_text(f"{header}\nx;y\n")
+        with pytest.raises(refusal):
+            uploads.append_uploads(str(folder), table, separator=";")
+    assert table.version().version_no == 1
+    assert_rows(table.read(), [("old", 1, None), ("a;b", 2, None), ("c", None, None)])
+
+
+def test_a_type_override_is_spelled_as_in_the_header_and_reads_leniently(spark, tmp_path):
+    folder = write_csv(tmp_path / "a.csv", [("3.7",)], ["Adj Close"])
+    assert_rows(csv_files.read_csv_inferred(spark, folder, {"Adj Close": "INTEGER"}), [(3,)])
+    with pytest.raises(ValueError, match="no column Close"):
+        csv_files.read_csv_inferred(spark, folder, {"Close": "int"})

@@ -3,10 +3,13 @@
 import os
 from datetime import date
 
+import pytest
+
 from tarnworks.datasets import RAW_TRANSACTION_SCHEMA, SCHEMAS
 from tarnworks.records.transactions import clean_silver
+from tarnworks.sources.csv_files import CsvReader, Split
 from tarnworks.streaming import jobs
-from tarnworks.streaming.arrivals import landing_stream
+from tarnworks.streaming.arrivals import drain, landing_stream
 from tarnworks.tables.versioned import scratch_table
 from tests.comparing import assert_rows
 from tests.extracts import GOLD, HEADER, LINES, line, write_csv
@@ -19,11 +22,11 @@ class Landing:
         self.folder, self.checkpoint = folder, str(folder / "checkpoint")
         (folder / "landing").mkdir()
         self.stream = landing_stream(spark, str(folder / "landing"), schema, **options)
-        self.files = []
+        self.files, self.header = [], [declared.split()[0] for declared in schema.split(",")]
 
     def arrive(self, *rows):
         self.files.append(self.folder / "landing" / f"{len(self.files)}.csv")
-        write_csv(self.files[-1], rows, self.stream.columns)
+        write_csv(self.files[-1], rows, self.header)
 
     def forget_batch(self, number):
         """Leaves the checkpoint as if the job had died right after committing this batch to its table."""
@@ -46,6 +49,15 @@ def test_each_file_reaches_silver_once(spark, table, frame, tmp_path):
     assert_rows(table.read(), clean_silver(frame(RAW_TRANSACTION_SCHEMA, *LINES[:2], *LINES)).collect())
 
 
+@pytest.mark.parametrize("split", [Split.FILES, Split.RECORDS])
+def test_landed_text_is_unchanged_whatever_its_line_ends(spark, table, tmp_path, split):
+    landing = Landing(spark, tmp_path, "n int, note string", reader=CsvReader(split))
+    (tmp_path / "landing" / "dos [1].csv").write_bytes(b'n,note\r\n1,"x\r\ny"\r\n2,z\r\n')
+    landing.arrive((3, "x\r\ny"))
+    drain(landing.stream, landing.checkpoint, table, table.append)
+    assert_rows(table.read(), [(1, "x\r\ny"), (2, "z"), (3, "x\r\ny")])
+
+
 def test_gold_catches_up_after_a_stop_between_the_layers(spark, table, tmp_path):
     landing, gold = Landing(spark, tmp_path), scratch_table(spark, "gold")
     jobs.refresh_silver_and_gold(landing.stream, table, gold, landing.checkpoint)
