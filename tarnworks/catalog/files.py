@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.operators.joins import lookup_join
-from tarnworks.operators.ordered import counter_blocks, counter_span, with_previous, with_running_sums
+from tarnworks.operators.ordered import counter_blocks, with_previous, with_running_sums
 from tarnworks.tables.changes import SMALL_FILE_BYTES
 
 TABLE = ["table_path"]
@@ -97,9 +97,8 @@ def version_history(commits: DataFrame, file_actions: DataFrame) -> DataFrame:
     measures = {"live_files": F.lit(1), "live_bytes": F.col("size_bytes"), "live_records": F.col("num_records")}
     figures = F.struct(*(F.coalesce(F.when(is_add, value), F.lit(0)).alias(name) for name, value in measures.items()))
     events = _events(commits, file_actions).withColumn("after", figures)
-    span = counter_span(commits, "version_no")
     changes = (
-        with_previous(counter_blocks(events, "version_no", span), FILE, "version_no", F.col("after"), "before")
+        with_previous(counter_blocks(events, "version_no"), FILE, "version_no", F.col("after"), "before")
         .groupBy("commit_id")
         .agg(
             F.count_if(is_add).alias("files_added"),
@@ -114,7 +113,7 @@ def version_history(commits: DataFrame, file_actions: DataFrame) -> DataFrame:
         .fillna(0)
     )
     sums = {name: f"{name}_change" for name in measures}
-    blocks = counter_blocks(versions, "version_no", span)
+    blocks = counter_blocks(versions, "version_no")
     return with_running_sums(blocks, TABLE, ["version_no"], sums).drop(*sums.values())
 
 

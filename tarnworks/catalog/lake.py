@@ -1,81 +1,89 @@
-"""Finding the versioned tables under a folder, in the form that the catalogue and lineage queries take."""
+"""Finding the versioned tables under a folder, in the form that the catalogue and lineage queries take.
+
+Sizes and histories come from the version records alone. Only questions about single files list any, in tasks.
+"""
 
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.functions.paths import path_prefixes, plain_path
-from tarnworks.operators.joins import lookup_join, semi_join
-from tarnworks.storage import escape_glob, materialize
-from tarnworks.tables.version import HISTORY_SCHEMA
+from tarnworks.catalog.listing import list_data_files
+from tarnworks.functions.paths import plain_path
+from tarnworks.operators.joins import anti_join, lookup_join
+from tarnworks.storage import Folder, escape_glob, materialize
+from tarnworks.tables.history import HISTORY_SCHEMA
 
 _HISTORY_FILE = r"^(.*)/history/\d+\.json$"
-_DATA_FILE = r"^(.*)/data/(.*)$"
+_DATA_FOLDER = r"^([^/]+/_bucket=[^/]+)/"
 
 # A younger file that no version names may belong to a write that is still running.
 GRACE_PERIOD = timedelta(days=7)
 
 
+def _history_folders(spark: SparkSession, root: str) -> list[str]:
+    """Walk down from a root, one level at a time, without entering any table's data."""
+    top, found, level = Folder(spark, root), [], [""]
+    while level:
+        tables = {name for name in level if top.exists(f"{name}history/{0:012d}.json")}
+        found += [f"{top.path}/{name}history" for name in sorted(tables)]
+        level = [
+            f"{name}{child}/"
+            for name in level
+            for child in top.subfolders(name)
+            if not (child.startswith(("_", ".")) or (name in tables and child in ("data", "history", "names")))
+        ]
+    return found
+
+
 def read_commits(spark: SparkSession, root: str) -> DataFrame:
     """One row per version of each table under a root, which may itself be a table."""
-    listing = {"recursiveFileLookup": True, "pathGlobFilter": "[0-9]*.json"}
     record = F.col("_metadata.file_path")
     table_path = F.regexp_extract(plain_path(record), _HISTORY_FILE, 1)
-    return (
-        spark.read.json(escape_glob(root), HISTORY_SCHEMA, **listing)
-        .where(record.rlike(_HISTORY_FILE))
-        .select(record.alias("commit_id"), table_path.alias("table_path"), "*")
+    records = spark.read.schema(HISTORY_SCHEMA).json([escape_glob(path) for path in _history_folders(spark, root)])
+    return records.select(record.alias("commit_id"), table_path.alias("table_path"), "*")
+
+
+def stored_tables(commits: DataFrame) -> DataFrame:
+    """Each table's current version with its columns, partitioning and size."""
+    facts = F.struct(
+        "version_no",
+        "operation_name",
+        "committed_at",
+        F.array_size("schema_fields").alias("column_count"),
+        F.array_join("partition_by", ",").alias("partition_columns"),
+        "file_count",
+        "size_bytes",
+        F.col("row_count").alias("num_records"),
     )
+    return commits.groupBy("table_path").agg(F.max_by(facts, "version_no").alias("now")).select("table_path", "now.*")
 
 
-def _data_folders(commits: DataFrame) -> list[str]:
-    return [escape_glob(f"{path}/data") for (path,) in commits.select("table_path").distinct().collect()]
+def stored_history(commits: DataFrame) -> DataFrame:
+    """Every version of every table, with the files it added and removed, and the table's size after it."""
 
+    def files_in(side: str) -> Column:
+        counts = F.map_values(F.col("change")[side])["file_count"]
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count).alias(f"files_{side}")
 
-def _table_and_file(location: Column) -> list[Column]:
-    return [
-        F.regexp_extract(location, _DATA_FILE, 1).alias("table_path"),
-        F.regexp_extract(location, _DATA_FILE, 2).alias("file_path"),
-    ]
+    sizes = {"file_count": "live_files", "size_bytes": "live_bytes", "row_count": "live_records"}
+    commit = ["table_path", "version_no", "committed_at", "operation_name"]
+    return commits.select(*commit, files_in("added"), files_in("removed"), *sizes).withColumnsRenamed(sizes)
 
 
-def _data_files(commits: DataFrame) -> DataFrame:
-    """The non-empty files in the tables' data folders, committed or not. No column is read."""
-    reader = commits.sparkSession.read
-    footers = reader.load(_data_folders(commits), "parquet", "_no_column int", recursiveFileLookup=True)
-    counted = footers.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    return materialize(counted, "data-files").select(
-        *_table_and_file(plain_path("file_path")),
-        F.col("file_size").alias("size_bytes"),
-        F.col("count").alias("num_records"),
-    )
+def _folder_actions(commits: DataFrame) -> DataFrame:
+    sides = F.create_map(F.lit("add"), "change.added", F.lit("remove"), "change.removed")
+    actions = commits.select("commit_id", "table_path", "version_no", F.explode(sides).alias("action_type", "folders"))
+    return actions.withColumn("folder", F.explode(F.map_keys("folders"))).drop("folders")
 
 
 def read_log(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The commits under a root, and the non-empty data files that each added or removed.
-
-    Versions name whole folders where they can. Only the paths in which a version differs from the one before
-    are expanded to files, and row counts come from Parquet footers.
-    """
+    """The commits under a root, and the data files that each added or removed. Their ``num_records`` are null."""
     commits = materialize(read_commits(spark, root), "commits")
-    previous = commits.select("table_path", (F.col("version_no") + 1).alias("version_no"), F.col("paths").alias("old"))
-    old = F.coalesce("old", F.array())
-    changes = F.create_map(F.lit(1), F.array_except("paths", old), F.lit(-1), F.array_except(old, "paths"))
-    changed_paths = (
-        commits.join(previous, ["table_path", "version_no"], "left")
-        .select("commit_id", "table_path", F.explode(changes).alias("change", "paths"))
-        .select("commit_id", "table_path", "change", F.explode("paths").alias("path"))
-    )
-    data_files = _data_files(commits).withColumn("path", F.explode(path_prefixes(F.col("file_path"))))
-    change = F.sum("change")
-    file_actions = (
-        lookup_join(data_files, changed_paths, ["table_path", "path"], "inner")
-        .groupBy("commit_id", "file_path", "size_bytes", "num_records")
-        .agg(F.when(change > 0, "add").when(change < 0, "remove").alias("action_type"))
-        .where(F.col("action_type").isNotNull())
-    )
-    return commits, materialize(file_actions, "file-actions")
+    actions = _folder_actions(commits)
+    files = lookup_join(materialize(list_data_files(actions), "data-files"), actions, ["table_path", "folder"], "inner")
+    unknown = F.lit(None).cast("bigint").alias("num_records")
+    return commits, materialize(files.select("commit_id", "file_path", "action_type", "size_bytes", unknown), "actions")
 
 
 def read_lineage(spark: SparkSession, root: str) -> DataFrame:
@@ -97,29 +105,37 @@ def _oldest_kept(commits: DataFrame, keep_versions: int) -> DataFrame:
     return tables.drop("inputs").union(last_read).groupBy("table_path").agg(F.min("version_no").alias("oldest_kept"))
 
 
+def _needed_folders(commits: DataFrame, keep_versions: int) -> DataFrame:
+    """The folders that the oldest kept version has, and those that later versions add or regrouped rows into."""
+    regrouped = commits.selectExpr("table_path", "version_no", "explode(map_keys(change_to_base.added)) AS folder")
+    uses = _folder_actions(commits).unionByName(regrouped, allowMissingColumns=True)
+    action, later = F.col("action_type"), F.col("version_no") > F.col("oldest_kept")
+    live_at_oldest = F.max_by(action, F.when(~later & action.isNotNull(), F.col("version_no"))) == "add"
+    return (
+        lookup_join(uses, _oldest_kept(commits, keep_versions), ["table_path"], "inner")
+        .groupBy("table_path", "folder")
+        .agg((live_at_oldest | F.max(later)).alias("needed"))
+        .where("needed")
+    )
+
+
 def unused_files(
     spark: SparkSession, root: str, keep_versions: int = 2, older_than: timedelta = GRACE_PERIOD
 ) -> DataFrame:
     """The data files under a root that none of their table's last ``keep_versions`` versions needs.
 
     This takes in what stopped jobs wrote and never committed, which no history shows. It spares the versions
-    that another table under the root has yet to catch up with. No data file is opened, and none is deleted:
-    that is left to whoever owns the storage.
+    that another table under the root has yet to catch up with, and files that lie where no write puts them.
+    No data file is opened, and none is deleted: that is left to whoever owns the storage.
     """
     if keep_versions < 1:
         raise ValueError("At least the current version must be kept")
     commits = materialize(read_commits(spark, root), "commits")
-    # base_paths hold the version before, so they are needed only if that one is kept too.
-    regrouped = F.when(F.col("version_no") > F.col("oldest_kept"), F.col("base_paths"))
-    needed = (
-        lookup_join(commits, _oldest_kept(commits, keep_versions), ["table_path"], "inner")
-        .where("version_no >= oldest_kept")
-        .select("table_path", F.explode(F.concat("paths", F.coalesce(regrouped, F.array()))).alias("path"))
+    stored = (
+        list_data_files(commits.withColumn("folder", F.lit("")))
+        .withColumn("folder", F.regexp_extract("file_path", _DATA_FOLDER, 1))
+        .where((F.col("folder") != "") & (F.col("modified_at") <= datetime.now(UTC) - older_than))
     )
-    listing = spark.read.load(_data_folders(commits), "binaryFile", recursiveFileLookup=True)
-    settled = listing.where(F.col("modificationTime") <= datetime.now(UTC) - older_than)
-    found = settled.select(*_table_and_file(F.col("path")), F.col("length").alias("size_bytes"))
-    # A file that cannot be traced to a known table is never called unused.
-    stored = semi_join(found, commits, ["table_path"])
-    by_folder = stored.withColumn("path", F.explode(path_prefixes(F.col("file_path"))))
-    return stored.join(semi_join(by_folder, needed, ["table_path", "path"]), ["table_path", "file_path"], "left_anti")
+    needed = _needed_folders(commits, keep_versions)
+    unused = anti_join(materialize(stored, "data-files"), needed, ["table_path", "folder"])
+    return unused.select("table_path", "file_path", "size_bytes")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.operators.ordered import counter_blocks, counter_span, with_previous
+from tarnworks.operators.ordered import counter_blocks, with_previous
 
 
 def _schema_commits(commits: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def schema_changes(commits: DataFrame) -> DataFrame:
     Names and types compare exactly and order is ignored. Of a repeated name, the first entry counts.
     """
     schemas = _schema_commits(commits).select("table_path", "version_no", "schema_fields")
-    blocks = counter_blocks(schemas, "version_no", counter_span(commits, "version_no"))
+    blocks = counter_blocks(schemas, "version_no")
     pairs = with_previous(blocks, ["table_path"], "version_no", F.col("schema_fields"), "old_fields")
 
     def entry(side: str, fields: str) -> Column:

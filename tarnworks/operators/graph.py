@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tarnworks.operators.frames import union_all
 from tarnworks.operators.joins import HotKeys, find_hot_keys, lookup_join, salted_join
 from tarnworks.operators.sizing import fits_broadcast
-from tarnworks.storage import materialize
+from tarnworks.storage import Scratch, materialize
 
 # Hops chained into one Spark query before the state is stored and tested for convergence.
 HOPS_PER_PASS = 5
 
 
-def _moves(edges: DataFrame, both_ways: bool = False) -> DataFrame:
-    """The edges as moves of one step, plus a move of no steps by which each node keeps its own value."""
+def _moves(edges: DataFrame) -> DataFrame:
+    """The edges as moves of one step either way, plus a move of no steps by which each node keeps its own value."""
 
     def moves(forward: bool, start: str, end: str) -> list[Column]:
         return [
@@ -29,8 +29,7 @@ def _moves(edges: DataFrame, both_ways: bool = False) -> DataFrame:
             for node, to in [(start, end), (start, start), (end, end)]
         ]
 
-    along = moves(True, "source", "target")
-    against = moves(False, "target", "source") if both_ways else []
+    along, against = moves(True, "source", "target"), moves(False, "target", "source")
     return materialize(edges.select(F.inline(F.array(*along, *against))).distinct(), "moves")
 
 
@@ -48,12 +47,12 @@ def _propagate(
     else:
         send = partial(salted_join, moves, keys=keys, how="inner", hot=find_hot_keys(moves, keys))
     arrival, combined = F.col("next").alias("node"), combine.alias("value")
-    hops = 0
+    hops, scratch = 0, Scratch(moves.sparkSession)
     while True:
         for _ in range(HOPS_PER_PASS):
             state = send(state).groupBy("forward", arrival).agg(combined)
         hops += HOPS_PER_PASS
-        state = materialize(state, "graph-state")
+        state = scratch.replace(state, "graph-state")
         if state.where(unsettled(hops)).isEmpty():
             return state, hops
 
@@ -69,12 +68,38 @@ def with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
     return _with_node_value(_with_node_value(edges, values, "source"), values, "target")
 
 
+def _breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(node, distance, via)`` for the start nodes and all that they reach.
+
+    A hop follows only the edges of the nodes that the hop before reached first, and a pass stores only the nodes
+    that no earlier pass has. Nodes with very many outgoing edges are salted.
+    """
+    keys, exits = ["node", "on_frontier"], edges.selectExpr("source AS node", "true AS on_frontier", "target")
+    hot = HotKeys()
+    if fits_broadcast(exits):
+        exits = F.broadcast(exits)
+    else:
+        hot = find_hot_keys(exits, keys)
+    stays = "struct(origin AS node, way)"
+    moves = "struct(target AS node, struct(way.distance + 1 AS distance, origin AS via) AS way)"
+    offers = f"inline(if(target IS NULL, array({stays}), array({stays}, {moves})))"
+
+    reached = frontier = starts.selectExpr("node", "struct(0 AS distance, node AS via) AS way")
+    distance = 0
+    while not frontier.isEmpty():
+        recent = frontier
+        for _ in range(HOPS_PER_PASS):
+            marked = recent.selectExpr("node", f"way.distance = {distance} AS on_frontier", "node AS origin", "way")
+            offered = salted_join(exits, marked, keys, "right", hot).selectExpr(offers)
+            recent, distance = offered.groupBy("node").agg(F.min("way").alias("way")), distance + 1
+        recent = materialize(recent.join(reached, "node", "left_anti"), "reached-nodes")
+        reached, frontier = reached.unionByName(recent), recent.where(f"way.distance = {distance}")
+    return reached.select("node", "way.*")
+
+
 def distances_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, distance)`` for the distinct start nodes and all that they reach, by the fewest edges."""
-    value = F.col("value")
-    seeds = starts.select(F.lit(True).alias("forward"), "node", F.lit(0).alias("value"))
-    reached, _ = _propagate(_moves(edges), seeds, F.min(value + F.col("step")), lambda hops: value == hops)
-    return reached.where(value > 0).unionByName(seeds).select("node", value.alias("distance"))
+    return _breadth_first(edges, starts).drop("via")
 
 
 def shortest_ways(edges: DataFrame, start: str) -> DataFrame:
@@ -83,25 +108,18 @@ def shortest_ways(edges: DataFrame, start: str) -> DataFrame:
     ``via`` is the node before it on a shortest way, the smallest if there are several.
     """
     origin = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start).alias("node"))
-    distances = distances_from(edges, origin).withColumnRenamed("distance", "value")
-    last_edge = F.struct((F.col("source_value") + 1).alias("distance"), F.col("source").alias("via"))
-    return (
-        _with_node_value(edges.where(F.col("target") != start), distances, "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.min(last_edge).alias("best"))
-        .select("node", "best.*")
-    )
+    return _breadth_first(edges, origin).where("distance > 0")
 
 
 def all_distances(edges: DataFrame) -> DataFrame:
     """``(source, target, distance)`` for each node and every other node that it reaches.
 
     Each pass doubles the distance covered: a shortest way longer than ``span`` starts with a shortest way
-    of exactly ``span`` edges, so only those are extended.
+    of exactly ``span`` edges, so only those are extended, and only the pairs that this newly reaches are stored.
     """
-    known = edges.select("source", "target", F.lit(1).alias("distance"))
+    known = newest = edges.select("source", "target", F.lit(1).alias("distance"))
     span = 1
-    while not (longest := known.where(F.col("distance") == span)).isEmpty():
+    while not (longest := newest.where(F.col("distance") == span)).isEmpty():
         first_legs = longest.select(F.col("source").alias("origin"), F.col("target").alias("source"))
         # Very many legs may end at one node, so they are no lookup that a task could hold.
         hot = HotKeys() if fits_broadcast(first_legs) else find_hot_keys(known, ["source"])
@@ -111,7 +129,8 @@ def all_distances(edges: DataFrame) -> DataFrame:
             .select(F.col("origin").alias("source"), "target", (F.col("distance") + span).alias("distance"))
         )
         shortest = known.unionByName(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        known = materialize(shortest, "distances")
+        newest = materialize(shortest.where(F.col("distance") > span), "distances")
+        known = known.unionByName(newest)
         span *= 2
     return known
 
@@ -132,7 +151,7 @@ def nodes_on_cycles(edges: DataFrame) -> DataFrame:
     )
     found = [edges.limit(0)]
     while not edges.isEmpty():
-        moves = _moves(edges, both_ways=True)
+        moves = _moves(edges)
         seeds = moves.where(F.col("step") == 0).select("forward", "node", own_label.alias("value"))
         labels, _ = _propagate(moves, seeds, lowest, lambda hops: value["hops"] == hops)
         inside_a_colour = (
@@ -153,7 +172,7 @@ def dependency_stages(edges: DataFrame) -> DataFrame:
     where ways have no end.
     """
     value = F.col("value")
-    moves = _moves(edges, both_ways=True)
+    moves = _moves(edges)
     seeds = moves.where(F.col("step") == 0).select("forward", "node", F.lit(0).alias("value"))
     # Finite lengths have no gaps. Once none is one below the hops taken, those still growing are endless.
     longest, endless = _propagate(moves, seeds, F.max(value + F.col("step")), lambda hops: value == hops - 1)

@@ -3,8 +3,7 @@
 A plain window sorts each group in a single task. Here a group is cut into *blocks*, consecutive stretches
 of its order. Windows run inside the blocks, and one summary row per block carries the result across.
 
-Prepare the rows with ``counter_blocks`` or ``range_blocks``. Where the counter proves that every group fits
-one block, no block column is added, and the calculation is a plain window after all.
+Prepare the rows with ``counter_blocks`` or ``range_blocks``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,19 +18,8 @@ BLOCK = "_block"
 NUMBERS_PER_BLOCK = 16_384
 
 
-def counter_span(rows: DataFrame, counter: str) -> int:
-    """How many whole numbers lie from a column's smallest value to its largest."""
-    lowest, highest = rows.agg(F.min(counter), F.max(counter)).first()
-    return 0 if lowest is None else highest - lowest + 1
-
-
-def counter_blocks(rows: DataFrame, counter: str, span: int, size: int = NUMBERS_PER_BLOCK) -> DataFrame:
-    """Assign blocks from a whole number, such as a version, that no two rows of a group share.
-
-    ``span`` is the ``counter_span`` of the rows, or of any table that has all their numbers.
-    """
-    if span <= size:
-        return rows
+def counter_blocks(rows: DataFrame, counter: str, size: int = NUMBERS_PER_BLOCK) -> DataFrame:
+    """Assign blocks from a whole number, such as a version, that no two rows of a group share."""
     return materialize(rows.withColumn(BLOCK, F.floor(F.col(counter) / size)), "blocks")
 
 
@@ -62,10 +50,6 @@ def with_running_sums(
     """
     group = Window.partitionBy(*keys)
     whole = {name: F.sum(value).over(group) for name, value in (totals or {}).items()}
-    if BLOCK not in blocks.columns:
-        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return blocks.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()} | whole)
-
     earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = {name: F.coalesce(F.sum(value).over(earlier_blocks), F.lit(0)) for name, value in sums.items()}
     values = sorted({*sums.values(), *(totals or {}).values()})
@@ -97,9 +81,6 @@ def order_statistics(blocks: DataFrame, keys: Sequence[str], value: str, ranks:
 
 def with_previous(blocks: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
     """Add a non-null ``value`` as it was in the group's preceding row; the first row gets null."""
-    if BLOCK not in blocks.columns:
-        return blocks.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(order)))
-
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(order)
     handed_on = (
         blocks.groupBy(*keys, BLOCK)

@@ -8,7 +8,7 @@ from tarnworks.catalog import files, lake, schemas
 from tarnworks.tables.changes import delete_where, upsert
 from tarnworks.tables.diffs import version_diff
 from tarnworks.tables.versioned import VersionedTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, data_files, file_names
 from tests.extracts import Stopped, StopsBeforeCommit
 
 
@@ -25,14 +25,14 @@ def test_a_real_table_has_the_history_that_its_versions_show(spark, frame, tmp_p
     (tmp_path / "stray.json").write_text("{}")
 
     commits, actions = lake.read_log(spark, str(tmp_path))
-    history = files.version_history(commits, actions)
+    history = lake.stored_history(commits)
     assert_rows(
         history.select("table_path", "version_no", "files_added", "files_removed", "live_files", "live_records"),
         [(table.path, *figures) for figures in [(0, 3, 0, 3, 4), (1, 1, 1, 3, 3), (2, 1, 1, 3, 4), (3, 1, 3, 1, 1)]],
     )
-    unused = table.file_names(table.version(1)) - table.file_names(table.version(2))
+    unused = file_names(table, 1) - file_names(table, 2)
     assert_rows(files.expired_files(commits, actions, keep_versions=2).select("file_path"), zip(unused))
-    assert_rows(files.current_files(commits, actions).select("file_path"), zip(table.file_names(table.version())))
+    assert_rows(files.current_files(commits, actions).select("file_path"), zip(file_names(table)))
     changes = schemas.schema_changes(commits).select("version_no", "column_name", "change_type")
     assert_rows(changes, [(3, "amount", "retyped"), (3, "shop", "dropped")])
 
@@ -66,7 +66,7 @@ def test_files_are_spared_until_the_tables_built_from_them_catch_up(spark, frame
     assert_rows(lake.unused_files(spark, str(tmp_path), 1, timedelta(0)), [])
     derived.append(source.read(), inputs={source.path: "1"})
     unused = lake.unused_files(spark, str(tmp_path), 1, timedelta(0))
-    assert_rows(unused.select("file_path"), zip(source.file_names(source.version(0))))
+    assert_rows(unused.select("file_path"), zip(file_names(source, 0)))
 
 
 def test_files_of_no_known_table_are_never_unused(spark, table, frame, tmp_path):
@@ -74,3 +74,13 @@ def test_files_of_no_known_table_are_never_unused(spark, table, frame, tmp_path)
     table.overwrite(frame("amount int", (1,)))
     table.read().write.parquet(f"{table.path}/data/foreign/data/files")
     assert_rows(lake.unused_files(spark, str(tmp_path), 1, timedelta(0)), [])
+
+
+def test_a_lake_is_catalogued_from_its_records_alone(spark, frame, tmp_path):
+    for name in ("a", "a/inner", "team/b"):
+        VersionedTable(spark, str(tmp_path / name)).overwrite(frame("amount int", (1,), (2,)).coalesce(1))
+    sizes = [path.stat().st_size for path in data_files(tmp_path)]
+    for path in data_files(tmp_path):
+        path.unlink()
+    tables = lake.stored_tables(lake.read_commits(spark, str(tmp_path)))
+    assert_rows(tables.select("file_count", "size_bytes", "num_records"), [(1, size, 2) for size in sizes])

@@ -13,7 +13,6 @@ from tarnworks.operators.inference import with_inferred_types
 from tarnworks.operators.ordered import (
     BLOCK,
     counter_blocks,
-    counter_span,
     range_blocks,
     with_equal_groups,
     with_previous,
@@ -23,9 +22,9 @@ from tarnworks.operators.profile import describe, profile_columns
 from tests.comparing import assert_rows, plan_of
 
 BLOCKINGS = {
-    "counter": lambda rows: counter_blocks(rows, "step", counter_span(rows, "step"), size=7),
+    "counter": lambda rows: counter_blocks(rows, "step", size=7),
     "range": lambda rows: range_blocks(rows, ["name"], ["step"]),
-    "one block": lambda rows: counter_blocks(rows, "step", counter_span(rows, "step")),
+    "one block": lambda rows: counter_blocks(rows, "step"),
 }
 
 
