@@ -58,7 +58,7 @@ def load_passing_deliveries(
         verdict = validate(lines, [gate]).first()
         if verdict.success and table.input_position(SOURCE) != position[SOURCE]:
             table.append(lines, position)
-        outcome = (number, verdict.row_count, verdict.failing_rows, verdict.success, table.read().count())
+        outcome = (number, verdict.row_count, verdict.failing_rows, verdict.success, table.version().row_count)
         results.append(small_frame(table.spark, [outcome], OUTCOME_SCHEMA), position)
     return results.read() if results.latest() else small_frame(table.spark, [], OUTCOME_SCHEMA)
 

@@ -169,3 +169,40 @@ FROM (SELECT min(country) AS country, count(*) AS lines, sum({LINE_TOTAL}) AS sp
       FROM ({MERGED_SILVER_LINES}) WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
 GROUP BY country
 """
+
+USABLE_CHANGES = """(
+    FROM account_changes WHERE user_id IS NOT NULL AND change_type IN ('insert', 'update', 'close', 'delete'))"""
+
+PROFILE = "display_name, account_tier, home_country, credit_limit, newsletter"
+
+ACCOUNT_PERIODS = f"""
+WITH events AS (
+    SELECT user_id, 0 AS phase, 0 AS seq, created_at AS moment, struct_pack({PROFILE}) AS profile FROM user_accounts
+    UNION ALL SELECT user_id, 1, 0, closed_at, NULL FROM user_accounts WHERE closed_at IS NOT NULL
+    UNION ALL SELECT user_id, 2, change_seq, changed_at,
+        CASE WHEN change_type IN ('insert', 'update') THEN struct_pack({PROFILE}) END FROM {USABLE_CHANGES}
+), effective AS (
+    FROM events QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY user_id ORDER BY phase, seq))
+SELECT user_id, (count(profile) OVER in_order)::INTEGER AS period_no, profile.*,
+    moment AS valid_from, lead(moment) OVER in_order AS valid_to
+FROM effective WINDOW in_order AS (PARTITION BY user_id ORDER BY phase, seq) QUALIFY profile IS NOT NULL
+"""
+
+_LINE_COLUMNS = """['user_id', 'transaction_id', 'transaction_time', 'item_code', 'item_description',
+    'number_of_items_purchased', 'cost_per_item', 'country']"""
+
+DATA_DICTIONARY = f"""
+WITH models(model_name, names, types, model_description, upstream_model, row_count) AS (VALUES
+    ('bronze', {_LINE_COLUMNS}, list_resize(['string'], 8, 'string'), 'Raw transaction data', NULL,
+        (SELECT count(*) FROM transaction_data)),
+    ('silver', {_LINE_COLUMNS}, ['string', 'string', 'timestamp', 'string', 'string', 'int', 'float', 'string'],
+        'Cleaned transaction data', 'bronze', (SELECT count(*) FROM {filtered_silver_of("transaction_data")})),
+    ('gold',
+        ['user_id', 'total_spend', 'avg_spend_per_transaction', 'total_items_purchased', 'distinct_items_purchased'],
+        ['string', 'double', 'double', 'bigint', 'bigint'],
+        NULL, 'silver', (SELECT count(*) FROM ({FILTERED_CUSTOMER_TOTALS}))))
+SELECT model_name, names[n] AS column_name, n::INTEGER AS ordinal, types[n] AS data_type, model_description,
+    CASE names[n] WHEN 'transaction_id' THEN 'The primary key for this table' END AS column_description,
+    upstream_model, row_count
+FROM models JOIN range(1, 9) AS places(n) ON n <= len(names)
+"""

@@ -8,10 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.datasets import read_dataset, read_for_loading
+from tarnworks.datasets import read_dataset
 from tarnworks.functions.periods import period_start
 from tarnworks.operators.frames import union_all, union_labelled
 from tarnworks.plans import models, transaction_models
+from tarnworks.plans.account_history import AccountHistory
 from tarnworks.plans.deliveries import each_delivery, load_passing_deliveries, merge_deliveries, preview_new_keys
 from tarnworks.plans.medallion import load_gold, load_silver
 from tarnworks.plans.sql_models import SqlModel, build_sql_models
@@ -25,6 +26,7 @@ from tarnworks.records.transactions import (
     total_spend,
 )
 from tarnworks.session import map_concurrently
+from tarnworks.storage import scratch_folder
 from tarnworks.tables.changes import compact, delete_keys
 from tarnworks.tables.diffs import rows_only_in, version_diff
 from tarnworks.tables.registry import scratch_schema
@@ -64,7 +66,7 @@ BASKET_MODELS = (
 
 
 def _first_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_loading(spark, data_dir, "transaction_data")
+    return read_dataset(spark, data_dir, "transaction_data")
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +146,14 @@ def model_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("build_name", dict(zip(exclusions, reports, strict=True)))
 
 
+def model_docs_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of the three models, read from the catalogue after they were built in full twice."""
+    schema = _model_schema(spark)
+    for _ in range(2):
+        transaction_models.rebuild_transaction_models(schema, _first_extract(spark, data_dir))
+    return schema.dictionary().replace(LAYER_NAMES, subset=["model_name", "upstream_model"])
+
+
 def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test results of the starter models, built from the transaction ids of all extracts."""
     extracts = [read_dataset(spark, data_dir, "transaction_data"), _deliveries(spark, data_dir)]
@@ -217,6 +227,15 @@ def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_diff(silver, 0)
 
 
+def accounts_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period of every account, after the change feed was loaded delivery by delivery."""
+    history = AccountHistory(spark, scratch_folder(spark, "account-history"))
+    history.start(read_dataset(spark, data_dir, "user_accounts"))
+    for _, changes in each_delivery(read_dataset(spark, data_dir, "account_changes")):
+        history.load(changes)
+    return history.table.read()
+
+
 def closed_accounts_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the lines of closed accounts from silver, and show by month what that left."""
     silver = stored_silver(spark, data_dir)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from tarnworks.plans.models import BuildReport, Model, ModelSchema, build_models
+from tarnworks.plans.models import BuildReport, Docs, Model, ModelSchema, build_models
 from tarnworks.sources.external import file_view
 
 KEYED_STORAGE = ("append", "merge")
@@ -20,6 +20,7 @@ class SqlModel:
     ``stored_as`` is ``table`` (rebuilt in full), ``view``, ``append`` (only rows with a new ``key`` are added)
     or ``merge`` (rows replace the stored ones with their ``key``). ``references`` maps a column to the
     ``model.column`` that must have its values. Every row that one of the ``sql_tests`` returns is a failure.
+    The ``description`` and those of some ``columns`` are published in the catalogue.
     """
 
     name: str
@@ -30,6 +31,8 @@ class SqlModel:
     unique: Sequence[str] = ()
     references: Mapping[str, str] = field(default_factory=dict)
     sql_tests: Mapping[str, str] = field(default_factory=dict)
+    description: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.stored_as not in STORAGE:
@@ -48,15 +51,18 @@ def _with_full_names(schema: ModelSchema, sql: str, names: Sequence[str]) -> str
 
 def _store(schema: ModelSchema, model: SqlModel, names: Sequence[str]) -> None:
     query, sources = _with_full_names(schema, model.sql, names), _mentioned(model.sql, names)
+    docs = Docs(model.description, model.columns)
     match model.stored_as:
         case "table":
             schema.rebuild(model.name, schema.spark.sql(query), sources)
         case "view":
-            schema.define_view(model.name, query)
+            schema.define_view(model.name, query, docs)
         case "append":
             schema.extend(model.name, schema.spark.sql(query), model.key, inputs=schema.positions(sources))
         case "merge":
             schema.merge(model.name, schema.spark.sql(query), model.key, sources)
+    if model.stored_as != "view":
+        schema.describe(model.name, docs)
 
 
 def _tests(schema: ModelSchema, model: SqlModel, names: Sequence[str]) -> dict[str, Callable[[], int]]:

@@ -1,11 +1,13 @@
 """The bronze, silver and gold loads, the models and the stock load."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
-from tarnworks.datasets import RAW_TRANSACTION_SCHEMA
+from tarnworks.datasets import RAW_TRANSACTION_SCHEMA, SCHEMAS
 from tarnworks.plans import models, stock, transaction_models
+from tarnworks.plans.account_history import AccountHistory
 from tarnworks.plans.deliveries import load_passing_deliveries, merge_deliveries, preview_new_keys
 from tarnworks.plans.medallion import Medallion, load_bronze, load_silver, refresh_gold
 from tarnworks.records.transactions import KEY, clean_silver, customers_gold
@@ -81,6 +83,45 @@ def test_gold_catches_up_with_any_changes_to_silver(lake, raw):
     assert refresh_gold(silver, gold) is None
 
 
+def test_a_gold_refresh_reads_no_unchanged_line(lake, raw, tmp_path):
+    lake.silver.overwrite(clean_silver(raw(*LINES[:2])))
+    refresh_gold(lake.silver, lake.gold)
+    for path in data_files(tmp_path / "lake" / "silver"):
+        path.write_text("Damage made up for the test: reading this file would fail.")
+    lake.silver.append(clean_silver(raw(*LINES[2:])))
+    refresh_gold(lake.silver, lake.gold)
+    assert_rows(lake.gold.read(), GOLD)
+
+
+def test_a_huge_amount_leaves_no_trace_in_gold_once_it_is_corrected(lake, raw):
+    mistyped = [(*line("10", "T8", quantity=9)[:6], cost, "UK") for cost in ("1e30", "1e308")]
+    lake.silver.overwrite(clean_silver(raw(*LINES, *mistyped, line(None, "T8"))))
+    refresh_gold(lake.silver, lake.gold)
+    changes.upsert(lake.silver, clean_silver(raw(line("11", "T8"))), [KEY])
+    refresh_gold(lake.silver, lake.gold)
+    assert_rows(lake.gold.read(), [*GOLD, ("11", 1.0, 1.0, 1, 1)])
+
+
+def test_a_late_change_corrects_the_account_history_and_loads_can_be_repeated(spark, frame, tmp_path):
+    def changes_of(*sent):
+        rows = [(seq, 1, "u", kind, datetime(2024, 4, seq), name, None, None, None, None) for seq, kind, name in sent]
+        return frame(SCHEMAS["account_changes"], *rows)
+
+    history, stopping = (AccountHistory(spark, str(tmp_path / "history")) for _ in range(2))
+    history.start(frame(SCHEMAS["user_accounts"], ("u", "first", None, None, None, None, datetime(2024, 4, 1), None)))
+    history.load(changes_of((5, "update", "first"), (9, "close", None)))
+    late = changes_of((3, "update", "between"))
+    stopping.table = StopsBeforeCommit(spark, history.table.path)
+    with pytest.raises(Stopped):
+        stopping.load(late)
+    summary = ["period_no", "display_name", "day(valid_from)", "day(valid_to)"]
+    assert_rows(history.table.read().selectExpr(summary), [(1, "first", 1, 9)])
+    for _ in range(2):
+        history.load(late)
+        periods = [(1, "first", 1, 3), (2, "between", 3, 5), (3, "first", 5, 9)]
+        assert_rows(history.table.read().selectExpr(summary), periods)
+
+
 def test_the_bronze_model_adds_only_new_transactions(model_schema, raw):
     later = raw(line("10", "T1"), line("11", "T9"), line("11", "T9"), line("12", None))
     for rows in (raw(), raw(*LINES), later, later):
