@@ -1,29 +1,75 @@
 """Saved suites, checkpoints that bind them to named tables, and a table with the results of every run."""
 
-from collections import defaultdict
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from itertools import groupby, islice
+from typing import get_args
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import quote_dotted
 from tarnworks.operators.frames import union_all
 from tarnworks.quality.suites import Check, validate
+from tarnworks.quality.table_checks import TableCheck
 from tarnworks.session import small_frame
 from tarnworks.storage import JsonLog
+from tarnworks.tables.version import without
 from tarnworks.tables.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 RULE_RESULT_SCHEMA = "rule_id bigint, suite_name string, success boolean, failing_rows bigint, observed_value double"
+VERDICT_SCHEMA = (
+    "table_name string, check_no int, check_type string, column_name string, success boolean, failing_rows bigint, "
+    "observed_value double, source_total double, target_total double, row_count bigint"
+)
+
+# Rules become expressions of a query plan, which must stay of a size that Spark can compile.
+RULES_PER_SCAN = 500
 
-# Rules become expressions of one query plan. More than this many is a mistake, not a configuration.
-MAX_RULES = 10_000
+_TABLE_CHECKS = {kind.check_type: kind for kind in get_args(TableCheck)}
 
 
 def _append_and_read_back(results: VersionedTable, rows: DataFrame) -> DataFrame:
-    version = results.append(rows)
-    return results.scan(version, version.paths[-1:])
+    before, after = results.latest(), results.append(rows)
+    return results.scan(after, without(after.folders, before.folders if before else ()))
+
+
+def declared_check(entry: Mapping[str, object]) -> Check | TableCheck:
+    """The check that a JSON object with a ``check_type`` and that type's fields describes."""
+    kind = _TABLE_CHECKS.get(entry["check_type"])
+    return kind(**{name: value for name, value in entry.items() if name != "check_type"}) if kind else Check(**entry)
+
+
+def run_suite(spark: SparkSession, suite: Sequence[Check | TableCheck], table: str) -> DataFrame:
+    """One row per check of a suite on a registered table, or on the ``table`` that a table check names itself.
+
+    The column checks share their scan. A table check that names something missing fails like any other.
+    """
+
+    def numbered(verdicts: DataFrame, table_name: str, check_no: Column) -> DataFrame:
+        verdicts = verdicts.withColumns({"table_name": F.lit(table_name), "check_no": check_no})
+        return small_frame(spark, [], VERDICT_SCHEMA).unionByName(verdicts, allowMissingColumns=True)
+
+    def run_table_check(number: int, check: TableCheck) -> DataFrame:
+        try:
+            verdict = check.verdict(spark.table(quote_dotted(check.table or table)))
+        except AnalysisException as failure:
+            log.warning("%s cannot run: %s", check, failure)
+            verdict = small_frame(spark, [(False,)], "success boolean")
+        names = {"check_type": F.lit(check.check_type), "column_name": F.lit(getattr(check, "column_name", None))}
+        return numbered(verdict.withColumns(names), check.table or table, F.lit(number))
+
+    by_column = {number: check for number, check in enumerate(suite) if isinstance(check, Check)}
+    results = [run_table_check(number, check) for number, check in enumerate(suite) if number not in by_column]
+    if by_column or not suite:
+        verdicts = validate(spark.table(quote_dotted(table)), list(by_column.values()))
+        results.append(numbered(verdicts, table, F.lit(list(by_column))[F.col("check_no")]))
+    return union_all(results)
 
 
 class CheckStore:
@@ -46,13 +92,13 @@ class CheckStore:
             raise LookupError(f"There is no {kind} {name!r} in {self.path}")
         return revisions.read(count - 1)["entries"]
 
-    def save_suite(self, name: str, checks: Sequence[Check]) -> None:
+    def save_suite(self, name: str, checks: Sequence[Check | TableCheck]) -> None:
         """Save a list of checks under a name."""
         self._save("suite", name, [asdict(check) for check in checks])
 
-    def load_suite(self, name: str) -> list[Check]:
+    def load_suite(self, name: str) -> list[Check | TableCheck]:
         """The checks last saved under a name."""
-        return [Check(**entry) for entry in self._load("suite", name)]
+        return list(map(declared_check, self._load("suite", name)))
 
     def save_checkpoint(self, name: str, bindings: Sequence[tuple[str, str]]) -> None:
         """Save which suites to run on which tables, as pairs of suite name and ``schema.table``."""
@@ -66,11 +112,10 @@ class CheckStore:
         previous = self.results.latest()
         run_no = previous.version_no + 2 if previous else 1
         verdicts = union_all(
-            validate(self.spark.table(quote_dotted(binding["table"])), self.load_suite(binding["suite"])).select(
+            run_suite(self.spark, self.load_suite(binding["suite"]), binding["table"]).select(
                 F.lit(run_no).alias("run_no"),
                 F.lit(name).alias("checkpoint_name"),
                 F.lit(binding["suite"]).alias("suite_name"),
-                F.lit(binding["table"]).alias("table_name"),
                 "*",
             )
             for binding in self._load("checkpoint", name)
@@ -82,28 +127,25 @@ class CheckStore:
 def run_rules(rules: DataFrame, datasets: Mapping[str, DataFrame], results: VersionedTable) -> DataFrame:
     """Evaluate a table of saved rules; append one result per rule to ``results`` and return them.
 
-    All rules on a dataset share its scan, whichever suite they belong to. Rules on unknown datasets fail.
+    Up to ``RULES_PER_SCAN`` rules on a dataset share one scan of it, whichever suite they belong to. Rules on
+    unknown datasets fail.
     """
-    saved = rules.take(MAX_RULES + 1)
-    if len(saved) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules; run them suite by suite")
-    by_dataset, orphans = defaultdict(list), []
-    for rule in saved:
-        (by_dataset[rule.dataset_name] if rule.dataset_name in datasets else orphans).append(rule)
-
-    def evaluate(dataset: str) -> DataFrame:
-        own = by_dataset[dataset]
-        checks = [
-            Check(rule.check_type, rule.field_name, rule.min_value, rule.max_value, rule.value_set) for rule in own
-        ]
-        return validate(datasets[dataset], checks).select(
-            F.lit([rule.rule_id for rule in own])[F.col("check_no")].alias("rule_id"),
-            F.lit([rule.suite_name for rule in own])[F.col("check_no")].alias("suite_name"),
-            "success",
-            "failing_rows",
-            "observed_value",
-        )
-
-    failed = [(rule.rule_id, rule.suite_name, False, None, None) for rule in orphans]
-    verdicts = [small_frame(rules.sparkSession, failed, RULE_RESULT_SCHEMA), *map(evaluate, by_dataset)]
+    known = F.col("dataset_name").isin(list(datasets))
+    failed = rules.where(~known.eqNullSafe(True)).select("rule_id", "suite_name", F.lit(False).alias("success"))
+    verdicts = [small_frame(rules.sparkSession, [], RULE_RESULT_SCHEMA).unionByName(failed, allowMissingColumns=True)]
+    saved = rules.where(known).orderBy("dataset_name").toLocalIterator()
+    for dataset, own in groupby(saved, lambda rule: rule.dataset_name):
+        while chunk := list(islice(own, RULES_PER_SCAN)):
+            verdicts.append(_evaluate(chunk, datasets[dataset]))
     return _append_and_read_back(results, union_all(verdicts))
+
+
+def _evaluate(rules: Sequence[Row], rows: DataFrame) -> DataFrame:
+    checks = [Check(rule.check_type, rule.field_name, rule.min_value, rule.max_value, rule.value_set) for rule in rules]
+    return validate(rows, checks).select(
+        F.lit([rule.rule_id for rule in rules])[F.col("check_no")].alias("rule_id"),
+        F.lit([rule.suite_name for rule in rules])[F.col("check_no")].alias("suite_name"),
+        "success",
+        "failing_rows",
+        "observed_value",
+    )

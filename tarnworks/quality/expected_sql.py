@@ -1,7 +1,7 @@
 """What the checks should find, stated independently as DuckDB SQL for the tests."""
 
 from tarnworks.functions.expected_sql import day, integer, number, time
-from tarnworks.plans.expected_sql import DELIVERED_SILVER, QUOTES, SILVER
+from tarnworks.plans.expected_sql import DELIVERED_SILVER, QUOTES, SILVER, silver_of
 
 _LINE_COLUMNS = (
     "user_id transaction_id transaction_time item_code item_description "
@@ -143,3 +143,26 @@ SELECT a.ticker, a.seen AS last_seen, b.seen AS next_seen, (b.seen - a.seen - 1)
 FROM days a ASOF JOIN days b ON a.ticker = b.ticker AND a.seen < b.seen
 WHERE missing_days > 4
 """
+
+
+def _layer_checks(run_no: int, silver: str) -> str:
+    total = "SELECT sum(number_of_items_purchased * cost_per_item::FLOAT::DOUBLE) FROM"
+    return f"""SELECT {run_no} AS run_no, * FROM (VALUES
+        ('not_null', (SELECT count(*) FROM {silver} WHERE transaction_id IS NULL), NULL, NULL),
+        ('relationship', (SELECT count(transaction_id) FROM transaction_data ANTI JOIN {silver} USING (transaction_id)),
+            NULL, NULL),
+        ('custom_sql', (SELECT count(*) FROM {silver} WHERE cost_per_item < 0), NULL, NULL),
+        ('totals_match', NULL, ({total} {SILVER}), ({total} {silver}))
+    ) AS checks(check_name, failing_rows, source_total, target_total)"""
+
+
+LAYER_CHECK_RESULTS = f"""
+WITH checks AS (
+    {_layer_checks(1, silver_of("(FROM transaction_data WHERE user_id <> '364791')"))}
+    UNION ALL {_layer_checks(2, SILVER)})
+SELECT run_no, check_name,
+    coalesce(failing_rows = 0, abs(source_total - target_total) <= 0.01 + abs(source_total) / 1e9,
+        source_total IS NOT DISTINCT FROM target_total) AS success,
+    failing_rows, source_total, target_total, bool_and(success) OVER (PARTITION BY run_no) AS run_success
+FROM checks
+"""

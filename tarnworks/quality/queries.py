@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnworks.datasets import read_dataset, read_for_loading
+from tarnworks.datasets import read_dataset
 from tarnworks.functions.parsing import as_day
 from tarnworks.operators.frames import union_labelled
 from tarnworks.operators.profile import profile_columns
@@ -12,10 +12,12 @@ from tarnworks.quality.checks import orphan_keys, repeated_values, run_check, ru
 from tarnworks.quality.monitoring import gaps, null_drift
 from tarnworks.quality.reconcile import cast_losses, reconcile_deliveries
 from tarnworks.quality.suites import Check, validate, with_failed_checks
+from tarnworks.quality.table_checks import Relationship, SqlCheck, TotalsMatch
 from tarnworks.records.quotes import typed_quotes
 from tarnworks.records.transactions import COST, KEY, SILVER_TYPES, clean_silver, without_users
+from tarnworks.session import map_concurrently
 from tarnworks.tables.changes import delete_where
-from tarnworks.tables.registry import create_schema, create_table_as, scratch_schema
+from tarnworks.tables.registry import create_schema, create_table_as, registered_table, scratch_schema
 from tarnworks.tables.versioned import scratch_table
 
 STOCK_SUITE = (Check("column_exists", "Close_Price"), Check("min_between", "Close_Price", min_value=0))
@@ -79,7 +81,7 @@ def stock_checkpoint_run(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, folder = scratch_schema(spark, "stock")
     name = f"{schema}.quotes"
     create_schema(spark, schema, folder)
-    table = create_table_as(name, typed_quotes(read_for_loading(spark, data_dir, "stock_prices")))
+    table = create_table_as(name, typed_quotes(read_dataset(spark, data_dir, "stock_prices")))
     store = CheckStore(spark, f"{folder}/checks")
     store.save_suite("closing_prices", STOCK_SUITE)
     store.save_checkpoint("stock", [("closing_prices", name)])
@@ -89,6 +91,30 @@ def stock_checkpoint_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.results.read().select("run_no", "check_type", "success", "observed_value", "run_success")
 
 
+def layers_checkpoint_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored results of one checkpoint across bronze and silver, before and after silver got its missing users."""
+    schema, folder = scratch_schema(spark, "layers")
+    bronze, silver, lines = f"{schema}.bronze", f"{schema}.silver", _bronze(spark, data_dir)
+    create_schema(spark, schema, folder)
+    contents = {bronze: lines, silver: clean_silver(without_users(lines))}
+    map_concurrently(spark, lambda name: create_table_as(name, contents[name]), contents)
+    suite = [
+        Check("not_null", KEY),
+        Relationship(KEY, parent=silver, parent_column=KEY, table=bronze),
+        TotalsMatch(source=bronze),
+        SqlCheck(f"SELECT * FROM {silver} WHERE {COST} < 0"),
+    ]
+    store = CheckStore(spark, f"{folder}/checks")
+    store.save_suite("layers", suite)
+    store.save_checkpoint("layers", [("layers", silver)])
+    store.run_checkpoint("layers")
+    registered_table(spark, silver).overwrite(clean_silver(spark.table(bronze)))
+    store.run_checkpoint("layers")
+    return store.results.read().selectExpr(
+        "run_no", "check_type AS check_name", "success", "failing_rows", "source_total", "target_total", "run_success"
+    )
+
+
 def saved_suites_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every saved rule, on the typed quotes and the silver lines."""
     datasets = {

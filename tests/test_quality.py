@@ -13,9 +13,11 @@ from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.quality.monitoring import gaps, null_drift
 from tarnworks.quality.reconcile import compare_totals
 from tarnworks.quality.suites import Check, failing_rows, validate
+from tarnworks.quality.table_checks import Relationship, SqlCheck, TotalsMatch
 from tarnworks.sources.extract import Extract
 from tarnworks.storage import materialize
-from tests.comparing import assert_rows, plan_of, sql_rows
+from tarnworks.tables.registry import create_table_as
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, sql_rows
 from tests.extracts import LINES, write_csv
 
 SCHEMA = "id int, name string, price double, nothing double"
@@ -134,3 +136,30 @@ def test_gaps_lie_between_days_of_one_series(frame):
     days = [("a", date(2020, 1, day)) for day in (1, 1, 4, 8)] + [("a", None), ("b", date(2020, 1, 6))]
     found = gaps(frame("name string, day date", *days), ["name"], F.col("day"), longer_than=2)
     assert_rows(found, [("a", date(2020, 1, 4), date(2020, 1, 8), 3)])
+
+
+def test_a_saved_suite_holds_checks_across_tables_and_one_that_cannot_run_fails_alone(spark, schema, frame, tmp_path):
+    orders, shops = f"{schema}.orders", f"{schema}.shops"
+    create_table_as(orders, frame("shop int, amount int", (1, 5), (2, -1), (2, 3), (None, 0)))
+    create_table_as(shops, frame("id int, amount int", (1, 7)))
+    suite = [
+        Relationship("shop", shops, "id"),
+        SqlCheck("SELECT nowhere"),
+        Check("column_exists", "shop"),
+        TotalsMatch(shops, amount="amount"),
+        SqlCheck(f"SELECT * FROM {orders} WHERE amount < 0 -- refunds"),
+        SqlCheck(f"DROP TABLE {shops}"),
+    ]
+    store = CheckStore(spark, str(tmp_path / "checks"))
+    store.save_suite("orders", suite)
+    store.save_checkpoint("daily", [("orders", orders)])
+    assert store.load_suite("orders") == suite
+    results = store.run_checkpoint("daily").orderBy("check_no").select("success", "failing_rows", "target_total")
+    cannot_run = (False, None, None)
+    expected = [(False, 2, None), cannot_run, (True, None, None), (True, None, 7.0), (False, 1, None), cannot_run]
+    assert results.collect() == expected
+
+
+def test_any_number_of_rules_is_evaluated_in_chunks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tarnworks.quality.checkpoints.RULES_PER_SCAN", 3)
+    assert_matches_sql(queries.saved_suites_run(spark, awkward_dir), expected_sql.RULE_RESULTS, awkward_dir)
