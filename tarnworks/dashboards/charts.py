@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tarnworks.functions.names import column
 from tarnworks.functions.periods import GRAINS, period_start
 
 # The most rows that a chart is sent.
 CHART_ROW_LIMIT = 50_000
 
+# The units that a series can be shifted by, as so many days or calendar months.
+DAYS_IN = {"day": 1, "week": 7}
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+
 
 def in_time_range(time: str, start: str, end: str) -> Column:
     """Whether a timestamp column lies from ``start`` up to but not including ``end``, given as ISO text."""
@@ -33,11 +38,11 @@ def chart(
     dimensions: Sequence[str],
     metrics: Sequence[Column],
     axis: TimeAxis | None = None,
-    limit: int = CHART_ROW_LIMIT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Metrics by dimensions and, with a time axis, by ``<grain>_start``.
 
-    Beyond the limit, the groups with the largest first metric are kept.
+    Groups come largest first metric first. All are returned unless a ``limit`` is given.
     """
     if axis:
         if axis.time_range:
@@ -45,7 +50,8 @@ def chart(
         dimensions = [f"{axis.grain}_start", *dimensions]
         rows = rows.withColumn(dimensions[0], period_start(F.col(axis.column), axis.grain))
     cells = rows.groupBy(*dimensions).agg(*metrics)
-    return cells.orderBy(F.desc(cells.columns[len(dimensions)]), *map(F.asc_nulls_last, dimensions)).limit(limit)
+    ordered = cells.orderBy(column(cells.columns[len(dimensions)]).desc(), *map(F.asc_nulls_last, dimensions))
+    return ordered if limit is None else ordered.limit(limit)
 
 
 def at_every_grain(rows: DataFrame, time: str, grains: Sequence[str], entity: str, amount: Column) -> DataFrame:
@@ -109,14 +115,32 @@ def pivot_with_totals(rows: DataFrame, dimension: str, sums: Mapping[str, Column
     )
 
 
-def time_shift(series: DataFrame, month: str, keys: Sequence[str], metric: str, shifts: Mapping[str, int]) -> DataFrame:
-    """Put beside each month's metric its value some calendar months earlier, or null if that month is absent.
+def time_shift(
+    series: DataFrame, period: str, keys: Sequence[str], metric: str, shifts: Mapping[str, int], unit: str = "month"
+) -> DataFrame:
+    """Put beside each period's metric its value some units earlier, or null if that very period is absent.
 
-    ``shifts`` maps each new column to a number of months. The calendar bounds the length of a series.
+    ``period`` is a date column, and ``shifts`` maps each new column to a number of units. The calendar bounds the
+    length of a series.
     """
-    by_month = Window.partitionBy(*keys).orderBy("_month_no")
-    earlier = {name: F.first(metric).over(by_month.rangeBetween(-months, -months)) for name, months in shifts.items()}
-    return series.withColumn("_month_no", F.year(month) * 12 + F.month(month)).withColumns(earlier).drop("_month_no")
+    if unit not in DAYS_IN | MONTHS_IN:
+        raise ValueError(f"Cannot shift by {unit!r}; choose from {', '.join(DAYS_IN | MONTHS_IN)}")
+    step = DAYS_IN.get(unit) or MONTHS_IN[unit]
+    number = F.unix_date(period) if unit in DAYS_IN else F.year(period) * 12 + F.month(period)
+    in_order = Window.partitionBy(*keys).orderBy("_number")
+    earlier = {name: F.first(metric).over(in_order.rangeBetween(-n * step, -n * step)) for name, n in shifts.items()}
+    return series.withColumn("_number", number).withColumns(earlier).drop("_number")
+
+
+def compare_with_earlier(
+    rows: DataFrame, time: str, grain: str, keys: Sequence[str], metrics: Sequence[Column], shift_days: Sequence[int]
+) -> DataFrame:
+    """For each of the ``shift_days``, keys and period with rows: the metrics ``now`` and ``earlier``, as structs."""
+    periods = rows.where(F.col(time).isNotNull()).groupBy(*keys, period_start(F.col(time), grain).alias("period_start"))
+    shifts = {str(days): days for days in shift_days}
+    shifted = time_shift(periods.agg(F.struct(*metrics).alias("now")), "period_start", keys, "now", shifts, "day")
+    compared = shifted.unpivot([*keys, "period_start", "now"], list(shifts), "shift_days", "earlier")
+    return compared.withColumn("shift_days", F.col("shift_days").cast("int"))
 
 
 def rolling_mean(series: DataFrame, day: str, keys: Sequence[str], metric: str, days: int) -> DataFrame:

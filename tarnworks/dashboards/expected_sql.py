@@ -137,3 +137,16 @@ SELECT country, count(*) AS value_count, box[1] AS lower_quartile, box[2] AS med
     count(*) FILTER (NOT usual) AS outlier_count
 FROM boxed GROUP BY ALL
 """
+
+SPEND_BESIDE_EARLIER_DAYS = f"""{_LINES},
+shifts(grain, shift_days) AS (VALUES ('day', 1), ('day', 7), ('week', 7), ('week', 364)),
+periods AS (
+    SELECT grain, shift_days, country, date_trunc(grain, transaction_time)::DATE AS period_start,
+        count(*) AS line_count, sum(spend) AS total_spend
+    FROM lines, shifts WHERE transaction_time IS NOT NULL GROUP BY ALL)
+SELECT later.*, earlier.line_count AS earlier_lines, earlier.total_spend AS earlier_spend
+FROM periods AS later LEFT JOIN periods AS earlier
+    ON (later.grain, later.shift_days) = (earlier.grain, earlier.shift_days)
+    AND later.country IS NOT DISTINCT FROM earlier.country
+    AND later.period_start - later.shift_days = earlier.period_start
+"""

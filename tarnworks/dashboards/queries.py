@@ -50,8 +50,8 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, buyers and spend per day of 2023 and country, under the chart cap."""
-    metrics = [line_count(), user_count(), total_spend()]
-    return charts.chart(_timed_silver(spark, data_dir), ["country"], metrics, charts.TimeAxis(TIME, "day", YEAR_2023))
+    metrics, axis = [line_count(), user_count(), total_spend()], charts.TimeAxis(TIME, "day", YEAR_2023)
+    return charts.chart(_timed_silver(spark, data_dir), ["country"], metrics, axis, charts.CHART_ROW_LIMIT)
 
 
 def chart_time_grains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,20 @@ def chart_time_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.time_shift(monthly, "month_start", ["country"], "total_spend", shifts)
 
 
+def chart_day_week_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's days beside the day and week before, and its weeks beside the week and the 52 weeks before."""
+    lines, metrics = _timed_silver(spark, data_dir), [line_count(), total_spend()]
+    days = lines.groupBy("country", period_start(F.col(TIME), "day").alias("day")).agg(*metrics)
+    sums = [F.sum(name).alias(name) for name in ("line_count", "total_spend")]
+    shifts = {"day": (1, 7), "week": (7, 364)}
+    compared = {
+        grain: charts.compare_with_earlier(days, "day", grain, ["country"], sums, shift_days)
+        for grain, shift_days in shifts.items()
+    }
+    figures = ["now.*", "earlier.line_count AS earlier_lines", "earlier.total_spend AS earlier_spend"]
+    return union_labelled("grain", compared).selectExpr("grain", "shift_days", "country", "period_start", *figures)
+
+
 def chart_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's spend on every day of 2023, with or without sales, and its total up to that day."""
     day = period_start(F.col(TIME), "day").alias("day_start")

@@ -131,3 +131,10 @@ def test_segmenting_few_or_identical_customers(frame, count):
     segments = [row.segment_no for row in segment_customers(gold).collect()]
     assert len(segments) == count
     assert set(segments) <= set(range(5))
+
+
+def test_a_week_is_compared_with_exactly_the_week_before(frame):
+    weeks = [(None, date(2023, 12, 25), 1), (None, date(2024, 1, 1), 2), (None, date(2024, 1, 15), 3)]
+    series = frame("shop string, week date, sold int", *weeks, ("other", date(2024, 1, 8), 4))
+    shifted = charts.time_shift(series, "week", ["shop"], "sold", {"last": 1, "before": 2}, unit="week")
+    assert_rows(shifted.drop("shop", "week"), [(1, None, None), (2, 1, None), (3, None, 2), (4, None, None)])
