@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from tarnworks.catalog import files, lake, lineage, schemas
-from tarnworks.catalog.crawl import crawl
 from tarnworks.commands.common import LAKE, OUTPUT, RESULT, Jobs, deliver, option, required
 from tarnworks.storage import Folder
 from tarnworks.tables.versioned import VersionedTable
@@ -19,14 +18,13 @@ KEEP = option("--keep-versions", "how many of each table's last versions must st
 @jobs.add("crawl", LAKE, OUTPUT)
 def crawl_lake(spark: SparkSession, args: Namespace) -> None:
     """Catalogue the tables under a lake root into a table."""
-    root = Folder(spark, args.lake_root).path
-    crawl(*lake.read_log(spark, root), root, VersionedTable(spark, args.output_path))
+    VersionedTable(spark, args.output_path).overwrite(lake.stored_tables(lake.read_commits(spark, args.lake_root)))
 
 
 @jobs.add("lake-history", LAKE, RESULT)
 def lake_history(spark: SparkSession, args: Namespace) -> None:
     """List every version of every table with its files, bytes and rows."""
-    deliver(files.version_history(*lake.read_log(spark, args.lake_root)), args)
+    deliver(lake.stored_history(lake.read_commits(spark, args.lake_root)), args)
 
 
 @jobs.add("schema-changes", LAKE, RESULT)

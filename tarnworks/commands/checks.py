@@ -7,9 +7,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tarnworks.commands.common import REGISTER, RESULT, ChecksFailed, Jobs, deliver, option, register, required, show
-from tarnworks.quality.checkpoints import CheckStore
+from tarnworks.quality.checkpoints import CheckStore, declared_check
 from tarnworks.quality.checks import run_sql_check
-from tarnworks.quality.suites import Check
 
 jobs = Jobs()
 
@@ -20,7 +19,7 @@ NAME = required("--name", "what it is called")
 @jobs.add("save-suite", STORE, NAME, required("--checks", "a JSON file with a list of checks", type=Path))
 def save_suite(spark: SparkSession, args: Namespace) -> None:
     """Save checks such as {"check_type": "not_null", "column_name": "user_id"} as a suite."""
-    checks = [Check(**entry) for entry in json.loads(args.checks.read_text("utf-8"))]
+    checks = [declared_check(entry) for entry in json.loads(args.checks.read_text("utf-8"))]
     CheckStore(spark, args.store_path).save_suite(args.name, checks)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnworks.sources.csv_files import CsvReader, Split
 from tarnworks.tables import registry
 from tarnworks.tables.statements import DEFAULT_ROW_LIMIT
 from tarnworks.tables.versioned import VersionedTable
@@ -46,6 +47,22 @@ TABLE = required("--table-path", "the table's folder")
 LAKE = required("--lake-root", "the folder that holds the tables")
 RESULT = option("--output-path", "store the whole result as a table here, instead of showing its first rows")
 REGISTER = option("--register", "name a stored table first", action="append", default=[], metavar="SCHEMA.TABLE=PATH")
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
+CSV = (
+    option(
+        "--split",
+        "give tasks whole CSV files; or lines, if no value holds a line break; or records, which takes more work",
+        type=Split,
+        choices=list(Split),
+        default=Split.FILES,
+    ),
+    option("--line-end", "how the lines of all files end, which saves finding it out", choices=_LINE_ENDS),
+)
+
+
+def csv_reader(args: Namespace) -> CsvReader:
+    """The reader that the ``CSV`` options ask for."""
+    return CsvReader(args.split, _LINE_ENDS.get(args.line_end))
 
 
 def register(spark: SparkSession, args: Namespace) -> None:

@@ -6,18 +6,24 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tarnworks.commands.common import (
+    CSV,
     INPUT,
     LAKE,
     OUTPUT,
     REGISTER,
+    RESULT,
     ChecksFailed,
     Jobs,
+    csv_reader,
+    deliver,
     option,
     register,
     required,
     show,
 )
+from tarnworks.datasets import SCHEMAS
 from tarnworks.plans import medallion, stock
+from tarnworks.plans.account_history import AccountHistory
 from tarnworks.plans.models import BuildReport, ModelSchema
 from tarnworks.plans.sql_models import build_project
 from tarnworks.plans.transaction_models import build_transaction_models
@@ -29,7 +35,7 @@ from tarnworks.tables.versioned import VersionedTable, read_from
 
 jobs = Jobs()
 
-SPLITTABLE = option("--splittable", "no value holds a line break, so large files split cheaply", action="store_true")
+SEPARATOR = option("--separator", "what separates the fields of all files, whatever their extension")
 BY_MONTH = option("--by-month", "partition silver by month from now on, as suits a large table", action="store_true")
 SCHEMA = required("--schema", "the SQL schema of the models")
 NAME = required("--name", "the table's name, as schema.table")
@@ -37,7 +43,7 @@ LOCATION = required("--location", "the schema's folder")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> Extract:
-    return Extract.from_csv(spark, args.input_path, line_breaks_in_values=not args.splittable)
+    return Extract.from_csv(spark, args.input_path, csv_reader(args))
 
 
 def _report_build(spark: SparkSession, report: BuildReport) -> None:
@@ -46,7 +52,7 @@ def _report_build(spark: SparkSession, report: BuildReport) -> None:
         raise ChecksFailed("A model failed a test, and the models that need it were skipped")
 
 
-@jobs.add("bronze", INPUT, OUTPUT, SPLITTABLE)
+@jobs.add("bronze", INPUT, OUTPUT, *CSV)
 def bronze(spark: SparkSession, args: Namespace) -> None:
     """Land headered CSV files, as text, in the bronze table."""
     medallion.load_bronze(_extract(spark, args), VersionedTable(spark, args.output_path))
@@ -66,7 +72,7 @@ def gold(spark: SparkSession, args: Namespace) -> None:
     load(VersionedTable(spark, args.input_path), VersionedTable(spark, args.output_path))
 
 
-@jobs.add("medallion", INPUT, LAKE, SPLITTABLE, BY_MONTH)
+@jobs.add("medallion", INPUT, LAKE, *CSV, BY_MONTH)
 def all_layers(spark: SparkSession, args: Namespace) -> None:
     """Bring bronze, silver and gold up to date with CSV files; run it again to resume after a failure."""
     layers = medallion.Medallion.under(spark, args.lake_root)
@@ -74,10 +80,19 @@ def all_layers(spark: SparkSession, args: Namespace) -> None:
     show(layers.report())
 
 
-@jobs.add("merge", INPUT, LAKE, SPLITTABLE)
+@jobs.add("merge", INPUT, LAKE, *CSV)
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a later extract into silver, where re-sent transactions replace their lines, and refresh gold."""
-    medallion.Medallion.under(spark, args.lake_root).merge(_extract(spark, args))
+    """Merge a folder's new files into silver, where re-sent transactions replace their lines, and refresh gold."""
+    medallion.Medallion.under(spark, args.lake_root).merge(args.input_path, csv_reader(args))
+
+
+@jobs.add("account-history", required("--accounts-path", "the table of accounts to start from"), INPUT, OUTPUT)
+def account_history(spark: SparkSession, args: Namespace) -> None:
+    """Load Parquet files of account changes, late ones included, into a table of every state of each account."""
+    history = AccountHistory(spark, args.output_path)
+    if history.table.latest() is None:
+        history.start(VersionedTable(spark, args.accounts_path).read())
+    history.load(spark.read.schema(SCHEMAS["account_changes"]).parquet(args.input_path))
 
 
 @jobs.add(
@@ -85,7 +100,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     INPUT,
     SCHEMA,
     LOCATION,
-    SPLITTABLE,
+    *CSV,
     option("--exclude-users", "leave these out of silver", nargs="*", default=EXCLUDED_USERS, metavar="USER_ID"),
 )
 def models(spark: SparkSession, args: Namespace) -> None:
@@ -102,29 +117,37 @@ def sql_models(spark: SparkSession, args: Namespace) -> None:
     _report_build(spark, build_project(schema, args.project.read_text("utf-8")))
 
 
-@jobs.add("stock", INPUT, NAME, LOCATION)
+@jobs.add("dictionary", SCHEMA, LOCATION, REGISTER, RESULT)
+def dictionary(spark: SparkSession, args: Namespace) -> None:
+    """List every column of a schema's registered models, with types, descriptions, sources and row counts."""
+    register(spark, args)
+    deliver(ModelSchema(spark, args.schema, args.location).dictionary(), args)
+
+
+@jobs.add("stock", INPUT, NAME, LOCATION, *CSV)
 def stock_quotes(spark: SparkSession, args: Namespace) -> None:
     """Load quote files into a typed, partitioned table and register it."""
-    stock.load_stock_table(spark, args.input_path, args.name, args.location)
+    stock.load_stock_table(spark, args.input_path, args.name, args.location, csv_reader(args))
 
 
-@jobs.add("register-and-copy", INPUT, NAME, LOCATION, required("--copy-name", "the copy's name, as schema.table"))
+@jobs.add("register-and-copy", INPUT, NAME, LOCATION, *CSV, required("--copy-name", "the copy, as schema.table"))
 def register_and_copy(spark: SparkSession, args: Namespace) -> None:
     """Reload a named table from CSV files with inferred types, then rebuild a full SQL copy of it."""
-    stock.register_and_copy(spark, args.input_path, args.name, args.location, args.copy_name)
+    stock.register_and_copy(spark, args.input_path, args.name, args.location, args.copy_name, csv_reader(args))
     show(registry.list_columns(spark, args.name.split(".")[0]))
 
 
-@jobs.add("copy-csv", INPUT, OUTPUT)
+@jobs.add("copy-csv", INPUT, OUTPUT, SEPARATOR)
 def copy_csv(spark: SparkSession, args: Namespace) -> None:
     """Copy headered CSV files of any schema into a table."""
-    uploads.copy_csv_files(args.input_path, VersionedTable(spark, args.output_path))
+    uploads.copy_csv_files(args.input_path, VersionedTable(spark, args.output_path), args.separator)
 
 
-@jobs.add("uploads", INPUT, OUTPUT)
+@jobs.add("uploads", INPUT, OUTPUT, SEPARATOR, option("--append", "add to an existing table", action="store_true"))
 def load_uploads(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV, TSV and TXT uploads into a table, with null markers as nulls."""
-    uploads.load_uploads(args.input_path, VersionedTable(spark, args.output_path))
+    """Load CSV, TSV and TXT uploads into a table, matching columns by name, with null markers as nulls."""
+    load = uploads.append_uploads if args.append else uploads.load_uploads
+    load(args.input_path, VersionedTable(spark, args.output_path), separator=args.separator)
 
 
 @jobs.add("documents", INPUT, OUTPUT, option("--fields", "their schema, as DDL", default=documents.ITEM_SCHEMA))

@@ -27,13 +27,14 @@ BY = option("--by", "the columns to group by", nargs="+", default=[], metavar="C
     option("--time", "the column on the time axis"),
     option("--grain", "the periods on the time axis", choices=GRAINS, default="day"),
     option("--time-range", "from one ISO time up to another", nargs=2, metavar=("START", "END")),
+    option("--limit", "keep only this many groups, those with the largest first metric", type=int),
     RESULT,
 )
 def chart(spark: SparkSession, args: Namespace) -> None:
-    """Compute metrics by columns and time, under the chart cap."""
+    """Compute metrics by columns and time."""
     rows = VersionedTable(spark, args.table_path).read().where(args.where)
     axis = charts.TimeAxis(args.time, args.grain, args.time_range) if args.time else None
-    deliver(charts.chart(rows, args.by, [F.expr(metric) for metric in args.metric], axis), args)
+    deliver(charts.chart(rows, args.by, [F.expr(metric) for metric in args.metric], axis, args.limit), args)
 
 
 @jobs.add(

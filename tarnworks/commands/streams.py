@@ -1,13 +1,14 @@
 """Jobs that process the CSV files that landed since their last run, exactly once, and then stop."""
 
 from argparse import Namespace
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tarnworks.commands.common import INPUT, LAKE, OUTPUT, Jobs, option, required
+from tarnworks.commands.common import CSV, INPUT, LAKE, OUTPUT, Jobs, csv_reader, option, required
 from tarnworks.datasets import SCHEMAS
 from tarnworks.plans.medallion import Medallion
-from tarnworks.streaming.arrivals import landing_stream
+from tarnworks.streaming.arrivals import Arrivals, landing_stream
 from tarnworks.streaming.jobs import (
     keep_latest_deliveries,
     maintain_daily_revenue,
@@ -20,14 +21,16 @@ jobs = Jobs()
 
 LANDING = (
     INPUT,
+    *CSV,
     required("--checkpoint-path", "where the job notes which files it has read"),
     option("--files-per-batch", "commit a backlog in parts of this many files", type=int),
     option("--by-position", "take columns in their usual order, however the header spells them", action="store_true"),
 )
 
 
-def _landed(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame:
-    return landing_stream(spark, args.input_path, SCHEMAS[dataset], "csv", args.files_per_batch, args.by_position)
+def _landed(spark: SparkSession, args: Namespace, dataset: str) -> Arrivals:
+    reader = replace(csv_reader(args), by_position=args.by_position)
+    return landing_stream(spark, args.input_path, SCHEMAS[dataset], "csv", args.files_per_batch, reader)
 
 
 @jobs.add("on-arrival", *LANDING, LAKE)

@@ -19,7 +19,7 @@ from tarnworks.commands.common import (
     show,
 )
 from tarnworks.operators.profile import describe
-from tarnworks.sources.csv_files import csv_writer
+from tarnworks.sources.exports import CsvExports
 from tarnworks.tables import changes, diffs
 from tarnworks.tables.statements import DEFAULT_ROW_LIMIT, run_sql
 from tarnworks.tables.versioned import VersionedTable
@@ -48,11 +48,10 @@ def sql(spark: SparkSession, args: Namespace) -> None:
         show(run_sql(spark, statement, args.limit), args.limit)
 
 
-@jobs.add("history", TABLE)
+@jobs.add("history", TABLE, RESULT)
 def history(spark: SparkSession, args: Namespace) -> None:
-    """Show a table's versions, newest first."""
-    versions = VersionedTable(spark, args.table_path).history()
-    show(versions.select("version_no", "committed_at", "operation_name", "parameters"))
+    """List a table's versions, newest first, with the rows that each holds and changed."""
+    deliver(VersionedTable(spark, args.table_path).history().drop("inputs", "schema_fields", "partition_by"), args)
 
 
 @jobs.add("describe", TABLE, VERSION, RESULT)
@@ -88,5 +87,5 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 @jobs.add("export-csv", INPUT, OUTPUT, option("--header", "a header line", action=BooleanOptionalAction, default=True))
 def export_csv(spark: SparkSession, args: Namespace) -> None:
-    """Export a table to a new folder of CSV files."""
-    csv_writer(VersionedTable(spark, args.input_path).read(), args.header).save(args.output_path)
+    """Export a table as CSV files to a new subfolder of the output, which becomes the current export; print it."""
+    print(CsvExports(spark, args.output_path).write(VersionedTable(spark, args.input_path).read(), args.header))

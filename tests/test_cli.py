@@ -1,18 +1,19 @@
 """The jobs, run as a user would from the command line."""
 
+import os
 import subprocess
 import sys
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 import tarnworks
 from tarnworks.cli import main
 from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.quality.suites import Check
 from tarnworks.sources.csv_files import read_csv_raw
+from tarnworks.sources.exports import CsvExports
 from tarnworks.tables.versioned import VersionedTable
 from tests.comparing import assert_rows, plan_of
 from tests.extracts import GOLD, HEADER, LINES, line, write_csv
@@ -82,6 +83,36 @@ def test_merging_the_same_files_again_adds_no_line_without_an_id(run, stored, tm
     assert_rows(stored("changes").select("change_type", "user_id", "copies"), changes)
 
 
+@pytest.mark.parametrize("split", ["files", "records"])
+def test_a_second_file_in_the_merge_folder_adds_only_its_own_lines(run, stored, tmp_path, split):
+    for age, user in enumerate(["first", "second"]):
+        write_csv(file := tmp_path / "later" / f"{user} 100%+.csv", [line(user, None)])
+        os.utime(file, (10**9 - age,) * 2)
+        run(f"merge --input-path ~/later --lake-root ~/lake --split {split}")
+    assert_rows(stored("lake/gold").select("user_id", "total_items_purchased"), [("first", 1), ("second", 1)])
+
+
+def test_partitioning_by_month_keeps_merged_lines(run, stored, tmp_path):
+    run("medallion --input-path ~/in --lake-root ~/lake")
+    write_csv(tmp_path / "later" / "lines.csv", [line("20", "T3"), line("21", None)])
+    run("merge --input-path ~/later --lake-root ~/lake")
+    silver, gold = stored("lake/silver").collect(), stored("lake/gold").collect()
+    run("medallion --input-path ~/in --lake-root ~/lake --by-month")
+    run("merge --input-path ~/later --lake-root ~/lake")
+    assert stored("lake/silver").columns[-1] == "transaction_month"
+    assert_rows(stored("lake/silver").drop("transaction_month"), silver)
+    assert_rows(stored("lake/gold"), gold)
+
+
+def test_a_stored_chart_and_history_are_whole(spark, run, stored, tmp_path):
+    VersionedTable(spark, str(tmp_path / "numbers")).overwrite(spark.range(60_000))
+    run("chart --table-path ~/numbers --by id --metric count(*) --output-path ~/chart")
+    run("chart --table-path ~/numbers --by id --metric max(id) --limit 1 --output-path ~/top")
+    run("history --table-path ~/numbers --output-path ~/history")
+    assert stored("chart").count() == stored("history").first().row_count == 60_000
+    assert_rows(stored("top"), [(59_999, 59_999)])
+
+
 def test_a_monthly_silver_stays_monthly_through_every_kind_of_load(run, stored, tmp_path):
     run("medallion --input-path ~/in --lake-root ~/lake")
     run("medallion --input-path ~/in --lake-root ~/lake --by-month")
@@ -176,13 +207,16 @@ def test_side_sources_are_loaded(spark, run, schema, stored, tmp_path):
     assert_rows(stored("lake/items"), [(True, "mug")])
 
 
-def test_an_export_never_replaces_an_existing_folder(spark, run, tmp_path):
-    run("bronze --input-path ~/in --output-path ~/lines")
-    run("compact --table-path ~/lines")
-    run("export-csv --input-path ~/lines --output-path ~/export")
-    with pytest.raises(AnalysisException, match="already exists"):
+def test_an_export_can_be_repeated_and_deletes_nothing(spark, run, tmp_path):
+    exports, folders = CsvExports(spark, str(tmp_path / "export")), []
+    for rows in (LINES, LINES[:1]):
+        write_csv(tmp_path / "in" / "lines.csv", rows)
+        run("bronze --input-path ~/in --output-path ~/lines")
+        run("compact --table-path ~/lines")
         run("export-csv --input-path ~/lines --output-path ~/export")
-    assert_rows(read_csv_raw(spark, str(tmp_path / "export")), LINES)
+        folders.append(exports.current())
+    assert_rows(read_csv_raw(spark, folders[0]), LINES)
+    assert_rows(read_csv_raw(spark, folders[1]), LINES[:1])
 
 
 def test_a_job_runs_as_an_application_of_its_own(stored, tmp_path):
