@@ -7,28 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tarnworks.commands import catalog, checks, loads, reports, streams, tables
-from tarnworks.commands.common import ChecksFailed
+from tarnworks.commands.common import ChecksFailed, Jobs
 from tarnworks.session import get_session
 
 log = logging.getLogger(__name__)
 
+LAKEHOUSE_JOBS = Jobs(job for topic in (loads, streams, tables, checks, catalog, reports) for job in topic.jobs)
 
-def build_parser() -> argparse.ArgumentParser:
-    """The command line of all jobs."""
-    parser = argparse.ArgumentParser(prog="tarnworks", description="Lakehouse jobs on Spark.")
+
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
+    """The command line of some jobs."""
+    parser = argparse.ArgumentParser(prog="tarnworks", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
-    for topic in (loads, streams, tables, checks, catalog, reports):
-        for name, job, options in topic.jobs:
-            command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-            command.set_defaults(job=job)
-            for add_option in options:
-                add_option(command)
+    for name, job, options in jobs:
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for add_option in options:
+            add_option(command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = LAKEHOUSE_JOBS) -> int:
     """Run one job and return the exit status: 1 if the data failed its checks. Errors are raised."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tarnworks").setLevel(logging.INFO)
     borrowed = SparkSession.getActiveSession()

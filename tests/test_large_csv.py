@@ -26,7 +26,9 @@ def test_every_character_survives_either_line_end_wherever_the_splits_fall(spark
     assert_rows(rows, [(value or None, value or None) for value in values * 2])
 
 
-@pytest.mark.parametrize("text", ['\ufeffa,"b c"\r\n1,"x\r\ny"\r\n\r\n  \r\nshort\r\n1,2,extra\r\na,b c\r\n"",', "a,b\n"])
+@pytest.mark.parametrize(
+    "text", ['\ufeffa,"b c"\r\n1,"x\r\ny"\r\n\r\n  \r\nshort\r\n1,2,extra\r\na,b c\r\n"",', "a,b\n"]
+)
 def test_a_split_file_reads_as_it_would_whole(spark, configure, tmp_path, text):
     (tmp_path / "large.csv").write_bytes(text.encode())
     configure("spark.sql.files.maxPartitionBytes", "7")
