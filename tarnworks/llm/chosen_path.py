@@ -22,8 +22,8 @@ from tarnworks.llm.arrays import Ragged
 from tarnworks.llm.components import EDGES, stars
 from tarnworks.llm.shingles import SIGNATURE_TOKENS
 from tarnworks.llm.tasks import Columns, map_groups
-from tarnworks.operators.joins import lookup_join
-from tarnworks.storage import materialize
+from tarnworks.operators.joins import Lookup, lookup_join
+from tarnworks.storage import Scratch
 
 # Trees are planned for pairs that meet only at this depth; nearly all meet at depth 1, and are found far more surely.
 PLANNED_DEPTH = 6
@@ -66,38 +66,41 @@ class ChosenPath:
         return sum(at_most <= (1 - self.recall) / 100 for at_most in accumulate(chances))
 
 
-def candidate_edges(sketches: DataFrame, search: ChosenPath) -> DataFrame:
-    """Edges that connect, directly or not, all candidate pairs among stored rows of ``doc_id`` and ``signature``.
+def candidate_edges(sketches: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
+    """Edges to smaller ids that connect, directly or not, all candidate pairs.
 
+    ``sketches`` are stored, and have ``doc_id``, ``signature``, and for each tree two wide ``root_tokens``.
     Branching cannot thin out a node of near copies. Such a dense node stops, and all its members are candidates.
     """
-    roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(search.trees)))
-    members, leaves, edges = sketches.select(roots.alias("node"), "doc_id", "signature"), [], []
+    roots = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(search.trees - 1)))
+    members, leaves, edges = sketches.withColumn("node", roots), [], []
+    token = _token(F.col("root_tokens"), F.col("node") * 2 + F.col("branch"), width=8)
     while True:
-        members = _branch(members, search)
+        members = _branch(members, search, token)
         crowded = members.groupBy("node").count().where(F.col("count") > search.leaf_size)
-        crowded = materialize(crowded.select("node").hint("rebalance"), "crowded-nodes")
-        leaves.append(lookup_join(members.drop("signature"), crowded, ["node"], "left_anti"))
+        crowded = scratch.store(crowded.select("node"), "crowded-nodes")
         if crowded.isEmpty():
-            return reduce(DataFrame.union, edges, _compare_leaves(reduce(DataFrame.union, leaves), sketches, search))
-        members = materialize(lookup_join(members, crowded, ["node"], "left_semi"), "crowded-members")
-        dense = materialize(_dense_nodes(members, search).hint("rebalance"), "dense-nodes")
-        members = lookup_join(members, dense, ["node"])
+            leaves = reduce(DataFrame.union, leaves, members.drop("signature"))
+            return reduce(DataFrame.union, edges, _compare_leaves(leaves, sketches, search))
+        crowded = Lookup(crowded, ["node"], members)
+        leaves.append(crowded.join(members.drop("signature"), "left_anti"))
+        members = scratch.store(crowded.join(members, "left_semi"), "crowded-members")
+        members = lookup_join(members, scratch.store(_dense_nodes(members, search), "dense-nodes"), ["node"])
         edges.append(members.select("doc_id", "linked_id").dropna())
         members = members.where(F.col("linked_id").isNull())
+        token = _token(F.col("signature"), F.pmod("pick", F.lit(SIGNATURE_TOKENS)))
 
 
-def _token(signature: Column, place: Column) -> Column:
-    return F.substring(signature, place.cast("int") * 2 + 1, 2)
+def _token(tokens: Column, place: Column, width: int = 2) -> Column:
+    return F.substring(tokens, place.cast("int") * width + 1, width)
 
 
-def _branch(members: DataFrame, search: ChosenPath) -> DataFrame:
-    """Move each member to one child of its node for each place that the node picks."""
+def _branch(members: DataFrame, search: ChosenPath, token: Column) -> DataFrame:
+    """Move each member to one child of its node for each ``pick`` that the node makes, by the token picked."""
     picks = [F.xxhash64("node", F.lit(number)) for number in (1, 2)]
     twice = F.xxhash64("node") / 2.0**64 + 0.5 < search.second_branch
-    picked = members.withColumn("pick", F.explode(F.when(twice, F.array(*picks)).otherwise(F.array(picks[0]))))
-    token = _token(F.col("signature"), F.pmod("pick", F.lit(SIGNATURE_TOKENS)))
-    return picked.select(F.xxhash64("pick", token).alias("node"), "doc_id", "signature")
+    made = F.posexplode(F.when(twice, F.array(*picks)).otherwise(F.array(picks[0]))).alias("branch", "pick")
+    return members.select("*", made).select(F.xxhash64("pick", token).alias("node"), "doc_id", "signature")
 
 
 def _dense_nodes(members: DataFrame, search: ChosenPath) -> DataFrame:

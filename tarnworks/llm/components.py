@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.tasks import Columns, map_groups
 from tarnworks.operators.joins import lookup_join
-from tarnworks.storage import materialize
+from tarnworks.storage import Scratch
 
 EDGES = "doc_id bigint, linked_id bigint"
 
@@ -32,31 +32,28 @@ def stars(first: np.ndarray, second: np.ndarray) -> Columns:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``doc_id`` that edges of ``doc_id`` and ``linked_id`` join to another, with the least id it reaches.
+    """From edges of ``doc_id`` and ``linked_id``, one edge from each id to the least other id that it reaches.
 
-    That id is its ``component_id``. Edges may repeat and point either way; loops and nulls are ignored.
+    The least id of a component has none. Edges may repeat, and loops are ignored. An id may have any number of
+    larger neighbours, but its smaller ones must fit a task, as they do where edges come from ``stars``.
     """
-    ends = ("doc_id", "linked_id")
+    ends, scratch = ("doc_id", "linked_id"), Scratch(edges.sparkSession)
     edges = edges.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("linked_id"))
-    # In the first round an id may have any number of smaller neighbours. Later it has at most one per batch.
-    meeting = F.xxhash64("doc_id", F.spark_partition_id())
     while True:
-        keyed = edges.where("doc_id != linked_id").withColumn("meeting", meeting)
-        edges = materialize(map_groups(keyed, "meeting", _contract, EDGES), "components")
-        if _only_stars(edges):
-            centres = edges.select("linked_id", "linked_id").distinct()
-            return edges.union(centres).toDF("doc_id", "component_id")
-        parents = edges.groupBy("doc_id").min("linked_id").toDF("linked_id", "parent")
+        edges = scratch.replace(map_groups(edges.where("doc_id != linked_id"), "doc_id", _contract, EDGES), "links")
+        unsettled = scratch.store(_unsettled_ids(edges), "unsettled-ids")
+        if unsettled.isEmpty():
+            return edges
         further = F.coalesce("parent", "linked_id").alias("linked_id")
-        edges, meeting = lookup_join(edges, parents, ["linked_id"]).select("doc_id", further), F.col("doc_id")
+        edges = lookup_join(edges, unsettled, ["linked_id"]).select("doc_id", further)
 
 
 def _contract(edges: pa.RecordBatch) -> Iterator[Columns]:
     yield stars(edges["doc_id"].to_numpy(), edges["linked_id"].to_numpy())
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every id that points to another has no second edge of either direction."""
-    ends = edges.select(F.posexplode(F.array("linked_id", "doc_id")).alias("points", "id"))
-    degrees = ends.groupBy("id").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return degrees.where("points = 1 AND degree > 1").count() == 0
+def _unsettled_ids(edges: DataFrame) -> DataFrame:
+    """The ids that point to another and have a second edge of either direction, each with the least it points to."""
+    ends = edges.selectExpr("stack(2, doc_id, linked_id, linked_id, NULL) AS (linked_id, parent)")
+    degrees = ends.groupBy("linked_id").agg(F.min("parent").alias("parent"), F.count("*").alias("degree"))
+    return degrees.where("parent IS NOT NULL AND degree > 1").drop("degree")

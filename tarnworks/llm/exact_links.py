@@ -16,22 +16,22 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged, equal_runs
 from tarnworks.llm.tasks import Columns, map_groups
-from tarnworks.operators.joins import lookup_join
-from tarnworks.storage import materialize
+from tarnworks.operators.joins import Lookup, lookup_join
+from tarnworks.storage import Scratch
 
 # A cluster is cut into blocks of about this many shingles, and a task compares at most two blocks at a time.
 BLOCK_SHINGLES = 1 << 18
 _DOCUMENTS_PER_BLOCK = 1024
 
 
-def confirm_links(sets: DataFrame, threshold: float, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def confirm_links(sets: DataFrame, threshold: float, block_shingles: int, scratch: Scratch) -> DataFrame:
     """Edges that connect exactly the documents of a cluster that a chain of similar pairs connects.
 
     ``sets`` is stored, and has ``cluster``, ``doc_id``, ``n_shingles`` and ``shingles``. A large cluster is mostly
     a text and its near copies. So its most central text is added to each block, and whatever a block connects to
     that anchor is settled, in linear time. Only the remaining documents are then compared with every block.
     """
-    large = _large_clusters(sets, block_shingles, "blocks")
+    large = scratch.store(_blocks_needed(sets, block_shingles, "blocks").where("blocks > 1"), "large-clusters")
     sets = lookup_join(sets, large, ["cluster"]).fillna({"blocks": 1})
     placed = _in_cells(sets, _own_block("blocks"))
     if large.isEmpty():
@@ -39,22 +39,20 @@ def confirm_links(sets: DataFrame, threshold: float, block_shingles: int = BLOCK
 
     sets = sets.where("blocks > 1")
     anchors = _in_cells(lookup_join(_anchors(sets), large, ["cluster"]), _every_block("blocks"), anchor=True)
-    linked = materialize(_link_cells(placed.union(anchors), threshold), "block-links")
+    linked = scratch.store(_link_cells(placed.union(anchors), threshold), "block-links")
 
-    strays = materialize(sets.join(linked.where("NOT anchored"), "doc_id", "left_semi"), "stray-sets")
-    strays = lookup_join(strays, _large_clusters(strays, block_shingles, "rounds"), ["cluster"]).fillna({"rounds": 1})
-    hosts = lookup_join(sets, strays.select("cluster", "rounds").distinct(), ["cluster"], "inner")
+    strays = sets.join(linked.where("NOT anchored"), "doc_id", "left_semi")
+    rounds = Lookup(scratch.store(_blocks_needed(strays, block_shingles, "rounds"), "stray-blocks"), ["cluster"], sets)
+    strays, hosts = rounds.join(strays, "inner"), rounds.join(sets, "inner")
     meetings = _in_cells(strays, _every_block("blocks"), _own_block("rounds")).union(
         _in_cells(hosts, _own_block("blocks"), _every_block("rounds"))
     )
     return linked.union(_link_cells(meetings, threshold)).select("doc_id", "linked_id")
 
 
-def _large_clusters(sets: DataFrame, block_shingles: int, name: str) -> DataFrame:
-    """The clusters that need more than one block, with the number they need."""
+def _blocks_needed(sets: DataFrame, block_shingles: int, name: str) -> DataFrame:
     blocks = F.ceil(F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / _DOCUMENTS_PER_BLOCK))
-    sizes = sets.groupBy("cluster").agg(blocks.alias(name))
-    return materialize(sizes.where(F.col(name) > 1).hint("rebalance"), "large-clusters")
+    return sets.groupBy("cluster").agg(blocks.alias(name))
 
 
 def _own_block(count: str) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from tarnworks.llm.chosen_path import ChosenPath, candidate_edges
 from tarnworks.llm.components import connected_components
 from tarnworks.llm.exact_links import BLOCK_SHINGLES, confirm_links
-from tarnworks.llm.shingles import set_digests, shingle_sets, signatures
+from tarnworks.llm.shingles import set_digests, shingle_sets, signatures, wide_tokens
 from tarnworks.llm.tasks import Columns, annotate
-from tarnworks.operators.joins import lookup_join
-from tarnworks.storage import materialize
+from tarnworks.operators.joins import lookup_join, split_by_bitmap
+from tarnworks.storage import Scratch, materialize
 
 SHINGLE_WORDS = 5
 
@@ -31,42 +31,58 @@ def find_near_duplicates(
     is a row without an id, which is kept. Rows that repeat an id are one document with the links of all their
     texts. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-
-    def sketch(texts: pa.Array) -> Columns:
-        sets = shingle_sets(texts, shingle_words)
-        return {"n_shingles": sets.lengths, "digest": set_digests(sets), "signature": signatures(sets)}
-
-    def full_sets(texts: pa.Array) -> Columns:
-        sets = shingle_sets(texts, shingle_words)
-        return {"n_shingles": sets.lengths, "shingles": sets.to_binary()}
-
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = annotate(texts, sketch, "n_shingles bigint, digest binary, signature binary")
-    sketches = materialize(sketches.drop("text"), "sketches")
-    originals, copies = _split_off_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
-
-    clusters = connected_components(candidate_edges(originals, search)).toDF("doc_id", "cluster")
-    sets = annotate(lookup_join(texts, clusters, ["doc_id"], "inner"), full_sets, "n_shingles bigint, shingles binary")
-    sets = materialize(sets.drop("text").where("n_shingles > 0"), "candidate-sets")
-    components = connected_components(confirm_links(sets, search.threshold, block_shingles).union(copies))
-
-    grouped = lookup_join(sketches.select("doc_id", "n_shingles"), components, ["doc_id"])
-    grouped = grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-
+    sketches = materialize(_sketches(texts, search, shingle_words), "sketches")
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    # Of documents with equal sets, only the first is searched for.
+    copied = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    copied = materialize(copied.where("copies > 1").drop("copies"), "copied-sets")
+    sketches = lookup_join(sketches, copied, ["digest"])
+    first_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
+
+    with Scratch(docs.sparkSession) as scratch:
+        originals = sketches.where((F.col("doc_id") == first_id) & (F.col("n_shingles") > 0))
+        originals = scratch.store(originals.select("doc_id", "signature", "root_tokens"), "originals")
+        clusters = connected_components(candidate_edges(originals, search, scratch))
+        sets = scratch.store(_candidate_sets(texts, clusters, shingle_words), "candidate-sets")
+        links = connected_components(confirm_links(sets, search.threshold, block_shingles, scratch))
+
+    grouped = sketches.select("doc_id", "n_shingles", first_id.alias("first_id"))
+    grouped = lookup_join(grouped, links.withColumnRenamed("doc_id", "first_id"), ["first_id"])
+    component_id = F.coalesce("linked_id", "first_id")
+    kept = F.col("doc_id").eqNullSafe(component_id)
+    return grouped.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+
+
+def _sketches(texts: DataFrame, search: ChosenPath, shingle_words: int) -> DataFrame:
+    def sketch(some: pa.Array) -> Columns:
+        sets = shingle_sets(some, shingle_words)
+        tokens = {"signature": signatures(sets), "root_tokens": wide_tokens(sets, 2 * search.trees)}
+        return {"n_shingles": sets.lengths, "digest": set_digests(sets), **tokens}
+
+    schema = "n_shingles bigint, digest binary, signature binary, root_tokens binary"
+    return annotate(texts, sketch, schema).drop("text")
+
+
+def _candidate_sets(texts: DataFrame, clusters: DataFrame, shingle_words: int) -> DataFrame:
+    """The full sets of the documents in clusters. Most other texts are set aside where they lie."""
+
+    def full_sets(some: pa.Array) -> Columns:
+        sets = shingle_sets(some, shingle_words)
+        return {"n_shingles": sets.lengths, "shingles": sets.to_binary()}
 
-def _split_off_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first document with each set, which alone is searched for, and edges from the others to it."""
-    first = [F.min("doc_id").alias("linked_id"), F.any_value("signature").alias("signature")]
-    firsts = materialize(sketches.groupBy("digest").agg(*first), "distinct-sets")
-    copies = lookup_join(sketches.select("digest", "doc_id"), firsts.drop("signature"), ["digest"]).drop("digest")
-    return firsts.select(F.col("linked_id").alias("doc_id"), "signature"), copies
+    members = clusters.selectExpr("explode(array(doc_id, linked_id)) AS doc_id", "linked_id AS cluster")
+    sets = annotate(split_by_bitmap(texts, members, "doc_id")[0], full_sets, "n_shingles bigint, shingles binary")
+    return sets.drop("text").where("n_shingles > 0").join(members.dropDuplicates(["doc_id"]), "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
     """The rows, unchanged, that ``find_near_duplicates`` keeps. Of rows that repeat an id, the least text stays."""
-    dropped = materialize(find_near_duplicates(docs, search).where("NOT kept").select("doc_id"), "duplicates")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    verdicts = find_near_duplicates(docs, search).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    affected = materialize(verdicts.where("NOT kept OR count > 1"), "duplicates")
+    rows = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))
+    doubtful, unique = split_by_bitmap(rows, affected, "doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    firsts = rows.join(dropped, "doc_id", "left_anti").withColumn("place", place).where("place = 1")
-    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    firsts = doubtful.join(affected.where("NOT kept"), "doc_id", "left_anti").withColumn("place", place)
+    staying = unique.union(firsts.where("place = 1").drop("place"))
+    return staying.select("row.*").union(docs.where(F.col("doc_id").isNull()))

@@ -39,6 +39,14 @@ def signatures(sets: Ragged) -> pa.Array:
     return Ragged.of(tokens.ravel(), np.full(len(sets), SIGNATURE_TOKENS)).to_binary()
 
 
+def wide_tokens(sets: Ragged, count: int) -> pa.Array:
+    """Further minwise tokens of 64 bits, which even billions of unrelated sets do not share by chance."""
+    tokens, permuted = np.empty((len(sets), count), "<u8"), np.empty_like(sets.values)
+    for place, factor in enumerate(mix(np.arange(count) + SIGNATURE_TOKENS) | np.uint64(1)):
+        tokens[:, place] = sets.reduce(np.minimum, np.multiply(sets.values, factor, out=permuted))
+    return Ragged.of(tokens.ravel(), np.full(len(sets), count)).to_binary()
+
+
 def set_digests(sets: Ragged) -> pa.Array:
     """A 128-bit digest of each set."""
     halves = np.stack([sets.sums(sets.values), sets.sums(mix(sets.values))], axis=1)
