@@ -1,7 +1,7 @@
 """Connected components of a graph of document ids, of any size and shape.
 
-Rounds alternate between contracting the edges that meet in a task and letting every edge skip one step towards a
-smaller id, after the small-star and large-star steps of Kiveris et al. (2014). Each round is stored on shared storage.
+Passes alternate between contracting the edges that meet in a task and letting every edge skip one step towards a
+smaller id, after the small-star and large-star steps of Kiveris et al. (2014). Each pass is stored on shared storage.
 """
 
 from collections.abc import Iterator

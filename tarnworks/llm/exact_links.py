@@ -42,10 +42,11 @@ def confirm_links(sets: DataFrame, threshold: float, block_shingles: int, scratc
     linked = scratch.store(_link_cells(placed.union(anchors), threshold), "block-links")
 
     strays = sets.join(linked.where("NOT anchored"), "doc_id", "left_semi")
-    rounds = Lookup(scratch.store(_blocks_needed(strays, block_shingles, "rounds"), "stray-blocks"), ["cluster"], sets)
-    strays, hosts = rounds.join(strays, "inner"), rounds.join(sets, "inner")
-    meetings = _in_cells(strays, _every_block("blocks"), _own_block("rounds")).union(
-        _in_cells(hosts, _own_block("blocks"), _every_block("rounds"))
+    stray_blocks = scratch.store(_blocks_needed(strays, block_shingles, "stray_blocks"), "stray-blocks")
+    unsettled = Lookup(stray_blocks, ["cluster"], sets)
+    strays, hosts = unsettled.join(strays, "inner"), unsettled.join(sets, "inner")
+    meetings = _in_cells(strays, _every_block("blocks"), _own_block("stray_blocks")).union(
+        _in_cells(hosts, _own_block("blocks"), _every_block("stray_blocks"))
     )
     return linked.union(_link_cells(meetings, threshold)).select("doc_id", "linked_id")
 
@@ -85,7 +86,9 @@ def _anchors(sets: DataFrame) -> DataFrame:
             others = max(len(block) - 1, 1)
             shared = block.sums(np.bincount(block.values)[block.values] - 1) / others
             centrality = shared / (block.lengths + (len(block.values) - block.lengths) / others - shared)
-            yield {**batch.slice(rows.start + centrality.argmax(), 1).to_pydict(), "centrality": [centrality.max()]}
+            # A tie must not depend on the order of rows, or a retried task could hand out another anchor.
+            best = np.lexsort((batch["doc_id"][rows].to_numpy(), centrality))[-1]
+            yield {**batch.slice(rows.start + best, 1).to_pydict(), "centrality": [centrality[best]]}
 
     schema = "cluster bigint, centrality double, doc_id bigint, shingles binary"
     offers = map_groups(_in_cells(sets, _own_block("blocks")), "cell", most_central, schema)

@@ -8,7 +8,7 @@ from tarnworks.llm.arrays import Ragged, equal_runs
 def sort_suffixes(tokens: np.ndarray, depth: int) -> Ragged:
     """The starts of all suffixes, ordered by their first ``depth`` tokens, with one row for each distinct beginning.
 
-    Each round doubles the sorted length (Manber and Myers, 1993). Within a row, starts ascend.
+    Each pass doubles the sorted length (Manber and Myers, 1993). Within a row, starts ascend.
     """
     ranks, sorted_to = tokens.astype(np.int64), 1
     while True:
