@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged
 from tarnworks.llm.suffix_automata import BYTES_PER_CHARACTER, CrossParser
-from tarnworks.llm.tasks import Columns, annotate, whole_text
+from tarnworks.llm.tasks import Columns, annotate, constant_map, hashed_share, whole_text
 from tarnworks.llm.text import SPACE, code_points, translate
 
 UNDETERMINED = "und"
@@ -76,21 +76,18 @@ def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> La
     texts, chosen by their hash, so that neither copies nor the order of rows matter. That bounds the model,
     which is refused if it could pass ``MAX_MODEL_BYTES``.
     """
-    texts = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", whole_text())
+    texts = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL AND text != ''")
     most_languages = MAX_MODEL_BYTES // (sample_chars * BYTES_PER_CHARACTER)
     sizes = dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).limit(most_languages + 1).collect())
     if len(sizes) > most_languages:
         raise ValueError(f"Samples of {sample_chars} characters allow {most_languages} languages; use smaller ones.")
-    if not sizes:
-        return LanguageModel({})
 
-    rates = [_OVERSAMPLING * sample_chars / size for size in sizes.values()]
-    rate = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))[F.col("lang")]
+    rate = _OVERSAMPLING * sample_chars / constant_map(sizes)[F.col("lang")]
     passages = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_PASSAGE_CHARS}}}+\S{{0,30}}+"), 0)
     so_far = F.sum(F.length("passage")).over(Window.partitionBy("lang").orderBy("draw", "passage"))
     drawn = (
         texts.select("lang", F.explode(passages).alias("passage"))
-        .withColumn("draw", F.xxhash64("passage") / 2.0**64 + 0.5)
+        .withColumn("draw", hashed_share("passage"))
         .where(F.col("draw") <= rate)
         .distinct()
         .withColumn("start", so_far - F.length("passage"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.llm.domains import DomainClassifier, with_memberships
-from tarnworks.llm.tasks import constant_array
+from tarnworks.llm.tasks import constant_array, hashed_share
 from tarnworks.storage import materialize
 
 MAX_SOURCES = 512
@@ -28,14 +28,15 @@ class MixTargets:
 
     ``domains`` and ``sources`` hold relative weights; those without any tokens are left out. A domain that is not
     named has weight 0. Without ``sources``, each source weighs its tokens to the power of ``source_exponent``,
-    which evens out large and small ones. The key ``None`` stands for all unnamed sources and the null source.
+    which evens out large and small ones; with None for that, sources are not steered at all. The key ``None``
+    stands for all unnamed sources and the null source, or for all but the ``MAX_SOURCES`` largest.
     ``size`` is the mix's tokens as a multiple of the corpus's. ``evenness`` is how much the squared distance of
     the rates from one common rate counts beside the squared misses, so that no target is met at any price.
     """
 
     domains: Mapping[str, float]
     sources: Mapping[str | None, float] = field(default_factory=dict)
-    source_exponent: float = 0.5
+    source_exponent: float | None = 0.5
     size: float = 1.0
     max_rate: float = 4.0
     evenness: float = 0.01
@@ -80,7 +81,8 @@ def fit_mixture(members: DataFrame, domains: Sequence[str], targets: MixTargets)
     ``expected_tokens`` with its ``target_tokens``.
     """
     members = members.where(F.col("n_tokens") > 0)
-    sources = [name for name in targets.sources if name is not None] if targets.sources else _largest_sources(members)
+    by_size = not targets.sources and targets.source_exponent is not None
+    sources = _largest_sources(members) if by_size else [name for name in targets.sources if name is not None]
     mixture = Mixture(targets, domains, sources, np.zeros(len(domains) + len(sources) + 1))
     overlaps = _overlaps(members, mixture)
     natural = overlaps[:, len(domains) :].sum(axis=1)
@@ -136,7 +138,7 @@ def _target_tokens(natural: np.ndarray, mixture: Mixture) -> np.ndarray:
     by_domain, by_source = np.split(natural, [len(mixture.domains)])
     domain_weights = np.array([targets.domains.get(name, 0.0) for name in mixture.domains])
     source_weights = np.array([targets.sources.get(name, 0.0) for name in (*mixture.sources, None)])
-    if not targets.sources:
+    if not targets.sources and targets.source_exponent is not None:
         source_weights = by_source**targets.source_exponent
 
     def share_out(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -148,8 +150,7 @@ def _target_tokens(natural: np.ndarray, mixture: Mixture) -> np.ndarray:
 
 def _copies(seed: int) -> Column:
     """The rate, rounded up or down by a draw that the document's id fixes."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "n_tokens"), 24) / 2.0**40
-    return F.floor(F.col("rate") + draw).cast("int")
+    return F.floor(F.col("rate") + hashed_share(F.lit(seed), "doc_id", "n_tokens")).cast("int")
 
 
 def _stored_memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:

@@ -48,11 +48,21 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal that is quick to build however long it is, and keeps its type when empty."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def constant_map(numbers: Mapping[str, float]) -> Column:
+    """The same for a map from texts to numbers."""
+    return F.map_from_arrays(constant_array(numbers.keys(), "string"), constant_array(numbers.values(), "double"))
+
+
+def hashed_share(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is fixed by the values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 16) / 2.0**48
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of whole rows. A run passes the limit by one row at most."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

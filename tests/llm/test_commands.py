@@ -33,7 +33,8 @@ def test_filtered_documents_are_mixed_and_written_as_records(spark, run, sample_
     kept = run("quality", run("languages", f"{sample_dir}/documents.parquet", "--filter"), "--filter")
     assert 0.6 * len(sample_docs) < spark.read.parquet(kept).count() < len(sample_docs)
     read_corpus(spark, sample_dir).selectExpr("doc_id", "lang AS domain").write.parquet(labels := str(tmp_path / "l"))
-    mixed = run("mix", kept, "--labels-path", labels, "--targets", '{"domains": {"de": 1, "fr": 1}, "size": 0.3}')
+    targets = '{"domains": {"de": 1, "fr": 1}, "source_exponent": null, "size": 0.3, "evenness": 0}'
+    mixed = run("mix", kept, "--labels-path", labels, "--targets", targets)
     assert_rows(spark.read.parquet(mixed).select("lang").distinct(), [("de",), ("fr",)])
     records = run("token-records", mixed, "--tokenizer", tokenizer_file(WORD_TOKENIZER), "--end-id", "1", "--by-word")
     assert_rows(read_token_records(spark, records).select("doc_id"), spark.read.parquet(mixed)[["doc_id"]].collect())
