@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.sizing import estimated_bytes, fits_broadcast, fits_hash_join, shuffle_partitions
+from tarnworks.operators.sizing import fits_broadcast, fits_hash_join, shuffle_partitions
 
 _SALT = "_salt"
 
