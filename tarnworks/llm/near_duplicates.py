@@ -28,8 +28,8 @@ def find_near_duplicates(
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, the smallest id in its group ``component_id``, and
     ``kept``, which is true for that one. A text that is null or has no words is linked with nothing, and neither
-    is a row without an id, which is kept. Rows that repeat an id are one document with the links of all their
-    texts. Columns other than ``doc_id`` and ``text`` are ignored.
+    is a row without an id, which is kept. Repeated rows get equal results, and an id with differing texts can
+    join their groups. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(_sketches(texts, search, shingle_words), "sketches")
@@ -78,8 +78,9 @@ def _candidate_sets(texts: DataFrame, clusters: DataFrame, shingle_words: int) -
 
 def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
     """The rows, unchanged, that ``find_near_duplicates`` keeps. Of rows that repeat an id, the least text stays."""
-    verdicts = find_near_duplicates(docs, search).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
-    affected = materialize(verdicts.where("NOT kept OR count > 1"), "duplicates")
+    by_id = find_near_duplicates(docs, search).dropna(subset="doc_id").groupBy("doc_id")
+    verdicts = by_id.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize(verdicts.where("NOT kept OR rows > 1"), "duplicates")
     rows = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))
     doubtful, unique = split_by_bitmap(rows, affected, "doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
