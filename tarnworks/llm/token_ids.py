@@ -18,6 +18,7 @@ REMEMBERED_WORDS = 1 << 21
 
 _PROBE = " It's  42,5 %\tof\n\nthe é ́x.\r\n"
 _CALL_BYTES = 1 << 18
+_DIVIDER, _WORDS_PER_TEXT = "`", 128
 
 
 class TokenEncoder:
@@ -61,15 +62,33 @@ class TokenEncoder:
         asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        known, new = self._known_ids, self._encode_each(new_words)
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = Ragged(
-            np.append(known.values, new.values), np.append(known.offsets, known.offsets[-1] + new.offsets[1:])
-        )
+        has_divider = pc.match_substring(words, _DIVIDER).to_numpy(zero_copy_only=False)
+        for kind, encode in ((~has_divider, self._encode_words), (has_divider, self._encode_each)):
+            if len(new := np.flatnonzero(kind & (places < 0))):
+                places[new] = len(self._known_words) + np.arange(len(new))
+                self._remember(words.take(new), encode(words.take(new)))
         return self._known_ids.take(places)
 
+    def _remember(self, words: pa.Array, ids: Ragged) -> None:
+        known = self._known_ids
+        offsets = np.append(known.offsets, known.offsets[-1] + ids.offsets[1:])
+        self._known_words = pa.concat_arrays([self._known_words, words])
+        self._known_ids = Ragged(np.append(known.values, ids.values), offsets)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Like ``_encode_each``, but with many words to a text, since every text has an overhead.
+
+        A divider follows each word. If its id then turns up more often than that, the words go one by one after all.
+        """
+        divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        spaced = Ragged.from_binary(pc.binary_join_element_wise(words.cast(pa.string()), _DIVIDER, "", " "))
+        texts = Ragged(spaced.values, np.append(spaced.offsets[::_WORDS_PER_TEXT], spaced.offsets[-1]))
+        ids = self._encode_each(texts.to_binary().cast(pa.large_string())).values
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        return Ragged.of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
     def _encode_each(self, texts: pa.Array) -> Ragged:
         values, lengths = [], []
         for some in slices(texts, _CALL_BYTES):

@@ -46,7 +46,7 @@ def records_of(library, rows, end_id=1):
     return [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, sequences, strict=False)]
 
 
-PARTS = st.sampled_from([*" \t\n\x1c ́'sSΣİ.,!~1é", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "word"])
+PARTS = st.sampled_from([*" \t\n\x1c ́'sSΣİ.,!``1é", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "word"])
 
 
 @settings(deadline=None, max_examples=200)
