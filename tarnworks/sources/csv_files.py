@@ -67,8 +67,9 @@ class CsvReader:
 def _files_by_line_end(lines: DataFrame) -> dict[str, Column]:
     """For each way in which the files' first lines end, a condition on ``_metadata`` that selects these files."""
     url, line = F.col("_metadata.file_path"), F.col("value")
-    ending = F.when(line.endswith("\r"), 1).when(line.contains("\r"), 2).otherwise(0)
-    placed = lines.select(url.alias("url"), ending.alias("ending"), F.monotonically_increasing_id().alias("place"))
+    ending = F.when(~line.contains("\r"), 0).when(F.instr(line, "\r") == F.length(line), 1).otherwise(2)
+    opening = lines.where(F.col("_metadata.file_block_start") == 0)
+    placed = opening.select(url.alias("url"), ending.alias("ending"), F.monotonically_increasing_id().alias("place"))
     files = placed.groupBy("url").agg(F.lit(["\n", "\r\n", "\r"])[F.min_by("ending", "place")].alias("line_end"))
     counts = Counter(dict(files.groupBy("line_end").count().collect()))
     usual, *rarer = [line_end for line_end, _ in counts.most_common()] or ["\n"]

@@ -1,7 +1,7 @@
 """Parquet tables with a version history.
 
-Every write is a plain Spark job into a new folder under ``<table>/data``. It becomes visible when a small
-JSON record naming the version's folders lands in ``<table>/history``. No data file is ever changed or
+Every write is a plain Spark job into new folders under ``<table>/data``. It becomes visible when a small
+JSON record that names these folders lands in ``<table>/history``. No data file is ever changed or
 removed, so a stopped job leaves the earlier version readable, and old versions stay readable too.
 """
 

@@ -45,6 +45,15 @@ def test_irregular_files_are_not_split_by_records(spark, tmp_path, text):
         read_csv_raw(spark, str(tmp_path), BY_RECORDS)
 
 
+def test_only_a_files_first_line_tells_how_its_lines_end(spark, configure, tmp_path):
+    value = "inner\n" * 50
+    (tmp_path / "dos.csv").write_bytes(f'a,b\r\n"{value}",last\r\n'.encode())
+    (tmp_path / "old-mac.csv").write_bytes(b"a,b\r1,2\r")
+    configure("spark.sql.files.maxPartitionBytes", "16")
+    assert_rows(read_csv_raw(spark, str(tmp_path)), [(value, "last"), ("1", "2")])
+    assert_rows(read_csv_raw(spark, str(tmp_path / "dos.csv"), CsvReader(line_end="\r\n")), [(value, "last")])
+
+
 def test_a_file_without_line_breaks_in_values_splits_without_a_shuffle(spark, configure, tmp_path):
     content = [(str(number), 'a "b", c') for number in range(100)]
     configure("spark.sql.files.maxPartitionBytes", "200")
