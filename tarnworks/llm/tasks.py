@@ -25,10 +25,21 @@ Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+# Every batch on its way to Python exists several times over, mostly outside the JVM's heap.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks on long texts. A batch size that the user has set stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, unless it came in an archive that ``--py-files`` already gave them."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -98,7 +109,7 @@ def annotate(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that a function computes from ``source``, by default the text. Other columns stay in the JVM."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -114,7 +125,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Replace each partition's batches by the columns that a function yields for them."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
