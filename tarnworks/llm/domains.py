@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged
-from tarnworks.llm.tasks import Columns, annotate, whole_text
+from tarnworks.llm.tasks import Columns, annotate, constant_map, hashed_share, whole_text
 from tarnworks.llm.text import numbered_words, plain_forms
 from tarnworks.storage import Scratch
 
@@ -53,12 +53,16 @@ def learn_domains(
     and on the ``words_per_domain`` words that a chi-square test finds most typical of each. Rows with a null are
     ignored, and a repeated id stands for its least text. Without labelled texts it knows no domain.
     """
-    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ranked = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct().withColumn("place", place)
+    labels = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
+    labelled = dict(labels.groupBy("domain").count().limit(MAX_DOMAINS + 1).collect())
+    if len(labelled) > MAX_DOMAINS:
+        raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
+    # Only the rows whose draw can plausibly be among the lowest are ranked, so no domain meets whole in one task.
+    plausible = F.col("draw") * constant_map(labelled)[F.col("domain")] <= 2 * rows_per_domain + 100
+    place = F.row_number().over(Window.partitionBy("domain").orderBy("draw", "doc_id"))
+    ranked = labels.withColumn("draw", hashed_share("doc_id")).where(plausible).withColumn("place", place)
     with Scratch(docs.sparkSession) as scratch:
-        drawn = scratch.store(ranked.where(F.col("place") <= rows_per_domain).drop("place"), "drawn-labels")
-        if drawn.select("domain").distinct().count() > MAX_DOMAINS:
-            raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
+        drawn = scratch.store(ranked.where(F.col("place") <= rows_per_domain).select("doc_id", "domain"), "labels")
         texts = docs.dropna(subset="text").select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
         sample = scratch.store(texts.groupBy("doc_id", "domain").agg(F.min("text").alias("text")), "domain-sample")
         sizes = dict(sorted(sample.groupBy("domain").count().collect()))
@@ -72,7 +76,10 @@ def learn_domains(
         rows = sorted(annotate(sample, features, "bits binary").select("domain", "bits").collect())
     present = np.unpackbits(np.array([bytearray(row.bits) for row in rows]), axis=1, count=len(vocabulary) + 1)
     truth = np.array([[row.domain == domain for domain in domains] for row in rows], np.float32)
-    return DomainClassifier(domains, vocabulary, _fit_softmax(present.astype(np.float32), truth))
+    weights = _fit_softmax(present.astype(np.float32), truth)
+    # The sample makes large domains look rarer than they are.
+    weights[-1] += np.log([max(labelled[domain] / rows_per_domain, 1) for domain in domains])
+    return DomainClassifier(domains, vocabulary, weights)
 
 
 def _telling_words(sample: DataFrame, sizes: dict[str, int], words_per_domain: int) -> list[str]:
@@ -80,7 +87,7 @@ def _telling_words(sample: DataFrame, sizes: dict[str, int], words_per_domain: i
         words, spellings = numbered_words(texts)
         return {"forms": pa.LargeListArray.from_arrays(words.offsets, plain_forms(spellings).take(words.values))}
 
-    share = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("domain")] / sum(sizes.values())
+    share = constant_map(sizes)[F.col("domain")] / sum(sizes.values())
     expected = F.sum("count").over(Window.partitionBy("word")) * share
     best_first = Window.partitionBy("domain").orderBy(F.desc("excess"), "word")
     chosen = (
