@@ -39,11 +39,12 @@ UNDECLARED, IN_MAIN, IN_ARTICLE = range(3)
 
 
 class Place(NamedTuple):
-    """Where in a page some text stands. ``slot`` and ``box`` are hashes of the path to its block and layout box."""
+    """Where some text stands: hashes of the paths to its block and its layout box, and in how many boxes."""
 
     block: str = ""
     slot: int = 0
     box: int = 0
+    depth: int = 0
     declared: int = UNDECLARED
     furniture: bool = False
     form: bool = False
@@ -51,11 +52,15 @@ class Place(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A block's text, its place, and whether the markup marks it as menu, advert, comment or the like."""
+    """A block's text, its place, and whether the markup marks it as menu, advert, comment or the like.
+
+    ``shared_depth`` is the number of boxes that hold both this block and the one before.
+    """
 
     text: str
     place: Place
     furniture: bool
+    shared_depth: int
 
 
 @lru_cache(maxsize=1024)
@@ -79,6 +84,7 @@ def _enter(outer: Place, tag: str, attribute_text: str) -> Place:
         block=tag if tag in _BLOCKS else outer.block,
         slot=slot,
         box=slot if tag in _BOXES else outer.box,
+        depth=outer.depth + (tag in _BOXES),
         declared=max(declared, outer.declared),
         furniture=outer.furniture or (marked and tag not in ("html", "body", "main")),
         # Some sites wrap the whole page in a form.
@@ -93,6 +99,7 @@ class _PageReader:
         self._stack = [("", Place())]
         self._open: Counter[str] = Counter()
         self._pieces: list[tuple[str, Place]] = []
+        self._shared_depth = 0
 
     def text(self, text: str) -> None:
         if self._pieces or not text.isspace():
@@ -114,6 +121,7 @@ class _PageReader:
         still_open = self._open[tag] - 1
         while self._open[tag] > still_open >= 0:
             self._open[self._stack.pop()[0]] -= 1
+        self._shared_depth = min(self._shared_depth, self._stack[-1][1].depth)
 
     def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
@@ -122,7 +130,8 @@ class _PageReader:
         if text:
             place = (content or pieces)[0][1]
             only_links = place.declared != IN_ARTICLE and not any(_unlinked_words(*piece) for piece in content)
-            self.blocks.append(Block(text, place, not content or only_links))
+            self.blocks.append(Block(text, place, not content or only_links, self._shared_depth))
+            self._shared_depth = place.depth
 
 
 def _unlinked_words(text: str, place: Place) -> bool:

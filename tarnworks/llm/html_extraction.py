@@ -2,9 +2,9 @@
 
 The token streams of a host's pages are joined and their suffixes sorted. A block that is covered by long runs which
 other pages also have is boilerplate, and unique runs are content. Repetition alone errs in two ways, so markup
-corrects it. Adverts and comments are often unique, and a host may have one page only: what a page marks as such, or
-leaves outside its declared article, goes as well. And articles quote each other: a repeated block stays if it
-stands in the same box as the page's leading paragraph.
+corrects it. Adverts and comments are often unique, and a host may have one page only: what a page marks as such,
+lists after its text, or leaves outside its declared article, goes as well. And articles quote each other: a repeated
+block stays if it stands in the same box as the page's leading paragraph, unless it is a notice on most pages.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged, equal_runs
-from tarnworks.llm.html_blocks import Block, page_blocks
+from tarnworks.llm.html_blocks import IN_ARTICLE, Block, page_blocks
 from tarnworks.llm.suffix_array import pages_sharing
 from tarnworks.llm.tasks import Columns, map_groups, whole_text
 from tarnworks.llm.text import numbered_words
@@ -89,7 +89,7 @@ def _extract_shard(sources: Sequence[str], repeats: Repeats) -> Columns:
 def _is_content(
     blocks: Sequence[Block], pages: Ragged, slots: np.ndarray, n_words: np.ndarray, spread: np.ndarray
 ) -> np.ndarray:
-    """Judge each block, given on how many pages of the shard it occurs."""
+    """Decide on each block, given on how many pages of the shard it occurs."""
     page_of = pages.owners()
     boxes = np.array([block.place.box for block in blocks], np.int64)
     declared = np.array([-1 if block.furniture else block.place.declared for block in blocks], np.int64)
@@ -98,8 +98,23 @@ def _is_content(
     # A page's leading block is its longest rare one. Its spread tells how often the whole article was copied.
     by_weight = np.lexsort((-(eligible * n_words / spread**2.0), page_of))
     lead = by_weight[pages.offsets[page_of]]
-    protected = (boxes == boxes[lead]) & (boxes != 0)
+    like_lead = (slots == slots[lead]) | np.array([block.place.block == "h1" for block in blocks], bool)
+    on_most_pages = spread > max(len(pages) / 2, 2)
+    protected = (boxes == boxes[lead]) & (boxes != 0) & (like_lead | ~on_most_pages)
     boilerplate = (spread > spread[lead]) & ~protected
+    boilerplate |= (declared != IN_ARTICLE) & _trailing_entries(blocks, pages, boxes, lead, n_words)
     # A slot that mostly holds boilerplate is part of the template, even where its text changes.
     template = 2 * np.bincount(slots, boilerplate) > np.bincount(slots)
-    return eligible & ~boilerplate & (protected | ~template[slots] | (slots == slots[lead]))
+    return eligible & ~boilerplate & (protected | like_lead | ~template[slots])
+
+
+def _trailing_entries(
+    blocks: Sequence[Block], pages: Ragged, boxes: np.ndarray, lead: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
+    """The blocks that look like comments: in several alike boxes after the leading one, which has more words."""
+    page_of, place = pages.owners(), np.arange(len(blocks))
+    depths, shared = np.array([(block.place.depth, block.shared_depth) for block in blocks]).reshape(-1, 2).T
+    exits = np.where((place > lead) & (shared < depths[lead]), place, len(blocks))
+    _, kinds = np.unique(page_of << 32 | boxes, return_inverse=True)
+    instances, words = np.bincount(kinds, shared < depths)[kinds], np.bincount(kinds, n_words)[kinds]
+    return (place >= pages.reduce(np.minimum, exits)[page_of]) & (instances > 1) & (words < words[lead])

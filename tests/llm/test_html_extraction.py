@@ -50,6 +50,20 @@ def test_repetition_alone_removes_a_template_and_spares_quotes_and_copies(frame,
     assert_rows(extracted.select("page_id", "text"), enumerate(map("\n".join, articles)))
 
 
+def test_unlabelled_comments_and_notices_go_but_sections_stay(frame):
+    def commented(number):
+        comments = (f"<div class=y><b>user{n}</b><p>{prose(50 * number + n, 15)}</div>" for n in range(number % 4))
+        article = f"<h1>Title {number}</h1><p>{prose(-number, 80)}<p class=n>{prose(999, 12)}"
+        return f"<div class=w>{article}</div><div class=x>{''.join(comments)}</div>"
+
+    parts = [prose(number, 60 - number) for number in range(3)]
+    sectioned = f"<div class=i>{parts[0]}</div><div class=s>{parts[1]}</div><div class=s>{parts[2]}</div>"
+    rows = [(number, "http://a.example/", commented(number)) for number in range(1, 12)]
+    extracted = extract_main_text(frame(SCHEMAS["pages"], *rows, (0, "http://b.example/", sectioned)))
+    expected = ["\n".join(parts), *(f"Title {number}\n{prose(-number, 80)}" for number in range(1, 12))]
+    assert_rows(extracted.select("page_id", "text"), enumerate(expected))
+
+
 def test_other_hosts_are_no_evidence(frame):
     page = f"<p>{prose(1, 30)}</p><p>%s</p>"
     urls = ["http://a.example/1", "http://a.example/2", "http://b.example/1", None, None]
