@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Loads repeat the same few plans for every delivery and batch; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # This is also the smallest share of a file that a task gets, and a megabyte of Parquet can be many rows.
+    "spark.sql.files.openCostInBytes": "1m",
     # A task usually fills one folder of a table, or a few, and need not sort its rows by folder for that.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Noting the Python call site of every column expression makes plans slow to build.

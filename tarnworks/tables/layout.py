@@ -4,6 +4,7 @@ A write deals its files into a bounded number of bucket folders. Versions name,
 nothing about a table has to be done file by file, however many files it has.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from itertools import groupby
@@ -43,10 +44,12 @@ def _bucket_number(partition_by: Sequence[str]) -> Column:
 def write_buckets(table: Folder, rows: DataFrame, partition_by: Sequence[str], tags: Sequence[str] = ()) -> Folders:
     """Write rows into new folders, counting them on the way. They stay invisible until a version names them.
 
-    Rows that differ in the ``tags``, columns of small natural numbers that are not stored, share no folder.
+    Rows that differ in the ``tags``, columns of numbers from 0 to 89 that are not stored, share no folder.
     """
     write, observed = uuid.uuid4().hex[:16], Observation()
-    bucketed = rows.withColumn(_BUCKET, F.concat_ws("-", *tags, _bucket_number(partition_by))).drop(*tags)
+    # A number is far cheaper per row than a text. It has two digits for each tag, and then five for the bucket.
+    digits = [(F.col(tag) + 10).cast("bigint") * 100**place * 10**5 for place, tag in enumerate(reversed(tags))]
+    bucketed = rows.withColumn(_BUCKET, sum(digits, _bucket_number(partition_by))).drop(*tags)
     counts = F.expr(f"approx_top_k({_BUCKET}, {_MOST_FOLDERS}, {_MOST_FOLDERS}) AS counts")
     bucketed.observe(observed, counts).write.partitionBy(_BUCKET, *partition_by).parquet(f"{table.path}/data/{write}")
     folders = {}
@@ -59,7 +62,7 @@ def write_buckets(table: Folder, rows: DataFrame, partition_by: Sequence[str], t
 
 def tags_of(folder: str) -> list[int]:
     """The tags that a folder's rows were written with."""
-    return [int(tag) for tag in folder.partition("=")[2].split("-")[:-1]]
+    return [int(digits) - 10 for digits in re.findall("..", folder.partition("=")[2][:-5])]
 
 
 def folder_of_row(partition_by: Sequence[str]) -> Column:

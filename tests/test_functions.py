@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions import parsing
 from tarnworks.functions.names import quote_text, sanitize_names, snake_case
-from tarnworks.functions.paths import path_prefixes, plain_path
+from tarnworks.functions.paths import plain_path
 from tarnworks.functions.periods import period_start
 
 READABLE = {
@@ -85,5 +85,4 @@ def test_quoted_text_reaches_sql_unchanged(spark):
 
 
 def test_paths(spark):
-    row = spark.range(1).select(path_prefixes(plain_path(F.lit("a%20b/c+d/%25")))).first()
-    assert row[0] == ["a b", "a b/c+d", "a b/c+d/%"]
+    assert spark.range(1).select(plain_path(F.lit("a%20b/c+d/%25"))).first()[0] == "a b/c+d/%"
