@@ -25,7 +25,6 @@ MAX_MODEL_BYTES = 1 << 30
 _PASSAGE_CHARS = 200
 # Passages are drawn at this many times the needed rate, since copies and short passages fill less than they seem to.
 _OVERSAMPLING = 16
-_SLICE_BYTES = 2 << 20
 
 
 def _folded(character: str) -> int:
@@ -107,7 +106,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, bits_per_char double"
-    return annotate(docs, lambda texts: shared.value.predict(texts), schema, slice_bytes=_SLICE_BYTES)
+    return annotate(docs, lambda texts: shared.value.predict(texts), schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:

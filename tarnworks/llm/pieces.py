@@ -27,9 +27,6 @@ Piece = ModelProto.SentencePiece
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-# Larger slices repeat more words, each of which is searched once.
-_SLICE_BYTES = 2 << 20
-
 
 class Normaliser:
     """The unweighted first transducer: character rewrites, longest match first, and the model's rules for spaces."""
@@ -163,7 +160,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         same = pc.equal(shared.value.decode(ids), texts)
         return {"piece_ids": ids.to_lists(), "n_pieces": ids.lengths, "round_trip": same}
 
-    return annotate(docs, encode, "piece_ids array<int>, n_pieces bigint, round_trip boolean", None, _SLICE_BYTES)
+    return annotate(docs, encode, "piece_ids array<int>, n_pieces bigint, round_trip boolean")
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -8,10 +8,10 @@ import numpy as np
 from tarnworks.llm.arrays import Ragged, offsets_of
 from tarnworks.llm.text import translate
 
-# Arcs per state. Symbol 0 is any character that a sample lacks; beyond 63 characters, rarer ones share symbols.
-SYMBOLS = 64
+# Symbol 0 is any character that a sample lacks. Beyond 63 characters, rarer ones share symbols.
+MAX_SYMBOLS = 64
 # An automaton has at most two states per character, each a row of 32-bit arcs.
-BYTES_PER_CHARACTER = 2 * SYMBOLS * 4
+BYTES_PER_CHARACTER = 2 * MAX_SYMBOLS * 4
 # A text is parsed in consecutive windows of this length, side by side, so that a long one costs no more per character.
 WINDOW = 512
 
@@ -44,15 +44,15 @@ def suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
 
 
 def _parsing_table(symbols: Sequence[int]) -> np.ndarray:
-    """The automaton as a full table. A missing arc leads to one of the first ``SYMBOLS`` states.
+    """The automaton as a full table. A missing arc leads to one of the first states, one for each symbol.
 
     Such a state means that a new phrase has begun with its symbol, and goes on as the start would after it.
     """
-    arcs = suffix_automaton(symbols)
-    table = np.tile(np.arange(SYMBOLS, dtype=np.int32), (SYMBOLS + len(arcs), 1))
+    arcs, width = suffix_automaton(symbols), max(symbols) + 1
+    table = np.tile(np.arange(width, dtype=np.int32), (width + len(arcs), 1))
     listed = np.array([(state, *arc) for state, leaving in enumerate(arcs) for arc in leaving.items()])
-    table[listed[:, 0] + SYMBOLS, listed[:, 1]] = listed[:, 2] + SYMBOLS
-    table[:SYMBOLS] = table[table[SYMBOLS]]
+    table[listed[:, 0] + width, listed[:, 1]] = listed[:, 2] + width
+    table[:width] = table[table[width]]
     return table
 
 
@@ -65,12 +65,14 @@ class CrossParser:
         tables = []
         for place, sample in enumerate(samples):
             by_frequency = enumerate(Counter(sample).most_common())
-            symbol_of = {character: rank % (SYMBOLS - 1) + 1 for rank, (character, _) in by_frequency}
+            symbol_of = {character: rank % (MAX_SYMBOLS - 1) + 1 for rank, (character, _) in by_frequency}
             self._symbols[[self._numbers[character] for character in symbol_of], place] = list(symbol_of.values())
             tables.append(_parsing_table([symbol_of[character] for character in sample]))
         # All tables are laid end to end, and a state is named by where its row begins.
         self._bases = offsets_of([table.size for table in tables])[:-1].astype(np.int32)
-        self._arcs = np.concatenate([t.ravel() * SYMBOLS + base for t, base in zip(tables, self._bases, strict=True)])
+        widths = np.array([table.shape[1] for table in tables], np.int32)
+        self._arcs = np.concatenate([tables[n].ravel() * widths[n] + self._bases[n] for n in range(len(tables))])
+        self._restarts_end = self._bases + widths**2
 
     def count_phrases(self, texts: Ragged) -> np.ndarray:
         """How many phrases each text (row) needs with each sample (column). A foreign character is a phrase."""
@@ -83,7 +85,7 @@ class CrossParser:
         owners, starts = owners[longest_first], starts[longest_first]
 
         states = np.tile(self._bases, (len(starts), 1))
-        restarts, phrases = states + SYMBOLS * SYMBOLS, np.zeros(states.shape, np.int16)
+        restarts, phrases = np.tile(self._restarts_end, (len(starts), 1)), np.zeros(states.shape, np.int16)
         for step, running in enumerate(len(starts) - np.cumsum(np.bincount(lengths))[:-1]):
             symbols = self._symbols.take(characters[step:].take(starts[:running]), axis=0)
             states = self._arcs.take(states[:running] + symbols)

@@ -54,6 +54,12 @@ def _ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise keep what both of their allocators ever needed at once."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null read as the empty text, and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
@@ -102,11 +108,7 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 
 
 def annotate(
-    rows: DataFrame,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    source: Column | None = None,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, source: Column | None = None
 ) -> DataFrame:
     """Add the columns that a function computes from ``source``, by default the text. Other columns stay in the JVM."""
     _prepare(rows.sparkSession)
@@ -114,8 +116,10 @@ def annotate(
     fields = to_arrow_schema(struct)
 
     def compute_batch(values: pa.Array) -> pa.Array:
-        parts = (pa.RecordBatch.from_pydict(compute(values[part]), fields) for part in slices(values, slice_bytes))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+        parts = (pa.RecordBatch.from_pydict(compute(values[part]), fields) for part in slices(values))
+        result = pa.concat_arrays([part.to_struct_array() for part in parts])
+        _release_memory()
+        return result
 
     computed = F.arrow_udf(compute_batch, struct)(whole_text() if source is None else source)
     return with_fields(rows, computed, struct.names)
@@ -131,6 +135,7 @@ def map_batches(
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(compute_partition, schema)
 
