@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged, offsets_of
 from tarnworks.llm.id_blocks import IdBlocks
-from tarnworks.llm.tasks import SLICE_BYTES, Columns, in_bundles, map_batches, slices, whole_text
+from tarnworks.llm.tasks import BATCH_BYTES, SLICE_BYTES, Columns, in_bundles, map_batches, slices, whole_text
 from tarnworks.llm.token_ids import TokenEncoder
 from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.sizing import shuffle_partitions
@@ -40,7 +40,8 @@ MASK_ADDEND = 0xA282EAD8
 _LENGTH, _CHECKSUM, _DOCUMENT = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 _INDEX = "doc_id bigint, shard int, file string, offset bigint, size bigint, start_in_shard bigint, n_tokens bigint"
 _SHARDS = "shard int, file string, n_records bigint, n_tokens bigint, start bigint"
-_ENCODE_BYTES = 8 << 20
+# Looking up words costs a pass over all remembered ones, so a usual batch is encoded in one piece.
+_ENCODE_BYTES = BATCH_BYTES * 3 // 2
 
 
 class CorruptRecordError(ValueError):
