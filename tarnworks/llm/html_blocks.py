@@ -7,6 +7,8 @@ from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
+
 # HTML elements by how they affect text: with no content, on lines of their own, and as boxes of a layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOXES = frozenset("article aside div footer form main nav section".split())
@@ -35,7 +37,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
-UNDECLARED, IN_MAIN, IN_ARTICLE = range(3)
+FURNITURE, UNDECLARED, IN_MAIN, IN_ARTICLE = range(-1, 3)
+
+LAYOUT = np.dtype(
+    [("slot", "<u4"), ("box", "<u4"), ("depth", "<i4"), ("shared_depth", "<i4"), ("declared", "i1"), ("title", "?")]
+)
 
 
 class Place(NamedTuple):
@@ -153,3 +159,20 @@ def page_blocks(page: str) -> list[Block]:
     reader.text(page[read_to:])
     reader.end_block()
     return reader.blocks
+
+
+def pack_page(page: str) -> bytes:
+    """A page's blocks in a compressed form, so that it is parsed once and is small in a shuffle."""
+    blocks = page_blocks(page)
+    layout = [
+        (place.slot, place.box, place.depth, shared, FURNITURE if furniture else place.declared, place.block == "h1")
+        for _, place, furniture, shared in blocks
+    ]
+    texts = "".join(f"{block.text}\t" for block in blocks)
+    return zlib.compress(f"{texts}\n".encode() + np.array(layout, LAYOUT).tobytes())
+
+
+def unpack_page(packed: bytes) -> tuple[list[str], np.ndarray]:
+    """The texts of a packed page's blocks, and a record of ``LAYOUT`` for each."""
+    texts, _, layout = zlib.decompress(packed).partition(b"\n")
+    return texts.decode().split("\t")[:-1], np.frombuffer(layout, LAYOUT)

@@ -1,26 +1,19 @@
 """The main text of web pages, found by what the pages of one host have in common.
 
-The token streams of a host's pages are joined and their suffixes sorted. A block that is covered by long runs which
-other pages also have is boilerplate, and unique runs are content. Repetition alone errs in two ways, so markup
-corrects it. Adverts and comments are often unique, and a host may have one page only: what a page marks as such,
-lists after its text, or leaves outside its declared article, goes as well. And articles quote each other: a repeated
-block stays if it stands in the same box as the page's leading paragraph, unless it is a notice on most pages.
+A host is dealt into shards that fit a task. Each shard joins the token streams of its pages and sorts their suffixes.
+The entries of all these arrays are merged, so that a run counts on every page of the host, in whichever shard. A
+second merge finds the places of the layout that mostly hold boilerplate. All passes read the same shuffle of the pages.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import compress, pairwise
-
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.llm.arrays import Ragged, equal_runs
-from tarnworks.llm.html_blocks import IN_ARTICLE, Block, page_blocks
-from tarnworks.llm.suffix_array import pages_sharing
-from tarnworks.llm.tasks import Columns, map_groups, whole_text
-from tarnworks.llm.text import numbered_words
+from tarnworks.llm.boilerplate import Repeats, Shard
+from tarnworks.llm.host_totals import COUNTS, Tally, add_up
+from tarnworks.llm.html_blocks import pack_page
+from tarnworks.llm.tasks import Columns, annotate, whole_text
 from tarnworks.operators.joins import lookup_join
 from tarnworks.storage import materialize
 
@@ -28,93 +21,61 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SCHEMA = "page_id bigint, url string, text string, n_chars bigint, n_blocks bigint, n_repeated_blocks bigint"
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """How many tokens make a run long, what share of a block such runs must cover, and how large a shard is.
-
-    A large host is dealt at random into shards, each with a suffix array of its own. A template shows in every
-    such sample, so a host of any size is handled alike; what only a few of its pages share may pass as unique.
-    """
-
-    run_tokens: int = 6
-    covered_share: float = 0.8
-    shard_pages: int = 400
-    shard_bytes: int = 8 << 20
-
-
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Extract the article from each row of ``page_id``, ``url`` and ``html``; other columns are ignored.
 
     Returns ``page_id``, ``url``, the ``text`` with one block per line, its ``n_chars``, and how many blocks the
     page has and shares with others, ``n_blocks`` and ``n_repeated_blocks``. Null or empty HTML gives the empty
     text. A page whose URL is null or names no host is judged alone. Every row is returned, and a page that comes
-    twice keeps its text, since only what is more widespread than the article counts as boilerplate.
+    twice keeps its text, since only what is more widespread than the article counts as boilerplate. Of equally
+    good leading blocks the first leads, and an empty table gives an empty result.
     """
-    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    hosted = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html"), host)
+
+    def addressed(tally: Tally, rows: pa.Table) -> pa.Table:
+        return tally.to_table(rows["host"][0].as_py(), rows["shard"][0].as_py())
+
+    def count_runs(rows: pa.Table) -> pa.Table:
+        return addressed(Shard(rows, repeats).runs, rows)
+
+    def count_slots(rows: pa.Table, run_totals: pa.Table) -> pa.Table:
+        shard = Shard(rows, repeats)
+        return addressed(shard.slot_uses(shard.judge(run_totals)), rows)
+
+    def extract(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        shard = Shard(rows, repeats)
+        verdicts = shard.judge(totals.filter(pc.field("of_runs")))
+        texts = shard.main_texts(verdicts, totals.filter(~pc.field("of_runs")))
+        return pa.table(
+            {
+                "page_id": rows["page_id"],
+                "url": rows["url"],
+                "text": texts,
+                "n_chars": list(map(len, texts)),
+                "n_blocks": shard.pages.lengths,
+                "n_repeated_blocks": shard.pages.sums(verdicts.repeated),
+            }
+        )
+
+    shards = _packed_shards(pages, repeats).groupBy("shard")
+    runs = add_up(shards.applyInArrow(count_runs, COUNTS))
+    slots = add_up(shards.cogroup(runs.groupBy("shard")).applyInArrow(count_slots, COUNTS))
+    totals = runs.withColumn("of_runs", F.lit(True)).union(slots.withColumn("of_runs", F.lit(False)))
+    return shards.cogroup(totals.groupBy("shard")).applyInArrow(extract, _SCHEMA)
+
+
+def _packed_shards(pages: DataFrame, repeats: Repeats) -> DataFrame:
+    """The parsed pages, partitioned by ``shard``. A row's content fixes its shard, so retried tasks agree."""
+
+    def pack(sources: pa.Array) -> Columns:
+        return {"page": list(map(pack_page, sources.to_pylist()))}
+
+    name = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("name")
+    hosted = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html"), name)
     needed = F.greatest(F.count("*") / repeats.shard_pages, F.sum(F.octet_length("html")) / repeats.shard_bytes)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1")
-    hosted = lookup_join(hosted, materialize(large_hosts.hint("rebalance"), "large-hosts"), ["host"])
+    sizes = hosted.groupBy("name").agg(F.count("*").alias("host_pages"), F.ceil(needed).alias("shards"))
+    hosted = lookup_join(hosted, materialize(sizes.where("shards > 1").hint("rebalance"), "large-hosts"), ["name"])
 
     draw = F.xxhash64("page_id", "url", "html")
-    shard = F.when(F.col("host").isNull(), draw).otherwise(F.xxhash64("host", F.pmod(draw, "shards")))
-
-    def extract(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for start, end in pairwise(equal_runs(batch["shard"].to_numpy()).offsets):
-            some = batch[start:end]
-            yield {"page_id": some["page_id"], "url": some["url"], **_extract_shard(some["html"].to_pylist(), repeats)}
-
-    return map_groups(hosted.select(shard.alias("shard"), "page_id", "url", "html"), "shard", extract, _SCHEMA)
-
-
-def _extract_shard(sources: Sequence[str], repeats: Repeats) -> Columns:
-    parsed = [page_blocks(source) for source in sources]
-    blocks = [block for page in parsed for block in page]
-    pages = Ragged.ranges(0, np.array([len(page) for page in parsed]))
-    _, slots = np.unique(np.array([block.place.slot for block in blocks], np.int64), return_inverse=True)
-
-    # A block's tokens are its words and then one for its markup, so that a row of short blocks makes a long run.
-    words, vocabulary = numbered_words(pa.array([block.text for block in blocks], pa.large_string()))
-    tokens = words.append_to_each(len(vocabulary) + slots)
-    sharing = pages_sharing(Ragged(tokens.values, tokens.offsets[pages.offsets]), repeats.run_tokens)
-    covered = tokens.sums(sharing > 1) >= repeats.covered_share * tokens.lengths
-    spread = np.where(covered, tokens.reduce(np.minimum, np.where(sharing > 1, sharing, len(pages))), 1)
-
-    content = pages.holding(_is_content(blocks, pages, slots, words.lengths, spread))
-    texts = ["\n".join([block.text for block in compress(page, content[row])]) for row, page in enumerate(parsed)]
-    counts = {"n_chars": list(map(len, texts)), "n_blocks": pages.lengths, "n_repeated_blocks": pages.sums(covered)}
-    return {"text": texts, **counts}
-
-
-def _is_content(
-    blocks: Sequence[Block], pages: Ragged, slots: np.ndarray, n_words: np.ndarray, spread: np.ndarray
-) -> np.ndarray:
-    """Decide on each block, given on how many pages of the shard it occurs."""
-    page_of = pages.owners()
-    boxes = np.array([block.place.box for block in blocks], np.int64)
-    declared = np.array([-1 if block.furniture else block.place.declared for block in blocks], np.int64)
-    eligible = (declared >= 0) & (declared == pages.reduce(np.maximum, declared)[page_of])
-
-    # A page's leading block is its longest rare one. Its spread tells how often the whole article was copied.
-    by_weight = np.lexsort((-(eligible * n_words / spread**2.0), page_of))
-    lead = by_weight[pages.offsets[page_of]]
-    like_lead = (slots == slots[lead]) | np.array([block.place.block == "h1" for block in blocks], bool)
-    on_most_pages = spread > max(len(pages) / 2, 2)
-    protected = (boxes == boxes[lead]) & (boxes != 0) & (like_lead | ~on_most_pages)
-    boilerplate = (spread > spread[lead]) & ~protected
-    boilerplate |= (declared != IN_ARTICLE) & _trailing_entries(blocks, pages, boxes, lead, n_words)
-    # A slot that mostly holds boilerplate is part of the template, even where its text changes.
-    template = 2 * np.bincount(slots, boilerplate) > np.bincount(slots)
-    return eligible & ~boilerplate & (protected | like_lead | ~template[slots])
-
-
-def _trailing_entries(
-    blocks: Sequence[Block], pages: Ragged, boxes: np.ndarray, lead: np.ndarray, n_words: np.ndarray
-) -> np.ndarray:
-    """The blocks that look like comments: in several alike boxes after the leading one, which has more words."""
-    page_of, place = pages.owners(), np.arange(len(blocks))
-    depths, shared = np.array([(block.place.depth, block.shared_depth) for block in blocks]).reshape(-1, 2).T
-    exits = np.where((place > lead) & (shared < depths[lead]), place, len(blocks))
-    _, kinds = np.unique(page_of << 32 | boxes, return_inverse=True)
-    instances, words = np.bincount(kinds, shared < depths)[kinds], np.bincount(kinds, n_words)[kinds]
-    return (place >= pages.reduce(np.minimum, exits)[page_of]) & (instances > 1) & (words < words[lead])
+    host = F.when(F.col("name").isNull(), draw).otherwise(F.xxhash64("name"))
+    placed = hosted.withColumn("host", host).withColumn("shard", F.xxhash64("host", F.pmod(draw, "shards")))
+    return annotate(placed, pack, "page binary", F.col("html")).drop("html", "name").repartition("shard")

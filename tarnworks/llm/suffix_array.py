@@ -1,8 +1,9 @@
 """Finding the long runs of tokens that several pages share, with a suffix array."""
 
 import numpy as np
+import pandas as pd
 
-from tarnworks.llm.arrays import Ragged, equal_runs
+from tarnworks.llm.arrays import Ragged, equal_runs, mix
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> Ragged:
@@ -23,16 +24,47 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> Ragged:
         ranks[order] = runs.owners()
 
 
-def pages_sharing(pages: Ragged, length: int) -> np.ndarray:
-    """For each token, on how many distinct pages at most one of the runs of ``length`` tokens around it occurs."""
-    # A separator of its own after each page keeps runs from reaching into the next.
-    separators = pages.values.max(initial=0) + 1 + np.arange(len(pages))
-    streams = pages.append_to_each(separators)
-    suffixes = sort_suffixes(streams.values, length)
-    page_of = suffixes.holding(streams.owners()[suffixes.values])
-    from_here = np.empty(len(streams.values), np.int32)
-    from_here[suffixes.values] = np.repeat(suffixes.sums(page_of.values != page_of.previous(-1)), suffixes.lengths)
-    sharing = from_here.copy()
-    for back in range(1, length):
-        np.maximum(sharing[back:], from_here[:-back], out=sharing[back:])
-    return np.delete(sharing, streams.offsets[1:] - 1)
+class SuffixArray:
+    """The sorted suffixes of some pages of hashed tokens, grouped by the run of ``length`` tokens they begin with.
+
+    The array is sparse (Grabowski and Raniszewski, 2015): of any ``window`` neighbouring suffixes it holds the one
+    whose run has the least hash, and it holds the runs that start or end at one of the ``breaks``. That choice
+    depends on content alone, so pages that share ``length + window - 1`` tokens always share an entry, whichever
+    arrays they are in. With a window of at most ``length``, entries cover a repeat up to a break, and elsewhere to
+    within ``window - 1`` tokens of its ends. A window of 1 gives the full array.
+
+    ``hashes`` names each distinct run, and ``page_counts`` tells on how many of these pages it is an entry.
+    """
+
+    def __init__(self, pages: Ragged, length: int, window: int, breaks: np.ndarray):
+        self._length, self._size = length, len(pages.values)
+        hashes = np.zeros(self._size, np.uint64)
+        for ahead in range(length):
+            hashes = mix(hashes + np.roll(pages.values, -ahead))
+        room = np.repeat(pages.offsets[1:], pages.lengths) - np.arange(self._size)
+        held = np.zeros(self._size + 1, bool)
+        held[breaks] = held[breaks[breaks >= length] - length] = True
+        held[_least_in_windows(hashes, np.flatnonzero(room >= length + window - 1), window)] = True
+
+        suffixes = sort_suffixes(pd.factorize(pages.values)[0], length)
+        suffixes = suffixes.keep((held[:-1] & (room >= length))[suffixes.values])
+        self._runs = suffixes.take(np.flatnonzero(suffixes.lengths))
+        page_of = self._runs.holding(pages.owners()[self._runs.values])
+        self.hashes = hashes[self._runs.values[self._runs.firsts]]
+        self.page_counts = self._runs.sums(page_of.values != page_of.previous(-1))
+
+    def pages_sharing(self, page_counts: np.ndarray) -> np.ndarray:
+        """For each token, the most pages that one of the runs around it is on, given such a count for each run."""
+        from_here = np.ones(self._size, np.int64)
+        from_here[self._runs.values] = np.repeat(page_counts, self._runs.lengths)
+        sharing = from_here.copy()
+        for back in range(1, self._length):
+            np.maximum(sharing[back:], from_here[:-back], out=sharing[back:])
+        return sharing
+
+
+def _least_in_windows(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    least = starts
+    for ahead in range(1, window):
+        least = np.where(hashes[starts + ahead] < hashes[least], starts + ahead, least)
+    return least

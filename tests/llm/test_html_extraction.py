@@ -9,12 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnworks.llm.arrays import Ragged
+from tarnworks.llm.arrays import Ragged, mix
+from tarnworks.llm.boilerplate import Repeats
 from tarnworks.llm.datasets import SCHEMAS, read_corpus
 from tarnworks.llm.html_blocks import page_blocks
-from tarnworks.llm.html_extraction import Repeats, extract_main_text
+from tarnworks.llm.html_extraction import extract_main_text
 from tarnworks.llm.queries import page_texts
-from tarnworks.llm.suffix_array import pages_sharing
+from tarnworks.llm.suffix_array import SuffixArray
 from tests.comparing import assert_rows
 from tests.llm.made_up import LONG_TEXT, prose
 
@@ -29,6 +30,12 @@ def unlabelled_page(paragraphs, number):
     )
 
 
+def pages_sharing(pages, length, window=1, breaks=()):
+    tokens = Ragged.of(mix(np.array(sum(pages, []), np.int64)), np.array(list(map(len, pages))))
+    suffixes = SuffixArray(tokens, length, window, np.array(breaks, np.int64))
+    return suffixes.pages_sharing(suffixes.page_counts).tolist()
+
+
 @given(st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=5), st.integers(1, 7))
 def test_the_suffix_array_finds_what_a_plain_search_finds(pages, length):
     runs = [{tuple(page[start : start + length]) for start in range(len(page) - length + 1)} for page in pages]
@@ -37,8 +44,34 @@ def test_the_suffix_array_finds_what_a_plain_search_finds(pages, length):
         around = (tuple(page[start : start + length]) for start in range(max(place - length + 1, 0), place + 1))
         return max(1, *(sum(run in some for some in runs) for run in around))
 
-    tokens = Ragged.of(np.array(sum(pages, []), np.int64), np.array(list(map(len, pages))))
-    assert pages_sharing(tokens, length).tolist() == [sharing(page, n) for page in pages for n in range(len(page))]
+    assert pages_sharing(pages, length) == [sharing(page, n) for page in pages for n in range(len(page))]
+
+
+@given(st.lists(st.integers(0, 50), min_size=6, max_size=60))
+def test_the_sparse_array_covers_whole_blocks_and_the_inside_of_any_long_repeat(repeat):
+    pages, size = [[101, *repeat, 102], [103, 104, *repeat, 105]], len(repeat)
+    as_block = pages_sharing(pages, 6, window=6, breaks=[1, size + 1, size + 4, 2 * size + 4])
+    assert as_block == [1, *[2] * size, 1, 1, 1, *[2] * size, 1]
+    inside_block = pages_sharing(pages, 6, window=6)
+    assert set(inside_block[6 : size - 4]) <= {2} and inside_block[0] == inside_block[size + 1] == 1
+
+
+def test_what_only_two_pages_of_a_host_share_is_found_however_it_is_split(frame):
+    def page(number):
+        teaser = prose(700 + number, 20) if number >= 34 else prose(500 + number // 2, 20)
+        return f"<div class=c><p>{prose(number, 60)}</div><div class=t>{teaser}</div>"
+
+    pages = frame(SCHEMAS["pages"], *((number, f"http://a.example/{number}", page(number)) for number in range(40)))
+    expected = [(number, prose(number, 60), int(number < 34)) for number in range(40)]
+    for repeats in (Repeats(), Repeats(shard_pages=1)):
+        assert_rows(extract_main_text(pages, repeats).select("page_id", "text", "n_repeated_blocks"), expected)
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, sample_dir, capsys):
+    extracted = page_texts(spark, sample_dir)
+    extracted.collect()
+    extracted.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("repeats", [Repeats(), Repeats(shard_pages=30)])
