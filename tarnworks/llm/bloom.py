@@ -65,7 +65,7 @@ def _pattern(seeds: np.ndarray) -> np.ndarray:
 
 
 def build_filter(levels: DataFrame, entries: int) -> LogFrequencyFilter:
-    """Fill a filter from rows of ``key`` and ``level``, whose levels add up to ``entries``.
+    """Fill a filter from rows of ``key`` and ``level``, whose levels add up to at most ``entries``.
 
     Tasks set the bits, and their segments are merged by further tasks. Only the finished filter is collected.
     """

@@ -9,26 +9,30 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged
 from tarnworks.llm.bloom import BITS_PER_ENTRY, MAX_LEVEL, LogFrequencyFilter, build_filter
 from tarnworks.llm.ngram_counts import NgramKeys, count_ngrams, count_tokens, tokens_of
-from tarnworks.llm.tasks import Columns, annotate
+from tarnworks.llm.tasks import Columns, annotate, whole_text
 from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.sizing import shuffle_partitions
 from tarnworks.storage import materialize, materialized
 
+_STORED_LEVELS = "array<struct<key: bigint, level: tinyint>>"
+
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The shape of the model, and the bounds on what is broadcast.
 
-    Counts from ``min_count`` up are quantised in steps of the factor ``base``. If the filter would pass
-    ``max_filter_bytes``, the least count is raised by as few steps as make it fit. Each longer context takes up to
-    ``context_weight`` of the probability from the shorter ones: half of that once it was seen ``context_prior``
-    times. The exact counts of at most ``broadcast_tokens`` tokens are broadcast, and all others are joined.
+    Counts from ``min_count`` up are quantised in steps of the factor ``base``. Each longer context takes up to
+    ``context_weight`` of the probability from the shorter ones: half of that once it was seen ``context_prior`` times.
+
+    The bounds lose no count. The filter holds as many of the most frequent n-grams as fit ``max_filter_bytes``, and
+    the exact counts of at most ``broadcast_tokens`` tokens go with it. All others stay in tables and are joined.
     """
 
     order: int = 3
@@ -46,28 +50,44 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class SmoothedNgrams:
-    """Interpolated n-gram probabilities from a filter whose level ``n`` begins at the count ``steps[n - 1]``."""
+    """Interpolated n-gram probabilities from a filter whose level ``n`` begins at the count ``steps[n - 1]``.
+
+    The filter holds the n-grams of ``least_level`` and above.
+    """
 
     settings: ModelSettings
     keys: NgramKeys
     bloom: LogFrequencyFilter
     steps: np.ndarray
+    least_level: int
     unigram_mass: int
 
-    def log_probabilities(self, tokens: Ragged) -> np.ndarray:
-        """The log10 probability of each token after those before it."""
+    def outside_filter(self, tokens: Ragged) -> Ragged:
+        """The keys of each text's n-grams that the filter does not hold."""
+        keys = np.stack(list(self.keys.ending_at(tokens)), axis=1).ravel()
+        levels = self.bloom.levels(keys, np.full(len(keys), self.least_level, np.uint8))
+        return Ragged(keys.view(np.int64), tokens.offsets * self.keys.order).keep(levels < self.least_level)
+
+    def _levels(self, keys: np.ndarray, at_most: np.ndarray, stored: pd.Series) -> np.ndarray:
+        levels = self.bloom.levels(keys, np.maximum(at_most, self.least_level) * (at_most > 0))
+        outside = np.flatnonzero((levels < self.least_level) & (at_most > 0))
+        levels[outside] = stored.reindex(keys[outside].view(np.int64), fill_value=0) if len(stored) else 0
+        return np.minimum(levels, at_most)
+
+    def log_probabilities(self, tokens: Ragged, stored: pd.Series) -> np.ndarray:
+        """The log10 probability of each token after those before it. ``stored`` has the levels outside the filter."""
         counts_at = np.concatenate([[0], np.sqrt(self.steps[:-1] * (self.steps[1:] - 1)), self.steps[-1:]])
         trust_at = self.settings.context_weight * counts_at / np.maximum(counts_at + self.settings.context_prior, 1)
         keys = self.keys.ending_at(tokens)
         numbers, distinct = pd.factorize(next(keys))
-        levels = self.bloom.levels(distinct, np.full(len(distinct), len(self.steps)))[numbers]
+        levels = self._levels(distinct, np.full(len(distinct), len(self.steps), np.uint8), stored)[numbers]
         # Every text ends in the end mark, whose count is also that of the context before a first token.
         start_level = levels[-1]
         probabilities = ((counts_at + 1) / self.unigram_mass)[levels]
         for longer in keys:
             contexts = tokens.holding(levels).previous(start_level)
             # An n-gram is no more frequent than what is left without its last token, or without its first.
-            levels = self.bloom.levels(longer, np.minimum(contexts, levels))
+            levels = self._levels(longer, np.minimum(contexts, levels), stored)
             probabilities *= (1 - trust_at)[contexts]
             probabilities += counts_at[levels] * (trust_at / np.maximum(counts_at, 1))[contexts]
         return np.log10(np.minimum(probabilities, 1))
@@ -75,9 +95,10 @@ class SmoothedNgrams:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model: the n-grams, the stored exact count of every token, and the number of training tokens."""
+    """The filter, the stored levels of any n-grams it has no room for, every token's exact count, and their sum."""
 
     ngrams: SmoothedNgrams
+    overflow: DataFrame | None
     token_counts: DataFrame
     train_tokens: int
 
@@ -91,13 +112,15 @@ def train_ngram_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
 
     with materialized(count_ngrams(docs, keys, steps), "ngram-levels") as levels:
         sizes = dict(levels.groupBy("level").count().collect())
-        for pruned in range(MAX_LEVEL + 1):
-            entries = sum(max(level - pruned, 0) * size for level, size in sizes.items())
-            if entries * BITS_PER_ENTRY <= 8 * settings.max_filter_bytes:
-                break
-        bloom = build_filter(levels.withColumn("level", F.col("level") - pruned).where("level > 0"), entries)
-    ngrams = SmoothedNgrams(settings, keys, bloom, steps[pruned:], unigram_mass=n_tokens + n_distinct + 1)
-    return NgramModel(ngrams, token_counts, n_tokens)
+        entries = [level * sizes.get(level, 0) for level in range(MAX_LEVEL + 1)]
+        # A filter that cannot hold everything takes all the room it may, since spare bits make it err less.
+        room = min(sum(entries), 8 * settings.max_filter_bytes // BITS_PER_ENTRY)
+        least_level = next(level for level in range(1, MAX_LEVEL + 1) if sum(entries[level:]) <= room)
+        fits = F.col("level") >= least_level
+        bloom = build_filter(levels.where(fits), room)
+        overflow = materialize(levels.where(~fits), "rare-ngrams") if least_level > 1 else None
+    ngrams = SmoothedNgrams(settings, keys, bloom, steps, least_level, unigram_mass=n_tokens + n_distinct + 1)
+    return NgramModel(ngrams, overflow, token_counts, n_tokens)
 
 
 def _frequent_tokens(token_counts: DataFrame, limit: int) -> pd.Series:
@@ -108,6 +131,23 @@ def _frequent_tokens(token_counts: DataFrame, limit: int) -> pd.Series:
     return pd.Series(frequent["count"].to_numpy(), frequent["token"].to_numpy())
 
 
+def _with_stored_levels(texts: DataFrame, ngrams: Broadcast, overflow: DataFrame | None) -> DataFrame:
+    """Add, as ``stored``, the levels of each text's n-grams that the filter had no room for."""
+    if overflow is None:
+        return texts.withColumn("stored", F.lit(None).cast(_STORED_LEVELS))
+
+    def outside_filter(some: pa.Array) -> Columns:
+        return {"keys": ngrams.value.outside_filter(tokens_of(some)).to_lists()}
+
+    # Copies ask once. Differing texts with one digest would only get each other's levels as well as their own.
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    asking = annotate(texts.select("digest", "text").distinct(), outside_filter, "keys array<bigint>")
+    with materialized(asking.select("digest", F.array_distinct("keys").alias("keys")), "wanted-ngrams") as wanted:
+        found = lookup_join(wanted.select("digest", F.explode("keys").alias("key")), overflow, ["key"], "inner")
+        found = found.groupBy("digest").agg(F.collect_list(F.struct("key", "level")).alias("stored"))
+        return lookup_join(texts, materialize(found, "found-ngrams"), ["digest"]).drop("digest")
+
+
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Score each whole ``text``, returning a row per input row; columns other than ``doc_id`` are ignored.
 
@@ -118,21 +158,25 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     ngrams = model.ngrams
     frequent = _frequent_tokens(model.token_counts, ngrams.settings.broadcast_tokens)
-    shared = docs.sparkSession.sparkContext.broadcast((ngrams, frequent.index, np.log10(np.append(frequent + 1, 1))))
-
-    def score(texts: pa.Array) -> Columns:
-        smoothed, frequent_tokens, log_counts = shared.value
-        tokens = tokens_of(texts)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    smoothed, baseline = broadcast(ngrams), broadcast((frequent.index, np.log10(np.append(frequent + 1, 1))))
+
+    def score(rows: pa.StructArray) -> Columns:
+        frequent_tokens, log_counts = baseline.value
+        tokens = tokens_of(rows.field("text"))
+        keys, levels = (field.to_numpy() for field in rows.field("stored").flatten().flatten())
+        stored = pd.Series(levels, keys)[~pd.Index(keys).duplicated()]
         places = frequent_tokens.get_indexer(tokens.values.view(np.int64))
         return {
             "n_tokens": tokens.lengths,
             "log_counts": tokens.sums(log_counts[places]),
             "rare": tokens.holding(tokens.values.view(np.int64)).keep(places < 0).to_lists(),
-            "score": tokens.sums(smoothed.log_probabilities(tokens)),
+            "score": tokens.sums(smoothed.value.log_probabilities(tokens, stored)),
         }
 
     schema = "n_tokens bigint, log_counts double, rare array<bigint>, score double"
-    scored = annotate(docs.select("doc_id", "text"), score, schema).drop("text")
+    texts = _with_stored_levels(docs.select("doc_id", whole_text()), smoothed, model.overflow)
+    scored = annotate(texts, score, schema, F.struct("text", "stored")).drop("text", "stored")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     rare = lookup_join(scored.select("row", F.explode("rare").alias("token")), model.token_counts, ["token"], "inner")

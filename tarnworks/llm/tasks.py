@@ -81,7 +81,9 @@ def hashed_share(*values: Column | str) -> Column:
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of whole rows. A run passes the limit by one row at most."""
+    """Cut texts, lists or structs with a ``text`` into runs of whole rows, which pass the limit by one row at most."""
+    if pa.types.is_struct(values.type):
+        values = values.field("text")
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(sizes.fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // limit)) + 1

@@ -43,8 +43,10 @@ def test_the_filter_errs_rarely_and_only_upwards():
     assert bloom.levels(keys, np.full(len(keys), 2)).max() == 2
 
 
-def test_scores_are_close_to_those_from_exact_counts(texts, sample_docs):
-    values, settings = [row.text for row in sample_docs.values()], ModelSettings(min_count=1, base=1.2)
+@pytest.mark.parametrize("max_filter_bytes", [0, 20_000, 1 << 27])
+def test_scores_are_close_to_exact_ones_however_small_the_filter(texts, sample_docs, no_broadcast, max_filter_bytes):
+    values = [*(row.text for row in sample_docs.values()), *ODD_TEXTS]
+    settings = ModelSettings(min_count=1, base=1.2, max_filter_bytes=max_filter_bytes)
     counts = Counter(ngram for text in values[:150] for ngrams in ngrams_of(text) for ngram in ngrams)
     mass = sum(count + 1 for ngram, count in counts.items() if len(ngram) == 1) + 1
     scores = score_texts(texts(*values), train_ngram_model(texts(*values[:150]), settings)).where("n_tokens > 100")
@@ -71,15 +73,17 @@ def test_the_baseline_is_exact_however_little_is_broadcast(frame, texts, no_broa
     assert_rows(scores, [(doc_id, *baseline(text)) for doc_id, text in rows])
 
 
-def test_word_order_counts_even_when_the_filter_must_drop_rare_ngrams(texts):
+def test_word_order_counts_even_when_the_filter_has_no_room_for_rare_ngrams(texts):
     phrase = prose(1, 40)
     training = texts(*[phrase] * 50, *(prose(seed // 2, 2000) for seed in range(4, 20)))
     model = train_ngram_model(training, ModelSettings(max_filter_bytes=8192))
-    assert model.ngrams.steps[0] > 2 and model.ngrams.bloom.segments.nbytes <= 8192 + 4096
-    scrambled = " ".join(random.Random(1).sample(phrase.split(), 40))
-    in_order, out_of_order = sorted(score_texts(texts(phrase, scrambled), model).collect())
+    assert model.ngrams.least_level > 1 and model.ngrams.bloom.segments.nbytes <= 8192 + 4096
+    scored = texts(phrase, " ".join(random.Random(1).sample(phrase.split(), 40)), prose(2, 2000))
+    in_order, out_of_order, seen_twice = sorted(score_texts(scored, model).collect())
     assert in_order.base_score == pytest.approx(out_of_order.base_score)
     assert 5 * in_order.perplexity < out_of_order.perplexity
+    with_room = max(score_texts(scored, train_ngram_model(training)).collect())
+    assert seen_twice.score == pytest.approx(with_room.score, rel=0.005)
 
 
 def test_empty_tables(texts):
