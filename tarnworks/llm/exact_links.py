@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged, equal_runs
+from tarnworks.llm.prefix_filter import meeting_groups, prefixes
 from tarnworks.llm.tasks import Columns, map_groups
-from tarnworks.operators.joins import Lookup, lookup_join
+from tarnworks.operators.joins import Lookup, lookup_join, semi_join
 from tarnworks.storage import Scratch
 
 # A cluster is cut into blocks of about this many shingles, and a task compares at most two blocks at a time.
@@ -29,26 +30,41 @@ def confirm_links(sets: DataFrame, threshold: float, block_shingles: int, scratc
 
     ``sets`` is stored, and has ``cluster``, ``doc_id``, ``n_shingles`` and ``shingles``. A large cluster is mostly
     a text and its near copies. So its most central text is added to each block, and whatever a block connects to
-    that anchor is settled, in linear time. Only the remaining documents are then compared with every block.
+    that anchor is settled, in linear time. The remaining strays meet only what a prefix filter cannot rule out.
     """
+    ratio = Fraction(threshold).limit_denominator(10**6)
     large = scratch.store(_blocks_needed(sets, block_shingles, "blocks").where("blocks > 1"), "large-clusters")
-    sets = lookup_join(sets, large, ["cluster"]).fillna({"blocks": 1})
+    sets = lookup_join(sets, large, ["cluster"]).fillna({"blocks": 1}).withColumn("anchor", F.lit(False))
     placed = _in_cells(sets, _own_block("blocks"))
     if large.isEmpty():
-        return _link_cells(placed, threshold).select("doc_id", "linked_id")
-
-    sets = sets.where("blocks > 1")
-    anchors = _in_cells(lookup_join(_anchors(sets), large, ["cluster"]), _every_block("blocks"), anchor=True)
-    linked = scratch.store(_link_cells(placed.union(anchors), threshold), "block-links")
-
-    strays = sets.join(linked.where("NOT anchored"), "doc_id", "left_semi")
-    stray_blocks = scratch.store(_blocks_needed(strays, block_shingles, "stray_blocks"), "stray-blocks")
-    unsettled = Lookup(stray_blocks, ["cluster"], sets)
-    strays, hosts = unsettled.join(strays, "inner"), unsettled.join(sets, "inner")
-    meetings = _in_cells(strays, _every_block("blocks"), _own_block("stray_blocks")).union(
-        _in_cells(hosts, _own_block("blocks"), _every_block("stray_blocks"))
-    )
-    return linked.union(_link_cells(meetings, threshold)).select("doc_id", "linked_id")
+        return _link_cells(placed, ratio).select("doc_id", "linked_id")
+
+    split = placed.where("blocks > 1")
+    anchors = scratch.store(lookup_join(_anchors(split), large, ["cluster"]), "anchors")
+    anchors = _in_cells(anchors.withColumn("anchor", F.lit(True)), _every_block("blocks"))
+    linked = scratch.store(_link_cells(placed.unionByName(anchors, allowMissingColumns=True), ratio), "block-links")
+    strays = split.join(linked.where("NOT anchored"), "doc_id", "left_semi").select("cluster", "doc_id")
+    strays = scratch.store(strays.distinct(), "strays")
+    if strays.isEmpty():
+        return linked.select("doc_id", "linked_id")
+
+    orders = anchors.select("cell", "cluster", "anchor", F.col("common").alias("shingles"))
+    unsettled = semi_join(split.unionByName(orders, allowMissingColumns=True), strays, ["cluster"])
+    unsettled = unsettled.join(strays.select("doc_id", F.lit(True).alias("stray")), "doc_id", "left")
+    entries = scratch.store(_prefix_entries(unsettled.fillna({"stray": False}), ratio), "prefixes")
+    meetings = _meeting_cells(scratch.store(meeting_groups(entries, scratch), "groups"), block_shingles, scratch)
+    return linked.union(_link_cells(sets.join(meetings, "doc_id"), ratio)).select("doc_id", "linked_id")
+
+
+def _meeting_cells(groups: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """A ``cell`` for each block of a group's seekers with each block of its hosts, and every ``doc_id`` in it."""
+    seekers, hosts = groups.where("seeker"), groups.where("host")
+    counts = _blocks_needed(seekers, block_shingles, "seeker_blocks")
+    counts = counts.join(_blocks_needed(hosts, block_shingles, "host_blocks"), "cluster")
+    counts = Lookup(scratch.store(counts, "group-blocks"), ["cluster"], groups)
+    seekers = _in_cells(counts.join(seekers, "inner"), _own_block("seeker_blocks"), _every_block("host_blocks"))
+    hosts = _in_cells(counts.join(hosts, "inner"), _every_block("seeker_blocks"), _own_block("host_blocks"))
+    return scratch.store(seekers.union(hosts).select("cell", "doc_id").distinct(), "meetings")
 
 
 def _blocks_needed(sets: DataFrame, block_shingles: int, name: str) -> DataFrame:
@@ -64,54 +80,73 @@ def _every_block(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _in_cells(sets: DataFrame, *coordinates: Column, anchor: bool = False) -> DataFrame:
+def _in_cells(sets: DataFrame, *coordinates: Column) -> DataFrame:
     names = [f"coordinate_{number}" for number in range(len(coordinates))]
     placed = sets.select("*", *(value.alias(name) for value, name in zip(coordinates, names, strict=True)))
-    cell = F.xxhash64("cluster", *names).alias("cell")
-    return placed.select(cell, "cluster", "doc_id", "shingles", F.lit(anchor).alias("anchor"))
+    return placed.withColumn("cell", F.xxhash64("cluster", *names)).drop(*names)
 
 
-def _cells(batch: pa.RecordBatch) -> Iterator[tuple[slice, Ragged]]:
-    """Each cell's rows, and its sets with their shingles numbered from 0."""
+def _cells(batch: pa.RecordBatch) -> Iterator[tuple[slice, Ragged, np.ndarray]]:
+    """Each cell's rows, its sets with their shingles numbered from 0, and the shingles that these number."""
     for start, end in pairwise(equal_runs(batch["cell"].to_numpy()).offsets):
         sets = Ragged.from_binary(batch["shingles"][start:end], np.uint64)
-        yield slice(start, end), sets.holding(pd.factorize(sets.values)[0])
+        numbers, shingles = pd.factorize(sets.values)
+        yield slice(start, end), sets.holding(numbers), shingles
 
 
-def _anchors(sets: DataFrame) -> DataFrame:
-    """Each cluster's document that is most similar to the rest of its block."""
+def _anchors(cells: DataFrame) -> DataFrame:
+    """Each cluster's document that is most like the rest of its block, and the block's repeats, rarest first."""
 
     def most_central(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows, block in _cells(batch):
-            others = max(len(block) - 1, 1)
-            shared = block.sums(np.bincount(block.values)[block.values] - 1) / others
+        for rows, block, shingles in _cells(batch):
+            others, counts = max(len(block) - 1, 1), np.bincount(block.values)
+            shared = block.sums(counts[block.values] - 1) / others
             centrality = shared / (block.lengths + (len(block.values) - block.lengths) / others - shared)
-            # A tie must not depend on the order of rows, or a retried task could hand out another anchor.
+            # Ties must not depend on the order of rows, or a retried task could hand out another anchor.
             best = np.lexsort((batch["doc_id"][rows].to_numpy(), centrality))[-1]
-            yield {**batch.slice(rows.start + best, 1).to_pydict(), "centrality": [centrality[best]]}
+            common = shingles[np.lexsort((shingles, counts))[(counts == 1).sum() :]].tobytes()
+            anchor = batch.slice(rows.start + best, 1).to_pydict()
+            yield {**anchor, "centrality": [centrality[best]], "common": [common]}
+
+    schema = "cluster bigint, centrality double, doc_id bigint, shingles binary, common binary"
+    offers = map_groups(cells.select("cell", "cluster", "doc_id", "shingles"), "cell", most_central, schema)
+    best = F.max(F.struct("centrality", "doc_id", "shingles", "common")).alias("best")
+    return offers.groupBy("cluster").agg(best).select("cluster", "best.doc_id", "best.shingles", "best.common")
+
+
+def _prefix_entries(cells: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows that ``meeting_groups`` takes. Each cell's one anchor row holds the cluster's common shingles."""
+
+    def entries(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for start, end in pairwise(equal_runs(batch["cell"].to_numpy()).offsets):
+            cell = batch[start:end].sort_by("anchor")
+            common = np.frombuffer(cell["shingles"][-1].as_py(), np.uint64)
+            early, reach = prefixes(Ragged.from_binary(cell["shingles"][:-1], np.uint64), common, threshold)
+            owners = cell.drop_columns("shingles").take(early.owners())
+            columns = dict(zip(owners.column_names, owners.columns, strict=True))
+            yield {**columns, "shingle": early.values.view(np.int64), "reach": reach}
 
-    schema = "cluster bigint, centrality double, doc_id bigint, shingles binary"
-    offers = map_groups(_in_cells(sets, _own_block("blocks")), "cell", most_central, schema)
-    best = F.max(F.struct("centrality", "doc_id", "shingles")).alias("best")
-    return offers.groupBy("cluster").agg(best).select("cluster", "best.doc_id", "best.shingles")
+    schema = "cluster bigint, blocks bigint, doc_id bigint, n_shingles bigint, stray boolean, shingle bigint, reach int"
+    return map_groups(cells, "cell", entries, schema)
 
 
-def _link_cells(cells: DataFrame, threshold: float) -> DataFrame:
+def _link_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """For each row of a cell, one document that it is connected to there, and whether it reaches an anchor."""
 
     def link(batch: pa.RecordBatch) -> Iterator[Columns]:
-        roots = np.concatenate([rows.start + _connect(sets, threshold) for rows, sets in _cells(batch)])
+        roots = np.concatenate([rows.start + _connect(sets, threshold) for rows, sets, _ in _cells(batch)])
         ids, anchors = batch["doc_id"].to_numpy(), batch["anchor"].to_numpy(zero_copy_only=False)
         least = ids.copy()
         np.minimum.at(least, roots, ids)
         yield {"doc_id": ids, "linked_id": least[roots], "anchored": np.isin(roots, roots[anchors])}
 
-    return map_groups(cells.drop("cluster"), "cell", link, "doc_id bigint, linked_id bigint, anchored boolean")
+    members = cells.select("cell", "doc_id", "shingles", "anchor")
+    return map_groups(members, "cell", link, "doc_id bigint, linked_id bigint, anchored boolean")
 
 
-def _connect(sets: Ragged, threshold: float) -> np.ndarray:
+def _connect(sets: Ragged, threshold: Fraction) -> np.ndarray:
     """The first set that each set is connected to, by a search that compares only with sets not reached yet."""
-    numerator, denominator = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+    numerator, denominator = threshold.as_integer_ratio()
     roots, marked = np.arange(len(sets)), np.zeros(len(sets.values), bool)
     waiting, pool, reached = roots.copy(), sets, []
     while len(waiting):

@@ -1,14 +1,21 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tarnworks.llm import exact_links
+from tarnworks.llm.arrays import Ragged
 from tarnworks.llm.chosen_path import ChosenPath
 from tarnworks.llm.components import EDGES, connected_components
 from tarnworks.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tarnworks.llm.prefix_filter import meeting_groups, prefixes
 from tarnworks.llm.queries import near_duplicate_groups
 from tests.comparing import assert_rows
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, edited, prose, words_of
@@ -57,6 +64,33 @@ def test_hot_groups_are_split_without_losing_a_link(texts, no_broadcast, configu
     assert_rows(found, all_pairs_groups(dict(enumerate(values))))
 
 
+@given(st.sets(st.integers(0, 30), min_size=6), st.sets(st.integers(0, 30), max_size=5), st.permutations(range(20)))
+def test_similar_sets_reach_each_other_in_any_order_of_shingles(first, changed, common):
+    second = first ^ changed
+    sets = Ragged.of(np.array([*sorted(first), *sorted(second)], np.uint64), [len(first), len(second)])
+    early, reach = prefixes(sets, np.array(common, np.uint64), Fraction(len(first & second), len(first | second)))
+    reaching = early.keep(reach >= sets.lengths[::-1][early.owners()])
+    assert set(reaching[0]) & set(reaching[1])
+
+
+def test_strays_of_a_hot_group_meet_only_documents_they_could_match(texts, monkeypatch):
+    def with_own_words(text, name, places):
+        return " ".join(f"{name}-{place}" if place in places else word for place, word in enumerate(text.split()))
+
+    def recorded(entries, scratch):
+        groups = meeting_groups(entries, scratch)
+        compared.update(row.doc_id for row in groups.collect())
+        return groups
+
+    base, draw, compared = " ".join(f"w{number}" for number in range(124)), random.Random(3), set()
+    values = [with_own_words(base, n, draw.sample(range(5, 120, 5), 4 if n < 100 else 1)) for n in range(200)]
+    values += [base, with_own_words(values[0], "twin", [0])]
+    monkeypatch.setattr(exact_links, "meeting_groups", recorded)
+    found = find_near_duplicates(texts(*values), block_shingles=3000)
+    assert_rows(found, all_pairs_groups(dict(enumerate(values))))
+    assert compared == {0, 201}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(frame):
     text = prose(1, 100)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (8, None), (9, None)]
