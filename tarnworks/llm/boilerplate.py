@@ -50,7 +50,7 @@ class Verdicts(NamedTuple):
 
 
 class Shard:
-    """Rows of packed ``page``s of one host, with that host's numbers of ``host_pages`` and ``shards`` if it is split."""
+    """Rows of one host with a packed ``page``, and its numbers of ``host_pages`` and ``shards`` if it is split."""
 
     def __init__(self, rows: pa.Table, repeats: Repeats):
         self._covered_share = repeats.covered_share
