@@ -30,13 +30,14 @@ class ModelSettings:
 
     Counts from ``min_count`` up are quantised in steps of the factor ``base``. Each longer context takes up to
     ``context_weight`` of the probability from the shorter ones: half of that once it was seen ``context_prior`` times.
+    By default every n-gram is kept. Most are seen only once, and a higher ``min_count`` scores these as never seen.
 
     The bounds lose no count. The filter holds as many of the most frequent n-grams as fit ``max_filter_bytes``, and
     the exact counts of at most ``broadcast_tokens`` tokens go with it. All others stay in tables and are joined.
     """
 
     order: int = 3
-    min_count: int = 2
+    min_count: int = 1
     base: float = 2.0
     max_filter_bytes: int = 128 << 20
     context_weight: float = 0.2

@@ -55,6 +55,17 @@ def test_scores_are_close_to_exact_ones_however_small_the_filter(texts, sample_d
     assert np.mean(errors) < 0.01 and max(errors) < 0.04
 
 
+@pytest.mark.parametrize("settings", [ModelSettings(), ModelSettings(max_filter_bytes=0)], ids=["filter", "joined"])
+def test_the_default_model_keeps_ngrams_seen_once(texts, settings):
+    words = [f"w{number}" for number in range(400)]
+    training, passage = " ".join(words), " ".join(words[100:300])
+    counts = Counter(ngram for ngrams in ngrams_of(training) for ngram in ngrams)
+    mass = sum(count + 1 for ngram, count in counts.items() if len(ngram) == 1) + 1
+    [scored] = score_texts(texts(passage), train_ngram_model(texts(training), settings)).collect()
+    assert scored.n_known == scored.n_tokens
+    assert scored.score == pytest.approx(exact_score(passage, counts, mass, settings), rel=0.01)
+
+
 @pytest.mark.parametrize("broadcast_tokens", [0, 3, 10**6])
 def test_the_baseline_is_exact_however_little_is_broadcast(frame, texts, no_broadcast, broadcast_tokens):
     training = [*ODD_TEXTS, LONG_TEXT]
