@@ -5,11 +5,12 @@ problem, which is to bring the expected tokens of every domain and source to the
 and a maximum. Projected gradient descent solves it, with one Spark aggregation over all documents per step.
 
 A document's gradient is its memberships times one vector that all documents share. The projection is lazy: steps are
-summed, and a rate is that sum projected on its bounds. So all state is that vector, and no step rewrites a table.
+summed, and a rate is that sum projected on its bounds. So all state is that vector, and no step rewrites a document.
+The vector's entries for sources are rows of a table, so there may be any number of sources.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.domains import DomainClassifier, with_memberships
 from tarnworks.llm.tasks import constant_array, hashed_share
-from tarnworks.storage import materialize
-
-MAX_SOURCES = 512
+from tarnworks.operators.joins import lookup_join
+from tarnworks.session import small_frame
+from tarnworks.storage import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class MixTargets:
     ``domains`` and ``sources`` hold relative weights; those without any tokens are left out. A domain that is not
     named has weight 0. Without ``sources``, each source weighs its tokens to the power of ``source_exponent``,
     which evens out large and small ones; with None for that, sources are not steered at all. The key ``None``
-    stands for all unnamed sources and the null source, or for all but the ``MAX_SOURCES`` largest.
+    stands for all unnamed sources and the null source.
     ``size`` is the mix's tokens as a multiple of the corpus's. ``evenness`` is how much the squared distance of
     the rates from one common rate counts beside the squared misses, so that no target is met at any price.
     """
@@ -45,33 +46,54 @@ class MixTargets:
 
     def __post_init__(self):
         weights = [*self.domains.values(), *self.sources.values()]
-        if min(weights, default=0) < 0 or not 0 < self.size <= self.max_rate or len(self.sources) > MAX_SOURCES:
-            raise ValueError(f"Use no negative weight, a size from 0 to max_rate, and at most {MAX_SOURCES} sources.")
+        if min(weights, default=0) < 0 or not 0 < self.size <= self.max_rate:
+            raise ValueError("Use no negative weight, and a size from 0 to max_rate.")
+
+    @property
+    def by_size(self) -> bool:
+        """Whether every source is weighed by its own tokens."""
+        return not self.sources and self.source_exponent is not None
+
+    def source_key(self, source: Column) -> Column:
+        """The name under which a source gets its target."""
+        name = source.cast("string")
+        return name if self.by_size else F.when(name.isin([key for key in self.sources if key is not None]), name)
+
+    def bounded_rate(self, shift: Column) -> Column:
+        """The common rate moved by a shift, and projected on its bounds."""
+        return F.least(F.greatest(self.size + shift, F.lit(0.0)), F.lit(float(self.max_rate)))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. The vectors have an entry per domain, then per source, then one for all other sources."""
+    """Fitted rates. The vectors have an entry per domain.
+
+    ``sources`` has the same for each ``source_key``: its ``shift``, ``target_tokens`` and ``expected_tokens``.
+    """
 
     targets: MixTargets
     domains: Sequence[str]
-    sources: Sequence[str]
+    sources: DataFrame
     shifts: np.ndarray
-    target_tokens: np.ndarray | None = None
-    expected_tokens: np.ndarray | None = None
+    target_tokens: np.ndarray
+    expected_tokens: np.ndarray
+
+    def rate(self, source_shift: Column | None = None) -> Column:
+        """The rate of a row with ``source``, ``n_tokens`` and ``posteriors``. It is 0 without tokens.
 
-    def source_entry(self) -> Column:
-        """Where in the vectors a row's ``source`` stands."""
-        place = F.array_position(constant_array(self.sources, "string"), F.col("source").cast("string")).cast("int")
-        return len(self.domains) + F.when(place > 0, place - 1).otherwise(len(self.sources))
+        The shift of the row's source is looked up unless it is given. A source that was not fitted has none.
+        """
+        if source_shift is None:
+            own = F.col("source_key").eqNullSafe(self.targets.source_key(F.col("source").outer()))
+            source_shift = self.sources.where(own).select(F.max("shift")).scalar()
+        shift = F.coalesce(source_shift, F.lit(0.0)) + _dot("posteriors", self.shifts)
+        return F.when(F.col("n_tokens") > 0, self.targets.bounded_rate(shift)).otherwise(0.0)
 
-    def rate(self) -> Column:
-        """The rate of a row with ``source``, ``n_tokens`` and ``posteriors``. It is 0 without tokens."""
-        shifts = constant_array(self.shifts.tolist(), "double")
-        by_domain = F.zip_with(F.col("posteriors"), F.slice(shifts, 1, len(self.domains)), lambda a, b: a * b)
-        moved = F.aggregate(by_domain, self.targets.size + shifts[self.source_entry()], lambda a, b: a + b)
-        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.targets.max_rate)))
-        return F.when(F.col("n_tokens") > 0, projected).otherwise(0.0)
+    def with_rates(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``rate``, by a join that stays balanced when one source holds most rows."""
+        keyed = rows.withColumn("source_key", self.targets.source_key(F.col("source")))
+        shifted = _join_sources(keyed, self.sources.select("source_key", "shift"))
+        return shifted.withColumn("rate", self.rate(F.col("shift"))).drop("source_key", "shift")
 
 
 def fit_mixture(members: DataFrame, domains: Sequence[str], targets: MixTargets) -> Mixture:
@@ -80,72 +102,132 @@ def fit_mixture(members: DataFrame, domains: Sequence[str], targets: MixTargets)
     A target that the bounds put out of reach is approached as far as they allow; compare the result's
     ``expected_tokens`` with its ``target_tokens``.
     """
-    members = members.where(F.col("n_tokens") > 0)
-    by_size = not targets.sources and targets.source_exponent is not None
-    sources = _largest_sources(members) if by_size else [name for name in targets.sources if name is not None]
-    mixture = Mixture(targets, domains, sources, np.zeros(len(domains) + len(sources) + 1))
-    overlaps = _overlaps(members, mixture)
-    natural = overlaps[:, len(domains) :].sum(axis=1)
-    wanted, total = _target_tokens(natural, mixture), natural[len(domains) :].sum()
-
-    # Misses are measured relative to how the groups overlap, which makes 1 a safe step for small and large alike.
-    whitening = np.linalg.pinv(overlaps, rcond=1e-12, hermitian=True)
-    settled, streak = mixture.shifts, 0
-    for _ in range(targets.max_steps):
-        fitted = replace(mixture, target_tokens=wanted, expected_tokens=_expected_tokens(members, mixture))
-        gradient = fitted.expected_tokens - wanted + targets.evenness * overlaps @ mixture.shifts
-        step = whitening @ gradient / (1 + targets.evenness)
-        if np.abs(overlaps @ step).max() <= targets.tolerance * targets.size * total:
-            break
-        # Nesterov's momentum, dropped whenever it points uphill.
-        before, settled = settled, mixture.shifts - step
-        streak = streak + 1 if gradient @ (settled - before) < 0 else 1
-        mixture = replace(mixture, shifts=settled + (streak - 1) / (streak + 2) * (settled - before))
-    return fitted
-
-
-def _largest_sources(members: DataFrame) -> list[str]:
-    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    return [str(row.source) for row in sizes.orderBy(F.desc("tokens"), "source").limit(MAX_SOURCES).collect()]
-
-
-def _sums_by_source(members: DataFrame, mixture: Mixture, terms: Sequence[Column]) -> np.ndarray:
-    """The sum of each term (column) for each source (row)."""
-    sums = np.zeros((len(mixture.shifts), len(terms)))
-    for entry, values in members.groupBy(mixture.source_entry()).agg(F.array(*map(F.sum, terms))).collect():
-        sums[entry] = values
-    return sums[len(mixture.domains) :]
-
-
-def _overlaps(members: DataFrame, mixture: Mixture) -> np.ndarray:
-    """The Gram matrix of the memberships, weighted by tokens."""
-    count, tokens = len(mixture.domains), F.col("n_tokens").cast("double")
-    chances = [F.col("posteriors")[place] for place in range(count)]
-    terms = [tokens, *(tokens * a for a in chances), *(tokens * a * b for a in chances for b in chances)]
-    own, mixed, between = np.split(_sums_by_source(members, mixture, terms), [1, 1 + count], axis=1)
-    return np.block([[between.sum(axis=0).reshape(count, count), mixed.T], [mixed, np.diag(own[:, 0])]])
-
-
-def _expected_tokens(members: DataFrame, mixture: Mixture) -> np.ndarray:
-    rated, tokens = members.withColumn("tokens", mixture.rate() * F.col("n_tokens")), F.col("tokens")
-    terms = [tokens, *(tokens * F.col("posteriors")[place] for place in range(len(mixture.domains)))]
-    sums = _sums_by_source(rated, mixture, terms)
-    return np.concatenate([sums[:, 1:].sum(axis=0), sums[:, 0]])
-
-
-def _target_tokens(natural: np.ndarray, mixture: Mixture) -> np.ndarray:
-    targets = mixture.targets
-    by_domain, by_source = np.split(natural, [len(mixture.domains)])
-    domain_weights = np.array([targets.domains.get(name, 0.0) for name in mixture.domains])
-    source_weights = np.array([targets.sources.get(name, 0.0) for name in (*mixture.sources, None)])
-    if not targets.sources and targets.source_exponent is not None:
-        source_weights = by_source**targets.source_exponent
-
-    def share_out(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        weights = weights * (tokens > 0)
-        return targets.size * (tokens.sum() * weights / weights.sum() if weights.any() else tokens)
-
-    return np.concatenate([share_out(domain_weights, by_domain), share_out(source_weights, by_source)])
+    members = members.where(F.col("n_tokens") > 0).withColumn("source_key", targets.source_key(F.col("source")))
+    count, damping = len(domains), 1 + targets.evenness
+    shares, tokens, own_shift, own_gradient = _numbered("share", count), *map(F.col, ("tokens", "shift", "gradient"))
+    all_shares = f"array({', '.join(f'share_{place}' for place in range(count))})"
+    totals = [
+        _sums(_numbered("expected", count)),
+        _sums([tokens * own_shift * share for share in shares]),
+        _sums([own_gradient * share for share in shares]),
+        _sums([own_gradient * (own_shift - own_gradient / tokens / damping - F.col("settled"))])[0],
+        # Each of many small sources is within the tolerance from the start, so their surpluses and lacks are added up.
+        _sums([F.greatest(sign * own_gradient, F.lit(0.0)) for sign in (1, -1)]),
+    ]
+    with Scratch(members.sparkSession) as scratch:
+        overlaps, natural, total = _domain_sums(members, count)
+        sources = scratch.store(_source_sizes(members, count), "source-sizes")
+        sources, wanted = _target_tokens(sources, natural, total, domains, targets)
+        whitening, conceded = _eliminate_sources(sources, wanted, overlaps, total)
+        sources = scratch.replace(sources.withColumns({"shift": F.lit(0.0), "settled": F.lit(0.0)}), "sources")
+        by_source = [*(F.first(name).alias(name) for name in sources.columns[1:]), *_expected_tokens(count)]
+
+        shifts, settled, streak = np.zeros(count), np.zeros(count), 0
+        for _ in range(targets.max_steps):
+            rate = targets.bounded_rate(own_shift + _dot("posteriors", shifts))
+            sources = _join_sources(members, sources).withColumn("rate", rate).groupBy("source_key").agg(*by_source)
+            unevenness = targets.evenness * tokens * (own_shift + _dot(all_shares, shifts))
+            miss = F.col("expected_tokens") - F.col("target_tokens") - _dot(all_shares, conceded)
+            measured, fitted = scratch.replace(sources.withColumn("gradient", miss + unevenness), "sources"), shifts
+            expected, shifted, explained, slope, misses = map(np.array, measured.agg(*totals).first())
+            gradient = expected - wanted + conceded + targets.evenness * (overlaps @ shifts + shifted)
+            if np.abs([*gradient, *misses]).max() / damping <= targets.tolerance * targets.size * total:
+                break
+            step = whitening @ (gradient - explained) / damping
+            own_settled = own_shift - own_gradient / tokens / damping + _dot(all_shares, step)
+            # Nesterov's momentum, dropped whenever it points uphill.
+            before, settled = settled, shifts - step
+            streak = streak + 1 if gradient @ (settled - before) + slope + explained @ step < 0 else 1
+            momentum = (streak - 1) / (streak + 2)
+            shifts = settled + momentum * (settled - before)
+            ahead = own_settled + momentum * (own_settled - F.col("settled"))
+            sources = measured.withColumns({"shift": ahead, "settled": own_settled})
+        sources = materialize(measured.select("source_key", "shift", "target_tokens", "expected_tokens"), "mixture")
+    return Mixture(targets, domains, sources, fitted, wanted, expected)
+
+
+def _numbered(name: str, count: int) -> list[Column]:
+    return [F.col(f"{name}_{place}") for place in range(count)]
+
+
+def _posteriors(count: int) -> list[Column]:
+    return [F.col("posteriors")[place] for place in range(count)]
+
+
+def _array(values: Sequence[Column]) -> Column:
+    return F.array(*values).cast("array<double>")
+
+
+def _sums(terms: Sequence[Column]) -> Column:
+    return _array([F.coalesce(F.sum(term), F.lit(0.0)) for term in terms])
+
+
+def _dot(values: str, factors: np.ndarray) -> Column:
+    """The inner product with an array given in SQL. One expression is much quicker to build than nested columns."""
+    numbers = ", ".join(f"{factor!r}D" for factor in factors.tolist())
+    products = f"zip_with({values}, CAST(array({numbers}) AS array<double>), (a, b) -> a * b)"
+    return F.expr(f"aggregate({products}, 0D, (a, b) -> a + b)")
+
+
+def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup_join(rows, sources, ["source_key"], null_safe=True)
+
+
+def _domain_sums(members: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The Gram matrix of the posteriors, weighted by tokens, then the tokens of each domain, and all tokens."""
+    tokens, chances = F.col("n_tokens").cast("double"), _posteriors(count)
+    terms = [tokens * a * b for a in chances for b in chances], [tokens * a for a in chances], [tokens]
+    overlaps, natural, [total] = members.agg(*map(_sums, terms)).first()
+    return np.reshape(overlaps, (count, count)), np.array(natural), total
+
+
+def _source_sizes(members: DataFrame, count: int) -> DataFrame:
+    """Each source's ``tokens``, and the share that each domain has of them."""
+    tokens = F.col("n_tokens").cast("double")
+    shares = [(F.sum(tokens * a) / F.sum(tokens)).alias(f"share_{place}") for place, a in enumerate(_posteriors(count))]
+    return members.groupBy("source_key").agg(F.sum(tokens).alias("tokens"), *shares)
+
+
+def _expected_tokens(count: int) -> list[Column]:
+    tokens = F.col("rate") * F.col("n_tokens")
+    by_domain = [F.sum(tokens * a).alias(f"expected_{place}") for place, a in enumerate(_posteriors(count))]
+    return [F.sum(tokens).alias("expected_tokens"), *by_domain]
+
+
+def _target_tokens(
+    sources: DataFrame, natural: np.ndarray, total: float, domains: Sequence[str], targets: MixTargets
+) -> tuple[DataFrame, np.ndarray]:
+    """The sources with their ``target_tokens``, and those of the domains."""
+    if targets.by_size:
+        sources = sources.withColumn("weight", F.col("tokens") ** targets.source_exponent)
+    else:
+        named = [(name, float(weight)) for name, weight in targets.sources.items()]
+        sources = _join_sources(sources, small_frame(sources.sparkSession, named, "source_key string, weight double"))
+    [all_weight] = sources.agg(F.sum("weight")).first()
+    own = total * F.coalesce("weight", F.lit(0.0)) / all_weight if all_weight else F.col("tokens")
+    weights = np.array([targets.domains.get(name, 0.0) for name in domains]) * (natural > 0)
+    wanted = natural.sum() * weights / weights.sum() if weights.any() else natural
+    return sources.withColumn("target_tokens", targets.size * own).drop("weight"), targets.size * wanted
+
+
+def _eliminate_sources(
+    sources: DataFrame, wanted: np.ndarray, overlaps: np.ndarray, total: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce the Gram matrix of all memberships to the domains, which is exact because sources never overlap.
+
+    Misses are measured relative to how the groups overlap, which makes 1 a safe step for small and large alike. The
+    first result does that: it inverts the matrix's Schur complement. Where sources fix a domain's tokens, their
+    targets can contradict its own. The second result is what each domain gives up in the least-squares compromise.
+    """
+    count, shares = len(wanted), _numbered("share", len(wanted))
+    pairs = [a * b for a in shares for b in shares]
+    terms = [F.col("tokens") * pair for pair in pairs], pairs, [F.col("target_tokens") * share for share in shares]
+    between, unweighted, implied = map(np.array, sources.agg(*map(_sums, terms)).first())
+    spreads, directions = np.linalg.eigh(overlaps - between.reshape(count, count))
+    varies = spreads > 1e-12 * total
+    free, fixed = directions[:, varies], directions[:, ~varies]
+    cost = fixed.T @ (np.eye(count) + unweighted.reshape(count, count)) @ fixed
+    return free / spreads[varies] @ free.T, fixed @ np.linalg.solve(cost, fixed.T @ (wanted - implied))
 
 
 def _copies(seed: int) -> Column:
@@ -165,14 +247,17 @@ def plan_mix(docs: DataFrame, classifier: DomainClassifier, targets: MixTargets,
     tokens, or the classifier knows no domain, that side of the mix keeps its natural shares.
     """
     members = _stored_memberships(docs, classifier)
-    rated = members.withColumn("rate", fit_mixture(members, classifier.domains, targets).rate())
+    rated = fit_mixture(members, classifier.domains, targets).with_rates(members)
     memberships = F.map_from_arrays(constant_array(classifier.domains, "string"), "posteriors").alias("memberships")
     return rated.select("doc_id", "source", "n_tokens", memberships, "rate", _copies(seed).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, classifier: DomainClassifier, targets: MixTargets, seed: int = 0) -> DataFrame:
-    """Each row, unchanged, as many times as ``plan_mix`` says. Texts are classified again rather than shuffled."""
+    """Each row, unchanged, as many times as ``plan_mix`` says.
+
+    Texts are classified again, so they are shuffled only if the sources are too many to broadcast.
+    """
     mixture = fit_mixture(_stored_memberships(docs, classifier), classifier.domains, targets)
     rows = with_memberships(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), classifier)
-    rated = rows.withColumn("rate", mixture.rate())
+    rated = mixture.with_rates(rows)
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), _copies(seed)))).select("row.*")

@@ -45,6 +45,29 @@ def test_rates_equal_those_of_projected_gradient_descent_on_every_rate(frame):
     assert fitted * tokens @ memberships == pytest.approx(wanted, rel=0.04)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_each_of_thousands_of_sources_gets_its_own_target(frame, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    tokens = np.arange(3000) % 9 + 1
+    rows = [(n, f"site{n}" if n else None, "meow " * size) for n, size in enumerate(tokens.tolist())]
+    docs = frame("doc_id bigint, source string, text string", *rows)
+    plan = sorted(plan_mix(docs, BY_WORD, MixTargets({}, evenness=0)).collect())
+    assert [row.rate for row in plan] == pytest.approx(tokens.sum() / np.sqrt(tokens).sum() / np.sqrt(tokens))
+
+
+def test_many_named_sources_and_contradicting_domains_meet_in_least_squares(frame):
+    rng = np.random.default_rng(2)
+    tokens, posteriors, weights = rng.integers(50, 100, 600), rng.dirichlet([1, 1], 600), rng.uniform(1, 2, 600)
+    names = [f"site{number}" for number in range(600)]
+    members = frame(MEMBERS, *zip(names, tokens.tolist(), posteriors.tolist(), strict=True))
+    targets = MixTargets({"a": 3, "b": 2}, dict(zip(names, weights, strict=True)), evenness=0)
+    fitted = dict(fit_mixture(members, "ab", targets).with_rates(members).select("source", "rate").collect())
+
+    wanted = tokens.sum() * np.array([0.6, 0.4, *weights / weights.sum()])
+    rates, *_ = np.linalg.lstsq(np.column_stack([posteriors, np.eye(600)]).T * tokens, wanted)
+    assert [fitted[name] for name in names] == pytest.approx(rates)
+
+
 def test_odd_rows_and_a_target_out_of_reach(frame):
     rows = [(n, "web", "meow " * 10) for n in range(60)] + [(None, None, "woof")] + [(70, "rare", "woof")] * 2
     docs = frame("doc_id bigint, source string, text string", *rows, (80, "web", None), (81, "empty", ""))
