@@ -25,12 +25,13 @@ from tarnworks.llm.text import word_hashes
 class Repeats:
     """How many tokens make a run long, what share of a block such runs must cover, and how large a shard is.
 
-    Repeated whole blocks are found from ``run_tokens`` tokens up, and repeats that start or end inside a block from
-    ``run_tokens + window - 1`` up; see ``SuffixArray``. The size of a shard only bounds a task's memory.
+    Every repeat of ``run_tokens`` tokens or more is found, from end to end. A ``window`` above 1 shuffles less, but
+    inside a block it can miss repeats of fewer than ``run_tokens + window - 1`` tokens, and ``window - 1`` tokens at
+    each end of longer ones; see ``SuffixArray``. The size of a shard only bounds a task's memory.
     """
 
     run_tokens: int = 6
-    window: int = 6
+    window: int = 1
     covered_share: float = 0.8
     shard_pages: int = 400
     shard_bytes: int = 8 << 20

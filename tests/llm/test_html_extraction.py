@@ -67,6 +67,16 @@ def test_what_only_two_pages_of_a_host_share_is_found_however_it_is_split(frame)
         assert_rows(extract_main_text(pages, repeats).select("page_id", "text", "n_repeated_blocks"), expected)
 
 
+def test_a_notice_with_a_changing_word_in_its_middle_is_repeated(frame):
+    def page(number):
+        notice = f"{prose(300 + number // 2, 8)} day{number} {prose(400 + number // 2, 8)}"
+        return f"<div class=c><p>{prose(number, 60)}</div><div class=t>{notice}</div>"
+
+    pages = frame(SCHEMAS["pages"], *((n, f"http://site{n // 2}.example/{n}", page(n)) for n in range(40)))
+    expected = [(number, prose(number, 60), 1) for number in range(40)]
+    assert_rows(extract_main_text(pages).select("page_id", "text", "n_repeated_blocks"), expected)
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, sample_dir, capsys):
     extracted = page_texts(spark, sample_dir)
     extracted.collect()
