@@ -5,7 +5,7 @@ that turn's span, and a rendering that changes earlier text gives away a templat
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.chat_templates import MARKED_TURNS, ChatTemplate, Turn
 from tarnworks.llm.tasks import map_rows, whole_text
+from tarnworks.operators.joins import lookup_join
+from tarnworks.operators.ordered import range_blocks, with_running_sums
+from tarnworks.storage import materialize
 
 # Rendering every prefix is quadratic in the turns, and one task holds a whole part, so parts are bounded.
 TURNS_PER_PART = 512
@@ -47,27 +50,33 @@ def format_chats(
     Returns ``conv_id``, ``part``, ``example``, the formatted ``text``, its turns' ``spans`` and
     ``rewrites_history``. The loss mask is ``text_start`` to ``text_end`` of the spans marked ``loss``.
 
-    Most conversations give one row. Every further ``turns_per_part`` turn numbers form another part, which is
-    formatted as a conversation of its own, so that a huge conversation is spread over tasks. Where a new turn
-    makes the template rewrite earlier ones, the text as it stood is returned as an example, and the next
-    example has spans from the new turn on. Either way each turn has exactly one span.
+    Most conversations give one row. With a ``turnwise`` template, every further ``turns_per_part`` turns form
+    another part, so that a huge conversation is spread over tasks, and the parts' texts join to the whole one. Such
+    a template is refused if a part shows that it is not turnwise. Any other template renders each turn after all
+    earlier ones, in one task, and in time quadratic in the turns. Where a new turn makes it rewrite earlier ones,
+    the text as it stood is returned as an example, and the next example has spans from the new turn on. Either way
+    each turn has exactly one span.
 
     A null role or text is empty. Rows without a ``conv_id`` form one conversation. Rows without a turn number
     come first, ties are ordered by role and text, and repeated rows are repeated turns.
     """
-    part = F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part")
+    turns = turns.select(F.col("conv_id").cast("bigint"), "turn", whole_text("role"), whole_text())
+    parts = _with_parts(turns, turns_per_part) if template.turnwise else turns.withColumn("part", F.lit(0))
     ordered = (
-        turns.select(F.col("conv_id").cast("bigint"), part, "turn", whole_text("role"), whole_text())
-        .repartition("conv_id", "part")
+        parts.repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
-        .drop("turn")
+        .select("conv_id", "part", "role", "text")
     )
+    most_turns = turns_per_part if template.turnwise else None
 
     def examples(rows: Iterator[tuple]) -> Iterator[tuple]:
         # Repeated turn numbers can overfill a part.
-        while some := [Turn(role, text) for _, _, role, text in islice(rows, turns_per_part)]:
-            rendered = list(render_incrementally(some, template, loss_roles))
-            yield from ((text, spans, len(rendered) > 1) for text, spans in rendered)
+        while some := [Turn(role, text) for _, _, role, text in islice(rows, most_turns)]:
+            if template.turnwise:
+                _require_turnwise(some, template)
+            rendered = render_incrementally(some, template, loss_roles)
+            first = list(islice(rendered, 2))
+            yield from ((text, spans, len(first) > 1) for text, spans in chain(first, rendered))
 
     def format_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, part_rows in groupby(rows, itemgetter(0, 1)):
@@ -76,6 +85,29 @@ def format_chats(
     return map_rows(ordered, format_parts, _SCHEMA)
 
 
+def long_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of each conversation that has more turns than one part holds."""
+    return turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id")
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part`` by its rank. Only the turn numbers of long conversations are sorted for that."""
+    long = materialize(long_conversations(turns, turns_per_part), "long-conversations")
+    if long.isEmpty():
+        return turns.withColumn("part", F.lit(0))
+    numbers = lookup_join(turns, long, ["conv_id"], "left_semi", null_safe=True).groupBy("conv_id", "turn").count()
+    ranked = with_running_sums(range_blocks(numbers, ["conv_id"], ["turn"]), ["conv_id"], ["turn"], {"up_to": "count"})
+    parts = ranked.select("conv_id", "turn", F.expr(f"(up_to - count) div {turns_per_part}").alias("part"))
+    later = materialize(parts.where("part > 0"), "later-parts")
+    return lookup_join(turns, later, ["conv_id", "turn"], null_safe=True).fillna(0, "part")
+
+
+def _require_turnwise(turns: Sequence[Turn], template: ChatTemplate) -> None:
+    escaped = list(map(template.escape, turns))
+    if template.render(escaped) != "".join(template.render([turn]) for turn in escaped):
+        raise ValueError("The template is declared turnwise, but its turns do not join to the whole rendering.")
+
+
 def render_incrementally(
     turns: Sequence[Turn], template: ChatTemplate, loss_roles: Collection[str]
 ) -> Iterator[tuple[str, list[Span]]]:

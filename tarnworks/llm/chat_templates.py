@@ -15,10 +15,14 @@ class Turn(NamedTuple):
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """Any function from turns to text. ``escape`` is applied to each turn before the function sees it."""
+    """Any function from turns to text. ``escape`` is applied to each turn before the function sees it.
+
+    ``turnwise`` promises that the text is just each turn's own rendering, one after the other.
+    """
 
     render: Callable[[Sequence[Turn]], str]
     escape: Callable[[Turn], Turn] = lambda turn: turn
+    turnwise: bool = False
 
 
 END_OF_TURN = "</turn>\n"
@@ -37,7 +41,7 @@ def _escape_marked(turn: Turn) -> Turn:
 
 
 # Spells a turn as "### role: text</turn>\n". A backslash breaks up these marks wherever a role or text holds them.
-MARKED_TURNS = ChatTemplate(_render_marked, _escape_marked)
+MARKED_TURNS = ChatTemplate(_render_marked, _escape_marked, turnwise=True)
 
 
 def unescape_marked(text: str) -> str:

@@ -1,7 +1,9 @@
 """Chat formatting. All conversations and templates here are made up for the tests."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tarnworks.llm.chat import format_chats, render_incrementally
@@ -61,3 +63,22 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_that_lose_no_turn(frame):
     assert max(len(part.spans) for part in parts) == 8
     assert read_marked("".join(part.text for part in parts)) == [row[2:] for row in rows]
     assert not any(part.rewrites_history for part in parts)
+
+
+def test_parts_count_turns_however_far_apart_their_numbers_are(frame):
+    rows = [(conv_id, 1000 * n, "user", str(n)) for conv_id, size in ((1, 3), (None, 10)) for n in range(size)]
+    parts = format_chats(frame(SCHEMAS["conversations"], *rows), turns_per_part=4).collect()
+    texts = {(row.conv_id, row.part): "".join(turn.text for turn in read_marked(row.text)) for row in parts}
+    assert texts == {(1, 0): "012", (None, 0): "0123", (None, 1): "4567", (None, 2): "89"}
+
+
+def test_other_templates_see_the_whole_conversation(frame):
+    def drop_first_at_fourth(turns):
+        return "<s>" + "".join(f"{role}:{text}\n" for role, text in turns[len(turns) >= 4 :]) + "</s>"
+
+    turns = frame(SCHEMAS["conversations"], *((1, number, *turn) for number, turn in enumerate(TALK)))
+    examples = sorted(format_chats(turns, ChatTemplate(drop_first_at_fourth), turns_per_part=2).collect())
+    assert [row.text for row in examples] == [drop_first_at_fourth(TALK[:3]), drop_first_at_fourth(TALK)]
+    assert all(row.rewrites_history for row in examples)
+    with pytest.raises(PythonException, match="declared turnwise"):
+        format_chats(turns, ChatTemplate(drop_first_at_fourth, turnwise=True)).collect()
