@@ -73,7 +73,7 @@ def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> La
 
     Each language's sample holds at most ``sample_chars`` characters: distinct passages from anywhere in its
     texts, chosen by their hash, so that neither copies nor the order of rows matter. That bounds the model,
-    which is refused if it could pass ``MAX_MODEL_BYTES``.
+    which is refused if its tables could pass ``MAX_MODEL_BYTES``.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL AND text != ''")
     most_languages = MAX_MODEL_BYTES // (sample_chars * BYTES_PER_CHARACTER)

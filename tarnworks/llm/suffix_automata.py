@@ -8,10 +8,11 @@ import numpy as np
 from tarnworks.llm.arrays import Ragged, offsets_of
 from tarnworks.llm.text import translate
 
-# Symbol 0 is any character that a sample lacks. Beyond 63 characters, rarer ones share symbols.
-MAX_SYMBOLS = 64
-# An automaton has at most two states per character, each a row of 32-bit arcs.
-BYTES_PER_CHARACTER = 2 * MAX_SYMBOLS * 4
+# Symbol 0 is any character that a sample lacks. It and the 63 most frequent ones have a column each in a table of
+# arcs. The arcs of all rarer characters are listed, and searched for.
+DENSE_SYMBOLS = 64
+# A table has at most two states per character, each a row of 32-bit arcs. Listed arcs add less than a tenth to that.
+BYTES_PER_CHARACTER = 2 * DENSE_SYMBOLS * 4
 # A text is parsed in consecutive windows of this length, side by side, so that a long one costs no more per character.
 WINDOW = 512
 
@@ -43,17 +44,20 @@ def suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
     return arcs
 
 
-def _parsing_table(symbols: Sequence[int]) -> np.ndarray:
-    """The automaton as a full table. A missing arc leads to one of the first states, one for each symbol.
+def _parsing_arcs(symbols: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The automaton as a full table for the dense symbols, and rows of state, symbol and target for the others.
 
-    Such a state means that a new phrase has begun with its symbol, and goes on as the start would after it.
+    A missing arc leads to one of the first states, one for each symbol. Such a state means that a new phrase has
+    begun with its symbol, and goes on as the start would after it.
     """
-    arcs, width = suffix_automaton(symbols), max(symbols) + 1
-    table = np.tile(np.arange(width, dtype=np.int32), (width + len(arcs), 1))
-    listed = np.array([(state, *arc) for state, leaving in enumerate(arcs) for arc in leaving.items()])
-    table[listed[:, 0] + width, listed[:, 1]] = listed[:, 2] + width
-    table[:width] = table[table[width]]
-    return table
+    arcs, count = suffix_automaton(symbols), max(symbols) + 1
+    arcs = [{}, *(arcs[arcs[0][symbol]] for symbol in range(1, count)), *arcs]
+    table = np.tile(np.arange(min(count, DENSE_SYMBOLS), dtype=np.int32), (len(arcs), 1))
+    listed = np.array([(state, *arc) for state, leaving in enumerate(arcs) for arc in sorted(leaving.items())])
+    listed[:, 2] += count
+    dense = listed[:, 1] < DENSE_SYMBOLS
+    table[listed[dense, 0], listed[dense, 1]] = listed[dense, 2]
+    return table, listed[~dense]
 
 
 class CrossParser:
@@ -62,17 +66,31 @@ class CrossParser:
     def __init__(self, samples: Sequence[str]):
         self._numbers = {character: number for number, character in enumerate(sorted(set("".join(samples))), 1)}
         self._symbols = np.zeros((len(self._numbers) + 1, len(samples)), np.int64)
-        tables = []
+        automata = []
         for place, sample in enumerate(samples):
-            by_frequency = enumerate(Counter(sample).most_common())
-            symbol_of = {character: rank % (MAX_SYMBOLS - 1) + 1 for rank, (character, _) in by_frequency}
+            symbol_of = {character: rank for rank, (character, _) in enumerate(Counter(sample).most_common(), 1)}
             self._symbols[[self._numbers[character] for character in symbol_of], place] = list(symbol_of.values())
-            tables.append(_parsing_table([symbol_of[character] for character in sample]))
+            automata.append(_parsing_arcs([symbol_of[character] for character in sample]))
+        tables, lists = zip(*automata, strict=True)
         # All tables are laid end to end, and a state is named by where its row begins.
         self._bases = offsets_of([table.size for table in tables])[:-1].astype(np.int32)
-        widths = np.array([table.shape[1] for table in tables], np.int32)
+        self._widths = widths = np.array([table.shape[1] for table in tables], np.int32)
         self._arcs = np.concatenate([tables[n].ravel() * widths[n] + self._bases[n] for n in range(len(tables))])
-        self._restarts_end = self._bases + widths**2
+        self._restarts_end = self._bases + widths * (self._symbols.max(axis=0).astype(np.int32) + 1)
+        listed, places = np.concatenate(lists), np.repeat(np.arange(len(lists)), list(map(len, lists)))
+        origins, targets = listed[:, ::2].T * widths[places] + self._bases[places]
+        self._listed_keys, self._listed_targets = origins << 32 | listed[:, 1], targets.astype(np.int32)
+
+    def _follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where each state leads with its symbol. Each column belongs to one sample."""
+        following = self._arcs.take(states + symbols, mode="clip")
+        if len(self._listed_keys) and len(rare := np.flatnonzero(symbols >= DENSE_SYMBOLS)):
+            places, symbols = rare % len(self._bases), symbols.take(rare)
+            keys = states.take(rare).astype(np.int64) << 32 | symbols
+            found = np.searchsorted(self._listed_keys, keys, side="right") - 1
+            restarts = self._bases[places] + symbols * self._widths[places]
+            following.put(rare, np.where(self._listed_keys[found] == keys, self._listed_targets[found], restarts))
+        return following
 
     def count_phrases(self, texts: Ragged) -> np.ndarray:
         """How many phrases each text (row) needs with each sample (column). A foreign character is a phrase."""
@@ -88,7 +106,7 @@ class CrossParser:
         restarts, phrases = np.tile(self._restarts_end, (len(starts), 1)), np.zeros(states.shape, np.int16)
         for step, running in enumerate(len(starts) - np.cumsum(np.bincount(lengths))[:-1]):
             symbols = self._symbols.take(characters[step:].take(starts[:running]), axis=0)
-            states = self._arcs.take(states[:running] + symbols)
+            states = self._follow(states[:running], symbols)
             phrases[:running] += states < restarts[:running]
         totals = np.zeros((len(texts), len(self._bases)), np.int64)
         np.add.at(totals, owners, phrases)

@@ -1,5 +1,7 @@
 """Cross-parsing against a plain search, and the accuracy of the languages that it picks."""
 
+import random
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +35,16 @@ def test_phrases_are_the_longest_matches(samples, texts):
     assert counted.tolist() == [[plain_phrases(text, sample) for sample in samples] for text in texts]
 
 
+def test_letters_of_a_large_alphabet_are_told_apart():
+    # Made up for the test: random Chinese characters, not real writing.
+    rng, letters = random.Random(1), [chr(0x4E00 + number) for number in range(400)]
+    samples = ["".join(rng.choices(letters[:size], k=3000)) for size in (300, 5, 63, 64, 90)]
+    texts = ["".join(rng.choices(letters[:size], k=700)) for size in (400, 70)]
+    texts += [sample[100:700] + letters[-1] + sample[-40:] + sample[:40] for sample in samples]
+    counted = CrossParser(samples).count_phrases(code_points(pa.array(texts)))
+    assert counted.tolist() == [[plain_phrases(text, sample) for sample in samples] for text in texts]
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir, sample_docs):
     predicted = predicted_languages(spark, sample_dir).collect()
     hits = [row.lang_pred == sample_docs[row.doc_id].lang for row in predicted if row.held_out]
