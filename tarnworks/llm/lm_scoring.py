@@ -4,6 +4,7 @@ Beside it runs an exact add-one unigram model, as a baseline that does not depen
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +16,34 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged
 from tarnworks.llm.bloom import BITS_PER_ENTRY, MAX_LEVEL, LogFrequencyFilter, build_filter
-from tarnworks.llm.ngram_counts import NgramKeys, count_ngrams, count_tokens, tokens_of
-from tarnworks.llm.tasks import Columns, annotate, whole_text
+from tarnworks.llm.ngram_counts import (
+    REQUESTS,
+    NgramKeys,
+    count_ngrams,
+    count_tokens,
+    frequent_ngrams,
+    level_sizes,
+    look_up_levels,
+    replied_levels,
+    request_levels,
+    tokens_of,
+)
+from tarnworks.llm.packing import pack_bytes, unpack_bytes
+from tarnworks.llm.tasks import Columns, annotate, release_memory, slices, whole_text
 from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.sizing import shuffle_partitions
-from tarnworks.storage import materialize, materialized
+from tarnworks.session import overriding
+from tarnworks.storage import materialize
 
-_STORED_LEVELS = "array<struct<key: bigint, level: tinyint>>"
+_SCORES = "n_tokens bigint, log_counts double, rare array<bigint>, score double"
+
+# Texts ask for their rare n-grams together, in shards of about this size. A row counts for more than its text.
+_SHARD_BYTES = 4 << 20
+_ROW_BYTES = 64
+
+# A worker that holds a full filter takes this much of a shard at a time.
+_PART_BYTES = 1 << 18
+_PART_KEYS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -63,40 +85,68 @@ class SmoothedNgrams:
     least_level: int
     unigram_mass: int
 
-    def outside_filter(self, tokens: Ragged) -> Ragged:
-        """The keys of each text's n-grams that the filter does not hold."""
-        keys = np.stack(list(self.keys.ending_at(tokens)), axis=1).ravel()
-        levels = self.bloom.levels(keys, np.full(len(keys), self.least_level, np.uint8))
-        return Ragged(keys.view(np.int64), tokens.offsets * self.keys.order).keep(levels < self.least_level)
-
-    def _levels(self, keys: np.ndarray, at_most: np.ndarray, stored: pd.Series) -> np.ndarray:
-        levels = self.bloom.levels(keys, np.maximum(at_most, self.least_level) * (at_most > 0))
-        outside = np.flatnonzero((levels < self.least_level) & (at_most > 0))
-        levels[outside] = stored.reindex(keys[outside].view(np.int64), fill_value=0) if len(stored) else 0
-        return np.minimum(levels, at_most)
-
-    def log_probabilities(self, tokens: Ragged, stored: pd.Series) -> np.ndarray:
-        """The log10 probability of each token after those before it. ``stored`` has the levels outside the filter."""
-        counts_at = np.concatenate([[0], np.sqrt(self.steps[:-1] * (self.steps[1:] - 1)), self.steps[-1:]])
-        trust_at = self.settings.context_weight * counts_at / np.maximum(counts_at + self.settings.context_prior, 1)
+    def _probe(self, keys: np.ndarray, at_most: int) -> np.ndarray:
+        """The filter's levels for ascending keys, which read it from end to end instead of at random."""
+        parts = np.array_split(keys, len(keys) // _PART_KEYS + 1)
+        return np.concatenate([self.bloom.levels(part, np.full(len(part), at_most, np.uint8)) for part in parts])
+
+    def outside_filter(self, tokens: Ragged) -> np.ndarray:
+        """The distinct keys, ascending, of the texts' n-grams that the filter does not hold."""
+        keys = np.concatenate(list(self.keys.ending_at(tokens)))
+        keys.sort()
+        keys = keys[_starts_run(keys)]
+        return keys[self._probe(keys, self.least_level) < self.least_level]
+
+    def known_levels(self, tokens: Ragged, stored: np.ndarray) -> np.ndarray:
+        """By length and token, the level of each n-gram, given the ``stored`` ones of the keys ``outside_filter``."""
+        keys = np.concatenate(list(self.keys.ending_at(tokens)))
+        order = keys.argsort()
+        keys.sort()
+        starts = _starts_run(keys)
+        levels = self._probe(keys[starts], len(self.steps))
+        levels[levels < self.least_level] = stored
+        del keys
+        known = np.empty(len(order), np.uint8)
+        known[order] = levels[np.cumsum(starts, dtype=np.uint32) - 1]
+        return known.reshape(self.keys.order, -1)
+
+    def _levels(self, tokens: Ragged, known: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+        """For each length from 1, the levels of the n-grams that end at the tokens, and those of their contexts."""
         keys = self.keys.ending_at(tokens)
-        numbers, distinct = pd.factorize(next(keys))
-        levels = self._levels(distinct, np.full(len(distinct), len(self.steps), np.uint8), stored)[numbers]
+        if known is None:
+            numbers, distinct = pd.factorize(next(keys))
+            levels = self.bloom.levels(distinct, np.full(len(distinct), len(self.steps), np.uint8))[numbers]
+        else:
+            levels = known[0]
+        yield levels, None
         # Every text ends in the end mark, whose count is also that of the context before a first token.
         start_level = levels[-1]
-        probabilities = ((counts_at + 1) / self.unigram_mass)[levels]
-        for longer in keys:
+        for shorter in range(1, self.keys.order):
             contexts = tokens.holding(levels).previous(start_level)
             # An n-gram is no more frequent than what is left without its last token, or without its first.
-            levels = self._levels(longer, np.minimum(contexts, levels), stored)
+            at_most = np.minimum(contexts, levels)
+            levels = self.bloom.levels(next(keys), at_most) if known is None else np.minimum(known[shorter], at_most)
+            yield levels, contexts
+
+    def log_probabilities(self, tokens: Ragged, known: np.ndarray | None) -> np.ndarray:
+        """The log10 probability of each token after those before it, from ``known_levels`` or else the filter."""
+        counts_at = np.concatenate([[0], np.sqrt(self.steps[:-1] * (self.steps[1:] - 1)), self.steps[-1:]])
+        trust_at = self.settings.context_weight * counts_at / np.maximum(counts_at + self.settings.context_prior, 1)
+        (unigrams, _), *longer = self._levels(tokens, known)
+        probabilities = ((counts_at + 1) / self.unigram_mass)[unigrams]
+        for levels, contexts in longer:
             probabilities *= (1 - trust_at)[contexts]
             probabilities += counts_at[levels] * (trust_at / np.maximum(counts_at, 1))[contexts]
         return np.log10(np.minimum(probabilities, 1))
 
 
+def _starts_run(keys: np.ndarray) -> np.ndarray:
+    return np.append(True, keys[1:] != keys[:-1])
+
+
 @dataclass(frozen=True)
 class NgramModel:
-    """The filter, the stored levels of any n-grams it has no room for, every token's exact count, and their sum."""
+    """The filter, the table of levels if it has no room for them all, every token's exact count, and their sum."""
 
     ngrams: SmoothedNgrams
     overflow: DataFrame | None
@@ -104,24 +154,28 @@ class NgramModel:
     train_tokens: int
 
 
+def _finish(rows: DataFrame, label: str) -> DataFrame:
+    """Store a step's result, and let Spark free its shuffles now instead of at some later garbage collection."""
+    with overriding(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return materialize(rows, label)
+
+
 def train_ngram_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> NgramModel:
     """Count every token and n-gram of every ``text``. A null text is empty, and repeated rows count each time."""
-    token_counts = materialize(count_tokens(docs), "token-counts")
+    token_counts = _finish(count_tokens(docs), "token-counts")
     n_tokens, n_distinct = token_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     keys = NgramKeys.for_corpus(settings.order, n_tokens, shuffle_partitions(docs))
     steps = np.unique(np.ceil(settings.min_count * settings.base ** np.arange(MAX_LEVEL, dtype=float)))
 
-    with materialized(count_ngrams(docs, keys, steps), "ngram-levels") as levels:
-        sizes = dict(levels.groupBy("level").count().collect())
-        entries = [level * sizes.get(level, 0) for level in range(MAX_LEVEL + 1)]
-        # A filter that cannot hold everything takes all the room it may, since spare bits make it err less.
-        room = min(sum(entries), 8 * settings.max_filter_bytes // BITS_PER_ENTRY)
-        least_level = next(level for level in range(1, MAX_LEVEL + 1) if sum(entries[level:]) <= room)
-        fits = F.col("level") >= least_level
-        bloom = build_filter(levels.where(fits), room)
-        overflow = materialize(levels.where(~fits), "rare-ngrams") if least_level > 1 else None
+    levels = _finish(count_ngrams(docs, keys, steps), "ngram-levels")
+    sizes = level_sizes(levels)
+    entries = [level * sizes.get(level, 0) for level in range(MAX_LEVEL + 1)]
+    # A filter that cannot hold everything takes all the room it may, since spare bits make it err less.
+    room = min(sum(entries), 8 * settings.max_filter_bytes // BITS_PER_ENTRY)
+    least_level = next(level for level in range(1, MAX_LEVEL + 1) if sum(entries[level:]) <= room)
+    bloom = build_filter(frequent_ngrams(levels, keys, least_level), room)
     ngrams = SmoothedNgrams(settings, keys, bloom, steps, least_level, unigram_mass=n_tokens + n_distinct + 1)
-    return NgramModel(ngrams, overflow, token_counts, n_tokens)
+    return NgramModel(ngrams, levels if least_level > 1 else None, token_counts, n_tokens)
 
 
 def _frequent_tokens(token_counts: DataFrame, limit: int) -> pd.Series:
@@ -132,21 +186,47 @@ def _frequent_tokens(token_counts: DataFrame, limit: int) -> pd.Series:
     return pd.Series(frequent["count"].to_numpy(), frequent["token"].to_numpy())
 
 
-def _with_stored_levels(texts: DataFrame, ngrams: Broadcast, overflow: DataFrame | None) -> DataFrame:
-    """Add, as ``stored``, the levels of each text's n-grams that the filter had no room for."""
-    if overflow is None:
-        return texts.withColumn("stored", F.lit(None).cast(_STORED_LEVELS))
+def _packed_shards(texts: DataFrame) -> DataFrame:
+    """The compressed texts, partitioned by ``shard``. A row's content fixes its shard, so retried tasks agree."""
+
+    def pack(some: pa.Array) -> Columns:
+        return {"packed": list(map(pack_bytes, some.cast(pa.large_binary()).to_pylist()))}
+
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // _SHARD_BYTES + 1))
+    return annotate(texts.withColumn("shard", shard), pack, "packed binary").drop("text").repartition("shard")
+
+
+def _shard_tokens(rows: pa.Table) -> Ragged:
+    release_memory()
+    packed = rows["packed"].combine_chunks()
+    texts = (list(map(unpack_bytes, packed[part].to_pylist())) for part in slices(packed, _PART_BYTES))
+    parts = [tokens_of(pa.array(some, pa.large_string())) for some in texts]
+    return Ragged.of(np.concatenate([part.values for part in parts]), np.concatenate([part.lengths for part in parts]))
+
+
+def _score_with_table(
+    texts: DataFrame, ngrams: Broadcast, table: DataFrame, score: Callable[[Ragged, np.ndarray], Columns]
+) -> DataFrame:
+    """Score texts with the stored levels of the n-grams that the filter had no room for.
+
+    A shard asks for each key once, and levels come back in the same order without keys. Both passes over the
+    texts read the same shuffle.
+    """
+
+    def ask(rows: pa.Table) -> pa.Table:
+        wanted = ngrams.value.outside_filter(_shard_tokens(rows))
+        return request_levels(rows["shard"][0].as_py(), ngrams.value.keys, wanted)
 
-    def outside_filter(some: pa.Array) -> Columns:
-        return {"keys": ngrams.value.outside_filter(tokens_of(some)).to_lists()}
+    def score_shard(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens = _shard_tokens(rows)
+        known = ngrams.value.known_levels(tokens, replied_levels(replies))
+        return pa.table({"doc_id": rows["doc_id"], **score(tokens, known)})
 
-    # Copies ask once. Differing texts with one digest would only get each other's levels as well as their own.
-    texts = texts.withColumn("digest", F.xxhash64("text"))
-    asking = annotate(texts.select("digest", "text").distinct(), outside_filter, "keys array<bigint>")
-    with materialized(asking.select("digest", F.array_distinct("keys").alias("keys")), "wanted-ngrams") as wanted:
-        found = lookup_join(wanted.select("digest", F.explode("keys").alias("key")), overflow, ["key"], "inner")
-        found = found.groupBy("digest").agg(F.collect_list(F.struct("key", "level")).alias("stored"))
-        return lookup_join(texts, materialize(found, "found-ngrams"), ["digest"]).drop("digest")
+    shards = _packed_shards(texts).groupBy("shard")
+    replies = look_up_levels(table, shards.applyInArrow(ask, REQUESTS))
+    schema = f"{texts.select('doc_id').schema.toNullable().toDDL()}, {_SCORES}"
+    return shards.cogroup(replies.groupBy("shard")).applyInArrow(score_shard, schema)
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -162,23 +242,22 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast
     smoothed, baseline = broadcast(ngrams), broadcast((frequent.index, np.log10(np.append(frequent + 1, 1))))
 
-    def score(rows: pa.StructArray) -> Columns:
+    def score(tokens: Ragged, known: np.ndarray | None = None) -> Columns:
         frequent_tokens, log_counts = baseline.value
-        tokens = tokens_of(rows.field("text"))
-        keys, levels = (field.to_numpy() for field in rows.field("stored").flatten().flatten())
-        stored = pd.Series(levels, keys)[~pd.Index(keys).duplicated()]
         places = frequent_tokens.get_indexer(tokens.values.view(np.int64))
         return {
             "n_tokens": tokens.lengths,
             "log_counts": tokens.sums(log_counts[places]),
             "rare": tokens.holding(tokens.values.view(np.int64)).keep(places < 0).to_lists(),
-            "score": tokens.sums(smoothed.value.log_probabilities(tokens, stored)),
+            "score": tokens.sums(smoothed.value.log_probabilities(tokens, known)),
         }
 
-    schema = "n_tokens bigint, log_counts double, rare array<bigint>, score double"
-    texts = _with_stored_levels(docs.select("doc_id", whole_text()), smoothed, model.overflow)
-    scored = annotate(texts, score, schema, F.struct("text", "stored")).drop("text", "stored")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    texts = docs.select("doc_id", whole_text())
+    if model.overflow is None:
+        scored = annotate(texts, lambda some: score(tokens_of(some)), _SCORES).drop("text")
+    else:
+        scored = _score_with_table(texts, smoothed, model.overflow, score)
+    scored = _finish(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     rare = lookup_join(scored.select("row", F.explode("rare").alias("token")), model.token_counts, ["token"], "inner")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))

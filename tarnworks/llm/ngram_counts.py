@@ -6,6 +6,7 @@ megabytes of text at a time before anything is shuffled, so the most frequent wo
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -14,14 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged, equal_runs, mix
-from tarnworks.llm.tasks import Columns, map_slices, whole_text
+from tarnworks.llm.packing import pack_entries, pack_rows, unpack_entries, unpack_rows
+from tarnworks.llm.tasks import Columns, map_batches, map_slices, slices, whole_text
 from tarnworks.llm.text import word_hashes
 
 END = np.uint64(0x2545F4914F6CDD1D)
+REQUESTS = "shard bigint, bucket int, entries binary"
 
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 4 << 20
 _NGRAMS_PER_BUCKET = 1 << 20
+_NGRAMS_PER_ROW = 1 << 11
+_HALF = np.uint64(32)
 
 
 def tokens_of(texts: pa.Array) -> Ragged:
@@ -64,34 +69,109 @@ class NgramKeys:
                 hashes = mix(tokens.holding(hashes).previous(END) * _CHAIN + tokens.values + np.uint64(length))
             yield hashes >> unused << unused
 
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """The buckets of some ascending keys, and for each of them the other 32 bits of its keys."""
+        keys = keys >> np.uint64(32 - self.bucket_bits)
+        buckets = equal_runs((keys >> _HALF).astype(np.int32))
+        return buckets.values[buckets.firsts], buckets.holding(keys.astype(np.uint32))
+
+    def join(self, buckets: np.ndarray, rests: Ragged) -> np.ndarray:
+        """The inverse of ``split``."""
+        keys = np.repeat(buckets.astype(np.uint64), rests.lengths) << _HALF | rests.values
+        return keys << np.uint64(32 - self.bucket_bits)
+
 
 def count_ngrams(docs: DataFrame, keys: NgramKeys, steps: np.ndarray) -> DataFrame:
-    """The ``key`` of each n-gram whose count reaches the first of some ascending steps, and how many it reaches.
+    """The table of levels: each n-gram whose count reaches the first of some ascending steps, and how many it reaches.
 
-    That number is its ``level``. Counts travel as arrays, one row per bucket, in about five bytes for each n-gram.
+    A row packs some thousand ``entries`` of one ``bucket``, in about two bytes each. Partial counts travel alike.
     """
-    unused, half = np.uint64(32 - keys.bucket_bits), np.uint64(32)
 
     def count(batch: pa.RecordBatch) -> Columns:
         ngrams = np.concatenate(list(keys.ending_at(tokens_of(batch["text"]))))
-        ngrams >>= unused
         ngrams.sort()
         runs = equal_runs(ngrams).offsets
-        ngrams = ngrams[runs[:-1]]
-        buckets = equal_runs((ngrams >> half).astype(np.int32))
-        return {
-            "bucket": buckets.values[buckets.firsts],
-            "rests": buckets.holding(ngrams.astype(np.uint32)).to_binary(),
-            "counts": buckets.holding(np.diff(runs).astype(np.uint32)).to_binary(),
-        }
+        buckets, rests = keys.split(ngrams[runs[:-1]])
+        return {"bucket": buckets, "entries": pack_entries(rests, np.diff(runs))}
 
     def add_up(bucket: tuple, parts: pa.Table) -> pa.Table:
-        rests, counts = (Ragged.from_binary(parts[name].combine_chunks(), np.uint32) for name in ("rests", "counts"))
-        entries = np.sort(rests.values.astype(np.uint64) << half | counts.values)
-        runs = equal_runs(entries >> half)
-        levels = np.searchsorted(steps, runs.sums(entries.astype(np.uint32)), side="right").astype(np.int8)
-        found = (runs.values[runs.firsts][levels > 0] | np.uint64(bucket[0].as_py()) << half) << unused
-        return pa.table({"key": found.view(np.int64), "level": levels[levels > 0]})
-
-    partial = map_slices(docs.select(whole_text()), count, "bucket int, rests binary, counts binary", _SLICE_BYTES)
-    return partial.groupBy("bucket").applyInArrow(add_up, "key bigint, level tinyint")
+        rests, counts = unpack_entries(parts["entries"])
+        entries = np.sort(rests.values.astype(np.uint64) << _HALF | counts)
+        runs = equal_runs(entries >> _HALF)
+        levels = np.searchsorted(steps, runs.sums(entries.astype(np.uint32)), side="right")
+        found = runs.values[runs.firsts][levels > 0].astype(np.uint32)
+        rows = Ragged(found, np.append(np.arange(0, len(found), _NGRAMS_PER_ROW), len(found)))
+        buckets = np.full(len(rows), bucket[0].as_py(), np.int32)
+        return pa.table({"bucket": buckets, "entries": pack_entries(rows, levels[levels > 0])})
+
+    schema = "bucket int, entries binary"
+    partial = map_slices(docs.select(whole_text()), count, schema, _SLICE_BYTES)
+    return partial.groupBy("bucket").applyInArrow(add_up, schema)
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["entries"]))
+
+
+def level_sizes(table: DataFrame) -> dict[int, int]:
+    """How many n-grams a table of levels has at each level."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _in_parts(batches):
+            sizes = np.bincount(unpack_entries(part["entries"])[1])
+            yield {"level": np.arange(len(sizes)), "size": sizes}
+
+    return dict(map_batches(table, count, "level bigint, size bigint").groupBy("level").sum("size").collect())
+
+
+def frequent_ngrams(table: DataFrame, keys: NgramKeys, least_level: int) -> DataFrame:
+    """The ``key`` and ``level`` of each n-gram in a table of levels, from some level up."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _in_parts(batches):
+            rests, levels = unpack_entries(part["entries"])
+            wanted = levels >= least_level
+            found = keys.join(part["bucket"].to_numpy(), rests)[wanted]
+            yield {"key": found.view(np.int64), "level": levels[wanted].astype(np.int8)}
+
+    return map_batches(table, unpack, "key bigint, level tinyint")
+
+
+def request_levels(shard: int, keys: NgramKeys, wanted: np.ndarray) -> pa.Table:
+    """The rows of ``REQUESTS`` by which a shard of texts asks for the levels of some ascending keys."""
+    buckets, rests = keys.split(wanted)
+    shards = np.full(len(buckets), shard, np.int64)
+    return pa.table({"shard": shards, "bucket": buckets, "entries": pack_entries(rests)})
+
+
+def look_up_levels(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each request with its ``shard`` and ``bucket``, and the ``levels`` of its keys; 0 for unseen ones.
+
+    A bucket's stored rows sort before its requests, so a task holds one bucket while any number of them pass by.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        bucket, stored = None, np.empty(0, np.uint64)
+        for part in _in_parts(batches):
+            asks = part["shard"].is_valid().to_numpy(zero_copy_only=False)
+            for start, end in pairwise(equal_runs(part["bucket"].to_numpy() * np.int64(2) + asks).offsets):
+                rows = part[start:end]
+                if rows["bucket"][0].as_py() != bucket:
+                    bucket, stored = rows["bucket"][0].as_py(), np.zeros(1, np.uint64)
+                rests, levels = unpack_entries(rows["entries"])
+                entries = rests.values.astype(np.uint64) << _HALF | levels
+                if asks[start]:
+                    nearest = stored[np.searchsorted(stored, entries | np.uint64(0xFF)) - 1]
+                    found = rests.holding(nearest.astype(np.uint8) * (nearest >> _HALF == rests.values))
+                    yield {"shard": rows["shard"], "bucket": rows["bucket"], "levels": pack_rows(found)}
+                else:
+                    stored = np.sort(np.append(stored, entries))
+
+    rows = table.unionByName(requests, allowMissingColumns=True)
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket", F.asc_nulls_first("shard"))
+    return map_batches(rows, answer, "shard bigint, bucket int, levels binary")
+
+
+def replied_levels(replies: pa.Table) -> np.ndarray:
+    """The levels that one shard asked for, in the order of its keys."""
+    return unpack_rows(replies.sort_by("bucket")["levels"], np.uint8).values

@@ -12,6 +12,7 @@ from tarnworks.llm.bloom import LogFrequencyFilter
 from tarnworks.llm.lm_scoring import ModelSettings, score_texts, train_ngram_model
 from tests.comparing import assert_rows
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, prose, words_of
+from tests.task_figures import task_figures
 
 END = b""
 
@@ -97,6 +98,19 @@ def test_word_order_counts_even_when_the_filter_has_no_room_for_rare_ngrams(text
     assert seen_twice.score == pytest.approx(with_room.score, rel=0.005)
 
 
+def test_ngrams_outside_the_filter_are_looked_up_in_packed_rows(spark, frame, no_broadcast):
+    words = [f"w{number}" for number in range(2000)]
+    values = [" ".join(random.Random(seed).choices(words, k=5000)) for seed in range(20)]
+    docs = frame("doc_id bigint, text string", *enumerate(values), (None, values[0]), (1, values[1]))
+    model = train_ngram_model(docs, ModelSettings(max_filter_bytes=0))
+    with task_figures(spark) as figures:
+        scores = score_texts(docs, model).collect()
+    assert Counter(row.doc_id for row in scores) == Counter([*range(20), None, 1])
+    assert len({row.score for row in scores}) == len(values)
+    n_tokens = sum(row.n_tokens for row in scores)
+    assert figures.shuffled_rows < n_tokens / 100 and figures.shuffled_bytes < 20 * n_tokens
+
+
 def test_empty_tables(texts):
     model = train_ngram_model(texts())
     assert_rows(score_texts(texts("two words"), model), [(0, 3, 0, 0.0, 0.0, 1.0)])
