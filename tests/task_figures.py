@@ -1,20 +1,26 @@
-"""What the Spark tasks of a block of code shuffled, and how much memory they took."""
+"""What the Spark tasks of a block of code shuffled, and the plans that they ran."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 
 @dataclass
 class TaskFigures:
-    """Sums over all tasks, and the most execution memory of a stage that wrote files straight from its input."""
+    """Sums over all tasks, and the physical plans of the jobs that wrote files."""
 
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
-    write_memory: int = 0
+    writes: list[str] = field(default_factory=list)
+
+    def sorts_by(self, name: str) -> bool:
+        """Whether any of the writes, of which there must be some, sorted its rows by a column."""
+        assert self.writes
+        return any(re.search(rf"{name}#\d+L? ASC", plan) for plan in self.writes)
 
 
 def _next_stage(spark: SparkSession) -> int:
@@ -31,10 +37,13 @@ def _next_stage(spark: SparkSession) -> int:
 def task_figures(spark: SparkSession) -> Iterator[TaskFigures]:
     """Figures that are filled in when the block ends."""
     context, figures, first = spark.sparkContext, TaskFigures(), _next_stage(spark)
+    queries = spark._jsparkSession.sharedState().statusStore()
+    first_query = queries.executionsList().last().executionId()
     yield figures
     for number in filter(context.statusTracker().getStageInfo, range(first, _next_stage(spark))):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         figures.shuffled_rows += stage.shuffleWriteRecords()
         figures.shuffled_bytes += stage.shuffleWriteBytes()
-        if stage.outputRecords() and not stage.shuffleReadRecords():
-            figures.write_memory = max(figures.write_memory, stage.peakExecutionMemory())
+    ran = map(queries.execution, range(first_query, queries.executionsList().last().executionId()))
+    plans = (query.get().physicalPlanDescription() for query in ran if query.isDefined())
+    figures.writes = [plan for plan in plans if "WriteFiles" in plan]

@@ -1,7 +1,9 @@
 """Loads sort and shuffle no more than they must."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tarnworks.plans import queries as plans
 from tarnworks.plans.medallion import refresh_gold
 from tarnworks.records.transactions import customers_gold
 from tarnworks.tables import changes
@@ -10,6 +12,11 @@ from tests.comparing import assert_rows
 from tests.task_figures import task_figures
 
 ROWS = 20_000
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+UNPARTITIONED_LOADS = [
+    plans.deliveries_gated_load,
+]
 
 
 def many_lines(spark):
@@ -34,3 +41,12 @@ def test_a_gold_refresh_shuffles_only_the_items_that_changed(spark, table, no_br
             refresh_gold(table, gold)
         assert_rows(gold.read(), customers_gold(table.read()).collect())
         assert 0 < figures.shuffled_rows < ROWS / 20
+
+
+@pytest.mark.parametrize("query", UNPARTITIONED_LOADS)
+def test_unpartitioned_tables_are_written_without_a_sort_in_any_session(spark, awkward_dir, configure, query):
+    configure(OPEN_FILES, "0")
+    with task_figures(spark) as figures:
+        query(spark, awkward_dir)
+    assert not figures.sorts_by("_bucket")
+    assert spark.conf.get(OPEN_FILES) == "0"
