@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.plans import queries as plans
 from tarnworks.plans.medallion import refresh_gold
+from tarnworks.quality import queries as quality
 from tarnworks.records.transactions import customers_gold
 from tarnworks.tables import changes
 from tarnworks.tables.versioned import scratch_table
@@ -16,6 +17,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 UNPARTITIONED_LOADS = [
     plans.deliveries_gated_load,
+    quality.layers_checkpoint_run,
 ]
 
 
