@@ -18,6 +18,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 UNPARTITIONED_LOADS = [
     plans.deliveries_gated_load,
     quality.layers_checkpoint_run,
+    plans.model_build_gated,
 ]
 
 
