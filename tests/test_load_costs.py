@@ -19,6 +19,7 @@ UNPARTITIONED_LOADS = [
     plans.deliveries_gated_load,
     quality.layers_checkpoint_run,
     plans.model_build_gated,
+    plans.model_docs_publish,
 ]
 
 
