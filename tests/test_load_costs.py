@@ -21,6 +21,7 @@ UNPARTITIONED_LOADS = [
     plans.model_build_gated,
     plans.model_docs_publish,
     plans.model_silver_incremental,
+    plans.silver_clean_load,
 ]
 
 
