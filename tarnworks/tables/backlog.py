@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import column
-from tarnworks.operators.joins import Lookup
+from tarnworks.operators.joins import Lookup, split_by_keys
+from tarnworks.operators.sizing import fits_broadcast
 from tarnworks.storage import materialized
 from tarnworks.tables.changes import find_affected
 from tarnworks.tables.layout import tags_of
@@ -64,11 +65,17 @@ def _write_by_lifetime(
     replaced_in = (f"if(_since < {turn} AND getbit(_sent, {turn}) = 1, {turn}, NULL)" for turn in range(1, turns + 1))
     until = F.coalesce(*map(F.expr, replaced_in), F.lit(turns + 1))
     with materialized(turns_by_key, "sent-keys") as sent_keys:
-        sent = Lookup(sent_keys, keys, table.scan(base).select(*keys).union(incoming.select(*keys)))
-        touched, _ = find_affected(table, base, lambda rows: sent.join(rows, "left_semi"))
-        rows = table.scan(base, touched).withColumn("_since", F.lit(0)).unionByName(incoming)
-        fated = clustered(sent.join(rows).withColumn("_until", until).drop("_sent"), base.partition_by)
-        written = table.write_files(fated, base.partition_by, ["_since", "_until"])
+
+        def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """The stored rows to look up, and those that are spared the shuffle since no turn brings their key."""
+            return (stored, stored.limit(0)) if fits_broadcast(sent_keys) else split_by_keys(stored, sent_keys, keys)
+
+        sent = Lookup(sent_keys, keys, split(table.scan(base).select(*keys))[0].union(incoming.select(*keys)))
+        touched, _ = find_affected(table, base, lambda rows: sent.join(split(rows)[0], "left_semi"))
+        contested, safe = split(table.scan(base, touched).withColumn("_since", F.lit(0)))
+        fated = sent.join(contested.unionByName(incoming)).withColumn("_until", until).drop("_sent")
+        fated = fated.unionByName(safe.withColumn("_until", F.lit(turns + 1)))
+        written = table.write_files(clustered(fated, base.partition_by), base.partition_by, ["_since", "_until"])
     untouched = without(base.folders, touched)
     return [
         untouched | {name: size for name, size in written.items() if turn in range(*tags_of(name))}

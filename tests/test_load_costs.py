@@ -7,7 +7,7 @@ from tarnworks.plans import queries as plans
 from tarnworks.plans.medallion import refresh_gold
 from tarnworks.quality import queries as quality
 from tarnworks.records.transactions import customers_gold
-from tarnworks.tables import changes
+from tarnworks.tables import backlog, changes
 from tarnworks.tables.versioned import scratch_table
 from tests.comparing import assert_rows
 from tests.task_figures import task_figures
@@ -22,6 +22,7 @@ UNPARTITIONED_LOADS = [
     plans.model_docs_publish,
     plans.model_silver_incremental,
     plans.silver_clean_load,
+    plans.transactions_upsert,
 ]
 
 
@@ -56,3 +57,14 @@ def test_unpartitioned_tables_are_written_without_a_sort_in_any_session(spark, a
         query(spark, awkward_dir)
     assert not figures.sorts_by("_bucket")
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_backlog_shuffles_only_the_stored_rows_that_it_may_replace(spark, table, no_broadcast):
+    lines = many_lines(spark)
+    table.overwrite(lines)
+    sent = lines.where("int(transaction_id) % 1000 = 0").withColumns({"item_code": F.lit("new"), "batch": F.lit(1)})
+    with task_figures(spark) as figures:
+        [version] = backlog.upsert_in_turn(table, sent, ["transaction_id"], "batch")
+    assert (version.rows_deleted, version.rows_inserted) == (20, 20)
+    assert_rows(table.read().groupBy(F.col("item_code") == "new").count(), [(True, 20), (False, ROWS - 20)])
+    assert 0 < figures.shuffled_rows < ROWS / 20
