@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.names import column, quote_name
-from tarnworks.operators.joins import Lookup, lookup_join
+from tarnworks.operators.joins import Lookup, lookup_join, split_by_bitmap
+from tarnworks.operators.sizing import fits_broadcast
 from tarnworks.storage import materialized
-from tarnworks.tables.changes import Draft, require_known_columns, rewrite_affected
+from tarnworks.tables.changes import Draft, count_by_folder, require_known_columns, rewrite_affected, rewrite_folders
 from tarnworks.tables.errors import TableError
+from tarnworks.tables.layout import folder_of_row
 from tarnworks.tables.version import Version
 from tarnworks.tables.versioned import VersionedTable
 
@@ -88,12 +90,26 @@ def _change_stored(
 ) -> Draft:
     lookup = Lookup(partners, ["_key"], target.keyed(target.rows))
     old = {name: target.column(name) for name in base.schema.names}
-    return rewrite_affected(
-        table,
-        base,
-        lambda rows: lookup.join(target.keyed(rows)).where(_first_that_applies(clauses) >= 0),
-        lambda rows: _apply(lookup.join(target.keyed(rows)), clauses, base.schema, old),
-    )
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return lookup.join(target.keyed(rows)).where(_first_that_applies(clauses) >= 0)
+
+    def change(rows: DataFrame) -> DataFrame:
+        return _apply(lookup.join(target.keyed(rows)), clauses, base.schema, old)
+
+    if fits_broadcast(partners):
+        return rewrite_affected(table, base, affected, change)
+
+    # The search shuffles only the columns that decide, and notes where its rows lie. All others are simply copied.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = target.rows.withColumns({"_folder": folder_of_row(base.partition_by), "_place": place})
+    with materialized(affected(placed).select("_folder", "_place"), "merge-hits") as hits:
+
+        def change_hits(rows: DataFrame) -> DataFrame:
+            possible, unchanged = split_by_bitmap(rows.withColumn("_place", place), hits, "_place")
+            return change(possible).union(unchanged.drop("_place"))
+
+        return rewrite_folders(table, base, *count_by_folder(base, hits), change_hits)
 
 
 def merge(

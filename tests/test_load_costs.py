@@ -8,6 +8,7 @@ from tarnworks.plans.medallion import refresh_gold
 from tarnworks.quality import queries as quality
 from tarnworks.records.transactions import customers_gold
 from tarnworks.tables import backlog, changes
+from tarnworks.tables.merge import Clause, merge
 from tarnworks.tables.versioned import scratch_table
 from tests.comparing import assert_rows
 from tests.task_figures import task_figures
@@ -69,3 +70,16 @@ def test_a_backlog_shuffles_only_the_stored_rows_that_it_may_replace(spark, tabl
     assert (version.rows_deleted, version.rows_inserted) == (20, 20)
     assert_rows(table.read().groupBy(F.col("item_code") == "new").count(), [(True, 20), (False, ROWS - 20)])
     assert 0 < figures.shuffled_rows < ROWS / 20
+
+
+def test_a_merge_shuffles_the_other_columns_only_of_rows_that_it_changes(spark, table, no_broadcast):
+    rows = spark.range(ROWS, numPartitions=2).selectExpr(
+        "id % 100 AS account", "nullif(id % 999, 0) AS amount", "sha2(string(id), 512) AS note"
+    )
+    table.overwrite(rows)
+    fill = Clause({"amount": -F.col("source.id")}, F.col("amount").isNull())
+    with task_figures(spark) as figures:
+        version = merge(table, spark.range(100), F.expr("target.account = source.id"), matched=[fill])
+    assert (version.rows_updated, version.rows_deleted) == (21, 0)
+    assert_rows(table.read(), rows.withColumn("amount", F.expr("coalesce(amount, -account)")).collect())
+    assert 0 < figures.shuffled_bytes < 64 * ROWS
