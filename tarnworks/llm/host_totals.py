@@ -1,7 +1,7 @@
 """Adding up counts over all shards of a host, and giving each shard the totals of its own keys.
 
 Keys are spread over as many buckets as the host has shards, so a task adds up about one shard's worth of them. They
-travel as arrays of 32 bits a key, one row per shard and bucket, and totals come back in the same order without keys.
+travel as packed arrays, one row per shard and bucket, and totals come back in the same order without keys.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.llm.arrays import Ragged, equal_runs
+from tarnworks.llm.arrays import equal_runs
+from tarnworks.llm.packing import pack_entries, pack_rows, unpack_entries, unpack_rows
 from tarnworks.llm.tasks import Columns, map_groups
 
-COUNTS = "host bigint, shard bigint, bucket bigint, keys binary, counts binary"
+COUNTS = "host bigint, shard bigint, bucket bigint, entries binary"
 
 _HALF = np.uint64(32)
 
@@ -37,25 +38,24 @@ class Tally:
                 "host": np.full(len(buckets), host, np.int64),
                 "shard": np.full(len(buckets), shard, np.int64),
                 "bucket": buckets.values[buckets.firsts],
-                "keys": buckets.holding(self._keys.astype(np.uint32)).to_binary().cast(pa.binary()),
-                "counts": buckets.holding(self._counts).to_binary().cast(pa.binary()),
+                "entries": pack_entries(buckets.holding(self._keys.astype(np.uint32)), self._counts),
             }
         )
 
     def totals(self, replies: pa.Table) -> np.ndarray:
         """The host's total for each hash, from the rows that ``add_up`` returned for this shard."""
-        return Ragged.from_binary(replies.sort_by("bucket")["totals"].combine_chunks(), np.int64).values[self._places]
+        return unpack_rows(replies.sort_by("bucket")["totals"], np.int64).values[self._places]
 
 
 def add_up(counts: DataFrame) -> DataFrame:
     """Answer each row of a ``Tally`` with its ``shard`` and ``bucket``, and the ``totals`` of its keys."""
 
     def answer(batch: pa.RecordBatch) -> Iterator[Columns]:
-        keys, own = (Ragged.from_binary(batch[name], np.uint32) for name in ("keys", "counts"))
+        keys, own = unpack_entries(batch["entries"])
         cells = equal_runs(batch["cell"].to_numpy()).owners()
         numbers, _ = pd.factorize(np.repeat(cells, keys.lengths) << 32 | keys.values)
-        totals = np.bincount(numbers, own.values).astype(np.int64)[numbers]
-        yield {"shard": batch["shard"], "bucket": batch["bucket"], "totals": keys.holding(totals).to_binary()}
+        totals = np.bincount(numbers, own).astype(np.int64)[numbers]
+        yield {"shard": batch["shard"], "bucket": batch["bucket"], "totals": pack_rows(keys.holding(totals))}
 
     placed = counts.withColumn("cell", F.xxhash64("host", "bucket")).drop("host")
     return map_groups(placed, "cell", answer, "shard bigint, bucket bigint, totals binary")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarnworks.llm.arrays import Ragged, mix
 from tarnworks.llm.boilerplate import Repeats
 from tarnworks.llm.datasets import SCHEMAS, read_corpus
+from tarnworks.llm.host_totals import COUNTS, Tally, add_up
 from tarnworks.llm.html_blocks import page_blocks
 from tarnworks.llm.html_extraction import extract_main_text
 from tarnworks.llm.queries import page_texts
@@ -77,6 +78,14 @@ def test_a_notice_with_a_changing_word_in_its_middle_is_repeated(frame):
     assert_rows(extract_main_text(pages).select("page_id", "text", "n_repeated_blocks"), expected)
 
 
+def test_counts_and_totals_travel_in_under_three_bytes_a_run(spark):
+    tally = Tally(mix(np.arange(20_000)), np.ones(20_000), buckets=2)
+    sent = tally.to_table(host=1, shard=1)
+    replies = add_up(spark.createDataFrame(sent, COUNTS)).toArrow()
+    assert tally.totals(replies).tolist() == [1] * 20_000
+    assert sent.nbytes + replies.nbytes < 3 * 20_000
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, sample_dir, capsys):
     extracted = page_texts(spark, sample_dir)
     extracted.collect()
