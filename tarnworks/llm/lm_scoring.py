@@ -259,7 +259,10 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         scored = _score_with_table(texts, smoothed, model.overflow, score)
     scored = _finish(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    rare = lookup_join(scored.select("row", F.explode("rare").alias("token")), model.token_counts, ["token"], "inner")
+    rare_counts = model.token_counts
+    if len(frequent):
+        rare_counts = rare_counts.where(F.col("count") < int(frequent.min()))
+    rare = lookup_join(scored.select("row", F.explode("rare").alias("token")), rare_counts, ["token"], "inner")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
     return (
