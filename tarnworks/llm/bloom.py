@@ -7,13 +7,14 @@ more rarely. All bits of one entry lie in one 64-bit word, and a key's levels in
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.llm.arrays import Ragged, equal_runs, mix
-from tarnworks.llm.tasks import Columns, map_batches, map_groups
+from tarnworks.llm.tasks import Columns, map_batches, map_groups, ship_array, shipped_array
 
 # With five bits set per entry, about one probe in a hundred is wrongly positive.
 BITS_PER_ENTRY = 12
@@ -60,6 +61,18 @@ class LogFrequencyFilter:
         return levels
 
 
+class ShippedFilter(LogFrequencyFilter):
+    """A finished filter for tasks to read. An executor holds its bits once, instead of once in every Python worker."""
+
+    def __init__(self, spark: SparkSession, source: LogFrequencyFilter):
+        self._homes, self._file = source._homes, ship_array(spark, source.segments)
+
+    @cached_property
+    def segments(self) -> np.ndarray:
+        """The bits, which are opened by the first lookup."""
+        return shipped_array(self._file)
+
+
 def _pattern(seeds: np.ndarray) -> np.ndarray:
     return _PATTERNS.take((seeds >> np.uint64(48)).view(np.int64))
 

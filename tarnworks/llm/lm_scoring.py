@@ -1,21 +1,22 @@
-"""Scoring texts with an n-gram language model whose counts lie in a broadcast log-frequency Bloom filter.
+"""Scoring texts with an n-gram language model whose counts lie in a log-frequency Bloom filter on every executor.
 
 Beside it runs an exact add-one unigram model, as a baseline that does not depend on the filter's errors.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged
-from tarnworks.llm.bloom import BITS_PER_ENTRY, MAX_LEVEL, LogFrequencyFilter, build_filter
+from tarnworks.llm.bloom import BITS_PER_ENTRY, MAX_LEVEL, LogFrequencyFilter, ShippedFilter, build_filter
 from tarnworks.llm.ngram_counts import (
     REQUESTS,
     NgramKeys,
@@ -29,19 +30,20 @@ from tarnworks.llm.ngram_counts import (
     tokens_of,
 )
 from tarnworks.llm.packing import pack_bytes, unpack_bytes
-from tarnworks.llm.tasks import Columns, annotate, release_memory, slices, whole_text
+from tarnworks.llm.tasks import Columns, annotate, map_batches, release_memory, slices, whole_text
 from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.sizing import shuffle_partitions
 from tarnworks.session import overriding
-from tarnworks.storage import materialize
+from tarnworks.storage import MAX_BUCKETS, materialize, materialize_bucketed
 
 _SCORES = "n_tokens bigint, log_counts double, rare array<bigint>, score double"
 
 # Texts ask for their rare n-grams together, in shards of about this size. A row counts for more than its text.
 _SHARD_BYTES = 4 << 20
 _ROW_BYTES = 64
+_SHARDS_PER_PARTITION = 4
 
-# A worker that holds a full filter takes this much of a shard at a time.
+# A worker takes this much of a shard at a time.
 _PART_BYTES = 1 << 18
 _PART_KEYS = 1 << 16
 
@@ -154,9 +156,14 @@ class NgramModel:
     train_tokens: int
 
 
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs free their shuffles as they end, instead of at some later garbage collection."""
+    return overriding(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def _finish(rows: DataFrame, label: str) -> DataFrame:
-    """Store a step's result, and let Spark free its shuffles now instead of at some later garbage collection."""
-    with overriding(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """Store a step's result, and free its shuffles."""
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
 
 
@@ -167,7 +174,8 @@ def train_ngram_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
     keys = NgramKeys.for_corpus(settings.order, n_tokens, shuffle_partitions(docs))
     steps = np.unique(np.ceil(settings.min_count * settings.base ** np.arange(MAX_LEVEL, dtype=float)))
 
-    levels = _finish(count_ngrams(docs, keys, steps), "ngram-levels")
+    with _freeing_shuffles(docs.sparkSession):
+        levels = count_ngrams(docs, keys, steps)
     sizes = level_sizes(levels)
     entries = [level * sizes.get(level, 0) for level in range(MAX_LEVEL + 1)]
     # A filter that cannot hold everything takes all the room it may, since spare bits make it err less.
@@ -186,15 +194,25 @@ def _frequent_tokens(token_counts: DataFrame, limit: int) -> pd.Series:
     return pd.Series(frequent["count"].to_numpy(), frequent["token"].to_numpy())
 
 
+def _beside_id(texts: DataFrame, schema: str) -> str:
+    return f"{texts.select('doc_id').schema.toNullable().toDDL()}, {schema}"
+
+
 def _packed_shards(texts: DataFrame) -> DataFrame:
-    """The compressed texts, partitioned by ``shard``. A row's content fixes its shard, so retried tasks agree."""
+    """The compressed texts, stored by ``shard``. Each task cuts its own rows into shards, so no text is shuffled."""
 
-    def pack(some: pa.Array) -> Columns:
-        return {"packed": list(map(pack_bytes, some.cast(pa.large_binary()).to_pylist()))}
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        first_shard, ends = TaskContext.get().partitionId() << 32, [0]
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            values = rows["text"].cast(pa.large_binary()).to_pylist()
+            ends = ends[-1] + np.cumsum([len(value) + _ROW_BYTES for value in values])
+            packed = list(map(pack_bytes, values))
+            yield {"doc_id": rows["doc_id"], "shard": first_shard + ends // _SHARD_BYTES, "packed": packed}
 
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // _SHARD_BYTES + 1))
-    return annotate(texts.withColumn("shard", shard), pack, "packed binary").drop("text").repartition("shard")
+    partitions = min(size // (_SHARDS_PER_PARTITION * _SHARD_BYTES) + 1, MAX_BUCKETS)
+    shards = map_batches(texts, pack, _beside_id(texts, "shard bigint, packed binary"))
+    return materialize_bucketed(shards, "text-shards", "shard", partitions)
 
 
 def _shard_tokens(rows: pa.Table) -> Ragged:
@@ -211,7 +229,7 @@ def _score_with_table(
     """Score texts with the stored levels of the n-grams that the filter had no room for.
 
     A shard asks for each key once, and levels come back in the same order without keys. Both passes over the
-    texts read the same shuffle.
+    texts read the same stored shards, and only requests and replies are shuffled.
     """
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -224,9 +242,8 @@ def _score_with_table(
         return pa.table({"doc_id": rows["doc_id"], **score(tokens, known)})
 
     shards = _packed_shards(texts).groupBy("shard")
-    replies = look_up_levels(table, shards.applyInArrow(ask, REQUESTS))
-    schema = f"{texts.select('doc_id').schema.toNullable().toDDL()}, {_SCORES}"
-    return shards.cogroup(replies.groupBy("shard")).applyInArrow(score_shard, schema)
+    replies = look_up_levels(table, ngrams.value.keys, shards.applyInArrow(ask, REQUESTS))
+    return shards.cogroup(replies.groupBy("shard")).applyInArrow(score_shard, _beside_id(texts, _SCORES))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -237,7 +254,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     A null or empty text has one token, the end mark. Null and repeated ids are scored like any other.
     A model that was trained on nothing gives every text the probability 1.
     """
-    ngrams = model.ngrams
+    ngrams = replace(model.ngrams, bloom=ShippedFilter(docs.sparkSession, model.ngrams.bloom))
     frequent = _frequent_tokens(model.token_counts, ngrams.settings.broadcast_tokens)
     broadcast = docs.sparkSession.sparkContext.broadcast
     smoothed, baseline = broadcast(ngrams), broadcast((frequent.index, np.log10(np.append(frequent + 1, 1))))

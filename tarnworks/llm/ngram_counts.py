@@ -11,13 +11,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import Ragged, equal_runs, mix
 from tarnworks.llm.packing import pack_entries, pack_rows, unpack_entries, unpack_rows
 from tarnworks.llm.tasks import Columns, map_batches, map_slices, slices, whole_text
 from tarnworks.llm.text import word_hashes
+from tarnworks.storage import MAX_BUCKETS, materialize_bucketed
 
 END = np.uint64(0x2545F4914F6CDD1D)
 REQUESTS = "shard bigint, bucket int, entries binary"
@@ -26,6 +27,7 @@ _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 4 << 20
 _NGRAMS_PER_BUCKET = 1 << 20
 _NGRAMS_PER_ROW = 1 << 11
+_BUCKETS_PER_PARTITION = 4
 _HALF = np.uint64(32)
 
 
@@ -61,6 +63,11 @@ class NgramKeys:
         """Keys for a corpus of this many tokens, with several buckets for each shuffle partition."""
         return cls(order, max(order * n_tokens // _NGRAMS_PER_BUCKET, 2 * partitions).bit_length())
 
+    @property
+    def partitions(self) -> int:
+        """Into how many partitions the buckets are dealt, in the table of levels and in the requests to it alike."""
+        return min(max((1 << self.bucket_bits) // _BUCKETS_PER_PARTITION, 1), MAX_BUCKETS)
+
     def ending_at(self, tokens: Ragged) -> Iterator[np.ndarray]:
         """For each length from 1, the key of the n-gram that ends at each token. End marks precede a text."""
         unused, hashes = np.uint64(32 - self.bucket_bits), tokens.values
@@ -85,6 +92,7 @@ def count_ngrams(docs: DataFrame, keys: NgramKeys, steps: np.ndarray) -> DataFra
     """The table of levels: each n-gram whose count reaches the first of some ascending steps, and how many it reaches.
 
     A row packs some thousand ``entries`` of one ``bucket``, in about two bytes each. Partial counts travel alike.
+    The table is stored in the partitions in which it was added up, so that no lookup shuffles it again.
     """
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -106,7 +114,8 @@ def count_ngrams(docs: DataFrame, keys: NgramKeys, steps: np.ndarray) -> DataFra
 
     schema = "bucket int, entries binary"
     partial = map_slices(docs.select(whole_text()), count, schema, _SLICE_BYTES)
-    return partial.groupBy("bucket").applyInArrow(add_up, schema)
+    levels = partial.repartition(keys.partitions, "bucket").groupBy("bucket").applyInArrow(add_up, schema)
+    return materialize_bucketed(levels, "ngram-levels", "bucket", keys.partitions)
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +153,7 @@ def request_levels(shard: int, keys: NgramKeys, wanted: np.ndarray) -> pa.Table:
     return pa.table({"shard": shards, "bucket": buckets, "entries": pack_entries(rests)})
 
 
-def look_up_levels(table: DataFrame, requests: DataFrame) -> DataFrame:
+def look_up_levels(table: DataFrame, keys: NgramKeys, requests: DataFrame) -> DataFrame:
     """Answer each request with its ``shard`` and ``bucket``, and the ``levels`` of its keys; 0 for unseen ones.
 
     A bucket's stored rows sort before its requests, so a task holds one bucket while any number of them pass by.
@@ -167,9 +176,10 @@ def look_up_levels(table: DataFrame, requests: DataFrame) -> DataFrame:
                 else:
                     stored = np.sort(np.append(stored, entries))
 
-    rows = table.unionByName(requests, allowMissingColumns=True)
-    rows = rows.repartition("bucket").sortWithinPartitions("bucket", F.asc_nulls_first("shard"))
-    return map_batches(rows, answer, "shard bigint, bucket int, levels binary")
+    rows = requests.repartition(keys.partitions, "bucket").unionByName(table, allowMissingColumns=True)
+    # Unlike a repartition, a window shuffles only if the table and the requests are not partitioned alike.
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.asc_nulls_first("shard")))
+    return map_batches(rows.withColumn("place", place), answer, "shard bigint, bucket int, levels binary")
 
 
 def replied_levels(replies: pa.Table) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The Bloom filter language model against one with exact counts."""
 
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -111,6 +112,33 @@ def test_ngrams_outside_the_filter_are_looked_up_in_packed_rows(spark, frame, no
     assert figures.shuffled_rows < n_tokens / 100 and figures.shuffled_bytes < 20 * n_tokens
 
 
+def test_lookups_shuffle_neither_the_stored_ngrams_nor_the_texts(spark, texts, configure):
+    rng = random.Random(1)
+    words = [rng.randbytes(100).hex() for _ in range(500)]
+    training = [" ".join(rng.choices(words, k=2000)) for _ in range(20)]
+    model = train_ngram_model(texts(*training), ModelSettings(max_filter_bytes=0))
+    with task_figures(spark) as figures:
+        scores = score_texts(texts(training[0]), model).collect()
+    assert 0 < figures.shuffled_bytes < 20 * scores[0].n_tokens
+    configure("spark.sql.sources.bucketing.enabled", "false")
+    assert score_texts(texts(training[0]), model).collect() == scores
+
+
+def test_workers_get_no_copy_of_the_filter_each(spark, texts, monkeypatch):
+    docs = texts(" ".join(f"w{number}" for number in range(20_000)))
+    model = train_ngram_model(docs, ModelSettings(broadcast_tokens=0))
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    [scored] = score_texts(docs, model).collect()
+    assert scored.score > scored.base_score
+    assert sum(sizes) < model.ngrams.bloom.segments.nbytes / 10
+
+
 def test_empty_tables(texts):
     model = train_ngram_model(texts())
     assert_rows(score_texts(texts("two words"), model), [(0, 3, 0, 0.0, 0.0, 1.0)])
