@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.names import quote_dotted
 from tarnworks.operators.frames import union_all
+from tarnworks.operators.sizing import bounded_tasks
 from tarnworks.quality.suites import Check, validate
 from tarnworks.quality.table_checks import TableCheck
 from tarnworks.session import small_frame
@@ -121,7 +122,8 @@ class CheckStore:
             for binding in self._load("checkpoint", name)
         )
         run_success = F.every("success").over(Window.partitionBy("run_no"))
-        return _append_and_read_back(self.results, verdicts.withColumn("run_success", run_success))
+        with bounded_tasks(verdicts):
+            return _append_and_read_back(self.results, verdicts.withColumn("run_success", run_success))
 
 
 def run_rules(rules: DataFrame, datasets: Mapping[str, DataFrame], results: VersionedTable) -> DataFrame:

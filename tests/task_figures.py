@@ -16,6 +16,14 @@ class TaskFigures:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     writes: list[str] = field(default_factory=list)
+    shuffle_stages: list[int] = field(default_factory=list)
+
+    def most_rows_in_a_task(self, spark: SparkSession) -> int:
+        """The most rows that one task read, on either side of a shuffle."""
+        store = spark.sparkContext._jsc.sc().statusStore()
+        stages = (store.taskList(number, 0, 10_000) for number in self.shuffle_stages)
+        tasks = (stage.apply(number).taskMetrics().get() for stage in stages for number in range(stage.size()))
+        return max(task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in tasks)
 
     def sorts_by(self, name: str) -> bool:
         """Whether any of the writes, of which there must be some, sorted its rows by a column."""
@@ -44,6 +52,8 @@ def task_figures(spark: SparkSession) -> Iterator[TaskFigures]:
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         figures.shuffled_rows += stage.shuffleWriteRecords()
         figures.shuffled_bytes += stage.shuffleWriteBytes()
+        if stage.shuffleWriteRecords() or stage.shuffleReadRecords():
+            figures.shuffle_stages.append(number)
     ran = map(queries.execution, range(first_query, queries.executionsList().last().executionId()))
     plans = (query.get().physicalPlanDescription() for query in ran if query.isDefined())
     figures.writes = [plan for plan in plans if "WriteFiles" in plan]

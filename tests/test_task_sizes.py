@@ -1,13 +1,20 @@
 """What a task of a load holds at once does not grow with the table."""
 
+from contextlib import contextmanager
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
+from tarnworks.operators import sizing
 from tarnworks.plans import medallion
+from tarnworks.plans.models import ModelSchema
+from tarnworks.quality.checkpoints import CheckStore
+from tarnworks.quality.table_checks import Relationship
 from tarnworks.tables import layout
 from tarnworks.tables.versioned import scratch_table
+from tests.comparing import assert_rows
+from tests.task_figures import task_figures
 
 ROWS = 30_000
 
@@ -16,6 +23,8 @@ ROWS = 30_000
 def small_bounds(monkeypatch, configure, no_broadcast):
     """Scales the bounds down, so that some thousand lines are a large table."""
     monkeypatch.setattr(layout, "ROW_GROUP_BYTES", 32 << 10)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 32 << 10)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
 
 
 @pytest.fixture
@@ -31,6 +40,21 @@ def lines(spark):
     )
 
 
+@pytest.fixture
+def models(spark, schema, tmp_path):
+    return ModelSchema(spark, schema, str(tmp_path))
+
+
+@contextmanager
+def only_small_tasks(spark):
+    """Expects that no task of a block groups more than a part of the lines, and that the session stays as it was."""
+    settings = spark.conf.getAll
+    with task_figures(spark) as figures:
+        yield
+    assert figures.most_rows_in_a_task(spark) < ROWS / 2
+    assert spark.conf.getAll == settings
+
+
 def largest_row_group(table):
     files = [pq.read_metadata(unquote(urlparse(name).path)) for name in table.read().inputFiles()]
     return max(file.row_group(number).num_rows for file in files for number in range(file.num_row_groups))
@@ -41,3 +65,22 @@ def test_silver_is_written_in_bounded_row_groups(spark, table, lines):
     table.overwrite(lines)
     assert medallion.load_silver(table, silver).row_count == ROWS
     assert max(map(largest_row_group, [table, silver])) < ROWS / 5
+
+
+def test_bounded_tasks_grow_in_number_and_keep_smaller_settings(spark, table, lines, configure):
+    size = table.overwrite(lines.selectExpr("sha2(item_code, 256) AS note")).folders.popitem()[1].size_bytes
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    with sizing.bounded_tasks(table.read()):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(size // (32 << 10))
+
+
+def test_a_checkpoint_compares_keys_in_small_tasks(spark, models, schema, lines, tmp_path):
+    models.rebuild("child", lines)
+    models.rebuild("parent", lines.where("user_id != '0'"))
+    store = CheckStore(spark, str(tmp_path / "checks"))
+    store.save_suite("keys", [Relationship("transaction_id", f"{schema}.parent", "transaction_id")])
+    store.save_checkpoint("keys", [("keys", f"{schema}.child")])
+    with only_small_tasks(spark):
+        results = store.run_checkpoint("keys")
+    assert_rows(results.select("success", "failing_rows"), [(False, ROWS // 5)])
