@@ -84,3 +84,11 @@ def test_a_checkpoint_compares_keys_in_small_tasks(spark, models, schema, lines,
     with only_small_tasks(spark):
         results = store.run_checkpoint("keys")
     assert_rows(results.select("success", "failing_rows"), [(False, ROWS // 5)])
+
+
+def test_model_tests_group_keys_in_small_tasks(spark, models, lines):
+    models.rebuild("child", lines.union(lines.where("transaction_id = '1'")))
+    models.rebuild("parent", lines.where("user_id != '0'"))
+    with only_small_tasks(spark):
+        assert models.count_orphans("child", "transaction_id", "parent", "transaction_id") == ROWS // 5
+        assert models.count_repeats("child", "transaction_id") == 1
