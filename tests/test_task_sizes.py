@@ -7,16 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarnworks.operators import sizing
-from tarnworks.plans import medallion
+from tarnworks.plans import medallion, transaction_models
 from tarnworks.plans.models import ModelSchema
 from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.quality.table_checks import Relationship
+from tarnworks.records.transactions import clean_silver
 from tarnworks.tables import layout
 from tarnworks.tables.versioned import scratch_table
 from tests.comparing import assert_rows
 from tests.task_figures import task_figures
 
 ROWS = 30_000
+GOLD_ROWS = [(str(user), 3.0 * ROWS / 5, 3.0, 2 * ROWS // 5, ROWS // 5) for user in range(5)]
 
 
 @pytest.fixture(autouse=True)
@@ -92,3 +94,10 @@ def test_model_tests_group_keys_in_small_tasks(spark, models, lines):
     with only_small_tasks(spark):
         assert models.count_orphans("child", "transaction_id", "parent", "transaction_id") == ROWS // 5
         assert models.count_repeats("child", "transaction_id") == 1
+
+
+def test_the_customer_model_is_built_in_small_tasks(spark, models, lines):
+    models.rebuild(transaction_models.SILVER, clean_silver(lines))
+    with only_small_tasks(spark):
+        transaction_models.build_gold(models)
+    assert_rows(models.read(transaction_models.GOLD), GOLD_ROWS)
