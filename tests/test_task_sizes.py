@@ -101,3 +101,12 @@ def test_the_customer_model_is_built_in_small_tasks(spark, models, lines):
     with only_small_tasks(spark):
         transaction_models.build_gold(models)
     assert_rows(models.read(transaction_models.GOLD), GOLD_ROWS)
+
+
+def test_the_silver_model_finds_its_known_keys_in_small_tasks(spark, models, lines):
+    models.rebuild(transaction_models.BRONZE, lines.where("transaction_id != '7'"))
+    transaction_models.build_silver(models)
+    models.table(transaction_models.BRONZE).append(lines)
+    with only_small_tasks(spark):
+        transaction_models.build_silver(models)
+    assert models.table(transaction_models.SILVER).latest().row_count == ROWS
