@@ -110,3 +110,12 @@ def test_the_silver_model_finds_its_known_keys_in_small_tasks(spark, models, lin
     with only_small_tasks(spark):
         transaction_models.build_silver(models)
     assert models.table(transaction_models.SILVER).latest().row_count == ROWS
+
+
+def test_gold_is_refreshed_in_small_tasks(spark, table, lines):
+    gold = scratch_table(spark, "gold")
+    for arrival in ("int(transaction_id) % 4 > 0", "int(transaction_id) % 4 = 0"):
+        table.append(clean_silver(lines.where(arrival)))
+        with only_small_tasks(spark):
+            medallion.refresh_gold(table, gold)
+    assert_rows(gold.read(), GOLD_ROWS)
