@@ -12,6 +12,7 @@ from tarnworks.plans.models import ModelSchema
 from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.quality.table_checks import Relationship
 from tarnworks.records.transactions import clean_silver
+from tarnworks.storage import materialize
 from tarnworks.tables import layout
 from tarnworks.tables.versioned import scratch_table
 from tests.comparing import assert_rows
@@ -119,3 +120,10 @@ def test_gold_is_refreshed_in_small_tasks(spark, table, lines):
         with only_small_tasks(spark):
             medallion.refresh_gold(table, gold)
     assert_rows(gold.read(), GOLD_ROWS)
+
+
+def test_the_bronze_model_finds_its_known_keys_in_small_tasks(spark, models, lines):
+    transaction_models.build_bronze(models, lines.where("transaction_id != '7'"))
+    with only_small_tasks(spark):
+        transaction_models.build_bronze(models, materialize(lines.where("user_id = '2'"), "extract"))
+    assert models.table(transaction_models.BRONZE).latest().row_count == ROWS
