@@ -69,7 +69,7 @@ def files(spark: SparkSession, args: Namespace) -> None:
 @jobs.add("diff", TABLE, required("--since", "the version to compare with", type=int), VERSION, RESULT)
 def diff(spark: SparkSession, args: Namespace) -> None:
     """List the rows removed and added between two versions of a table."""
-    deliver(diffs.version_diff(VersionedTable(spark, args.table_path), args.since, args.version), args)
+    deliver(diffs.stored_version_diff(VersionedTable(spark, args.table_path), args.since, args.version), args)
 
 
 @jobs.add("restore", TABLE, _version_or_time)

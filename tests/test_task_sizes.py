@@ -13,7 +13,7 @@ from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.quality.table_checks import Relationship
 from tarnworks.records.transactions import clean_silver
 from tarnworks.storage import materialize
-from tarnworks.tables import layout
+from tarnworks.tables import diffs, layout
 from tarnworks.tables.versioned import scratch_table
 from tests.comparing import assert_rows
 from tests.task_figures import task_figures
@@ -127,3 +127,11 @@ def test_the_bronze_model_finds_its_known_keys_in_small_tasks(spark, models, lin
     with only_small_tasks(spark):
         transaction_models.build_bronze(models, materialize(lines.where("user_id = '2'"), "extract"))
     assert models.table(transaction_models.BRONZE).latest().row_count == ROWS
+
+
+def test_versions_are_compared_in_small_tasks(spark, table, lines):
+    table.overwrite(lines.where("transaction_id != '1'"))
+    table.overwrite(lines.where("transaction_id != '2'"))
+    with only_small_tasks(spark):
+        changed = diffs.stored_version_diff(table, 0).select("change_type", "transaction_id", "copies")
+        assert_rows(changed, [("added", "1", 1), ("removed", "2", 1)])
