@@ -135,3 +135,11 @@ def test_versions_are_compared_in_small_tasks(spark, table, lines):
     with only_small_tasks(spark):
         changed = diffs.stored_version_diff(table, 0).select("change_type", "transaction_id", "copies")
         assert_rows(changed, [("added", "1", 1), ("removed", "2", 1)])
+
+
+def test_gold_is_loaded_in_small_tasks(spark, table, lines):
+    gold = scratch_table(spark, "gold")
+    table.overwrite(clean_silver(lines))
+    with only_small_tasks(spark):
+        medallion.load_gold(table, gold)
+    assert_rows(gold.read(), GOLD_ROWS)
