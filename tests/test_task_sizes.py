@@ -8,13 +8,15 @@ import pytest
 
 from tarnworks.operators import sizing
 from tarnworks.plans import medallion, transaction_models
+from tarnworks.plans.audits import load_and_check_totals
 from tarnworks.plans.models import ModelSchema
 from tarnworks.quality.checkpoints import CheckStore
 from tarnworks.quality.table_checks import Relationship
 from tarnworks.records.transactions import clean_silver
+from tarnworks.sources.extract import Extract
 from tarnworks.storage import materialize
 from tarnworks.tables import diffs, layout
-from tarnworks.tables.versioned import scratch_table
+from tarnworks.tables.versioned import VersionedTable, scratch_table
 from tests.comparing import assert_rows
 from tests.task_figures import task_figures
 
@@ -143,3 +145,10 @@ def test_gold_is_loaded_in_small_tasks(spark, table, lines):
     with only_small_tasks(spark):
         medallion.load_gold(table, gold)
     assert_rows(gold.read(), GOLD_ROWS)
+
+
+def test_audited_layers_are_written_in_bounded_row_groups(spark, lines, tmp_path):
+    lines.write.csv(str(tmp_path / "csv"), header=True)
+    totals = load_and_check_totals(Extract.from_csv(spark, str(tmp_path / "csv")), str(tmp_path)).collect()
+    assert [row.success for row in totals] == [True] * 3
+    assert all(largest_row_group(VersionedTable(spark, str(tmp_path / row.target_name))) < ROWS / 5 for row in totals)
