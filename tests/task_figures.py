@@ -1,4 +1,4 @@
-"""What the Spark tasks of a block of code shuffled, and the plans that they ran."""
+"""What the Spark tasks of a block of code shuffled and wrote, and the plans that they ran."""
 
 import re
 import uuid
@@ -15,6 +15,7 @@ class TaskFigures:
 
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    written_bytes: int = 0
     writes: list[str] = field(default_factory=list)
     shuffle_stages: list[int] = field(default_factory=list)
 
@@ -52,6 +53,7 @@ def task_figures(spark: SparkSession) -> Iterator[TaskFigures]:
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         figures.shuffled_rows += stage.shuffleWriteRecords()
         figures.shuffled_bytes += stage.shuffleWriteBytes()
+        figures.written_bytes += stage.outputBytes()
         if stage.shuffleWriteRecords() or stage.shuffleReadRecords():
             figures.shuffle_stages.append(number)
     ran = map(queries.execution, range(first_query, queries.executionsList().last().executionId()))

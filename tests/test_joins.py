@@ -1,11 +1,13 @@
 """Skew-safe joins: the same rows as plain joins, with a hot key spread over tasks."""
 
+import re
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import find_hot_keys, lookup_join, not_in, split_by_bitmap
+from tarnworks.operators.joins import find_hot_keys, lookup_join, not_in, split_by_bitmap, unknown_keys
 from tarnworks.session import small_frame
 from tests.comparing import assert_rows, plan_of
 
@@ -77,6 +79,14 @@ def test_not_in_filters_a_large_target_by_a_small_extract(spark, frame, configur
     assert_rows(kept, [(-5,)])
 
 
+def test_a_small_extract_broadcasts_each_key_once(spark, capsys):
+    kept = unknown_keys(spark.range(3000).selectExpr("id % 3 - 1 AS key"), spark.range(100).toDF("key"), "key")
+    assert [row.key for row in kept.collect()] == [-1] * 1000
+    kept.explain("formatted")
+    broadcast_rows = re.findall(r"BroadcastQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, broadcast_rows)) == 3
+
+
 def test_not_in_broadcasts_only_a_bitmap_of_large_sides(spark, no_broadcast):
     kept = not_in(skewed(spark, 90), skewed(spark, 60), "key")
     assert [line.count("_word") > 0 for line in plan_of(kept).splitlines() if "BroadcastHashJoin" in line] == [True]
