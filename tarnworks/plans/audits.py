@@ -13,6 +13,9 @@ from tarnworks.sources.csv_files import CsvReader
 from tarnworks.sources.extract import Extract
 from tarnworks.tables.versioned import VersionedTable
 
+# An audit stores every line three times and scans each copy once or twice, so small files matter more than fast reads.
+LAYER_CODEC = "zstd"
+
 
 def check_quote_months(spark: SparkSession, csv_path: str, reader: CsvReader = CsvReader()) -> DataFrame:
     """The months written in quote files, and whether all are 1 to 12. Files without closes are refused."""
@@ -24,11 +27,11 @@ def check_quote_months(spark: SparkSession, csv_path: str, reader: CsvReader = C
 def load_and_check_totals(extract: Extract, root: str) -> DataFrame:
     """Load bronze and both kinds of silver under a root, and compare each one's money with the extract's."""
     spark = extract.rows.sparkSession
-    bronze = VersionedTable(spark, f"{root}/bronze")
+    bronze = VersionedTable(spark, f"{root}/bronze", LAYER_CODEC)
     load_bronze(extract, bronze)
     totals = {"bronze": raw_money_total(bronze.read())}
     for name, transform in {"silver": clean_silver, "silver_filtered": silver_model}.items():
-        table = VersionedTable(spark, f"{root}/{name}")
+        table = VersionedTable(spark, f"{root}/{name}", LAYER_CODEC)
         derive_table(bronze, table, transform)
         totals[name] = money_total(table.read())
     return compare_totals(raw_money_total(extract.rows), totals)

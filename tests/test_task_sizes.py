@@ -16,6 +16,7 @@ from tarnworks.records.transactions import clean_silver
 from tarnworks.sources.extract import Extract
 from tarnworks.storage import materialize
 from tarnworks.tables import diffs, layout
+from tarnworks.tables.version import total_size
 from tarnworks.tables.versioned import VersionedTable, scratch_table
 from tests.comparing import assert_rows
 from tests.task_figures import task_figures
@@ -152,3 +153,15 @@ def test_audited_layers_are_written_in_bounded_row_groups(spark, lines, tmp_path
     totals = load_and_check_totals(Extract.from_csv(spark, str(tmp_path / "csv")), str(tmp_path)).collect()
     assert [row.success for row in totals] == [True] * 3
     assert all(largest_row_group(VersionedTable(spark, str(tmp_path / row.target_name))) < ROWS / 5 for row in totals)
+
+
+def test_audited_layers_are_smaller_than_ordinary_tables_of_their_rows(spark, lines, tmp_path):
+    lines.write.csv(str(tmp_path / "csv"), header=True, compression="gzip")
+    totals = load_and_check_totals(Extract.from_csv(spark, str(tmp_path / "csv")), str(tmp_path))
+    names = ["bronze", "silver", "silver_filtered"]
+    assert_rows(totals, [(name, 3.0 * ROWS, 3.0 * ROWS, True) for name in names])
+    for layer in (VersionedTable(spark, str(tmp_path / name)) for name in names):
+        stored = total_size(layer.version().folders)
+        ordinary = total_size(scratch_table(spark, "copy").overwrite(layer.read()).folders)
+        assert stored.row_count == ordinary.row_count == ROWS
+        assert stored.size_bytes < 0.8 * ordinary.size_bytes
